@@ -1,0 +1,124 @@
+"""Exact nearest-neighbour searches whose cost follows the local density.
+
+Both take two steps. Sorting along a Z-order curve puts each place next to things that are usually
+close, and their distances bound the true answer from above. A box join with exactly that radius
+then finds everything that could be closer. The radius is tiny in a crowd and wide for an outlier,
+so neither needs special treatment. Points at one place are searched for once.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tetralake.functions import planar
+from tetralake.operators.relational import lookup
+from tetralake.operators.spatial.grid import box_around, overlapping_boxes, points_in_boxes
+from tetralake.operators.spatial.shapes import cover_with_boxes, segments_of
+from tetralake.sources.scratch import materialize
+
+_CURVE = Window.partitionBy("stretch").orderBy("coarse", "fine", "x", "y")
+_CURVE_NEIGHBOURS = 4
+_DECIMALS = 6
+
+
+def nearest_points(points: DataFrame, k: int) -> DataFrame:
+    """`(point_id, rank, neighbour_id, distance)` for the `k` nearest other points of each point.
+
+    There is no distance limit. Points at the same place are neighbours at distance 0.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    points = materialize(points)
+    # Of any number of points at one place, k + 1 are enough to serve as everybody's neighbours.
+    nth_here = F.row_number().over(Window.partitionBy("x", "y").orderBy("point_id"))
+    delegates = points.withColumn("nth", nth_here).where(F.col("nth") <= k + 1)
+    reach = k + _CURVE_NEIGHBOURS
+    along = F.collect_list(F.struct("x", "y")).over(_CURVE.rowsBetween(-reach, reach))
+    distances = "sort_array(transform(along, other -> hypot(x - other.x, y - other.y)))"
+    radius = F.expr(f"coalesce(get({distances}, {k}), double('inf'))")
+    delegates = _along_curve(delegates).withColumn("along", along).withColumn("radius", radius)
+    delegates = materialize(delegates.select("point_id", "x", "y", "nth", "radius"))
+
+    searches = delegates.where("nth = 1").select(
+        F.col("x").alias("from_x"),
+        F.col("y").alias("from_y"),
+        "radius",
+        box_around("radius").alias("box"),
+    )
+    targets = delegates.selectExpr("point_id AS neighbour_id", "x", "y")
+    by_distance = Window.partitionBy("from_x", "from_y").orderBy("distance", "neighbour_id")
+    closest = (
+        points_in_boxes(targets, searches)
+        .withColumn("distance", F.expr("hypot(from_x - x, from_y - y)"))
+        .where("distance <= radius")
+        .withColumn("nth", F.row_number().over(by_distance))
+        .where(F.col("nth") <= k + 1)
+        .groupBy(F.col("from_x").alias("x"), F.col("from_y").alias("y"))
+        .agg(F.expr("sort_array(collect_list(struct(distance, neighbour_id))) AS closest"))
+    )
+    others = f"slice(filter(closest, found -> found.neighbour_id != point_id), 1, {k})"
+    return (
+        lookup(points, closest, ["x", "y"])
+        .selectExpr("point_id", f"posexplode({others}) AS (nth, found)")
+        .selectExpr("point_id", "nth + 1 AS rank", "found.neighbour_id", "found.distance")
+    )
+
+
+def nearest_lines(points: DataFrame, lines: DataFrame, max_distance: float) -> DataFrame:
+    """`(point_id, line_id, distance)` for the nearest line; nulls if none is within reach.
+
+    Distances are rounded to six decimals before they are compared with `max_distance`.
+    """
+    if not max_distance > 0:
+        raise ValueError("max_distance must be positive")
+    points = materialize(points)
+    places = points.select("x", "y").distinct()
+    # Of lines that share a segment, any one is as near as the others.
+    segments = segments_of(lines, "line_id").groupBy("segment")
+    segments = segments.agg(F.min("line_id").alias("line_id"))
+    pieces = materialize(cover_with_boxes(segments, F.lit(max_distance)))
+
+    centres = pieces.selectExpr(
+        "box.xmin / 2 + box.xmax / 2 AS x", "box.ymin / 2 + box.ymax / 2 AS y", "segment"
+    )
+    mixed = _along_curve(places.unionByName(centres, allowMissingColumns=True))
+    beside = {
+        "before": F.expr("lag(segment) IGNORE NULLS").over(_CURVE),
+        "after": F.expr("lead(segment) IGNORE NULLS").over(_CURVE),
+    }
+    bounds = [F.expr(planar.segment_distance("x", "y", name)) for name in beside]
+    radius = F.least(F.lit(max_distance + 10.0**-_DECIMALS), *bounds).alias("radius")
+    searches = mixed.withColumns(beside).where("segment IS NULL").select("x", "y", radius)
+    rounding = "1e-12D * (abs(x) + abs(y))"
+    searches = materialize(searches).withColumn("box", box_around(f"radius + {rounding}"))
+
+    nearest = (
+        overlapping_boxes(searches, pieces)
+        .withColumn("gap", F.expr(planar.segment_distance("x", "y", "segment")))
+        .where("gap <= radius")
+        .groupBy("x", "y")
+        .agg(
+            F.min_by("line_id", "gap").alias("line_id"),
+            F.round(F.min("gap"), _DECIMALS).alias("distance"),
+        )
+        .where(F.col("distance") <= max_distance)
+    )
+    return lookup(points, nearest, ["x", "y"], "left").select("point_id", "line_id", "distance")
+
+
+def _along_curve(rows: DataFrame) -> DataFrame:
+    """Add each row's Z-order position, and cut the curve into stretches of similar size.
+
+    Positions tell coordinates apart from 1e-9 to 1e9. Beyond that the bounds get looser, while
+    the searches stay exact.
+    """
+    whole = "floor(least(greatest({0}, -1e9D), 1e9D)) + 1073741824"
+    fraction = "floor(pmod({0}, 1D) * 2147483648)"
+    placed = rows.withColumns({"coarse": _interleave(whole), "fine": _interleave(fraction)})
+    stretches = placed.repartitionByRange("coarse", "fine", "x", "y")
+    return stretches.withColumn("stretch", F.spark_partition_id())
+
+
+def _interleave(bits: str) -> Column:
+    """Alternate 31 bits of x and of y. Reading binary digits in base 4 spreads them out."""
+    x, y = (f"bigint(conv(bin({bits.format(axis)}), 4, 10))" for axis in "xy")
+    return F.expr(f"2 * {x} + {y}")
