@@ -35,13 +35,13 @@ def scratch_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 
     This cuts lineage and survives the loss of executors. Unlike `checkpoint()`, it also lets
-    later steps prune columns and gives the planner the true size to choose joins by.
+    later steps prune columns and `partitions`, and gives the planner a true size to go by.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partitions) or None)
     return spark.read.schema(rows.schema).parquet(path)

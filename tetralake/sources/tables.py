@@ -5,7 +5,15 @@ type fail at the scan. Logs may deliver a whole row more than once; rows equal i
 such copies.
 """
 
+from collections.abc import Iterable
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tetralake.sources.storage import Folder
 
 SCHEMAS = {
     "geo_features": "id bigint, layer string, wkt string, recorded_at timestamp",
@@ -42,3 +50,21 @@ SCHEMAS = {
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, which may be one file or a directory of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def register_input(spark: SparkSession, folder: str, name: str, database: str) -> str:
+    """Give an input table a name in `database` without copying it, and return that name."""
+    table, path = f"{database}.{name}", Folder(spark, f"{folder}/{name}.parquet").uri
+    spark.catalog.createTable(table, path, "parquet", StructType.fromDDL(SCHEMAS[name]))
+    return table
+
+
+def local_table(spark: SparkSession, records: Iterable | pd.DataFrame, schema: str) -> DataFrame:
+    """A table from the caller's own tuples, dicts or pandas frame, such as settings or rules."""
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+    if isinstance(records, pd.DataFrame):
+        table = pa.Table.from_pandas(records, arrow_schema, preserve_index=False)
+    else:
+        table = pa.Table.from_struct_array(pa.array(list(records), pa.struct(arrow_schema)))
+    return spark.createDataFrame(table, declared)
