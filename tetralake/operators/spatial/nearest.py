@@ -6,7 +6,7 @@ then finds everything that could be closer. The radius is tiny in a crowd and wi
 so neither needs special treatment. Points at one place are searched for once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tetralake.functions import planar
@@ -15,7 +15,6 @@ from tetralake.operators.spatial.grid import box_around, overlapping_boxes, poin
 from tetralake.operators.spatial.shapes import cover_with_boxes, segments_of
 from tetralake.sources.scratch import materialize
 
-_CURVE = Window.partitionBy("stretch").orderBy("coarse", "fine", "x", "y")
 _CURVE_NEIGHBOURS = 4
 _DECIMALS = 6
 
@@ -32,7 +31,7 @@ def nearest_points(points: DataFrame, k: int) -> DataFrame:
     nth_here = F.row_number().over(Window.partitionBy("x", "y").orderBy("point_id"))
     delegates = points.withColumn("nth", nth_here).where(F.col("nth") <= k + 1)
     reach = k + _CURVE_NEIGHBOURS
-    along = F.collect_list(F.struct("x", "y")).over(_CURVE.rowsBetween(-reach, reach))
+    along = F.collect_list(F.struct("x", "y")).over(_curve().rowsBetween(-reach, reach))
     distances = "sort_array(transform(along, other -> hypot(x - other.x, y - other.y)))"
     radius = F.expr(f"coalesce(get({distances}, {k}), double('inf'))")
     delegates = _along_curve(delegates).withColumn("along", along).withColumn("radius", radius)
@@ -82,8 +81,8 @@ def nearest_lines(points: DataFrame, lines: DataFrame, max_distance: float) -> D
     )
     mixed = _along_curve(places.unionByName(centres, allowMissingColumns=True))
     beside = {
-        "before": F.expr("lag(segment) IGNORE NULLS").over(_CURVE),
-        "after": F.expr("lead(segment) IGNORE NULLS").over(_CURVE),
+        "before": F.expr("lag(segment) IGNORE NULLS").over(_curve()),
+        "after": F.expr("lead(segment) IGNORE NULLS").over(_curve()),
     }
     bounds = [F.expr(planar.segment_distance("x", "y", name)) for name in beside]
     radius = F.least(F.lit(max_distance + 10.0**-_DECIMALS), *bounds).alias("radius")
@@ -118,6 +117,10 @@ def _along_curve(rows: DataFrame) -> DataFrame:
     return stretches.withColumn("stretch", F.spark_partition_id())
 
 
+def _curve() -> WindowSpec:
+    return Window.partitionBy("stretch").orderBy("coarse", "fine", "x", "y")
+
+
 def _interleave(bits: str) -> Column:
     """Alternate 31 bits of x and of y. Reading binary digits in base 4 spreads them out."""
     x, y = (f"bigint(conv(bin({bits.format(axis)}), 4, 10))" for axis in "xy")
