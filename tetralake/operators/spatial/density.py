@@ -1,45 +1,27 @@
-"""Neighbour counts and density clusters, without listing the pairs inside a crowd.
+"""Neighbour counts and density clusters. Points at one place are handled as one weighted place."""
 
-Points at one place become one weighted place. Places are then compared cell by cell, in the
-manner of a dual-tree search (Gray and Moore, 2000): two crowded cells that lie wholly within the
-radius of each other are settled by their totals, those wholly beyond it are dropped, and the rest
-are split into quarters. Single places are compared only where one of the cells is sparse.
-"""
-
-import math
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.operators.graphs import connected_components
 from tetralake.operators.relational import lookup
+from tetralake.operators.spatial.proximity import CellSizes, cell_side, in_cells, near_weights
 from tetralake.sources.scratch import materialize
 
-SPARSE_PLACES = 64
-# After this many splits, the remaining cells are compared place by place.
-_MAX_SPLITS = 24
-_CELL = ["level", "cell_x", "cell_y"]
-_PARTNER = ["level", "partner_x", "partner_y"]
-_AS_PARTNER = {"cell_x": "partner_x", "cell_y": "partner_y"}
-
 
-def neighbour_counts(
-    points: DataFrame, radius: float, sparse_places: int = SPARSE_PLACES
-) -> DataFrame:
+def neighbour_counts(points: DataFrame, radius: float, sizes: CellSizes = CellSizes()) -> DataFrame:
     """`(point_id, neighbours, same_place)`: the other points at most `radius` from each point."""
     points = materialize(points)
     places = materialize(_places(points))
     labelled = places.selectExpr("x", "y", "weight", "place_id AS source", "0L AS target")
-    near = _near_weights(labelled, radius, sparse_places, any_witness=False)
-    totals = places.join(near.selectExpr("source AS place_id", "weight AS near"), "place_id")
-    return lookup(points, totals, ["x", "y"]).selectExpr(
+    near = near_weights(labelled, radius, sizes).selectExpr("source AS place_id", "weight AS near")
+    return lookup(points, places.join(near, "place_id"), ["x", "y"]).selectExpr(
         "point_id", "near - 1 AS neighbours", "weight - 1 AS same_place"
     )
 
 
 def density_clusters(
-    points: DataFrame, radius: float, min_points: int, sparse_places: int = SPARSE_PLACES
+    points: DataFrame, radius: float, min_points: int, sizes: CellSizes = CellSizes()
 ) -> DataFrame:
     """`(point_id, role, cluster_id)` by exact DBSCAN (Ester et al., 1996).
 
@@ -50,15 +32,15 @@ def density_clusters(
     points = materialize(points)
     places = materialize(_with_units(_places(points), radius, min_points))
     labelled = places.selectExpr("x", "y", "weight", "unit AS source", "unit AS target")
-    links = materialize(_near_weights(labelled, radius, sparse_places, any_witness=True))
+    self_sufficient = places.where("packed").select("unit", "unit", F.lit(min_points)).distinct()
+    links = near_weights(labelled, radius, sizes, any_witness=True).union(self_sufficient)
+    links = materialize(links)
 
     surrounded = links.groupBy("source").agg(F.sum("weight").alias("near"))
-    cores = surrounded.where(F.col("near") >= min_points).select("source")
-    cores = materialize(cores.union(places.where("packed").select("unit")).distinct())
-    to_cores = links.join(cores.selectExpr("source AS target"), "target", "left_semi")
-    chains = to_cores.join(cores, "source", "left_semi").where("source < target")
-    edges = chains.selectExpr("source AS src", "target AS dst")
-    clusters = connected_components(edges.union(cores.select("source", "source")))
+    cores = materialize(surrounded.where(F.col("near") >= min_points).select("source"))
+    chains = links.where("source < target").join(cores, "source", "left_semi")
+    chains = chains.join(cores.toDF("target"), "target", "left_semi").select("source", "target")
+    clusters = connected_components(chains.union(cores.select("source", "source")).toDF("src", "dst"))
 
     borders = (
         links.join(cores, "source", "left_anti")
@@ -78,24 +60,6 @@ def _places(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(*totals)
 
 
-def _power_of_two(at_least: float) -> float:
-    if not at_least > 0:
-        raise ValueError("the radius must be positive")
-    return 2.0 ** math.ceil(math.log2(at_least))
-
-
-def _corner(coordinate: str, side: float) -> Column:
-    """The lower edge of the cell around a coordinate. Exact, since `side` is a power of two."""
-    cells = F.col(coordinate) / side
-    return F.when(F.abs(cells) < 2.0**52, F.floor(cells) * side).otherwise(F.col(coordinate))
-
-
-def _in_cells(places: DataFrame, side: float, level: int = 0) -> DataFrame:
-    return places.withColumns(
-        {"level": F.lit(level), "cell_x": _corner("x", side), "cell_y": _corner("y", side)}
-    )
-
-
 def _with_units(places: DataFrame, radius: float, min_points: int) -> DataFrame:
     """Name the `unit` that stands for each place, by the smallest point id in it.
 
@@ -103,7 +67,7 @@ def _with_units(places: DataFrame, radius: float, min_points: int) -> DataFrame:
     cluster (Gan and Tao, 2015). Such a `packed` cell is one unit, and any other place is its own.
     However dense the data, only a bounded number of units then lies near each unit.
     """
-    members = _in_cells(places, _power_of_two(radius / 1.5) / 2)
+    members = in_cells(places, cell_side(radius / 1.5) / 2)
     cells = members.groupBy("cell_x", "cell_y").agg(
         F.min("place_id").alias("first_id"), F.sum("weight").alias("points")
     )
@@ -111,122 +75,3 @@ def _with_units(places: DataFrame, radius: float, min_points: int) -> DataFrame:
     return lookup(members, packed, ["cell_x", "cell_y"], "left").selectExpr(
         "x", "y", "weight", "coalesce(first_id, place_id) AS unit", "first_id IS NOT NULL AS packed"
     )
-
-
-def _near_weights(
-    places: DataFrame, radius: float, sparse_places: int, any_witness: bool
-) -> DataFrame:
-    """`(source, target, weight)`: how much of each `target` lies within `radius` of a `source`.
-
-    With `any_witness`, the search between two labels stops once a near pair is known, so weights
-    are only exact for sources that are single places.
-    """
-    members, pairs = _pair_cells(places, radius, sparse_places, any_witness)
-    partners = members.withColumnsRenamed(_AS_PARTNER).selectExpr(
-        *_PARTNER, "x AS other_x", "y AS other_y", "target", "weight"
-    )
-    sources = members.select(*_CELL, "x", "y", "source")
-
-    visits = lookup(sources, pairs.where("relation = 'compare'"), _CELL)
-    squared = F.expr("(x - other_x) * (x - other_x) + (y - other_y) * (y - other_y)")
-    found = lookup(visits, partners, _PARTNER).where(squared <= radius * radius)
-    found = found.select("source", "target", "weight")
-
-    settled = pairs.where("relation = 'near'")
-    if not settled.isEmpty():
-        total = F.sum("weight").alias("weight")
-        offers = settled.join(partners.groupBy(*_PARTNER, "target").agg(total), _PARTNER)
-        credits = offers.groupBy(*_CELL, "target").agg(total)
-        credited = lookup(sources.select(*_CELL, "source").distinct(), credits, _CELL)
-        found = found.unionByName(credited.select("source", "target", "weight"))
-    return found.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _pair_cells(
-    places: DataFrame, radius: float, sparse_places: int, any_witness: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The places by cell and level, and pairs of cells that cover each near pair of places once."""
-    side = _power_of_two(radius)
-    members, pairs = [_in_cells(places, side)], []
-    candidates = _adjacent_cells(_summarise(members[0]), side)
-    for level in range(1, _MAX_SPLITS + 2):
-        limit = sparse_places if level <= _MAX_SPLITS else math.inf
-        pairs.append(materialize(_relate(candidates, radius, limit)))
-        undecided = pairs[-1].where("relation = 'split'")
-        if any_witness:
-            undecided = _without_witness(undecided, reduce(DataFrame.union, pairs))
-        if undecided.isEmpty():
-            break
-        crowded = lookup(members[-1], undecided.select(*_CELL).distinct(), _CELL, "left_semi")
-        members.append(materialize(_in_cells(crowded, side / 2, level)))
-        candidates = _quarter_pairs(undecided, _summarise(members[-1]), side)
-        side /= 2
-    return reduce(DataFrame.unionByName, members), reduce(DataFrame.union, pairs)
-
-
-def _summarise(members: DataFrame) -> DataFrame:
-    """One struct `cell` per cell. Its `label` is the source of its places, if they share one."""
-    return (
-        members.groupBy(*_CELL)
-        .agg(
-            F.expr("""struct(level, cell_x, cell_y, count(*) AS places,
-                min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax,
-                IF(min(source) = max(source), min(source), NULL) AS label) AS cell""")
-        )
-        .drop("level")
-    )
-
-
-def _adjacent_cells(cells: DataFrame, side: float) -> DataFrame:
-    """Ordered pairs `(a, b)` of equal or touching cells. Half are joined and half mirrored."""
-    steps = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-    ahead = ", ".join(
-        f"struct(cell_x + {dx * side}D AS cell_x, cell_y + {dy * side}D AS cell_y)"
-        for dx, dy in steps
-    )
-    visits = cells.selectExpr("cell AS a", f"inline(array_distinct(array({ahead})))")
-    forward = visits.where("(cell_x, cell_y) >= (a.cell_x, a.cell_y)")
-    joined = forward.join(cells.withColumnRenamed("cell", "b"), ["cell_x", "cell_y"])
-    return joined.selectExpr("inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))")
-
-
-def _quarter_pairs(parents: DataFrame, quarters: DataFrame, side: float) -> DataFrame:
-    """Pair the up to four quarters of each cell, of `side`, with those of its partner."""
-    children = quarters.select(
-        _corner("cell_x", side).alias("cell_x"), _corner("cell_y", side).alias("cell_y"), "cell"
-    )
-    own = parents.join(children.withColumnRenamed("cell", "a"), ["cell_x", "cell_y"])
-    others = children.withColumnsRenamed(_AS_PARTNER | {"cell": "b"})
-    return own.join(others, ["partner_x", "partner_y"]).select("a", "b")
-
-
-def _relate(candidates: DataFrame, radius: float, sparse_places: float) -> DataFrame:
-    """Drop the pairs of cells that are too far apart, and say what to do with the others."""
-
-    def within_radius(gap: str) -> Column:
-        dx, dy = (gap.format(axis) for axis in "xy")
-        return F.expr(f"{dx} * {dx} + {dy} * {dy}") <= radius * radius
-
-    some_near = within_radius("greatest(a.{0}min - b.{0}max, b.{0}min - a.{0}max, 0D)")
-    all_near = within_radius("greatest(a.{0}max - b.{0}min, b.{0}max - a.{0}min)")
-    sparse = F.least("a.places", "b.places") <= sparse_places
-    relation = F.when(sparse, "compare").when(all_near, "near").otherwise("split")
-    return (
-        candidates.where(some_near)
-        .withColumn("relation", relation)
-        .selectExpr(
-            *(f"a.{key}" for key in _CELL),
-            "b.cell_x AS partner_x",
-            "b.cell_y AS partner_y",
-            "a.label",
-            "b.label AS partner_label",
-            "relation",
-        )
-    )
-
-
-def _without_witness(undecided: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Leave out the pairs of cells whose labels are equal or already known to be near."""
-    known = pairs.where("relation = 'near'").select("label", "partner_label").distinct()
-    unequal = undecided.where("(label = partner_label) IS NOT TRUE")
-    return unequal.join(known, ["label", "partner_label"], "left_anti")

@@ -6,10 +6,11 @@ on a grid that suits its size, and smaller things visit the coarser grids (Kouda
 1997). The grids follow from a histogram of box sizes. They affect speed only, never the result.
 
 A box is a struct column `box` with the fields xmin, ymin, xmax and ymax; borders belong to it.
-Rows should be narrow, since they are copied once per cell.
+Rows should be narrow, since they are copied once per cell, and cheap to produce, since they are
+read more than once.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -21,7 +22,8 @@ from tetralake.functions import planar
 # The most cell entries that are broadcast. At about 120 bytes each, they stay under 50 MB.
 BROADCAST_CELLS = 400_000
 _MAX_CELLS_ACROSS = 64
-_CELL_KEYS = ["side", "cell_x", "cell_y"]
+# The size class of boxes without extent.
+_POINT_LIKE = -1000
 # Endless boxes are cut off here when cells are counted, which keeps their number finite.
 _FAR = "1e300D"
 
@@ -30,6 +32,7 @@ _FAR = "1e300D"
 class _Grid:
     """Square cells of `side`, home to the boxes of some size classes."""
 
+    level: int
     side: float
     classes: list[int] = field(default_factory=list)
 
@@ -37,37 +40,43 @@ class _Grid:
         """The mean number of cells that the largest box of a class touches."""
         return (2.0**size_class / self.side + 1) ** 2
 
-    def entries(self, sizes: Counter) -> float:
-        return sum(sizes[size] * self.cells_per_box(size) for size in self.classes)
+    def most_entries(self, sizes: Counter) -> float:
+        """A bound on the cell entries of this grid's boxes, wherever they lie."""
+        return sum(sizes[size] * max(self.cells_per_box(size), 4) for size in self.classes)
 
 
-def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, broadcast_cells: int = BROADCAST_CELLS
-) -> DataFrame:
-    """Join each point `(x, y)` to every row whose `box` holds it.
+class BoxIndex:
+    """Rows with a `box`, measured once and then joined to any number of point sets.
 
     The sparsest grids are broadcast as far as their counted size allows. These tend to be the
-    coarse ones, whose few cells would otherwise draw all points into a few tasks. The rest are
-    shuffled. Both inputs are read more than once, so pass rows that are cheap to produce.
+    coarse ones, whose few cells would otherwise draw all points into a few tasks. The other grids
+    are shuffled.
     """
-    sizes = _size_histogram(boxes)
-    grids = _choose_grids(sizes)
-    by_strategy: dict[str, list[_Grid]] = {}
-    entries = 0.0
-    for grid in sorted(grids, key=lambda grid: grid.entries(sizes)):
-        entries += grid.entries(sizes)
-        strategy = "broadcast" if entries <= broadcast_cells else "merge"
-        by_strategy.setdefault(strategy, []).append(grid)
-
-    def join_on(strategy: str, chosen: list[_Grid]) -> DataFrame:
-        visits = points.withColumn("side", F.explode(F.lit([grid.side for grid in chosen])))
-        visits = visits.withColumns({"cell_x": _cell("x"), "cell_y": _cell("y")})
-        homes = _sides_by_size(grids, [[grid.side] if grid in chosen else [] for grid in grids])
-        return visits.join(_on_cells(boxes, homes).hint(strategy), _CELL_KEYS)
-
-    pairs = reduce(DataFrame.union, (join_on(*choice) for choice in by_strategy.items()))
-    inside = "x >= box.xmin AND x <= box.xmax AND y >= box.ymin AND y <= box.ymax"
-    return pairs.where(inside).drop(*_CELL_KEYS, "firsts", "box")
+
+    def __init__(self, boxes: DataFrame, broadcast_cells: int = BROADCAST_CELLS):
+        (sizes,) = _size_histograms(boxes)
+        self._boxes, self._grids = boxes, _choose_grids(sizes)
+        self._levels_by_strategy = defaultdict(list)
+        entries = 0.0
+        for grid in sorted(self._grids, key=lambda grid: grid.most_entries(sizes)):
+            entries += grid.most_entries(sizes)
+            strategy = "broadcast" if entries <= broadcast_cells else "merge"
+            self._levels_by_strategy[strategy].append(grid.level)
+
+    def holding(self, points: DataFrame) -> DataFrame:
+        """Join each point `(x, y)` to every row whose box holds it."""
+        grids = self._grids
+
+        def join_on(strategy: str, levels: list[int]) -> DataFrame:
+            visits = points.withColumn("level", F.explode(F.lit(levels)))
+            cell = _cell_key(_cell_index("x", grids), _cell_index("y", grids))
+            homes = [[grid.level] if grid.level in levels else [] for grid in grids]
+            entries = _on_cells(self._boxes, grids, homes).hint(strategy)
+            return visits.withColumn("grid_cell", cell).drop("level").join(entries, "grid_cell")
+
+        pairs = reduce(DataFrame.union, (join_on(*it) for it in self._levels_by_strategy.items()))
+        inside = "x >= box.xmin AND x <= box.xmax AND y >= box.ymin AND y <= box.ymax"
+        return pairs.where(inside).drop("grid_cell", "firsts", "box")
 
 
 def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -76,81 +85,94 @@ def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
     A pair counts only on the grid of its larger box, in the cell that holds the lower left corner
     of the overlap (Dittrich and Seeger, 2000), so no shuffle is spent on removing duplicates.
     """
-    left_sizes, right_sizes = _size_histogram(left), _size_histogram(right)
+    left_sizes, right_sizes = _size_histograms(left, right)
     grids = _choose_grids(left_sizes + right_sizes)
 
     def entries(rows: DataFrame, partners: Counter) -> DataFrame:
-        visited = [grid.side for grid in grids if grid.entries(partners)]
-        sides = [[grid.side, *(side for side in visited if side > grid.side)] for grid in grids]
-        return _on_cells(rows, _sides_by_size(grids, sides))
+        occupied = [grid.level for grid in grids if grid.most_entries(partners)]
+        visited = [[home, *(it for it in occupied if it > home)] for home in range(len(grids))]
+        return _on_cells(rows, grids, visited)
 
+    # The planner does not see that rows multiply by their cells, so it must not broadcast them.
     others = entries(right, left_sizes).withColumnsRenamed({"box": "box2", "firsts": "firsts2"})
     return (
         entries(left, right_sizes)
-        .join(others.hint("merge"), _CELL_KEYS)
+        .join(others.hint("merge"), "grid_cell")
         .where(f"firsts | firsts2 = 7 AND {planar.boxes_meet('box', 'box2')}")
-        .drop(*_CELL_KEYS, "box", "box2", "firsts", "firsts2")
+        .drop("grid_cell", "box", "box2", "firsts", "firsts2")
     )
 
 
 def box_around(radius: str) -> Column:
     """The box that holds everything within the SQL expression `radius` of `(x, y)`."""
     reach = f"({radius}) * (1 + 1e-9D)"
-    return F.expr(
-        f"struct(x - {reach} AS xmin, y - {reach} AS ymin, x + {reach} AS xmax, y + {reach} AS ymax)"
-    )
+    return F.expr(f"""struct(x - {reach} AS xmin, y - {reach} AS ymin,
+                             x + {reach} AS xmax, y + {reach} AS ymax)""")
 
 
-_NO_EXTENT = -1000
-
-
-def _size_class() -> Column:
-    """The power of two that the longer side of `box` does not exceed."""
+def _size_class() -> str:
+    """SQL for the power of two that the longer side of `box` does not exceed."""
     extent = f"least(greatest(box.xmax - box.xmin, box.ymax - box.ymin), 2 * {_FAR})"
-    return F.expr(f"greatest(ceil(log2({extent})), {_NO_EXTENT})")
+    return f"greatest(ceil(log2({extent})), {_POINT_LIKE})"
 
 
-def _size_histogram(boxes: DataFrame) -> Counter:
-    """Boxes per size class. Doubles allow about two thousand classes at most."""
-    return Counter(dict(boxes.groupBy(_size_class()).count().collect()))
+def _size_histograms(*inputs: DataFrame) -> list[Counter]:
+    """Boxes per size class, for each input. Doubles allow about two thousand classes at most."""
+    classes = (rows.selectExpr(str(nth), _size_class()) for nth, rows in enumerate(inputs))
+    counts = reduce(DataFrame.union, classes).toDF("nth", "size").groupBy("nth", "size").count()
+    histograms = [Counter() for _ in inputs]
+    for nth, size, count in counts.collect():
+        histograms[nth][size] = count
+    return histograms
 
 
 def _choose_grids(sizes: Counter) -> list[_Grid]:
     """Going from small to large, keep using a grid while the copies it causes stay affordable."""
-    classes = sorted(size for size in sizes if size != _NO_EXTENT)
-    grids = [_Grid(2.0 ** (classes[0] + 2) if classes else 2.0**-20, [_NO_EXTENT])]
+    classes = sorted(size for size in sizes if size != _POINT_LIKE)
+    grids = [_Grid(0, 2.0 ** (classes[0] + 1) if classes else 2.0**-20, [_POINT_LIKE])]
     for size in classes:
         grid = grids[-1]
         too_wide = 2.0**size > _MAX_CELLS_ACROSS * grid.side
         if too_wide or sizes[size] * (grid.cells_per_box(size) - 4) > sizes.total():
-            grids.append(_Grid(2.0 ** (size + 1)))
+            grids.append(_Grid(len(grids), 2.0 ** (size + 1)))
         grids[-1].classes.append(size)
     return grids
 
 
-def _sides_by_size(grids: list[_Grid], sides: list[list[float]]) -> Column:
-    """For a box whose home is `grids[i]`, the cell sides `sides[i]`."""
-    home = F.lit(0)
-    for grid in grids[:-1]:
-        home = home + (_size_class() > grid.classes[-1]).cast("int")
-    return F.from_json(F.lit(str(sides)), "array<array<double>>")[home]
+def _cell_index(coordinate: str, grids: list[_Grid]) -> str:
+    """SQL for the column or row of a coordinate on the grid given by `level`."""
+    sides = ", ".join(f"{grid.side}D" for grid in grids)
+    return f"floor(least(greatest({coordinate}, -{_FAR}), {_FAR}) / array({sides})[level])"
 
 
-def _cell(coordinate: str) -> Column:
-    return F.expr(f"floor(least(greatest({coordinate}, -{_FAR}), {_FAR}) / side)")
+def _cell_key(column: str, row: str) -> Column:
+    """Level, column and row in one long, which sorts and hashes much faster than three keys.
 
+    Cells 2 ** 26 apart share a key. No box is that wide, so the box test tells them apart.
+    """
+    bits = 26
+    column, row = (f"({index} & {2**bits - 1})" for index in (column, row))
+    return F.expr(f"shiftleft(bigint(level), {2 * bits}) | shiftleft({column}, {bits}) | {row}")
 
-def _on_cells(boxes: DataFrame, sides: Column) -> DataFrame:
-    """One row per box, cell side and cell touched.
 
-    The bits of `firsts` mark the first side in the list, the first column and the first row.
+def _on_cells(boxes: DataFrame, grids: list[_Grid], levels: list[list[int]]) -> DataFrame:
+    """One row per box and `grid_cell` that it touches on the `levels` listed for its home grid.
+
+    The bits of `firsts` mark the first level in the list, the first column and the first row.
     """
-    columns = F.sequence(_cell("box.xmin"), _cell("box.xmax"))
-    rows = F.sequence(_cell("box.ymin"), _cell("box.ymax"))
+    home = " + ".join(f"int({_size_class()} > {grid.classes[-1]})" for grid in grids[:-1]) or "0"
+    visited = f"from_json('{levels}', 'array<array<int>>')[{home}]"
+    columns, rows = (
+        f"sequence({_cell_index(f'box.{axis}min', grids)}, {_cell_index(f'box.{axis}max', grids)})"
+        for axis in "xy"
+    )
     return (
-        boxes.select("*", F.posexplode(sides).alias("nth_side", "side"))
-        .select("*", F.posexplode(columns).alias("nth_x", "cell_x"))
-        .select("*", F.posexplode(rows).alias("nth_y", "cell_y"))
-        .withColumn("firsts", F.expr("4 * int(nth_side = 0) + 2 * int(nth_x = 0) + int(nth_y = 0)"))
-        .drop("nth_side", "nth_x", "nth_y")
+        boxes.selectExpr("*", f"posexplode({visited}) AS (nth_level, level)")
+        .selectExpr("*", f"posexplode({columns}) AS (nth_x, cell_x)")
+        .selectExpr("*", f"posexplode({rows}) AS (nth_y, cell_y)")
+        .select(
+            *boxes.columns,
+            _cell_key("cell_x", "cell_y").alias("grid_cell"),
+            F.expr("4 * int(nth_level = 0) + 2 * int(nth_x = 0) + int(nth_y = 0) AS firsts"),
+        )
     )

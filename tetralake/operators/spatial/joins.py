@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tetralake.functions import planar
 from tetralake.operators.relational import lookup, with_computed
-from tetralake.operators.spatial.grid import overlapping_boxes, points_in_boxes
+from tetralake.operators.spatial.grid import BoxIndex, overlapping_boxes
 from tetralake.operators.spatial.shapes import (
     cover_with_boxes,
     part_starts,
@@ -46,10 +46,7 @@ class ZoneIndex:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Join points `(x, y)` to the zones that cover them; adds `zone_id` and `on_boundary`."""
-        boxes = self.zones.selectExpr(
-            "zone_id", "ymin AS band_base", "band_height", "struct(xmin, ymin, xmax, ymax) AS box"
-        )
-        candidates = points_in_boxes(points, boxes).withColumn("band", F.expr(_band("y")))
+        candidates = self._boxes.holding(points).withColumn("band", F.expr(_band("y")))
         with_edges = lookup(candidates, self._bands, ["zone_id", "band"])
         located = with_computed(with_edges, "location", F.expr(planar.locate("x", "y", "edges")))
         return located.where(F.col("location") != planar.OUTSIDE).select(
@@ -66,12 +63,17 @@ class ZoneIndex:
         An outline either meets an edge of the zone, or else lies wholly inside or wholly outside,
         which its first vertex tells.
         """
-        outlines = cover_with_boxes(segments_of(shapes, key), F.lit(self._piece_length))
-        edges = cover_with_boxes(segments_of(self.zones, "zone_id"), F.lit(self._piece_length))
+        outlines = cover_with_boxes(segments_of(shapes, key), self._piece_length)
+        edges = cover_with_boxes(segments_of(self.zones, "zone_id"), self._piece_length)
         close = overlapping_boxes(outlines, edges.withColumnRenamed("segment", "edge"))
         touching = close.where(planar.segments_meet("segment", "edge")).select(key, "zone_id")
         return touching.union(self.locate(part_starts(shapes, key)).select(key, "zone_id"))
 
+    @cached_property
+    def _boxes(self) -> BoxIndex:
+        box = "struct(xmin, ymin, xmax, ymax) AS box"
+        return BoxIndex(self.zones.selectExpr("zone_id", "ymin AS band_base", "band_height", box))
+
     @cached_property
     def _bands(self) -> DataFrame:
         edges = self.zones.selectExpr(

@@ -68,11 +68,12 @@ def segment_extent() -> Column:
     return F.expr("greatest(abs(segment.x2 - segment.x1), segment.y2 - segment.y1)")
 
 
-def cover_with_boxes(segments: DataFrame, length: Column) -> DataFrame:
+def cover_with_boxes(segments: DataFrame, length: float, margin: float = 0.0) -> DataFrame:
     """Repeat each row with a `box` for every stretch of about `length` along its `segment`.
 
     The box of a long diagonal holds far more than the segment comes near; a chain of small boxes
-    does not. The segment itself stays whole, so exact tests are not affected by the cuts.
+    does not. Boxes are widened by `margin`. The segment itself stays whole, so exact tests are
+    not affected by the cuts.
     """
     pieces = F.least(F.greatest(F.ceil(segment_extent() / length), F.lit(1)), F.lit(_MAX_PIECES))
 
@@ -81,8 +82,8 @@ def cover_with_boxes(segments: DataFrame, length: Column) -> DataFrame:
         shares = ("(piece - 1) / pieces", "piece / pieces")
         cuts = ", ".join(f"{start} * (1 - {share}) + {end} * ({share})" for share in shares)
         rounding = f"1e-14D * greatest(abs({start}), abs({end}))"
-        margin = f"IF(pieces = 1, 0D, {rounding})"
-        return f"least({cuts}) - {margin}", f"greatest({cuts}) + {margin}"
+        slack = f"({margin}D + IF(pieces = 1, 0D, {rounding}))"
+        return f"least({cuts}) - {slack}", f"greatest({cuts}) + {slack}"
 
     (xmin, xmax), (ymin, ymax) = bounds("x"), bounds("y")
     box = f"struct({xmin} AS xmin, {ymin} AS ymin, {xmax} AS xmax, {ymax} AS ymax)"

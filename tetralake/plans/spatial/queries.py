@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralake.operators.relational import spread
-from tetralake.operators.spatial import density, joins, nearest, shapes
+from tetralake.operators.spatial import density, joins, shapes
+from tetralake.operators.spatial.nearest_lines import nearest_lines
+from tetralake.operators.spatial.nearest_points import nearest_points
 from tetralake.plans.spatial import jobs
 from tetralake.sources.tables import load
 
@@ -107,9 +109,9 @@ def point_density_clusters(
 
 def point_nearest_neighbours(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     """Find the nearest other points of every point, however far away they are."""
-    return nearest.nearest_points(_points(spark, sf_dir), k)
+    return nearest_points(_points(spark, sf_dir), k)
 
 
 def point_nearest_line(spark: SparkSession, sf_dir: str, max_distance: float = 0.25) -> DataFrame:
     """Match every point to the nearest line within a search distance."""
-    return nearest.nearest_lines(_points(spark, sf_dir), _lines(spark, sf_dir), max_distance)
+    return nearest_lines(_points(spark, sf_dir), _lines(spark, sf_dir), max_distance)
