@@ -12,9 +12,26 @@ def cell_grid(cells: Column) -> Column:
     """Arrange a non-empty array of `(row_index, col_index, text)` as a grid.
 
     The grid has the row and column indexes that occur, ascending, and '' where a cell is missing.
-    Blanks are sorted in among the cells, since looking each position up would be quadratic.
     """
 
+    def arrange(ordered: Column, rows: Column, columns: Column) -> Column:
+        width = F.size(columns)
+        is_complete = ordered["col_index"] == F.flatten(F.array_repeat(columns, F.size(rows)))
+        texts = F.when(is_complete, ordered["text"]).otherwise(_with_blanks(ordered, rows, columns))
+        return let(
+            texts, lambda flat: F.transform(rows, lambda _, i: F.slice(flat, i * width + 1, width))
+        )
+
+    def with_indexes(ordered: Column) -> Column:
+        rows, columns = (F.array_distinct(ordered[name]) for name in ("row_index", "col_index"))
+        return let(F.array(rows, F.sort_array(columns)), lambda it: arrange(ordered, it[0], it[1]))
+
+    return let(F.sort_array(cells), with_indexes)
+
+
+def _with_blanks(cells: Column, rows: Column, columns: Column) -> Column:
+    """The texts row by row. Blanks are sorted in, as looking each cell up would be quadratic."""
+
     def entry(row: Column, column: Column, blank: bool, text: Column) -> Column:
         position = row.cast("long") * 2**32 + column
         return F.struct(position.alias("position"), F.lit(blank).alias("blank"), text.alias("text"))
@@ -25,29 +42,22 @@ def cell_grid(cells: Column) -> Column:
 
         return F.filter(entries, is_first)["text"]
 
-    def arrange(columns: Column) -> Column:
-        rows, width = F.array_distinct(cells["row_index"]), F.size(columns)
-        given = F.transform(cells, lambda c: entry(c["row_index"], c["col_index"], False, c["text"]))
-        blanks = F.transform(
-            rows, lambda row: F.transform(columns, lambda col: entry(row, col, True, F.lit("")))
-        )
-        texts = let(F.sort_array(F.concat(given, F.flatten(blanks))), first_at_each_position)
-        return let(
-            texts, lambda flat: F.transform(rows, lambda _, i: F.slice(flat, i * width + 1, width))
-        )
-
-    return let(F.array_distinct(cells["col_index"]), arrange)
+    given = F.transform(cells, lambda c: entry(c["row_index"], c["col_index"], False, c["text"]))
+    blanks = F.transform(
+        rows, lambda row: F.transform(columns, lambda column: entry(row, column, True, F.lit("")))
+    )
+    return let(F.sort_array(F.concat(given, F.flatten(blanks))), first_at_each_position)
 
 
 def pipe_table(grid: Column) -> Column:
     """Render a grid as an unpadded markdown table whose first row is the header."""
 
     def escape(text: Column) -> Column:
-        return F.translate(F.replace(text, F.lit("|"), F.lit("\\|")), "\r\n", "  ")
+        return F.replace(text, F.lit("|"), F.lit("\\|"))
 
     def line(row: Column, index: Column) -> Column:
         rule = F.concat(F.lit("\n|"), F.repeat(F.lit(" --- |"), F.size(row)))
-        cells = F.array_join(F.transform(row, escape), " | ")
+        cells = F.regexp_replace(F.array_join(F.transform(row, escape), " | "), r"[\r\n]", " ")
         return F.concat(F.lit("| "), cells, F.lit(" |"), F.when(index == 0, rule).otherwise(""))
 
     return F.array_join(F.transform(grid, line), "\n")

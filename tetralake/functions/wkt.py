@@ -28,6 +28,10 @@ def _matches(wkt: str, *forms: str) -> str:
     return rf"{wkt} RLIKE r'(?i)\A\s*+(?:{'|'.join(forms)})\s*+\z'"
 
 
+def _numbers(point: str) -> str:
+    return rf"CAST(regexp_extract_all({point}, r'[-+.0-9][-+.0-9eE]*+', 0) AS array<double>)"
+
+
 def try_parse_sql(wkt: str) -> str:
     """SQL for the geometry that the expression `wkt` describes, or null if it is not valid."""
     xs, ys = (f"regexp_extract_all(part_text, r'{_COORDINATES}', {axis})" for axis in (1, 2))
@@ -38,11 +42,15 @@ def try_parse_sql(wkt: str) -> str:
         'xmin', array_min(vertices.x), 'ymin', array_min(vertices.y),
         'xmax', array_max(vertices.x), 'ymax', array_max(vertices.y))"""
     geometry = let_sql("read_parts", parts, let_sql("vertices", "flatten(read_parts)", geometry))
+    point = """named_struct('kind', 'POINT', 'parts', array(array(struct(xy[0] AS x, xy[1] AS y))),
+        'xmin', xy[0], 'ymin', xy[1], 'xmax', xy[0], 'ymax', xy[1])"""
+    point = let_sql("xy", _numbers(wkt), point)
     sound = """greatest(-parsed.xmin, -parsed.ymin, parsed.xmax, parsed.ymax) < double('inf')
         AND (parsed.kind != 'POLYGON'
              OR forall(parsed.parts, ring -> ring[0] = element_at(ring, -1)))"""
-    checked = let_sql("parsed", geometry, f"IF({sound}, parsed, NULL)")
-    return f"IF({_matches(wkt, _POINT, _LINE, _POLYGON)}, {checked}, NULL)"
+    either = f"""CASE WHEN {_matches(wkt, _POINT)} THEN {point}
+        WHEN {_matches(wkt, _LINE, _POLYGON)} THEN {geometry} END"""
+    return let_sql("parsed", either, f"IF({sound}, parsed, NULL)")
 
 
 def parse_sql(wkt: str) -> str:
@@ -61,5 +69,4 @@ def point_coordinates(column: str) -> Column:
 
     A number too large for a double comes out infinite; callers must reject it.
     """
-    numbers = rf"regexp_extract_all({column}, r'[-+.\d][^\s)]*+', 0)"
-    return F.expr(f"IF({_matches(column, _POINT)}, CAST({numbers} AS array<double>), NULL)")
+    return F.expr(f"IF({_matches(column, _POINT)}, {_numbers(column)}, NULL)")

@@ -99,12 +99,13 @@ def chat(
             messages = row.pop("messages")
             if messages is None:
                 return {}
-            return _call(model, client, ChatRequest(messages, max_tokens, schema, row))
+            return _call(model, client, ChatRequest(list(messages), max_tokens, schema, row))
 
         with ThreadPoolExecutor(model.concurrency) as pool:
             each = pool.map if model.concurrency > 1 else map
             for batch in batches:
-                yield pa.array(list(each(answer, batch.to_pylist())), _OUTCOME)
+                rows = batch.to_pandas(integer_object_nulls=True)
+                yield pa.array(list(each(answer, rows)), _OUTCOME)
 
     named = [value.alias(name) for name, value in (variables or {}).items()]
     # Declared nondeterministic, a call is never copied into filters or other projections.

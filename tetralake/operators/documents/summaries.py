@@ -3,11 +3,10 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralake.functions.binding import let
-from tetralake.functions.text import ordered_concat, words
+from tetralake.functions.text import ordered_concat
 from tetralake.models.calls import Model, ask
 from tetralake.operators.relational import spread
 from tetralake.sources.scratch import materialize
@@ -64,27 +63,21 @@ def summarise_in_pieces(
 
 def _cut(texts: DataFrame, size: int) -> DataFrame:
     """One row per `piece`. A text without words keeps one row, with a null piece."""
-
-    def into_pieces(all_words: Column) -> Column:
-        total = F.coalesce(F.array_size(all_words), F.lit(0))
-        starts = F.when(total > 0, F.sequence(F.lit(1), total, F.lit(size)))
-        pieces = F.transform(starts, lambda at: F.array_join(F.slice(all_words, at, size), " "))
-        return F.array(F.struct(total.alias("words_before"), pieces.alias("texts")))
-
-    cut = texts.select("doc_id", "earlier_calls", F.inline(let(words(F.col("text")), into_pieces)))
+    pieces = F.regexp_extract_all("text", F.lit(rf"\S++(?:\s++\S++){{0,{size - 1}}}+"), 0)
+    cut = texts.withColumns({"length_before": F.octet_length("text"), "text": pieces})
     return cut.selectExpr(
-        "* EXCEPT (texts)",
-        "coalesce(array_size(texts), 0) AS pieces",
-        "posexplode_outer(texts) AS (nth, piece)",
+        "* EXCEPT (text)",
+        "coalesce(array_size(text), 0) AS pieces",
+        "posexplode_outer(text) AS (nth, piece)",
     )
 
 
 def _join_replies(replies: DataFrame) -> DataFrame:
-    joined = replies.groupBy("doc_id", "words_before").agg(
+    joined = replies.groupBy("doc_id", "length_before").agg(
         ordered_concat("outcome.text", " ", "nth").alias("text"),
         F.expr("max(earlier_calls + pieces) AS earlier_calls"),
         F.min("outcome.error").alias("error"),
     )
-    stalled = F.size(words(F.col("text"))) >= F.col("words_before")
+    stalled = F.octet_length("text") >= F.col("length_before")
     error = F.coalesce("error", F.when(stalled, "the summaries are no shorter than the text"))
-    return joined.withColumn("error", error).drop("words_before")
+    return joined.withColumn("error", error).drop("length_before")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tetralake.functions.dates import lookback_cutoff, utc_day
 from tetralake.functions.strict_json import read_json
 from tetralake.operators.evaluation.recording import MODEL_TAG, NAME_TAG
+from tetralake.operators.relational import lookup
 
 _USAGE = T.StructType().add("input_tokens", T.LongType()).add("output_tokens", T.LongType())
 _MODEL_INPUTS = T.StructType().add("model", T.StringType())
@@ -42,7 +43,7 @@ def with_feedback(traces: DataFrame, assessments: DataFrame) -> DataFrame:
     fields = "assessment_id", "scorer", "assessor", "passed", "rationale", "error"
     entries = assessments.select("trace_id", F.struct(*fields).alias("entry"))
     lists = (
-        entries.join(traces.select("trace_id"), "trace_id", "left_semi")
+        lookup(entries, traces.select("trace_id"), ["trace_id"], "left_semi")
         .groupBy("trace_id")
         .agg(F.sort_array(F.collect_set("entry")).alias("feedback"))
     )

@@ -68,7 +68,8 @@ def most_similar(
 
 
 def _train_centroids(documents: DataFrame, count: int, seed: int) -> dict[int, np.ndarray]:
-    groups = min(max(math.isqrt(count), 2), MAX_GROUPS)
+    # Sending a request to a group costs about as much as comparing it with a thousand documents.
+    groups = min(max(count // 1000, 24), math.isqrt(count) + 1, MAX_GROUPS)
     sample = documents.sample(min(1.0, groups * _TRAINING_ROWS_PER_GROUP / count), seed)
     vectors = sample.select(array_to_vector("embedding").alias("raw"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)

@@ -44,11 +44,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits
     oversized partitions, but only when both sides come straight from a shuffle and no later step
     relies on the join's partitioning. A digest of the keys, joined on and then dropped, makes
-    sure of both, also next to an aggregation by the same keys.
+    sure of both, also next to an aggregation by the same keys. It also sorts faster than text.
     """
     digest = F.xxhash64(*keys)
     left, right = (side.withColumn("key_digest", digest) for side in (rows, table))
-    return left.join(right, [*keys, "key_digest"], how).drop("key_digest")
+    return left.join(right, ["key_digest", *keys], how).drop("key_digest")
 
 
 def newest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from tetralake.operators.access.row_filters import (
     define_group_policy,
 )
 from tetralake.plans.access import jobs
+from tetralake.plans.inputs import grant_filter
 from tetralake.sources.scratch import scratch_database
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import SCHEMAS, load, local_table, register_input
@@ -35,14 +36,6 @@ def _inputs(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return [load(spark, sf_dir, name) for name in names]
 
 
-def grant_filter(spark: SparkSession, sf_dir: str, database: str) -> RowFilter:
-    """Store a policy over the directory and grant tables in `database`, to be bound to `uf`."""
-    members = register_input(spark, sf_dir, "group_members", database)
-    grants = register_input(spark, sf_dir, "group_grants", database)
-    define_grant_policy(spark, f"{database}.sales_policy", members, grants)
-    return RowFilter(f"{database}.sales_policy", ("uf",))
-
-
 def secured_sales_table(spark: SparkSession, sf_dir: str, principal: str = ANALYST) -> DataFrame:
     """Save the sales under the three-group row policy, and read them as one principal."""
     database = scratch_database(spark)

@@ -34,7 +34,7 @@ def _replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(load(spark, sf_dir, "extraction_replies"), "reply_id")
 
 
-def unpacked_folder(spark: SparkSession, sf_dir: str) -> str:
+def _unpacked_folder(spark: SparkSession, sf_dir: str) -> str:
     """Write the rows of `pdf_files` out as the folder of files that they stand for."""
     folder = scratch_folder(spark, "files")
     write_folder(_files(spark, sf_dir), folder)
@@ -43,7 +43,7 @@ def unpacked_folder(spark: SparkSession, sf_dir: str) -> str:
 
 def src_binary_files(spark: SparkSession, sf_dir: str, pattern: str | None = None) -> DataFrame:
     """Take stock of a folder before conversion: sizes, file types and identical files."""
-    return take_stock(read_folder(spark, unpacked_folder(spark, sf_dir), pattern))
+    return take_stock(read_folder(spark, _unpacked_folder(spark, sf_dir), pattern))
 
 
 def pdf_text_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def pdf_table_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pdf_folder_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert a folder of PDFs to markdown, and save one record per file as a table."""
     table = f"{scratch_database(spark)}.conversions"
-    return jobs.convert_folder(spark, unpacked_folder(spark, sf_dir), table)
+    return jobs.convert_folder(spark, _unpacked_folder(spark, sf_dir), table)
 
 
 def pdf_convert_resume(
@@ -84,7 +84,7 @@ def pdf_to_financial_rows(
     """Convert a PDF folder, summarise each document and extract its figures, one row per table."""
     return jobs.folder_to_financial_rows(
         spark,
-        unpacked_folder(spark, sf_dir),
+        _unpacked_folder(spark, sf_dir),
         jobs.ExtractionTables.in_database(scratch_database(spark)),
         summariser or standins.lead_summariser(summaries.SUMMARY_INSTRUCTION),
         extractor or standins.column_adder(),

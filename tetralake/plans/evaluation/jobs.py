@@ -26,6 +26,7 @@ from tetralake.operators.relational import spread
 from tetralake.plans.generation.jobs import serve_requests
 from tetralake.sources.scratch import materialize
 from tetralake.sources.stored import StoredTable
+from tetralake.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +114,7 @@ def evaluate(
         store.assessments.append(scoring.assess(cases, working), run_id)
 
     assessments = store.assessments.read_batch(run_id)
-    store.metrics.append(feedback.run_metrics(assessments), run_id)
+    store.metrics.append(_metrics(assessments, scorers, run_id), run_id)
     return assessments
 
 
@@ -171,6 +172,14 @@ def score_held_out(judges: Mapping[str, PipelineModel], examples: DataFrame) ->
     return predicted
 
 
+def _metrics(assessments: DataFrame, scorers: Sequence[Scorer], run_id: str) -> DataFrame:
+    """One row for each scorer, also if the dataset was empty."""
+    names = [(run_id, scorer.name) for scorer in scorers]
+    listed = local_table(assessments.sparkSession, names, "run_id string, scorer string")
+    metrics = listed.join(feedback.run_metrics(assessments), ["run_id", "scorer"], "left")
+    return metrics.fillna(0, ["assessed", "scored", "passes", "errors"])
+
+
 def _or_its_error(scorer: Scorer, cases: DataFrame) -> Scorer:
     """`scorer` if it runs on all cases, else one that records why not.
 

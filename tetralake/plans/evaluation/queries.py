@@ -25,7 +25,7 @@ from tetralake.operators.evaluation import (
 from tetralake.operators.generation.emails import APPLICATION
 from tetralake.operators.relational import spread, with_global_rank
 from tetralake.plans.evaluation import jobs
-from tetralake.plans.generation.queries import email_requests, email_writer
+from tetralake.plans.inputs import REQUEST_COLUMNS, email_requests, email_writer
 from tetralake.sources.scratch import materialize, scratch_database, scratch_folder
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load, local_table
@@ -44,8 +44,6 @@ GUIDELINE_KEYWORDS = {
     "includes_next_steps": "schedule",
 }
 
-REQUEST_COLUMNS = ("inputs.customer_name", "inputs.user_instructions")
-
 
 def _traces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(load(spark, sf_dir, "traces"), "trace_id")

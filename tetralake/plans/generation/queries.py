@@ -11,22 +11,14 @@ from pyspark.sql import functions as F
 from tetralake.models import standins
 from tetralake.models.calls import ChatRequest, Model
 from tetralake.operators.generation import emails, retrieval, vectors
-from tetralake.operators.generation.emails import MAX_TOKENS, PROMPT_TEMPLATE, EmailWriter
-from tetralake.operators.relational import spread
+from tetralake.operators.generation.emails import MAX_TOKENS, PROMPT_TEMPLATE
 from tetralake.plans.generation import jobs
+from tetralake.plans.inputs import email_requests, email_writer
 from tetralake.sources.scratch import scratch_database
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load
 
 
-def email_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(load(spark, sf_dir, "email_requests"), "request_id")
-
-
-def email_writer(spark: SparkSession, sf_dir: str, model: Model | None = None) -> EmailWriter:
-    return EmailWriter(load(spark, sf_dir, "crm_accounts"), model or standins.form_letter_writer())
-
-
 def retrieve_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Look up each request's account, and return its meeting, ticket and contact documents."""
     requests = load(spark, sf_dir, "email_requests").select("request_id", "customer_name")

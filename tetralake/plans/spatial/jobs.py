@@ -1,6 +1,6 @@
 """Area reports: SQL over a named view, with the area as a parameter."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.functions.geometry import geometry_constant_sql, register_spatial_functions
@@ -39,10 +39,12 @@ def closest_inside(points: DataFrame, polygon: str, origin: str, count: int) ->
     """`(rank, point_id, distance)` of the `count` points in `polygon` nearest to `origin`."""
     inside = report_points(points, polygon, origin).where("within_polygon")
     measured = inside.selectExpr("id AS point_id", "distance_from_origin AS distance").distinct()
-    # Every task keeps its own best rows, so the window sees no more than `count` of them.
+    # Every task keeps its own best rows, and no more than `count` of them come together.
     best = measured.orderBy("distance", "point_id").limit(count)
-    rank = F.row_number().over(Window.orderBy("distance", "point_id"))
-    return best.select(rank.alias("rank"), "point_id", "distance")
+    ranked = best.agg(F.expr("sort_array(collect_list((distance, point_id))) AS ranked"))
+    return ranked.selectExpr("posexplode(ranked) AS (nth, found)").selectExpr(
+        "nth + 1 AS rank", "found.point_id", "found.distance"
+    )
 
 
 def _expose(rows: DataFrame, view: str) -> None:

@@ -7,6 +7,7 @@ from tetralake.operators.relational import spread
 from tetralake.operators.spatial import density, joins, shapes
 from tetralake.operators.spatial.nearest_lines import nearest_lines
 from tetralake.operators.spatial.nearest_points import nearest_points
+from tetralake.plans.inputs import zone_index
 from tetralake.plans.spatial import jobs
 from tetralake.sources.tables import load
 
@@ -28,10 +29,6 @@ def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shapes.valid_lines(load(spark, sf_dir, "geo_features"))
 
 
-def _zones(spark: SparkSession, sf_dir: str) -> joins.ZoneIndex:
-    return joins.ZoneIndex(shapes.valid_zones(load(spark, sf_dir, "geo_zones")))
-
-
 def point_area_report(
     spark: SparkSession, sf_dir: str, polygon: str = STUDY_AREA, origin: str = ORIGIN
 ) -> DataFrame:
@@ -68,29 +65,29 @@ def geo_from_wkt(spark: SparkSession, sf_dir: str, strict: bool = False) -> Data
 
 def join_spatial_within(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair every point with each zone that strictly contains it."""
-    return _zones(spark, sf_dir).within(_points(spark, sf_dir)).select("point_id", "zone_id")
+    return zone_index(spark, sf_dir).within(_points(spark, sf_dir)).select("point_id", "zone_id")
 
 
 def join_spatial_intersects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair every line with each zone that it shares a point with."""
-    return joins.lines_meeting_zones(_lines(spark, sf_dir), _zones(spark, sf_dir))
+    return joins.lines_meeting_zones(_lines(spark, sf_dir), zone_index(spark, sf_dir))
 
 
 def zone_feature_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count for every zone the points inside it, the points on its boundary and its lines."""
     return joins.features_per_zone(
-        _points(spark, sf_dir), _lines(spark, sf_dir), _zones(spark, sf_dir)
+        _points(spark, sf_dir), _lines(spark, sf_dir), zone_index(spark, sf_dir)
     )
 
 
 def points_outside_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the points that no zone contains, which show the gaps in coverage."""
-    return joins.uncovered_points(_points(spark, sf_dir), _zones(spark, sf_dir))
+    return joins.uncovered_points(_points(spark, sf_dir), zone_index(spark, sf_dir))
 
 
 def zone_overlap_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the pairs of zones that overlap, touch or contain each other."""
-    return joins.overlapping_zones(_zones(spark, sf_dir))
+    return joins.overlapping_zones(zone_index(spark, sf_dir))
 
 
 def point_neighbour_counts(

@@ -8,11 +8,7 @@ from tetralake.models.calls import Model
 from tetralake.operators.documents.financials import TABLE_ENTRY
 from tetralake.operators.evaluation import rules
 from tetralake.operators.generation.emails import APPLICATION
-from tetralake.operators.spatial.joins import ZoneIndex
-from tetralake.operators.spatial.shapes import valid_zones
-from tetralake.plans.access.queries import grant_filter
-from tetralake.plans.evaluation.queries import REQUEST_COLUMNS
-from tetralake.plans.generation.queries import email_writer
+from tetralake.plans.inputs import REQUEST_COLUMNS, email_writer, grant_filter, zone_index
 from tetralake.sources.scratch import scratch_database
 from tetralake.sources.tables import load
 from tetralake.streaming import jobs
@@ -26,8 +22,7 @@ def _run(spark: SparkSession, sf_dir: str, job, *tables: str) -> DataFrame:
 
 def stream_zone_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count arriving points per zone and day."""
-    zones = ZoneIndex(valid_zones(load(spark, sf_dir, "geo_zones")))
-    job = jobs.ZoneCounts(spark, scratch_database(spark), zones)
+    job = jobs.ZoneCounts(spark, scratch_database(spark), zone_index(spark, sf_dir))
     return _run(spark, sf_dir, job, "geo_features")
 
 

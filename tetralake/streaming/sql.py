@@ -8,7 +8,7 @@ from tetralake.plans.spatial.sql import POINTS_IN_ZONES
 POINTS_PER_ZONE_AND_DAY = f"""
 SELECT zone_id, {DAY} AS day, count(DISTINCT point_id) AS points
 FROM ({POINTS_IN_ZONES})
-JOIN (SELECT id, epoch_ms(recorded_at) AS timestamp_ms FROM geo_features) ON id = point_id
+JOIN (SELECT id, epoch_us(recorded_at) / 1000 AS timestamp_ms FROM geo_features) ON id = point_id
 WHERE timestamp_ms NOT NULL GROUP BY ALL"""
 
 CURRENT_FINANCIAL_ROWS = f"""WITH {REPLIES}
