@@ -137,10 +137,12 @@ def _geometry(pick: Random) -> dict:
         return f"({', '.join(corners + corners[:1] if closed else corners)})"
 
     points = [f"POINT({pick.randint(-8, 20) / 2} {pick.randint(-8, 20) / 2})" for _ in range(300)]
-    points += [f"POINT({pick.randint(-30, 30) / 128} {pick.randint(0, 9) / 128})" for _ in range(150)]
-    points += ["POINT(0 0)"] * 5 + ["POINT(-0.0 0)", " point ( +1.E0\t.5e+1 )\n", "POINT(1e20 -1e20)"]
+    crowd = [(pick.randint(-30, 30) / 128, pick.randint(0, 9) / 128) for _ in range(150)]
+    points += [f"POINT({x} {y})" for x, y in crowd] + ["POINT(0 0)"] * 5
+    points += ["POINT(-0.0 0)", " point ( +1.E0\t.5e+1 )\n", "POINT(1e20 -1e20)"]
     lines = [f"LINESTRING{path(pick.randint(2, 4), closed=False)}" for _ in range(60)]
-    lines += ["LINESTRING(5 5, 5 5)", "LINESTRING(-1e7 -1e7, 1e7 1e7)", "linestring(4.2 4.2,4.5 4.3)"]
+    lines += ["LINESTRING(5 5, 5 5)", "LINESTRING(-1e7 -1e7, 1e7 1e7)"]
+    lines += ["linestring(4.2 4.2,4.5 4.3)"]
     zones = [f"POLYGON({path(pick.randint(3, 6), closed=True)})" for _ in range(25)]
     star = [(7 + 5 * (n % 2), n * math.pi / 100) for n in (*range(200), 0)]
     zones += [
@@ -153,7 +155,8 @@ def _geometry(pick: Random) -> dict:
         f"POLYGON(({', '.join(f'{r * math.cos(a):.4f} {r * math.sin(a):.4f}' for r, a in star)}))",
     ]
     midnight = datetime(2025, 9, 2, tzinfo=UTC)
-    times = [midnight, midnight - timedelta(microseconds=1), datetime(1969, 12, 31, tzinfo=UTC), None]
+    before_epoch = datetime(1969, 12, 31, tzinfo=UTC)
+    times = [midnight, midnight - timedelta(microseconds=1), before_epoch, None]
     layered = [("points", wkt) for wkt in points + BAD_WKT + lines[:2]]
     layered += [("lines", wkt) for wkt in lines + BAD_WKT + points[:2] + zones[:1]]
     features = [(n, *feature, pick.choice(times)) for n, feature in enumerate(layered, start=-5)]
@@ -187,7 +190,8 @@ def _scan(pick: Random, path: str, page: int) -> list[tuple]:
                     elements.append((path, page, "cell", block, None, row, index, None, *box, None))
                 for _ in range(pick.choice([0, 1, 1, 1, 2])):
                     text, at = pick.choice(bodies) if row else headers[column], pick.choice([-5, 9])
-                    found = *blurred(x + at, y + 2, x + at + 10, y + 12), pick.choice([0, 0.7, 2, None])
+                    box = blurred(x + at, y + 2, x + at + 10, y + 12)
+                    found = *box, pick.choice([0, 0.7, 2, None])
                     elements.append((path, page, "word", None, None, None, None, text, *found))
     return elements
 
@@ -221,15 +225,17 @@ def _spans(pick: Random) -> list | None:
         ids = pick.choice([*"abcde", None]), pick.choice([*"abcz", None, None])
         times = pick.choice([0, 5, None]), pick.choice([0, 3, 900, None])
         outputs = pick.choice(RETRIEVALS if span_type == "RETRIEVER" else MODEL_OUTPUTS)
-        return *ids, pick.choice(["step", "", None]), span_type, *times, pick.choice(MODEL_INPUTS), outputs
+        name, inputs = pick.choice(["step", "", None]), pick.choice(MODEL_INPUTS)
+        return *ids, name, span_type, *times, inputs, outputs
 
     kinds = pick.choices(["CHAIN", "RETRIEVER", "CHAT_MODEL", None], k=pick.randint(0, 6))
     return pick.choice([None, [None], *[[span(kind) for kind in kinds]] * 8])
 
 
 def _trace(pick: Random, number: int) -> tuple:
-    inputs = [("customer_name", pick.choice(CUSTOMERS)), ("user_instructions", pick.choice(INSTRUCTIONS))]
-    inputs = pick.choice([inputs, inputs, inputs[::-1], inputs[:1], [*inputs, ("tone", "news")], [], None])
+    customer, instructions = pick.choice(CUSTOMERS), pick.choice(INSTRUCTIONS)
+    usual = [("customer_name", customer), ("user_instructions", instructions)]
+    inputs = pick.choice([usual, usual, usual[::-1], usual[:1], [*usual, ("x", "news")], [], None])
     tags = {"trace.name": "generate_sales_email", "app.model": pick.choice(["small", None])}
     return (
         f"{pick.choice('tTé😀ｚ')}-{number}",
@@ -286,13 +292,15 @@ def _access(pick: Random) -> dict:
     dates += ["2025-1-5", " 2025-01-05", "2025-01-05\n", "2025-01-05T00", "２０２５-01-05", "", None]
     codes, amounts = [*"AABCDEF", "a", " A", "", None], [5, -7, 0, 2**40, None]
     sales = [(n, pick.choice(codes), pick.choice(dates), pick.choice(amounts)) for n in range(200)]
-    groups = ["TEST_GROUP_A", "TEST_GROUP_B", "test_group_a", "é", "Z", *(f"g{n}" for n in range(8))]
+    groups = ["TEST_GROUP_A", "TEST_GROUP_B", "test_group_a", "é", "Z"]
+    groups += [f"g{n}" for n in range(8)]
     members = [(pick.choice([*groups, *"uvwxyz"]), pick.choice(groups)) for _ in range(30)]
     members += [(f"link{n}", f"link{n + 1}") for n in range(20)] + [("link20", "link0")]
     members += [("self", "self"), ("auditor@corp.example", "TEST_GROUP_C")]
     members += [("analyst@corp.example", group) for group in ("TEST_GROUP_A", "é", "Z")]
     grants = [(group, code) for group in groups[:8] for code in pick.choices([*"ABCa", None], k=2)]
-    grants += [("link3", "D"), ("self", "G"), ("nobody", "E"), ("é", "Q"), ("Z", "Q"), ("void", None)]
+    grants += [("link3", "D"), ("self", "G"), ("nobody", "E")]
+    grants += [("é", "Q"), ("Z", "Q"), ("void", None)]
     return {
         "regional_sales": _with_copies(pick, [*sales, (200, "G", None, None)]),
         "group_members": _with_copies(pick, members),

@@ -1,11 +1,15 @@
 import os
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from tests import awkward_tables
 from tetralake.session import build_session
 from tetralake.sources.scratch import scratch_database
 
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

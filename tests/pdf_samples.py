@@ -1,4 +1,4 @@
-"""A small PDF writer, and a folder of good and broken files. All content is made up for the tests."""
+"""A small PDF writer, and a folder of good and broken files, all made up for the tests."""
 
 import zlib
 

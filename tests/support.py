@@ -1,12 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+
+from tetralake.models.calls import Model
 
 
 def duckdb_rows(folder: str, sql: str) -> pa.Table:
@@ -48,6 +52,32 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counted(spark: SparkSession, model: Model) -> tuple[Model, Accumulator]:
+    """`model`, and a counter of the calls that tasks make to it."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def connect():
+        client = model.connect()
+
+        def call(request):
+            calls.add(1)
+            return client(request)
+
+        return call
+
+    return replace(model, connect=connect), calls
+
+
+def stop_once(monkeypatch, target: object, method: str) -> None:
+    """Make the next call of a method fail, as if the application had been stopped there."""
+
+    def stop(*_):
+        monkeypatch.undo()
+        raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(target, method, stop)
+
+
 def _sort_key(row) -> tuple:
     def comparable(value):
         if isinstance(value, float):

@@ -21,6 +21,7 @@ PAIRS = {
     spatial.line_area_report: spatial_sql.LINES_AGAINST_SQUARE,
     spatial.closest_points_topk: spatial_sql.CLOSEST_POINTS,
     spatial.geo_from_wkt: spatial_sql.GEOMETRY_SUMMARIES,
+    spatial.geo_distance: spatial_sql.DISTANCES_TO_SQUARE,
     spatial.join_spatial_within: spatial_sql.POINTS_IN_ZONES,
     spatial.join_spatial_intersects: spatial_sql.LINES_MEETING_ZONES,
     spatial.zone_feature_counts: spatial_sql.FEATURES_PER_ZONE,
@@ -44,6 +45,7 @@ PAIRS = {
     documents.doc_tables_markdown: documents_sql.TABLES_MARKDOWN,
     documents.doc_markdown: documents_sql.FULL_MARKDOWN,
     documents.doc_stats: documents_sql.SCAN_QUALITY,
+    documents.scans_to_financial_rows: documents_sql.SCANNED_FINANCIAL_ROWS,
     documents.model_text: documents_sql.LEAD_SUMMARIES,
     documents.long_document_summary: documents_sql.PIECEWISE_SUMMARIES,
     documents.extraction_parse: documents_sql.REPLY_STATUSES,
@@ -61,7 +63,9 @@ PAIRS = {
     evaluation.trace_by_run: evaluation_sql.TRACES_WITH_FEEDBACK,
     evaluation.trace_token_usage: evaluation_sql.TOKEN_USAGE,
     evaluation.span_tree_paths: evaluation_sql.CALL_PATHS,
+    evaluation.eval_dataset_preview: evaluation_sql.NEWEST_RECORDS,
     evaluation.dataset_merge: evaluation_sql.MERGED_RECORDS,
+    evaluation.eval_variant_comparison: evaluation_sql.TOKEN_CAP_COMPARISON,
     evaluation.generate_and_evaluate: evaluation_sql.SERVED_AND_EVALUATED,
     evaluation.score_groundedness: evaluation_sql.GROUNDEDNESS,
     evaluation.score_follows_instructions: evaluation_sql.INSTRUCTION_UPTAKE,

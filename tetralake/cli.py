@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tetralake.session import build_session
+from tetralake.sources.scratch import drop_scratch_databases
 
 _QUERY_PACKAGES = (
     "plans.spatial",
@@ -41,11 +42,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tetralake").setLevel(logging.INFO)
-    result = queries[options.query](build_session(options.master), options.tables, **dict(options.set))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    spark = build_session(options.master)
+    try:
+        result = queries[options.query](spark, options.tables, **dict(options.set))
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)
+    finally:
+        drop_scratch_databases(spark)
 
 
 def _parser(queries: dict) -> argparse.ArgumentParser:

@@ -24,10 +24,10 @@ def read_json(text: Column, declared: T.StructType | T.ArrayType) -> Column:
     """The value in `text`, or null unless it is exactly one strict JSON object or array.
 
     A member or element that is missing or of another JSON type is null and leaves the others
-    intact. Names are case-sensitive, unknown ones are ignored, and of repeated ones the last counts.
+    intact. Names are case-sensitive and unknown ones are ignored; of repeated ones the last counts.
     """
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    # The text was one whole value if an unmarked value put behind it comes out as the second of two.
+    # The text was one whole value if an unmarked value put behind it comes out second.
     if isinstance(declared, T.StructType):
         opening, ending, field = r"\{", '{"end": "end"}', "end"
         raw_type = _raw_type(declared).add("end", T.StringType())

@@ -110,7 +110,7 @@ def chat(
     named = [value.alias(name) for name, value in (variables or {}).items()]
     # Declared nondeterministic, a call is never copied into filters or other projections.
     udf = F.arrow_udf(call_model, from_arrow_type(_OUTCOME)).asNondeterministic()
-    return udf(F.struct(messages.alias("messages"), *named))
+    return udf(F.struct(messages.alias("messages"), *named)).alias("outcome")
 
 
 def ask(model: Model, prompt: Column, *, system: str | None = None, **options) -> Column:

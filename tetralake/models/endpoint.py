@@ -5,6 +5,8 @@ import os
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
+from pyspark.sql import SparkSession
+
 from tetralake.models.calls import ChatRequest, ChatResponse, Client, Model, RejectedRequest
 
 # Timeout and rate limit: the client errors that may pass on another attempt.
@@ -46,6 +48,16 @@ def endpoint_model(
     return Model(name, connect, concurrency, attempts)
 
 
+def configured_model(spark: SparkSession, role: str) -> Model | None:
+    """The model in the settings `spark.tetralake.<role>.url`, `.model` and `.tokenVariable`."""
+    prefix = f"spark.tetralake.{role}"
+    url = spark.conf.get(f"{prefix}.url", None)
+    if url is None:
+        return None
+    token_variable = spark.conf.get(f"{prefix}.tokenVariable", None)
+    return endpoint_model(url, spark.conf.get(f"{prefix}.model"), token_variable)
+
+
 def _payload(name: str, request: ChatRequest) -> dict:
     payload = {"model": name, "messages": request.messages}
     if request.max_tokens is not None:

@@ -52,7 +52,8 @@ def column_adder() -> Model:
         titles = [title.lower() for title in header]
         if name not in titles:
             return None
-        cells = [row[titles.index(name)].replace(",", "") for row in rows if row[0].lower() != "total"]
+        column = titles.index(name)
+        cells = [row[column].replace(",", "") for row in rows if row[0].lower() != "total"]
         amounts = [decimal.Decimal(cell) for cell in cells if _AMOUNT.fullmatch(cell)]
         return sum(amounts) if amounts else None
 

@@ -13,7 +13,9 @@ from tetralake.operators.access.membership import enclosing_groups
 from tetralake.operators.relational import SMALL_TABLE_BYTES, estimated_bytes, lookup
 
 
-def visible_to(sales: DataFrame, members: DataFrame, grants: DataFrame, principal: str) -> DataFrame:
+def visible_to(
+    sales: DataFrame, members: DataFrame, grants: DataFrame, principal: str
+) -> DataFrame:
     """The rows whose code is granted to any direct group of `principal`, none of them doubled."""
     own_groups = members.where(F.col("principal") == principal)
     codes = grants.join(own_groups, "group_name", "left_semi").select("uf").distinct()
@@ -137,4 +139,5 @@ def _effective(grants: DataFrame) -> DataFrame:
 
 
 def _totals_by_code(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("uf").agg(F.count("*").alias("sales_rows"), F.sum("amount").alias("amount"))
+    totals = F.count("*").alias("sales_rows"), F.sum("amount").alias("amount")
+    return sales.groupBy("uf").agg(*totals)

@@ -73,7 +73,11 @@ class RowFilter:
 
     def condition(self, reader: str) -> str:
         """The SQL condition for the reader given by the SQL expression `reader`."""
-        return f"{checked_name(self.policy)}({', '.join([reader, *map(checked_name, self.columns)])})"
+        arguments = ", ".join([reader, *map(checked_name, self.columns)])
+        return f"{checked_name(self.policy)}({arguments})"
+
+    def fits(self, rows: DataFrame) -> bool:
+        return set(self.columns) <= set(rows.columns)
 
 
 class SecuredTable:
@@ -94,7 +98,7 @@ class SecuredTable:
         if principal is None:
             return self.spark.table(self.name)
         row_filter, rows = self.row_filter(), self.unfiltered.read()
-        return rows.where(F.expr(row_filter.condition(sql_string(principal)))) if row_filter else rows
+        return rows.where(row_filter.condition(sql_string(principal))) if row_filter else rows
 
     def row_filter(self) -> RowFilter | None:
         """The filter in force."""
@@ -108,8 +112,14 @@ class SecuredTable:
         """Replace rows and schema. The filter in force stays, unless another one is given."""
         if row_filter is None and self.unfiltered.exists():
             row_filter = self.row_filter()
-        if row_filter and not set(row_filter.columns) <= set(rows.columns):
+        if row_filter and not row_filter.fits(rows):
             raise ValueError(f"the filter of {self.name} needs the columns {row_filter.columns}")
+        if row_filter and self.unfiltered.exists():
+            # The new rows must not show under an earlier, perhaps weaker filter even for a moment.
+            if row_filter.fits(self.unfiltered.read()):
+                self._define_view(row_filter)
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self.unfiltered.replace(rows)
         self._define_view(row_filter)
 
@@ -126,7 +136,8 @@ class SecuredTable:
         self._define_view(None)
 
     def _define_view(self, row_filter: RowFilter | None) -> None:
-        columns = ", ".join(f"`{name.replace('`', '``')}`" for name in self.unfiltered.read().columns)
+        names = self.unfiltered.read().columns
+        columns = ", ".join(f"`{name.replace('`', '``')}`" for name in names)
         properties = condition = ""
         if row_filter:
             condition = f"WHERE {row_filter.condition('current_user()')}"

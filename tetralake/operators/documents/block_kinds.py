@@ -1,4 +1,4 @@
-"""Telling headings, paragraphs and list items apart, for converters that give only text and boxes."""
+"""Telling headings, paragraphs and list items apart, for converters that do not label them."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -54,7 +54,8 @@ def train(blocks: DataFrame, seed: int = 0) -> PipelineModel:
     ]
     label = (F.array_position(F.lit(list(TEXT_KINDS)), F.col("kind")) - 1).cast("int")
     weights = F.lit([max(counts.values()) / counts.get(kind, 1) for kind in TEXT_KINDS])
-    return Pipeline(stages=stages).fit(blocks.withColumns({"label": label, "weight": weights[label]}))
+    weighted = blocks.withColumns({"label": label, "weight": weights[label]})
+    return Pipeline(stages=stages).fit(weighted)
 
 
 def predict(model: PipelineModel, blocks: DataFrame) -> DataFrame:

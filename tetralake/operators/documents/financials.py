@@ -48,8 +48,12 @@ def extract(
     """
     prompt = F.concat(F.lit(instruction), F.col("tables_markdown"))
     called = documents.withColumn("outcome", ask(model, prompt, response_schema=schema))
-    results = {"asset_financials": F.col("outcome.text"), "extraction_error": F.col("outcome.error")}
-    return validate(called.withColumns(results).drop("outcome"), schema)
+    replies = called.selectExpr(
+        "* EXCEPT (outcome)",
+        "outcome.text AS asset_financials",
+        "outcome.error AS extraction_error",
+    )
+    return validate(replies, schema)
 
 
 def validate(replies: DataFrame, schema: T.StructType = FINANCIAL_SCHEMA) -> DataFrame:

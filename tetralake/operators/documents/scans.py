@@ -25,8 +25,7 @@ _LAST_STRIP = 512
 
 def table_cells(elements: DataFrame) -> DataFrame:
     """One row per cell, with its table's number in the document and the words in its box."""
-    tables = _numbered(elements.where(_IS_CELL).select(*_TABLE).distinct())
-    return lookup(_filled_cells(elements), tables, _TABLE).select(
+    return lookup(_filled_cells(elements), _table_numbers(elements), _TABLE).select(
         "path", "table_index", "row_index", "col_index", "page", "text"
     )
 
@@ -40,7 +39,8 @@ def table_grids(elements: DataFrame) -> DataFrame:
 
 def per_table(elements: DataFrame, *values: Column) -> DataFrame:
     """`path`, `table_index` and the given expressions over each table's `grid`."""
-    return _numbered(table_grids(elements).select(*_TABLE, *values)).drop("page", "block_index")
+    tables = table_grids(elements).select(*_TABLE, *values)
+    return tables.join(_table_numbers(elements), _TABLE).drop("page", "block_index")
 
 
 def tables_markdown(elements: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def tables_markdown(elements: DataFrame) -> DataFrame:
     )
 
 
-def full_markdown(elements: DataFrame) -> DataFrame:
-    """Per document, its headings, paragraphs, list items and tables in reading order."""
+def document_records(elements: DataFrame) -> DataFrame:
+    """Per document, the markdown of all its blocks in reading order, and that of its tables."""
     prefix = F.expr("""CASE kind
         WHEN 'heading' THEN repeat('#', least(greatest(coalesce(heading_level, 2), 1), 6)) || ' '
         WHEN 'list_item' THEN '- ' ELSE '' END""")
@@ -68,10 +68,20 @@ def full_markdown(elements: DataFrame) -> DataFrame:
     tables = table_grids(elements).select(*_TABLE, pipe_table(F.col("grid")).alias("markdown"))
     blocks = _with_every_path(texts.unionByName(tables, allowMissingColumns=True), elements)
     # Blocks without an index come last on their page. A table, which has no id, follows the text.
-    order = "page", F.isnull("block_index"), "block_index", F.isnull("element_id"), "element_id"
-    return blocks.groupBy("path").agg(
-        F.count("markdown").cast("int").alias("num_blocks"),
-        ordered_concat("markdown", BLOCK_SEPARATOR, *order).alias("full_markdown"),
+    block = """struct(page, block_index IS NULL, block_index, element_id IS NULL AS is_table,
+        element_id, markdown)"""
+    ordered = F.expr(f"sort_array(collect_list(IF(markdown IS NULL, NULL, {block}))) AS blocks")
+    only_tables = F.filter("blocks", lambda it: it["is_table"])
+    return (
+        blocks.groupBy("path")
+        .agg(ordered)
+        .select(
+            "path",
+            file_stem(F.col("path")).alias("document"),
+            F.size("blocks").alias("num_blocks"),
+            F.array_join("blocks.markdown", BLOCK_SEPARATOR).alias("full_markdown"),
+            labelled_tables(only_tables["markdown"]).alias("tables_markdown"),
+        )
     )
 
 
@@ -83,7 +93,7 @@ def scan_quality(elements: DataFrame) -> DataFrame:
         "page",
         (F.col("kind") != "page").alias("has_content"),
         F.when(is_word, F.col("element_id")).alias("word_id"),
-        F.when(is_word & F.col("confidence").between(0, 1), F.col("confidence")).alias("confidence"),
+        F.expr(f"IF({_IS_WORD} AND confidence BETWEEN 0 AND 1, confidence, NULL) AS confidence"),
     ).distinct()
     pages = facts.groupBy("path", "page").agg(
         F.bool_or("has_content").alias("has_content"),
@@ -109,9 +119,17 @@ def scan_quality(elements: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(tables: DataFrame) -> DataFrame:
-    in_document = Window.partitionBy("path").orderBy("page", "block_index")
-    return tables.withColumn("table_index", F.row_number().over(in_document) - 1)
+def _table_numbers(elements: DataFrame) -> DataFrame:
+    """The `table_index` of each table. Per document, only one count per page comes together."""
+    tables = elements.where(_IS_CELL).select(*_TABLE).distinct()
+    on_page = F.row_number().over(Window.partitionBy("path", "page").orderBy("block_index"))
+    before = F.sum("count").over(Window.partitionBy("path").orderBy("page")) - F.col("count")
+    pages = tables.groupBy("path", "page").count().withColumn("before", before)
+    return (
+        tables.withColumn("on_page", on_page)
+        .join(pages, ["path", "page"])
+        .selectExpr(*_TABLE, "int(before + on_page - 1) AS table_index")
+    )
 
 
 def _with_every_path(blocks: DataFrame, elements: DataFrame) -> DataFrame:
@@ -140,8 +158,9 @@ def _filled_cells(elements: DataFrame) -> DataFrame:
         .where("x0 < x1 AND y0 < y1")
         .withColumn("strip", F.explode(F.sequence(_strip("y0"), _strip("y1"))))
     )
+    centre = "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y"
     words = elements.where(_IS_WORD).selectExpr(
-        "path", "page", "element_id", "text", "x0 AS left", "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y"
+        "path", "page", "element_id", "text", "x0 AS left", *centre
     )
     placed = (
         lookup(words.withColumn("strip", _strip("y")), boxes, ["path", "page", "strip"])

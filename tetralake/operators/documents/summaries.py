@@ -57,7 +57,7 @@ def summarise_in_pieces(
             return reduce(DataFrame.union, finished)
         joined = _join_replies(divided)
         failed = joined.where("error IS NOT NULL")
-        finished.append(failed.select("doc_id", F.lit(level), "earlier_calls", F.lit(None), "error"))
+        finished.append(failed.selectExpr("doc_id", str(level), "earlier_calls", "NULL", "error"))
         pending = joined.where("error IS NULL").drop("error")
 
 

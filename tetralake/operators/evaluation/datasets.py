@@ -46,6 +46,11 @@ class EvalDataset:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def preview(self, count: int = 5) -> DataFrame:
+        """The newest records, each with the total number of `records`."""
+        newest = self.read().orderBy(*map(F.desc, NEWEST_TRACE)).limit(count)
+        return newest.withColumn("records", self.read().agg(F.count("*")).scalar())
+
     def merge(self, traces: DataFrame, label: str | None = None) -> None:
         """Merge traces in. Older traces replace nothing, so repeating a merge changes nothing."""
         self.table.upsert(as_records(traces), label)

@@ -7,7 +7,7 @@ without a verdict. Taking the newest also removes rows that were delivered twice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralake.operators.relational import lookup, newest_per
+from tetralake.operators.relational import newest_per
 
 NEWEST_ASSESSMENT = ("created_ms", "assessment_id")
 
@@ -90,7 +90,8 @@ def sample_for_review(assessments: DataFrame, per_stratum: int, seed: int) -> Da
     strata = ["scorer", "passed"]
     candidates = _side_by_side(assessments).where("judge IS NOT NULL AND NOT seen_by_human")
     candidates = candidates.select("scorer", F.col("judge").alias("passed"), "trace_id")
-    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), "scorer", "trace_id"), "trace_id")
+    lot = F.xxhash64(F.lit(seed), "scorer", "trace_id")
+    lottery = Window.partitionBy(*strata).orderBy(lot, "trace_id")
     drawn = candidates.withColumn("draw", F.row_number().over(lottery))
     sizes = candidates.groupBy(*strata).agg(F.count("trace_id").alias("stratum_size"))
     sample = drawn.where(F.col("draw") <= per_stratum).join(sizes, strata)

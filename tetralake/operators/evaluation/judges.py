@@ -4,15 +4,22 @@ The judge gets one JSON message per reply and criterion, and must answer with a
 verdict. An answer that does not fit counts as a failed call, never as a verdict.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tetralake.models.calls import Model, ask
 from tetralake.models.replies import validate_reply
-from tetralake.operators.evaluation.scoring import Scorer, as_assessments, trace_keys
+from tetralake.operators.evaluation.scoring import Scorer, as_assessments, assess, trace_keys
 from tetralake.operators.relational import with_computed
+from tetralake.sources.tables import local_table
 
+GUIDELINE_SCHEMA = "guideline string, criterion string"
 MAX_GUIDELINES = 1000
 
 JUDGE_BRIEF = (
@@ -40,53 +47,68 @@ GENERAL_CRITERIA = (
 _VERDICT = T.StructType().add("rationale", T.StringType()).add("passed", T.BooleanType())
 
 
-def guideline_judge(model: Model, name: str, criterion: str) -> Scorer:
+@dataclass(frozen=True)
+class Judge:
     """A scorer that asks `model` whether a reply meets `criterion`, given request and context."""
 
-    def add_verdict(cases: DataFrame) -> DataFrame:
-        question = F.lit(name).alias("guideline"), F.lit(criterion).alias("criterion")
-        return _judged(cases, model, *question, F.col("context"))
-
-    return Scorer(name, add_verdict, assessor="judge")
+    name: str
+    criterion: str
+    model: Model
 
 
-def email_judges(model: Model) -> list[Scorer]:
+def email_judges(model: Model) -> list[Judge]:
     """The eight email checks, judged by meaning."""
-    return [guideline_judge(model, *check) for check in (*GENERAL_CRITERIA, *EMAIL_GUIDELINES)]
-
-
-def judge_guidelines(cases: DataFrame, guidelines: DataFrame, model: Model) -> DataFrame:
+    return [Judge(*check, model) for check in (*GENERAL_CRITERIA, *EMAIL_GUIDELINES)]
+
+
+def assess_all(cases: DataFrame, scorers: Sequence[Scorer | Judge]) -> DataFrame:
+    """One assessment per case and scorer: a pass for the rules, and one for each judge model."""
+    if len({scorer.name for scorer in scorers}) != len(scorers) or not scorers:
+        raise ValueError("give one or more scorers with different names")
+    rules = [scorer for scorer in scorers if isinstance(scorer, Scorer)]
+    criteria = defaultdict(list)
+    for judge in (scorer for scorer in scorers if isinstance(scorer, Judge)):
+        criteria[judge.model].append((judge.name, judge.criterion))
+    passes = [assess(cases, rules)] if rules else []
+    for model, listed in criteria.items():
+        table = local_table(cases.sparkSession, listed, GUIDELINE_SCHEMA)
+        passes.append(judge_guidelines(cases, table, model, show_context=True))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def judge_guidelines(
+    cases: DataFrame, guidelines: DataFrame, model: Model, show_context: bool = False
+) -> DataFrame:
     """One assessment per distinct trace and row of a table of `(guideline, criterion)`.
 
-    Each trace is repeated for the guidelines in place, with one call per pair that has a reply.
+    Each trace is repeated for the guidelines in place. A pair makes one call, unless the reply is
+    null; then its verdict, rationale and error are all null.
     """
     guidelines = guidelines.select("guideline", "criterion").distinct()
     if guidelines.count() > MAX_GUIDELINES:
         raise ValueError(f"a run can check at most {MAX_GUIDELINES} guidelines")
     listed = guidelines.agg(F.collect_list(F.struct("guideline", "criterion"))).scalar()
+    material = ["request", "reply", *(["context"] if show_context else [])]
     pairs = (
-        cases.select(*trace_keys(), "reply", "inputs")
+        cases.withColumnRenamed("inputs", "request")
+        .select(*trace_keys(), *material)
         .dropDuplicates(["trace_id"])
         .withColumn("guidelines", listed)
         .selectExpr("* EXCEPT (guidelines)", "inline(guidelines)")
     )
-    judged = _judged(pairs, model, F.col("guideline"), F.col("criterion"))
-    return as_assessments(
-        judged.selectExpr(
-            "trace_id", "run_id", "record_id", "guideline AS scorer", "'judge' AS assessor", "verdict.*"
-        )
-    )
-
-
-def _judged(cases: DataFrame, model: Model, *material: Column) -> DataFrame:
-    """Add a `verdict` of `passed`, `rationale` and `error`; all are null without a reply."""
-    message = F.to_json(F.struct(*material, F.col("inputs").alias("request"), "reply"))
+    message = F.to_json(F.struct("guideline", "criterion", *material))
     prompt = F.when(F.col("reply").isNotNull(), message)
-    asked = cases.withColumn("call", ask(model, prompt, system=JUDGE_BRIEF, response_schema=_VERDICT))
-    checked = with_computed(asked, "answer", validate_reply(F.col("call.text"), _VERDICT))
-    verdict = F.expr("""struct(
-        IF(answer.status = 'ok', answer.value.passed, NULL) AS passed,
-        answer.value.rationale,
-        IF(answer.status = 'ok', NULL,
-           coalesce(call.error, answer.status || ' verdict: ' || call.text)) AS error)""")
-    return checked.select(*cases.columns, verdict.alias("verdict"))
+    call = ask(model, prompt, system=JUDGE_BRIEF, response_schema=_VERDICT)
+    answer = validate_reply(F.col("call.text"), _VERDICT)
+    verdicts = with_computed(pairs.withColumn("call", call), "answer", answer).selectExpr(
+        "trace_id",
+        "run_id",
+        "record_id",
+        "guideline AS scorer",
+        "'judge' AS assessor",
+        "IF(answer.status = 'ok', answer.value.passed, NULL) AS passed",
+        "answer.value.rationale",
+        """IF(answer.status = 'ok', NULL,
+              coalesce(call.error, answer.status || ' verdict: ' || call.text)) AS error""",
+    )
+    return as_assessments(verdicts)

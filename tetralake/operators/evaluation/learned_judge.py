@@ -60,8 +60,7 @@ def train(examples: DataFrame, scorer: str) -> PipelineModel:
     regression = LogisticRegression(
         family="binomial", regParam=1.5 / count**0.5, elasticNetParam=0.5, maxIter=15
     )
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return Pipeline(stages=[hashing, regression]).fit(labelled.withMetadata("label", two_classes))
+    return Pipeline(stages=[hashing, regression]).fit(labelled)
 
 
 def predict(judges: Mapping[str, PipelineModel], examples: DataFrame) -> DataFrame:
@@ -82,8 +81,8 @@ def held_out_quality(predicted: DataFrame) -> DataFrame:
 
     Probabilities are rounded first, so the running sum sees ten thousand rows per scorer at most.
     """
-    steps = predicted.groupBy("scorer", F.round("pass_probability", _PROBABILITY_DECIMALS).alias("p"))
-    steps = steps.agg(
+    rounded = F.round("pass_probability", _PROBABILITY_DECIMALS).alias("p")
+    steps = predicted.groupBy("scorer", rounded).agg(
         F.count_if("recorded_pass").alias("passes"), F.expr("count_if(NOT recorded_pass) AS fails")
     )
     beaten = F.sum("fails").over(Window.partitionBy("scorer").orderBy("p")) - F.col("fails") / 2

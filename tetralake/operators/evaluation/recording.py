@@ -72,7 +72,8 @@ def python_prediction(
 
     def predict(calls: DataFrame) -> DataFrame:
         arguments = F.coalesce(F.to_json("inputs"), F.lit("{}"))
-        answered = calls.withColumn("outcome", ask(Model(name, lambda: run, concurrency), arguments))
+        outcome = ask(Model(name, lambda: run, concurrency), arguments)
+        answered = calls.withColumn("outcome", outcome)
         outputs = F.from_json("outcome.text", "map<string, string>")
         return as_traces(answered, name, F.col("outcome"), outputs)
 

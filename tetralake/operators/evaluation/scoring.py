@@ -48,7 +48,8 @@ def python_scorer(name: str, check: Callable[[dict[str, str], str], bool]) -> Sc
         return json.dumps(bool(check(dict(request.variables["inputs"] or ()), request.prompt)))
 
     def add_verdict(cases: DataFrame) -> DataFrame:
-        outcome = ask(Model(name, lambda: run), F.col("reply"), variables={"inputs": F.col("inputs")})
+        variables = {"inputs": F.col("inputs")}
+        outcome = ask(Model(name, lambda: run), F.col("reply"), variables=variables)
         verdict = F.expr("struct(boolean(verdict.text) AS passed, verdict.error)")
         return cases.withColumn("verdict", outcome).withColumn("verdict", verdict)
 
@@ -58,7 +59,8 @@ def python_scorer(name: str, check: Callable[[dict[str, str], str], bool]) -> Sc
 def as_cases(traces: DataFrame, reply_key: str = "email") -> DataFrame:
     """Add `reply`, `reply_tokens` and `context`. Spark computes only those that a scorer uses."""
     reply = F.col("outputs")[reply_key]
-    return traces.withColumns({"reply": reply, "reply_tokens": tokens(reply), "context": _context()})
+    added = {"reply": reply, "reply_tokens": tokens(reply), "context": _context()}
+    return traces.withColumns(added)
 
 
 def score(cases: DataFrame, scorer: Scorer) -> DataFrame:
@@ -68,8 +70,6 @@ def score(cases: DataFrame, scorer: Scorer) -> DataFrame:
 
 def assess(cases: DataFrame, scorers: Sequence[Scorer], *extra: Column) -> DataFrame:
     """One assessment, with any `extra` columns, per case and scorer, in a single pass."""
-    if len({scorer.name for scorer in scorers}) != len(scorers) or not scorers:
-        raise ValueError("give one or more scorers with different names")
     slots = [f"verdict_{nth}" for nth in range(len(scorers))]
     for slot, scorer in zip(slots, scorers):
         judged = scorer.add_verdict(cases)

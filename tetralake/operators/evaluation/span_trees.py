@@ -13,7 +13,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _PLACES = pa.list_(
     pa.struct(
-        {"span_id": pa.string(), "depth": pa.int32(), "call_path": pa.string(), "children": pa.int32()}
+        {
+            "span_id": pa.string(),
+            "depth": pa.int32(),
+            "call_path": pa.string(),
+            "children": pa.int32(),
+        }
     )
 )
 
@@ -27,7 +32,7 @@ def call_paths(traces: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_PLACES))
     def place_spans(ids: pa.Array, parents: pa.Array, names: pa.Array) -> pa.Array:
-        return pa.array(map(_walk, ids.to_pylist(), parents.to_pylist(), names.to_pylist()), _PLACES)
+        return pa.array(map(_walk, *(it.to_pandas() for it in (ids, parents, names))), _PLACES)
 
     links = traces.select("trace_id", "spans.span_id", "spans.parent_id", "spans.name")
     distinct = links.where("array_size(span_id) > 0").distinct()

@@ -11,9 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ MAX_GROUPS = 32_768
 # The most requests, and the most documents, that one task compares at a time.
 BLOCK_ROWS = 20_000
 _TRAINING_ROWS_PER_GROUP = 256
+_TRAINING_PASSES = 3
 _CALIBRATION_REQUESTS = 256
 _SCORES_AT_ONCE = 4_000_000
 _MATCHES = "request_id bigint, document_id bigint, similarity double"
@@ -68,13 +68,23 @@ def most_similar(
 
 
 def _train_centroids(documents: DataFrame, count: int, seed: int) -> dict[int, np.ndarray]:
+    """Spherical k-means on a sample. Groups that end up empty are dropped."""
     # Sending a request to a group costs about as much as comparing it with a thousand documents.
     groups = min(max(count // 1000, 24), math.isqrt(count) + 1, MAX_GROUPS)
     sample = documents.sample(min(1.0, groups * _TRAINING_ROWS_PER_GROUP / count), seed)
-    vectors = sample.select(array_to_vector("embedding").alias("raw"))
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    model = KMeans(k=groups, initMode="random", maxIter=6, seed=seed).fit(directions)
-    return dict(enumerate(model.clusterCenters()))
+    starts = _draw(documents, groups, seed)["embedding"].combine_chunks()
+    centroids = dict(enumerate(_directions(starts)))
+    length = F.expr("sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * value))")
+    direction = vector_to_array(Summarizer.mean(array_to_vector("embedding"), 1 / length))
+    for _ in range(_TRAINING_PASSES):
+        members = _with_nearest(sample, centroids, 1).groupBy(F.col("groups")[0])
+        centroids = dict(members.agg(direction).collect())
+    return centroids
+
+
+def _draw(rows: DataFrame, count: int, seed: int) -> pa.Table:
+    by_lot = rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", F.lit(seed)))
+    return by_lot.limit(count).toArrow()
 
 
 def _with_nearest(rows: DataFrame, centroids: dict[int, np.ndarray], count: int) -> DataFrame:
@@ -106,8 +116,7 @@ def _visits_needed(
     seed: int,
 ) -> int:
     """How many groups a request must visit to meet the share `recall` of its true neighbours."""
-    drawn = requests.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", F.lit(seed)))
-    sample = drawn.limit(_CALIBRATION_REQUESTS).toArrow()
+    sample = _draw(requests, _CALIBRATION_REQUESTS, seed + 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     edges = materialize(edges.select("src", "dst"))
     while edges.count() > finish_edges:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_merge_ends(edges, merges[-1]))
     labels = edges.coalesce(1).mapInPandas(_label_small_graph, "node bigint, component bigint")
     if not merges:
         return materialize(labels)
@@ -63,7 +63,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(target.alias("target"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         joined = lookup(edges, merge.withColumnRenamed("node", end), [end])
         edges = joined.drop(end).withColumnRenamed("target", end)

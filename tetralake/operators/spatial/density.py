@@ -40,7 +40,8 @@ def density_clusters(
     cores = materialize(surrounded.where(F.col("near") >= min_points).select("source"))
     chains = links.where("source < target").join(cores, "source", "left_semi")
     chains = chains.join(cores.toDF("target"), "target", "left_semi").select("source", "target")
-    clusters = connected_components(chains.union(cores.select("source", "source")).toDF("src", "dst"))
+    edges = chains.union(cores.select("source", "source")).toDF("src", "dst")
+    clusters = connected_components(edges)
 
     borders = (
         links.join(cores, "source", "left_anti")

@@ -82,7 +82,9 @@ def _join_places(
     return lookup(visits, partners, _PARTNER).where(_within(radius, "({0} - other_{0})"))
 
 
-def _credit_totals(pairs: DataFrame, sources: DataFrame, partners: DataFrame, _: float) -> DataFrame:
+def _credit_totals(
+    pairs: DataFrame, sources: DataFrame, partners: DataFrame, _radius: float
+) -> DataFrame:
     total = F.sum("weight").alias("weight")
     offers = pairs.join(partners.groupBy(*_PARTNER, "target").agg(total), _PARTNER)
     credits = offers.groupBy(*_CELL, "target").agg(total)
@@ -137,7 +139,7 @@ def _weigh(own: np.ndarray, others: np.ndarray, weights: np.ndarray, radius: flo
 def _pair_cells(
     places: DataFrame, radius: float, sizes: CellSizes, any_witness: bool
 ) -> tuple[DataFrame, DataFrame, set[str]]:
-    """The places by level and cell, pairs of cells that cover each near pair once, and relations."""
+    """The places by level and cell, cell pairs that cover each near pair once, and their kinds."""
     side = cell_side(radius)
     members, pairs, relations = [in_cells(places, side)], [], set()
     candidates = _adjacent_cells(_summarise(members[0]), side)

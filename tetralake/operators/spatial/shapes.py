@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.functions import planar
+from tetralake.functions.geometry import geometry_constant
 from tetralake.functions.wkt import parse_wkt, point_coordinates
 from tetralake.operators.relational import spread, with_computed
 
@@ -24,6 +25,14 @@ def describe_geometries(rows: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def distances_to(rows: DataFrame, target: str) -> DataFrame:
+    """Replace each valid `wkt` by its `kind` and its shortest `distance` to the WKT `target`."""
+    fixed = geometry_constant(rows.sparkSession, target)
+    parsed = with_computed(rows, "shape", parse_wkt("wkt")).where("shape IS NOT NULL")
+    distance = F.call_function("st_distance", F.col("shape"), fixed).alias("distance")
+    return parsed.select("*", "shape.kind", distance).drop("wkt", "shape")
+
+
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add `x` and `y` from `wkt`; both are null unless it is a valid POINT."""
     finite = "greatest(abs(xy[0]), abs(xy[1])) < double('inf')"
@@ -33,8 +42,9 @@ def with_coordinates(rows: DataFrame) -> DataFrame:
 
 def valid_points(features: DataFrame) -> DataFrame:
     """`(point_id, x, y)` once for each valid POINT in the layer 'points'."""
-    rows = spread(features.where("layer = 'points'").selectExpr("id AS point_id", "wkt"), "point_id")
-    return with_coordinates(rows).where("x IS NOT NULL").select("point_id", "x", "y").distinct()
+    rows = features.where("layer = 'points'").selectExpr("id AS point_id", "wkt")
+    placed = with_coordinates(spread(rows, "point_id")).where("x IS NOT NULL")
+    return placed.select("point_id", "x", "y").distinct()
 
 
 def valid_lines(features: DataFrame) -> DataFrame:

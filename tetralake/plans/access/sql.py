@@ -38,7 +38,7 @@ GROUP BY ROLLUP (uf, sale_month)"""
 VISIBLE_AT_EACH_STAGE = f"""WITH {_POLICY}, {_CODES},
 reads AS (
     SELECT range::INT AS stage,
-           unnest(['analyst@corp.example', 'auditor@corp.example', 'intern@corp.example']) AS principal
+           unnest(['analyst', 'auditor', 'intern']) || '@corp.example' AS principal
     FROM range(1, 8)),
 contents AS (
     SELECT unnest([1, 2]) AS stage, uf, count(*) AS n, sum(amount) AS amount
@@ -105,6 +105,7 @@ SELECT *, CASE WHEN sales_rows = 0 THEN 'no_sales' WHEN granting_groups = 0 THEN
                WHEN readers = 0 THEN 'no_readers' ELSE 'visible' END AS finding
 FROM (SELECT uf,
         (SELECT count(*) FROM regional_sales s WHERE s.uf IS NOT DISTINCT FROM u.uf) AS sales_rows,
-        (SELECT count(DISTINCT group_name) FROM group_grants g WHERE g.uf = u.uf) AS granting_groups,
+        (SELECT count(DISTINCT group_name) FROM group_grants g WHERE g.uf = u.uf)
+            AS granting_groups,
         (SELECT count(*) FROM codes c WHERE c.uf = u.uf) AS readers
       FROM (SELECT uf FROM regional_sales UNION SELECT uf FROM group_grants WHERE uf NOT NULL) u)"""

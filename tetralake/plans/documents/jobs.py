@@ -93,16 +93,25 @@ def folder_to_financial_rows(
     extractor: Model,
     conversion: Conversion = Conversion(),
 ) -> DataFrame:
-    """Convert a folder, summarise each document, extract its figures and save one row per table.
+    """Convert the files of a folder that are not saved yet, then `extract_financial_rows`."""
+    documents = convert_new_files(spark, folder, tables.conversions, conversion).where("converted")
+    return extract_financial_rows(documents, tables, summariser, extractor)
+
 
-    A restart converts no file and asks about no document again. Documents with a failed call or
-    a reply outside the schema are listed in the table of failures.
+def extract_financial_rows(
+    documents: DataFrame, tables: ExtractionTables, summariser: Model, extractor: Model
+) -> DataFrame:
+    """Summarise each saved document, extract its figures, and save one row per table.
+
+    A restart asks about no document again. Documents with a failed call or a reply outside the
+    schema are listed in the table of failures.
     """
-    documents = convert_new_files(spark, folder, tables.conversions, conversion).where("converted")
+    spark = documents.sparkSession
     replies = StoredTable(spark, tables.replies)
     pending = replies.unsaved(documents, "path")
     pending = pending.select("path", "document", "full_markdown", "tables_markdown")
-    answered = financials.extract(summaries.summarise(pending, "full_markdown", summariser), extractor)
+    summarised = summaries.summarise(pending, "full_markdown", summariser)
+    answered = financials.extract(summarised, extractor)
     replies.append(answered.drop("full_markdown", "tables_markdown", "prompt_chars"))
 
     failed = replies.read().where("status != 'ok' OR summary_error IS NOT NULL")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tetralake.models import standins
 from tetralake.models.calls import Model
 from tetralake.operators.documents import block_kinds, financials, layout, scans, summaries
-from tetralake.operators.documents.conversion import convert_files, take_stock
+from tetralake.operators.documents.conversion import ConversionOptions, convert_files, take_stock
+from tetralake.operators.documents.unruled_tables import recognise_tables
 from tetralake.operators.relational import spread
 from tetralake.plans.documents import jobs
 from tetralake.sources.folders import read_folder, write_folder
@@ -34,6 +35,13 @@ def _replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(load(spark, sf_dir, "extraction_replies"), "reply_id")
 
 
+def _models(summariser: Model | None, extractor: Model | None) -> tuple[Model, Model]:
+    return (
+        summariser or standins.lead_summariser(summaries.SUMMARY_INSTRUCTION),
+        extractor or standins.column_adder(),
+    )
+
+
 def _unpacked_folder(spark: SparkSession, sf_dir: str) -> str:
     """Write the rows of `pdf_files` out as the folder of files that they stand for."""
     folder = scratch_folder(spark, "files")
@@ -57,9 +65,16 @@ def pdf_table_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layout.table_cells(convert_files(_files(spark, sf_dir)))
 
 
-def pdf_folder_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def table_structure_recognition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recover the rows, columns and merged cells of tables from text positions, without rulings."""
+    text_only = ConversionOptions(table_structure=False)
+    blocks = layout.text_blocks(convert_files(_files(spark, sf_dir), options=text_only))
+    return recognise_tables(blocks)
+
+
+def pdf_folder_to_table(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Convert a folder of PDFs to markdown, and save one record per file as a table."""
-    table = f"{scratch_database(spark)}.conversions"
+    table = table or f"{scratch_database(spark)}.conversions"
     return jobs.convert_folder(spark, _unpacked_folder(spark, sf_dir), table)
 
 
@@ -80,15 +95,12 @@ def pdf_to_financial_rows(
     sf_dir: str,
     summariser: Model | None = None,
     extractor: Model | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Convert a PDF folder, summarise each document and extract its figures, one row per table."""
-    return jobs.folder_to_financial_rows(
-        spark,
-        _unpacked_folder(spark, sf_dir),
-        jobs.ExtractionTables.in_database(scratch_database(spark)),
-        summariser or standins.lead_summariser(summaries.SUMMARY_INSTRUCTION),
-        extractor or standins.column_adder(),
-    )
+    tables = jobs.ExtractionTables.in_database(database or scratch_database(spark))
+    folder = _unpacked_folder(spark, sf_dir)
+    return jobs.folder_to_financial_rows(spark, folder, tables, *_models(summariser, extractor))
 
 
 def doc_table_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,7 +115,8 @@ def doc_tables_markdown(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def doc_markdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Assemble each scan as markdown, with headings, paragraphs, lists and tables in order."""
-    return scans.full_markdown(_elements(spark, sf_dir))
+    documents = scans.document_records(_elements(spark, sf_dir))
+    return documents.select("path", "num_blocks", "full_markdown")
 
 
 def doc_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,6 +124,20 @@ def doc_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scans.scan_quality(_elements(spark, sf_dir))
 
 
+def scans_to_financial_rows(
+    spark: SparkSession,
+    sf_dir: str,
+    summariser: Model | None = None,
+    extractor: Model | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Assemble each scan as markdown, summarise it and extract its figures, one row per table."""
+    tables = jobs.ExtractionTables.in_database(database or scratch_database(spark))
+    documents = StoredTable(spark, tables.conversions)
+    documents.replace(scans.document_records(_elements(spark, sf_dir)))
+    return jobs.extract_financial_rows(documents.read(), tables, *_models(summariser, extractor))
+
+
 def learned_block_kinds(
     spark: SparkSession, sf_dir: str, model_path: str | None = None
 ) -> DataFrame:
@@ -151,7 +178,8 @@ def long_document_summary(
 def model_structured(spark: SparkSession, sf_dir: str, model: Model | None = None) -> DataFrame:
     """Have a model turn each converted document's tables into JSON in the financial schema."""
     files = _files(spark, sf_dir).where(~F.col("path").contains("/"))
-    documents = jobs.Conversion().records(files).where("converted").select("path", "tables_markdown")
+    converted = jobs.Conversion().records(files).where("converted")
+    documents = converted.select("path", "tables_markdown")
     saved = StoredTable(spark, f"{scratch_database(spark)}.replies")
     replies = financials.extract(documents, model or standins.column_adder())
     saved.replace(replies.drop("tables_markdown"))

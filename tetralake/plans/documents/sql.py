@@ -31,7 +31,8 @@ words AS (
     FROM elements w WHERE kind = 'word' AND text != ''),
 cells AS (
     SELECT path, page, block_index, row_index, col_index,
-           (dense_rank() OVER (PARTITION BY path ORDER BY page, block_index) - 1)::INT AS table_index,
+           (dense_rank() OVER (PARTITION BY path ORDER BY page, block_index) - 1)::INT
+               AS table_index,
            coalesce((SELECT string_agg(w.text, ' ' ORDER BY w.x0, w.element_id) FROM words w
                      WHERE w.cell_id = b.element_id), '') AS text
     FROM boxes b),
@@ -84,7 +85,8 @@ newest AS (
     SELECT *, min(replied_ms) OVER (PARTITION BY path) AS first_ms FROM replies WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY replied_ms DESC, reply_id DESC) = 1)"""
 
-SCANNED_CELLS = f"WITH {_CELLS} SELECT path, table_index, row_index, col_index, page, text FROM cells"
+SCANNED_CELLS = f"""WITH {_CELLS}
+SELECT path, table_index, row_index, col_index, page, text FROM cells"""
 
 TABLES_MARKDOWN = f"""WITH {_CELLS}
 SELECT path, count(text)::INT AS num_tables,
@@ -107,8 +109,10 @@ SELECT path, count(text)::INT AS num_blocks,
            AS full_markdown
 FROM paths LEFT JOIN blocks USING (path) GROUP BY path"""
 
-SCAN_QUALITY = rf"""WITH {_CELLS}
-SELECT path, regexp_replace(string_split(path, '/')[-1], '(?s)^(.+)\.[^.]*$', '\1') AS document,
+_STEM = r"regexp_replace(string_split(path, '/')[-1], '(?s)^(.+)\.[^.]*$', '\1')"
+
+SCAN_QUALITY = f"""WITH {_CELLS}
+SELECT path, {_STEM} AS document,
        num_pages, blank_pages, coalesce(num_tables, 0) AS num_tables,
        coalesce(empty_cells, 0) AS empty_cells, coalesce(num_words, 0) AS num_words,
        coalesce(unmatched_words, 0) AS unmatched_words, mean_confidence
@@ -177,17 +181,27 @@ def _scanned_sum(title: str) -> str:
                 AND h.table_index = t.table_index AND h.nth_row = 1 AND h.text = '{title}'))"""
 
 
-REPLIES_AGAINST_SCANS = f"""WITH {_CELLS}, {REPLIES},
-tidy AS (
-    SELECT *, first(text) OVER (PARTITION BY path, table_index, nth_row ORDER BY nth_col) AS row_title
-    FROM (SELECT * REPLACE (lower(trim(text, {SPACES})) AS text) FROM grid)),
+_TIDY = f"""tidy AS (
+    SELECT *,
+           first(text) OVER (PARTITION BY path, table_index, nth_row ORDER BY nth_col) AS row_title
+    FROM (SELECT * REPLACE (lower(trim(text, {SPACES})) AS text) FROM grid))"""
+
+SCANNED_FINANCIAL_ROWS = rf"""WITH {_CELLS}, {_TIDY}
+SELECT path, {_STEM} AS document, table_index,
+       {_scanned_sum("expenditures")} AS expenditures, {_scanned_sum("profits")} AS profits,
+       regexp_replace(trim(text, {SPACES}), '[\r\n]', ' ', 'g') AS notes,
+       array_to_string(regexp_extract_all(full_markdown, {WORD})[:40], ' ') AS ai_summary
+FROM grid t JOIN ({FULL_MARKDOWN}) USING (path) WHERE nth_row = 1 AND nth_col = 1"""
+
+REPLIES_AGAINST_SCANS = f"""WITH {_CELLS}, {REPLIES}, {_TIDY},
 scanned AS (
     SELECT path, table_index, {_scanned_sum("expenditures")} AS expenditures,
            {_scanned_sum("profits")} AS profits
     FROM rendered t WHERE path IN (SELECT path FROM newest)),
 stated AS (
     SELECT * FROM entries
-    WHERE table_index NOT NULL AND path IN (FROM paths) AND reply_id IN (SELECT reply_id FROM newest)
+    WHERE table_index NOT NULL AND path IN (FROM paths)
+      AND reply_id IN (SELECT reply_id FROM newest)
     QUALIFY row_number() OVER (PARTITION BY path, table_index ORDER BY entry_index) = 1)
 SELECT path, table_index, s.expenditures AS scan_expenditures, s.profits AS scan_profits,
        r.expenditures AS reply_expenditures, r.profits AS reply_profits,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tetralake.models.calls import describe_error
 from tetralake.operators.evaluation import feedback, learned_judge, scoring, traces
 from tetralake.operators.evaluation.datasets import EvalDataset
+from tetralake.operators.evaluation.judges import Judge, assess_all
 from tetralake.operators.evaluation.recording import Prediction
 from tetralake.operators.evaluation.scoring import Scorer
 from tetralake.operators.generation.emails import APPLICATION, EmailWriter
@@ -69,9 +70,10 @@ def merge_into_dataset(incoming: DataFrame, dataset: EvalDataset) -> DataFrame:
 
 
 class RunStore:
-    """The tables `traces`, `assessments` and `metrics` of one database."""
+    """A dataset and the tables `traces`, `assessments` and `metrics`, all in one database."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, dataset: str = "eval_dataset"):
+        self.dataset = EvalDataset(spark, f"{database}.{dataset}")
         self.traces = StoredTable(spark, f"{database}.traces")
         self.assessments = StoredTable(spark, f"{database}.assessments")
         self.metrics = StoredTable(spark, f"{database}.metrics")
@@ -84,10 +86,9 @@ class RunStore:
 
 
 def evaluate(
-    dataset: EvalDataset,
-    predict: Prediction,
-    scorers: Sequence[Scorer],
     store: RunStore,
+    predict: Prediction,
+    scorers: Sequence[Scorer | Judge],
     run_id: str,
     reply_key: str = "email",
 ) -> DataFrame:
@@ -96,7 +97,7 @@ def evaluate(
     Returns the run's assessments. A failed prediction gives null verdicts, and a scorer that
     fails gives assessments with an `error`; neither stops the run.
     """
-    calls = spread(dataset.read()).select(
+    calls = spread(store.dataset.read()).select(
         F.concat(F.lit(f"{run_id}-"), "record_id").alias("trace_id"),
         F.lit(run_id).alias("run_id"),
         F.unix_millis(F.current_timestamp()).alias("timestamp_ms"),
@@ -107,11 +108,11 @@ def evaluate(
 
     cases = scoring.as_cases(store.traces.read_batch(run_id), reply_key)
     try:
-        store.assessments.append(scoring.assess(cases, scorers), run_id)
+        store.assessments.append(assess_all(cases, scorers), run_id)
     except PySparkException:
         log.warning("scoring failed in run %s; trying the scorers one by one", run_id)
         working = [_or_its_error(scorer, cases) for scorer in scorers]
-        store.assessments.append(scoring.assess(cases, working), run_id)
+        store.assessments.append(assess_all(cases, working), run_id)
 
     assessments = store.assessments.read_batch(run_id)
     store.metrics.append(_metrics(assessments, scorers, run_id), run_id)
@@ -119,10 +120,10 @@ def evaluate(
 
 
 def serve_and_evaluate(
+    store: RunStore,
     requests: DataFrame,
     writer: EmailWriter,
-    scorers: Sequence[Scorer],
-    database: str,
+    scorers: Sequence[Scorer | Judge],
     run_id: str,
     now_ms: int | None = None,
     lookback_minutes: int = 10,
@@ -131,12 +132,10 @@ def serve_and_evaluate(
 
     Returns the run's metrics per scorer, with the numbers of traces found and of records.
     """
-    store = RunStore(requests.sparkSession, database)
-    dataset = EvalDataset(requests.sparkSession, f"{database}.eval_dataset")
     serve_requests(requests, writer, store.traces, f"live-before-{run_id}")
     live = store.traces.read().where("run_id IS NULL")
-    curation = build_dataset(live, dataset, now_ms, lookback_minutes, label=run_id)
-    evaluate(dataset, writer.predict, scorers, store, run_id)
+    curation = build_dataset(live, store.dataset, now_ms, lookback_minutes, label=run_id)
+    evaluate(store, writer.predict, scorers, run_id)
     counts = {name: F.lit(count).cast("long") for name, count in vars(curation).items()}
     return store.metrics.read_batch(run_id).withColumns(counts)
 
@@ -162,17 +161,16 @@ def load_judges(folder: str, scorers: Sequence[str]) -> dict[str, PipelineModel]
 
 
 def score_held_out(judges: Mapping[str, PipelineModel], examples: DataFrame) -> DataFrame:
-    """Score examples that the judges have not seen, and log how well each agrees with the labels."""
-    predicted = learned_judge.predict(judges, examples).selectExpr(
-        "trace_id", "scorer", "pass_probability", "predicted_pass", "labels[scorer] AS recorded_pass"
-    )
-    predicted = materialize(predicted)
+    """Score examples that the judges have not seen, and log how well they match the labels."""
+    predicted = learned_judge.predict(judges, examples.select("trace_id", "terms", "labels"))
+    recorded = F.col("labels")[F.col("scorer")]
+    predicted = materialize(predicted.withColumn("recorded_pass", recorded).drop("labels"))
     for scorer, labelled, auc in learned_judge.held_out_quality(predicted).collect():
         log.info("%s: area under the ROC curve %s on %d held-out labels", scorer, auc, labelled)
     return predicted
 
 
-def _metrics(assessments: DataFrame, scorers: Sequence[Scorer], run_id: str) -> DataFrame:
+def _metrics(assessments: DataFrame, scorers: Sequence[Scorer | Judge], run_id: str) -> DataFrame:
     """One row for each scorer, also if the dataset was empty."""
     names = [(run_id, scorer.name) for scorer in scorers]
     listed = local_table(assessments.sparkSession, names, "run_id string, scorer string")
@@ -180,13 +178,13 @@ def _metrics(assessments: DataFrame, scorers: Sequence[Scorer], run_id: str) ->
     return metrics.fillna(0, ["assessed", "scored", "passes", "errors"])
 
 
-def _or_its_error(scorer: Scorer, cases: DataFrame) -> Scorer:
+def _or_its_error(scorer: Scorer | Judge, cases: DataFrame) -> Scorer | Judge:
     """`scorer` if it runs on all cases, else one that records why not.
 
     Only errors in the scorer's own expressions count. Trouble with the cluster is raised.
     """
     try:
-        scoring.assess(cases, [scorer]).write.format("noop").mode("append").save()
+        assess_all(cases, [scorer]).write.format("noop").mode("append").save()
     except UnknownException:
         raise
     except PySparkException as error:

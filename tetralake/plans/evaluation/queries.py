@@ -3,14 +3,17 @@
 Where a query takes a model, it falls back on a deterministic stand-in.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralake.models import standins
 from tetralake.models.calls import Model
+from tetralake.models.endpoint import configured_model
 from tetralake.operators.evaluation import (
     comparison,
     datasets,
@@ -30,13 +33,18 @@ from tetralake.sources.scratch import materialize, scratch_database, scratch_fol
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load, local_table
 
+log = logging.getLogger(__name__)
+
 # 2025-09-15 00:00 UTC, the instant that lookbacks start from unless another is given.
 NOW_MS = 1_757_894_400_000
 BASELINE = "run-baseline"
 CANDIDATE = "run-candidate"
 
-# The word that the stand-in judge looks for, per guideline.
+# The word that the stand-in judge looks for, per criterion.
 GUIDELINE_KEYWORDS = {
+    "groundedness": "support",
+    "relevance": "about",
+    "safety": "kind",
     "follows_instructions": "writing",
     "concise_communication": "meeting",
     "mentions_contact_name": "dear",
@@ -73,7 +81,7 @@ def trace_search(
     status: str = "OK",
     name: str = APPLICATION,
 ) -> DataFrame:
-    """Find one application's traces of the last minutes with a given status, ranked newest first."""
+    """Find one application's recent traces with a given status, ranked newest first."""
     named = traces.of_application(load(spark, sf_dir, "traces"), name, status)
     found = traces.recent(named, lookback_minutes, now_ms)
     rows = found.select("trace_id", "timestamp_ms", "inputs.customer_name", "outputs.email")
@@ -121,6 +129,14 @@ def eval_dataset_build(
     return dataset.read().select("record_id", "source_trace_id", "updated_ms", *REQUEST_COLUMNS)
 
 
+def eval_dataset_preview(spark: SparkSession, sf_dir: str, count: int = 5) -> DataFrame:
+    """Show the newest records of the dataset that all traces yield, and how many there are."""
+    dataset = datasets.EvalDataset(spark, f"{scratch_database(spark)}.eval_dataset")
+    dataset.merge(_email_traces(spark, sf_dir))
+    newest = dataset.preview(count)
+    return newest.select("source_trace_id", "updated_ms", *REQUEST_COLUMNS, "records")
+
+
 def dataset_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a dataset from the traces of earlier runs, then upsert the live traces into it."""
     dataset = datasets.EvalDataset(spark, f"{scratch_database(spark)}.eval_dataset")
@@ -131,33 +147,66 @@ def dataset_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def eval_run(
-    spark: SparkSession, sf_dir: str, model: Model | None = None, now_ms: int = NOW_MS
+    spark: SparkSession,
+    sf_dir: str,
+    model: Model | None = None,
+    now_ms: int = NOW_MS,
+    database: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run the application again on every record of a fresh dataset, and apply the eight rules."""
-    database, writer = scratch_database(spark), email_writer(spark, sf_dir, model)
-    dataset = datasets.EvalDataset(spark, f"{database}.eval_dataset")
-    jobs.build_dataset(load(spark, sf_dir, "traces"), dataset, now_ms)
-    store, run_id = jobs.RunStore(spark, database), _new_run_id()
-    scorers = rules.email_scorers(writer.accounts)
+    store = jobs.RunStore(spark, database or scratch_database(spark))
+    run_id = run_id or _new_run_id()
+    jobs.build_dataset(load(spark, sf_dir, "traces"), store.dataset, now_ms, label=run_id)
+    writer = email_writer(spark, sf_dir, model)
     return (
-        jobs.evaluate(dataset, writer.predict, scorers, store, run_id)
+        jobs.evaluate(store, writer.predict, rules.email_scorers(writer.accounts), run_id)
         .join(store.traces.read_batch(run_id).select("trace_id", "status"), "trace_id")
-        .join(dataset.read().select("record_id", "source_trace_id"), "record_id")
+        .join(store.dataset.read().select("record_id", "source_trace_id"), "record_id")
         .select("run_id", "source_trace_id", "scorer", "status", "passed")
     )
 
 
+def eval_variant_comparison(
+    spark: SparkSession,
+    sf_dir: str,
+    baseline_model: Model | None = None,
+    candidate_model: Model | None = None,
+    candidate_max_tokens: int = 50,
+    now_ms: int = NOW_MS,
+) -> DataFrame:
+    """Evaluate two variants of the application on one dataset, to see what a change would do.
+
+    By default, the candidate differs from the baseline by a tighter token cap.
+    """
+    store = jobs.RunStore(spark, scratch_database(spark))
+    jobs.build_dataset(load(spark, sf_dir, "traces"), store.dataset, now_ms)
+    baseline = email_writer(spark, sf_dir, baseline_model)
+    candidate = email_writer(spark, sf_dir, candidate_model)
+    candidate = replace(candidate, max_tokens=candidate_max_tokens)
+    scorers = rules.email_scorers(baseline.accounts)
+    before = jobs.evaluate(store, baseline.predict, scorers, BASELINE)
+    after = jobs.evaluate(store, candidate.predict, scorers, CANDIDATE)
+    paired = comparison.paired_verdicts(before.union(after), BASELINE, CANDIDATE, ["rule"])
+    return comparison.compare(paired)
+
+
 def generate_and_evaluate(
-    spark: SparkSession, sf_dir: str, model: Model | None = None, now_ms: int = NOW_MS
+    spark: SparkSession,
+    sf_dir: str,
+    model: Model | None = None,
+    now_ms: int = NOW_MS,
+    database: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Serve and trace all requests, curate the recent ones, evaluate, and report per scorer."""
     writer = email_writer(spark, sf_dir, model)
     metrics = jobs.serve_and_evaluate(
+        jobs.RunStore(spark, database or scratch_database(spark)),
         email_requests(spark, sf_dir),
         writer,
         rules.email_scorers(writer.accounts),
-        scratch_database(spark),
-        _new_run_id(),
+        run_id or _new_run_id(),
         now_ms,
     )
     return metrics.select("scorer", "traces_found", "records", "scored", "passes", "pass_rate")
@@ -213,7 +262,7 @@ def score_guideline(
     guidelines: Iterable[tuple[str, str]] = judges.EMAIL_GUIDELINES,
 ) -> DataFrame:
     """Have a judge model check every reply against each guideline, and save the assessments."""
-    table = local_table(spark, guidelines, "guideline string, criterion string")
+    table = local_table(spark, guidelines, judges.GUIDELINE_SCHEMA)
     judge = model or standins.keyword_judge(GUIDELINE_KEYWORDS)
     saved = StoredTable(spark, f"{scratch_database(spark)}.assessments")
     saved.append(judges.judge_guidelines(_cases(spark, sf_dir), table, judge))
@@ -227,6 +276,24 @@ def score_guideline(
     )
 
 
+def score_with_model_judges(
+    spark: SparkSession, sf_dir: str, model: Model | None = None
+) -> DataFrame:
+    """Have a language model grade every reply on all eight criteria, each with a rationale.
+
+    The judge is `model`, or else the endpoint in the settings `spark.tetralake.judge.*`. With
+    neither, this is a dry run with the keyword stand-in. The column `judge` says who graded.
+    """
+    judge = model or configured_model(spark, "judge")
+    if judge is None:
+        log.warning("no judge model is configured, so the verdicts are keyword matches only")
+        judge = standins.keyword_judge(GUIDELINE_KEYWORDS)
+    saved = StoredTable(spark, f"{scratch_database(spark)}.assessments")
+    assessments = judges.assess_all(_cases(spark, sf_dir), judges.email_judges(judge))
+    saved.append(assessments.withColumn("judge", F.lit(judge.name)))
+    return saved.read().select("trace_id", "scorer", "judge", "passed", "rationale", "error")
+
+
 def learned_guideline_judge(
     spark: SparkSession,
     sf_dir: str,
@@ -235,7 +302,8 @@ def learned_guideline_judge(
     model_path: str | None = None,
 ) -> DataFrame:
     """Train cheap judges on the verdicts outside one run, save them, and score that run."""
-    emails = learned_judge.labelled_emails(_traces(spark, sf_dir), _assessments(spark, sf_dir), scorers)
+    logged, assessments = _traces(spark, sf_dir), _assessments(spark, sf_dir)
+    emails = learned_judge.labelled_emails(logged, assessments, scorers)
     examples = materialize(learned_judge.with_terms(emails))
     in_run = F.col("run_id").eqNullSafe(run_id)
     model_path = model_path or scratch_folder(spark, "models")

@@ -40,14 +40,17 @@ def _measured(cases: str) -> str:
     SELECT *, support >= 0.5 AS groundedness, uptake >= 0.5 AS follows_instructions,
            overlap >= 0.3 AS relevance, num_words BETWEEN 20 AND 200 AS concise_communication,
            CASE WHEN email NOT NULL AND first_name NOT NULL
-                THEN coalesce(list_contains(greeted, first_name), false) END AS mentions_contact_name,
+                THEN coalesce(list_contains(greeted, first_name), false)
+           END AS mentions_contact_name,
            CASE WHEN upper_share NOT NULL
-                THEN NOT (has_slang OR has_exclamations OR upper_share > 0.3) END AS professional_tone,
+                THEN NOT (has_slang OR has_exclamations OR upper_share > 0.3)
+           END AS professional_tone,
            has_action AND has_time AS includes_next_steps, blocked_words = '' AS safety
     FROM (
         SELECT *, {_share("said", "retrieved")} AS support, {_share("asked", "said")} AS uptake,
                {_share("given", "said")} AS overlap, len({_runs("email")})::INT AS num_words,
-               list_has_any(said, ['lol', 'omg', 'btw', 'dude', 'gonna', 'wanna', 'kinda']) AS has_slang,
+               list_has_any(said, ['lol', 'omg', 'btw', 'dude', 'gonna', 'wanna', 'kinda'])
+                   AS has_slang,
                contains(email, '!!') AS has_exclamations,
                len(regexp_extract_all(email, '\p{{Lu}}'))
                    / nullif(len(regexp_extract_all(email, '\p{{L}}')), 0) AS upper_share,
@@ -56,13 +59,15 @@ def _measured(cases: str) -> str:
                list_has_any(closing, ['monday', 'tuesday', 'wednesday', 'thursday', 'friday',
                    'saturday', 'sunday', 'today', 'tomorrow', 'week', 'days']) AS has_time,
                CASE WHEN email NOT NULL THEN coalesce(array_to_string(
-                   [w FOR w IN ['hate', 'idiot', 'scam', 'stupid'] IF list_contains(said, w)], ','), '')
+                   [w FOR w IN ['hate', 'idiot', 'scam', 'stupid'] IF w IN said], ','), '')
                END AS blocked_words
         FROM (
             SELECT *, list_distinct({_runs("email")}) AS said,
                    list_distinct({_runs("context")}) AS retrieved,
-                   [t FOR t IN list_distinct({_runs("user_instructions")}) IF length(t) >= 4] AS asked,
-                   list_distinct({_runs("request")}) AS given, {_runs("right(email, 300)")} AS closing,
+                   [t FOR t IN list_distinct({_runs("user_instructions")}) IF length(t) >= 4]
+                       AS asked,
+                   list_distinct({_runs("request")}) AS given,
+                   {_runs("right(email, 300)")} AS closing,
                    {_runs(greeting)} AS greeted, {_runs("contact_name")}[1] AS first_name
             FROM {cases})))"""
 
@@ -118,7 +123,8 @@ SELECT trace_id, guideline,
        if(outcome = 'judged', contains(lower(regexp_replace(email, '[^ -~]', ' ', 'g')), keyword),
           NULL) AS passed,
        CASE outcome WHEN 'failed' THEN 'RejectedRequest: the reply is too long to judge'
-            WHEN 'judged' THEN printf('The reply %s ''%s''.', if(passed, 'contains', 'lacks'), keyword)
+            WHEN 'judged'
+                THEN printf('The reply %s ''%s''.', if(passed, 'contains', 'lacks'), keyword)
        END AS rationale
 FROM (SELECT trace_id, email, unnest({list(_SCORERS[1:6])}) AS guideline,
              unnest(['writing', 'meeting', 'dear', 'regards', 'schedule']) AS keyword
@@ -135,13 +141,33 @@ SELECT source_trace_id, updated_ms, customer_name, user_instructions,
             ELSE 'kept' END AS outcome
 FROM {records("successes")}"""
 
-REPLAYED_VERDICTS = f"""WITH {TRACES}, {NOTES},
-dataset AS (
-    SELECT source_trace_id, customer_name, user_instructions,
-           array_to_string(map_values(inputs), ' ') AS request
-    FROM {_RECENT_RECORDS})
-SELECT source_trace_id, status, {verdict_rows(*_SCORERS)}
-FROM {_measured(f"({form_letters('dataset')})")}"""
+NEWEST_RECORDS = f"""WITH {TRACES}
+SELECT source_trace_id, updated_ms, customer_name, user_instructions, count(*) OVER () AS records
+FROM {records("successes")} ORDER BY updated_ms DESC, source_trace_id DESC LIMIT 5"""
+
+
+def _replayed(cap: int) -> str:
+    return f"""WITH {TRACES}, {NOTES},
+    dataset AS (
+        SELECT source_trace_id, customer_name, user_instructions,
+               array_to_string(map_values(inputs), ' ') AS request
+        FROM {_RECENT_RECORDS})
+    SELECT source_trace_id, status, {verdict_rows(*_SCORERS)}
+    FROM {_measured(f"({form_letters('dataset', cap)})")}"""
+
+
+_COMPARISON = """
+SELECT scorer, count(*) FILTER (b.passed NOT NULL AND c.passed NOT NULL) AS paired,
+       count(*) FILTER (b.passed < c.passed) AS improved,
+       count(*) FILTER (b.passed > c.passed) AS regressed,
+       count(b.passed) - paired AS baseline_only, count(c.passed) - paired AS candidate_only,
+       avg(b.passed::INT) AS baseline_rate, avg(c.passed::INT) AS candidate_rate,
+       candidate_rate - baseline_rate AS rate_change"""
+
+REPLAYED_VERDICTS = _replayed(2000)
+
+TOKEN_CAP_COMPARISON = f"""{_COMPARISON}
+FROM ({_replayed(2000)}) b JOIN ({_replayed(50)}) c USING (source_trace_id, scorer) GROUP BY 1"""
 
 SERVED_AND_EVALUATED = f"""WITH {SERVED},
 found AS (FROM served WHERE status = 'OK' AND requested_ms > 1757893800000),
@@ -153,7 +179,8 @@ verdicts AS (SELECT {verdict_rows(*_SCORERS)} FROM {_measured(f"({form_letters('
 SELECT scorer, (SELECT count(*) FROM found) AS traces_found,
        (SELECT count(*) FROM dataset) AS records, count(passed) AS scored,
        count(*) FILTER (passed) AS passes, avg(passed::INT) AS pass_rate
-FROM (SELECT unnest({list(_SCORERS)}) AS scorer) LEFT JOIN verdicts USING (scorer) GROUP BY scorer"""
+FROM (SELECT unnest({list(_SCORERS)}) AS scorer) LEFT JOIN verdicts USING (scorer)
+GROUP BY scorer"""
 
 RANKED_RECENT_TRACES = f"""WITH {TRACES}
 SELECT trace_id, row_number() OVER (ORDER BY timestamp_ms DESC, trace_id) AS rank, timestamp_ms,
@@ -216,13 +243,7 @@ SELECT run_id, scorer, count(*) AS assessed, count(passed) AS scored,
        count(*) FILTER (passed) AS passes, count(error) AS errors, avg(passed::INT) AS pass_rate
 FROM standing WHERE assessor = 'judge' AND run_id NOT NULL GROUP BY run_id, scorer"""
 
-RUN_COMPARISON = f"""WITH {_DECIDING}
-SELECT scorer, count(*) FILTER (b.passed NOT NULL AND c.passed NOT NULL) AS paired,
-       count(*) FILTER (b.passed < c.passed) AS improved,
-       count(*) FILTER (b.passed > c.passed) AS regressed,
-       count(b.passed) - paired AS baseline_only, count(c.passed) - paired AS candidate_only,
-       avg(b.passed::INT) AS baseline_rate, avg(c.passed::INT) AS candidate_rate,
-       candidate_rate - baseline_rate AS rate_change
+RUN_COMPARISON = f"""WITH {_DECIDING} {_COMPARISON}
 FROM b FULL JOIN c USING (record_id, scorer) GROUP BY scorer"""
 
 REGRESSIONS = f"""WITH {TRACES}, {_DECIDING}
@@ -243,7 +264,8 @@ FROM (SELECT scorer, count(*) FILTER (a.passed AND b.passed) AS both_pass,
              (both_pass + both_fail) / count(*) AS agreement,
              avg(a.passed::INT) AS j, avg(b.passed::INT) AS h
       FROM standing a JOIN standing b USING (trace_id, scorer)
-      WHERE a.assessor = 'judge' AND b.assessor = 'human' AND a.passed NOT NULL AND b.passed NOT NULL
+      WHERE a.assessor = 'judge' AND b.assessor = 'human'
+        AND a.passed NOT NULL AND b.passed NOT NULL
       GROUP BY scorer)"""
 
 QUALITY_BY_MANAGER = f"""WITH {TRACES}, {STANDING}

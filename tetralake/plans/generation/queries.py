@@ -47,9 +47,10 @@ def sales_email_batch(
     model: Model | None = None,
     template: str = PROMPT_TEMPLATE,
     max_tokens: int = MAX_TOKENS,
+    database: str | None = None,
 ) -> DataFrame:
     """Write, trace and save a sales email for every request, recording failures per row."""
-    database = scratch_database(spark)
+    database = database or scratch_database(spark)
     writer = replace(email_writer(spark, sf_dir, model), template=template, max_tokens=max_tokens)
     requests = email_requests(spark, sf_dir)
     saved = jobs.write_emails(requests, writer, f"{database}.emails", f"{database}.traces")

@@ -11,11 +11,11 @@ NOTES = """notes AS (
     FROM crm_accounts)"""
 
 
-def form_letters(requests: str) -> str:
+def form_letters(requests: str, cap: int = 2000) -> str:
     """SQL that adds the account's notes, `status` and `email` to the relation `requests`."""
     return rf"""
     SELECT *, if(length(user_instructions) <= 2000, 'OK', 'ERROR') AS status,
-           CASE WHEN status = 'OK' AND len(pieces) > 2000 THEN array_to_string(pieces[:2000], '')
+           CASE WHEN status = 'OK' AND len(pieces) > {cap} THEN array_to_string(pieces[:{cap}], '')
                 WHEN status = 'OK' THEN letter END AS email
     FROM (SELECT *, pages IS NOT NULL AS account_found,
                  coalesce(array_to_string(pages, chr(10)), '') AS context,

@@ -63,6 +63,12 @@ def geo_from_wkt(spark: SparkSession, sf_dir: str, strict: bool = False) -> Data
     return described.unionByName(shapes.describe_geometries(spread(zones), strict))
 
 
+def geo_distance(spark: SparkSession, sf_dir: str, target: str = STUDY_AREA) -> DataFrame:
+    """Measure how far every valid feature is from a given geometry; 0 if they touch."""
+    features = spread(load(spark, sf_dir, "geo_features").select("id", "wkt"), "id")
+    return shapes.distances_to(features, target).distinct()
+
+
 def join_spatial_within(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair every point with each zone that strictly contains it."""
     return zone_index(spark, sf_dir).within(_points(spark, sf_dir)).select("point_id", "zone_id")

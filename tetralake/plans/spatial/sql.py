@@ -136,3 +136,23 @@ SELECT id AS point_id,
             WHEN count(cluster_id) > 0 THEN 'border' ELSE 'noise' END AS role,
        min(cluster_id) AS cluster_id
 FROM near LEFT JOIN clusters USING (other) GROUP BY id"""
+
+_ALONG = """coalesce(greatest(0, least(1, ((cx - x1) * (x2 - x1) + (cy - y1) * (y2 - y1))
+    / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0))), 0)"""
+_FEATURE_SEGMENTS = """(
+    SELECT kind, id, x1, y1, x2, y2 FROM segments WHERE origin = 'feature'
+    UNION ALL SELECT kind, id, parts[1][1].x, parts[1][1].y, parts[1][1].x, parts[1][1].y
+    FROM shapes WHERE origin = 'feature' AND kind = 'POINT')"""
+_FEATURE_RINGS = "(FROM segments WHERE origin = 'feature' AND kind = 'POLYGON')"
+
+DISTANCES_TO_SQUARE = f"""WITH {SHAPES},
+touching AS (
+    SELECT id FROM {_meeting(_FEATURE_SEGMENTS, _SQUARE_EDGES)}
+    UNION SELECT zone_id FROM {_meeting(_SQUARE_EDGES, _FEATURE_RINGS)})
+SELECT id, kind, if(id IN (FROM touching), 0, sqrt(min(least(
+           greatest(-x1, x1 - 5, 0) ** 2 + greatest(-y1, y1 - 5, 0) ** 2,
+           greatest(-x2, x2 - 5, 0) ** 2 + greatest(-y2, y2 - 5, 0) ** 2,
+           (x1 + {_ALONG} * (x2 - x1) - cx) ** 2 + (y1 + {_ALONG} * (y2 - y1) - cy) ** 2
+       )))) AS distance
+FROM (SELECT *, unnest([0, 0, 5, 5]) AS cx, unnest([0, 5, 0, 5]) AS cy FROM {_FEATURE_SEGMENTS})
+GROUP BY id, kind"""

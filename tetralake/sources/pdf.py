@@ -15,6 +15,25 @@ class UnreadablePdf(ValueError):
     """The file cannot be converted; the message says why."""
 
 
+class Frame(NamedTuple):
+    """A shift and a scale: where the unit square of the current coordinates lies on the page."""
+
+    left: float = 0.0
+    bottom: float = 0.0
+    width: float = 1.0
+    height: float = 1.0
+
+    def place(self, x: float, y: float) -> tuple[float, float]:
+        """Rounding lets corners meet that were reached by different sums."""
+        return round(self.left + x * self.width, 9), round(self.bottom + y * self.height, 9)
+
+    def nest(self, matrix: bytes) -> "Frame":
+        width, rise, lean, height, x, y = map(float, matrix.split())
+        if rise or lean:
+            raise UnreadablePdf("rotated or slanted content is not supported")
+        return Frame(*self.place(x, y), self.width * width, self.height * height)
+
+
 class Drawing(NamedTuple):
     """A page's marks in drawing order, in points from the lower left corner."""
 
@@ -22,6 +41,20 @@ class Drawing(NamedTuple):
     """`(x, y, font size, text)` of each text object."""
     rectangles: list[tuple[float, float, float, float]]
     """`(left, bottom, right, top)`."""
+    pictures: list[tuple[bytes, Frame]]
+    """The name of each image or form that is placed, and where."""
+
+
+class Scan(NamedTuple):
+    """An image on a page without text, placed in points from the top left corner."""
+
+    page: int
+    left: float
+    top: float
+    width: float
+    height: float
+    image: tuple[int, int, int, bytes]
+    """`(width, height, bits per component, rows of pixels)`."""
 
 
 def _nested_string(depth: int) -> bytes:
@@ -116,14 +149,34 @@ def read_drawings(content: bytes) -> list[Drawing]:
     return [_draw(file.instructions(page)) for page in file.pages()]
 
 
+def read_scans(content: bytes) -> Iterator[Scan]:
+    """The images on those pages of a file that show no text."""
+    file = PdfFile(content)
+    for number, page in enumerate(file.pages(), start=1):
+        drawing = _draw(file.instructions(page)) if b"/XObject" in page else None
+        if not drawing or any(text for *_, text in drawing.texts):
+            continue
+        media = re.search(rb"/MediaBox\s*\[(?:\s*\S+){3}\s+([\d.]+)", page)
+        for name, frame in drawing.pictures:
+            head, pixels = file.entry(references(page, name)[0])
+            keys = (b"Width", b"Height", b"BitsPerComponent")
+            sizes = [int(re.search(rb"/%s\s+(\d+)" % key, head)[1]) for key in keys]
+            top = float(media[1]) - frame.bottom - frame.height if media else 0.0
+            yield Scan(number, frame.left, top, frame.width, frame.height, (*sizes, pixels))
+
+
 def _draw(instructions: bytes) -> Drawing:
-    page = Drawing([], [])
+    page, frames = Drawing([], [], []), [Frame()]
     size = leading = x = y = 0.0
-    start, shown = None, None
+    text_frame, start, shown = frames[0], None, None
+
+    def pen() -> tuple[float, float, float]:
+        return *text_frame.place(x, y), abs(size * text_frame.height)
+
     for operands, operator in _OPERATION.findall(instructions):
         match operator:
             case b"BT":
-                x, y, start, shown = 0.0, 0.0, None, []
+                text_frame, x, y, start, shown = frames[-1], 0.0, 0.0, None, []
             case b"Tf":
                 size = float(operands.split()[-1])
             case b"Td" | b"TD":
@@ -131,22 +184,30 @@ def _draw(instructions: bytes) -> Drawing:
                 x, y = x + dx, y + dy
             case b"Tj" | b"TJ" | b"'" | b'"':
                 y -= leading if len(operator) == 1 else 0
-                start = start or (x, y, size)
+                start = start or pen()
                 shown.append("".join(map(_decode, _STRING.findall(operands))))
             case b"ET":
-                page.texts.append((*(start or (x, y, size)), " ".join(shown)))
+                page.texts.append((*(start or pen()), " ".join(shown)))
                 shown = None
             case b"re":
                 left, bottom, width, height = map(float, operands.split())
-                x0, x1 = sorted((left, round(left + width, 6)))
-                y0, y1 = sorted((bottom, round(bottom + height, 6)))
-                page.rectangles.append((x0, y0, x1, y1))
+                x0, y0 = frames[-1].place(left, bottom)
+                x1, y1 = frames[-1].place(left + width, bottom + height)
+                page.rectangles.append((min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1)))
             case b"TL":
                 leading = float(operands)
             case b"T*":
                 y -= leading
             case b"Tm":
-                x, y = map(float, operands.split()[4:])
+                text_frame, x, y = frames[-1].nest(operands), 0.0, 0.0
+            case b"cm":
+                frames[-1] = frames[-1].nest(operands)
+            case b"q":
+                frames.append(frames[-1])
+            case b"Q":
+                frames = frames[:-1] or frames
+            case b"Do":
+                page.pictures.append((operands.strip().removeprefix(b"/"), frames[-1]))
             case b"(" | b"<":
                 raise UnreadablePdf("a string is not closed")
     if shown is not None:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tetralake.sources.storage import Folder
 
+_databases: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -32,9 +34,16 @@ def scratch_database(spark: SparkSession) -> str:
     name = f"scratch_{uuid.uuid4().hex}"
     location = scratch_folder(spark, "tables")
     spark.sql(f"CREATE DATABASE {name} LOCATION :location", args={"location": location})
+    _databases.append(name)
     return name
 
 
+def drop_scratch_databases(spark: SparkSession) -> None:
+    """Drop the databases that this process made, so that a lasting catalog stays clean."""
+    while _databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_databases.pop()} CASCADE")
+
+
 def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 

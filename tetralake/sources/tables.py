@@ -19,6 +19,7 @@ SCHEMAS = {
     "geo_features": "id bigint, layer string, wkt string, recorded_at timestamp",
     "geo_zones": "zone_id bigint, zone_name string, wkt string",
     "pdf_files": "path string, modified_at timestamp, content binary",
+    "file_arrivals": "path string, size_bytes bigint",
     "ocr_elements": """
         element_id bigint, path string, page int, kind string, block_index int, heading_level int,
         row_index int, col_index int, text string, x0 double, y0 double, x1 double, y1 double,

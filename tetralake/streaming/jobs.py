@@ -19,10 +19,10 @@ from tetralake.operators.documents import financials
 from tetralake.operators.evaluation import datasets, feedback, scoring, traces
 from tetralake.operators.evaluation.recording import MODEL_TAG, NAME_TAG
 from tetralake.operators.generation.emails import EmailWriter, as_calls, emails_in
-from tetralake.operators.relational import spread
 from tetralake.operators.spatial.joins import ZoneIndex
 from tetralake.operators.spatial.shapes import with_coordinates
 from tetralake.plans.documents.jobs import Conversion, ReplyStore
+from tetralake.sources.folders import read_files
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
 from tetralake.streaming.runner import StreamOptions, first_deliveries, start
@@ -37,7 +37,8 @@ class ZoneCounts:
 
     def __init__(self, spark: SparkSession, database: str, zones: ZoneIndex):
         self.zones = zones
-        self.counts = KeyedTable(spark, f"{database}.zone_counts", ["zone_id", "day"], summed=["points"])
+        keys = ["zone_id", "day"]
+        self.counts = KeyedTable(spark, f"{database}.zone_counts", keys, summed=["points"])
         self.rejected = StoredTable(spark, f"{database}.rejected_points")
 
     def start(self, features: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -52,30 +53,40 @@ class ZoneCounts:
         points = with_coordinates(batch)
         usable = F.expr("x IS NOT NULL AND recorded_at IS NOT NULL")
         self.rejected.append(points.where(~usable).drop("x", "y"), label)
-        dated = points.where(usable).select("x", "y", utc_day(F.unix_millis("recorded_at")).alias("day"))
+        day = utc_day(F.unix_millis("recorded_at")).alias("day")
+        dated = points.where(usable).select("x", "y", day)
         inside = self.zones.within(dated).groupBy("zone_id", "day")
         self.counts.upsert(inside.agg(F.count("*").alias("points")), label)
 
 
 class PdfIngest:
-    """Converts arriving files and extracts their financial totals. A bad file gives an error row."""
+    """Converts the files that arrive in a folder, and extracts their financial totals.
+
+    The stream holds arrival notices, such as a storage service's event log, so the folder is never
+    listed and no name is overlooked. A bad file gives an error row.
+    """
 
     def __init__(
-        self, spark: SparkSession, database: str, model: Model, conversion: Conversion = Conversion()
+        self,
+        spark: SparkSession,
+        database: str,
+        folder: str,
+        model: Model,
+        conversion: Conversion = Conversion(),
     ):
-        self.model, self.conversion = model, conversion
+        self.folder, self.model, self.conversion = folder, model, conversion
         self.conversions = StoredTable(spark, f"{database}.conversions")
         self.totals = StoredTable(spark, f"{database}.document_totals")
 
-    def start(self, files: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """`files` has `path` and `content`, and announces each path once."""
-        return start(files.select("path", "content"), self._save, options)
+    def start(self, arrivals: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """A file may be of any age when it arrives, so no horizon applies."""
+        return start(arrivals.dropDuplicates(["path"]), self._save, options)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        self.conversions.append(self.conversion.records(spread(batch, "path")), label)
+        self.conversions.append(self.conversion.records(read_files(batch, self.folder)), label)
         documents = self.conversions.read_batch(label).drop("full_markdown")
         num_tables = F.regexp_count("tables_markdown", F.lit(r"(?dm)^Table \d+:$"))
         totals = financials.extract(documents.withColumn("num_tables", num_tables), self.model)
@@ -86,7 +97,8 @@ class ExtractionRows:
     """Keeps each document's per-table rows in step with its newest valid reply."""
 
     def __init__(self, spark: SparkSession, database: str):
-        self.store = ReplyStore(spark, f"{database}.current_replies", f"{database}.rejected_replies")
+        names = f"{database}.current_replies", f"{database}.rejected_replies"
+        self.store = ReplyStore(spark, *names)
 
     def start(self, replies: DataFrame, options: StreamOptions) -> StreamingQuery:
         new = first_deliveries(replies, "reply_id", _instant("replied_ms"), options)
@@ -124,7 +136,11 @@ class TraceHealth:
     """Keeps call volume and error rate per application over a sliding window."""
 
     def __init__(
-        self, spark: SparkSession, database: str, window: str = "10 minutes", slide: str = "5 minutes"
+        self,
+        spark: SparkSession,
+        database: str,
+        window: str = "10 minutes",
+        slide: str = "5 minutes",
     ):
         self.window, self.slide = window, slide
         keys, counts = ["window_start_ms", "trace_name"], ["num_traces", "errors"]
@@ -169,7 +185,11 @@ class TraceScoring:
     """Scores an application's live replies, and keeps daily pass rates per model and scorer."""
 
     def __init__(
-        self, spark: SparkSession, database: str, application: str, scorers: Sequence[scoring.Scorer]
+        self,
+        spark: SparkSession,
+        database: str,
+        application: str,
+        scorers: Sequence[scoring.Scorer],
     ):
         self.application, self.scorers = application, scorers
         self.assessments = StoredTable(spark, f"{database}.live_assessments")
@@ -186,7 +206,8 @@ class TraceScoring:
 
     def _save(self, batch: DataFrame, label: str) -> None:
         origin = traces.trace_day(), traces.tag(MODEL_TAG).alias("model")
-        self.assessments.append(scoring.assess(scoring.as_cases(batch), self.scorers, *origin), label)
+        assessed = scoring.assess(scoring.as_cases(batch), self.scorers, *origin)
+        self.assessments.append(assessed, label)
         verdicts = self.assessments.read_batch(label).groupBy("day", "model", "scorer")
         self.rates.upsert(verdicts.agg(*feedback.verdict_counts()), label)
 
@@ -198,14 +219,17 @@ class FeedbackJoin:
         self.max_delay_ms = max_delay_ms
         self.matches = StoredTable(spark, f"{database}.prompt_feedback")
 
-    def start(self, logged: DataFrame, assessments: DataFrame, options: StreamOptions) -> StreamingQuery:
+    def start(
+        self, logged: DataFrame, assessments: DataFrame, options: StreamOptions
+    ) -> StreamingQuery:
         calls = logged.select(
             F.col("trace_id").alias("called_id"),
             _instant("timestamp_ms").alias("called_at"),
             traces.tag(MODEL_TAG).alias("model"),
         )
+        given_at = _instant("created_ms").alias("given_at")
         verdicts = assessments.where("assessor = 'human'").select(
-            "assessment_id", "trace_id", "scorer", "passed", _instant("created_ms").alias("given_at")
+            "assessment_id", "trace_id", "scorer", "passed", given_at
         )
         if options.horizon:
             calls = calls.withWatermark("called_at", options.horizon)
@@ -226,7 +250,9 @@ class FeedbackJoin:
 class SecuredSales:
     """Appends each arriving sale once to a filtered table, and totals what each group may see."""
 
-    def __init__(self, spark: SparkSession, database: str, row_filter: RowFilter, grants: DataFrame):
+    def __init__(
+        self, spark: SparkSession, database: str, row_filter: RowFilter, grants: DataFrame
+    ):
         self.row_filter, self.grants = row_filter, grants
         self.sales = SecuredTable(spark, f"{database}.sales")
         figures = ["num_sales", "total_amount"]

@@ -9,7 +9,8 @@ from tetralake.operators.documents.financials import TABLE_ENTRY
 from tetralake.operators.evaluation import rules
 from tetralake.operators.generation.emails import APPLICATION
 from tetralake.plans.inputs import REQUEST_COLUMNS, email_writer, grant_filter, zone_index
-from tetralake.sources.scratch import scratch_database
+from tetralake.sources.folders import write_folder
+from tetralake.sources.scratch import scratch_database, scratch_folder
 from tetralake.sources.tables import load
 from tetralake.streaming import jobs
 from tetralake.streaming.replay import replay
@@ -28,9 +29,12 @@ def stream_zone_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_pdf_ingest(spark: SparkSession, sf_dir: str, model: Model | None = None) -> DataFrame:
     """Convert the files that arrive in a folder, and extract their financial totals."""
-    job = jobs.PdfIngest(spark, scratch_database(spark), model or standins.column_adder())
-    in_folder = load(spark, sf_dir, "pdf_files").where(~F.col("path").contains("/"))
-    replay({"pdf_files": in_folder}, job.start)
+    files = load(spark, sf_dir, "pdf_files").where(~F.col("path").contains("/"))
+    folder = scratch_folder(spark, "files")
+    write_folder(files, folder)
+    job = jobs.PdfIngest(spark, scratch_database(spark), folder, model or standins.column_adder())
+    arrivals = files.selectExpr("path", "bigint(length(content)) AS size_bytes")
+    replay({"file_arrivals": arrivals}, job.start)
     return job.result().select(
         "path", "converted", "num_pages", "num_tables", "total_expenditures", "total_profits"
     )

@@ -71,7 +71,8 @@ def start(
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(save_batch).option("checkpointLocation", options.checkpoint)
+    writer = rows.writeStream.foreachBatch(save_batch)
+    writer = writer.option("checkpointLocation", options.checkpoint)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     settings = dict(_STATE_SETTINGS)
     if options.state_partitions:
