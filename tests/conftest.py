@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

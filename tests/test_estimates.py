@@ -167,3 +167,10 @@ def test_block_kinds_are_learned_from_text_and_box(spark, medium_tables, tmp_pat
 def test_block_kinds_with_missing_and_odd_boxes(spark, odd_tables):
     predicted = learned_block_kinds(spark, odd_tables)
     assert predicted.count() == predicted.dropna().count() > 0
+
+
+@pytest.mark.parametrize(("seen", "expected"), [(0, "paragraph"), (1, "heading")])
+def test_block_kinds_with_next_to_no_training(spark, seen, expected):
+    blocks = local_table(spark, [{"kind": "heading", "text": ""}], SCHEMAS["ocr_elements"])
+    predicted = block_kinds.predict(block_kinds.train(blocks.limit(seen)), blocks)
+    assert rows_of(predicted, "predicted_kind") == [(expected,)]

@@ -247,6 +247,10 @@ def test_a_restart_repeats_no_call_and_bad_replies_go_aside(spark, database, fol
     failures = spark.table(names.failures)
     assert rows_of(failures, "path", "status", "asset_financials") == per_file(failure, failure)
 
+    documents, adder = spark.table(names.conversions).where("converted"), standins.column_adder()
+    rows = jobs.extract_financial_rows(documents, names, summariser, adder, retry_failures=True)
+    assert rows.count() == 6 and spark.table(names.failures).isEmpty()
+
 
 def test_unruled_table_with_merged_cells(spark):
     rows = [

@@ -27,7 +27,7 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark):
 def test_only_small_inputs_are_spread(spark):
     large = spark.range(10**9)
     assert spread(large) is large
-    assert "Exchange" in final_plan(spread(spark.range(10, numPartitions=1), "id"))
+    assert "Exchange" in final_plan(spread(spark.range(10, numPartitions=1)))
 
 
 def test_a_computed_column_is_not_copied_into_filters(spark):

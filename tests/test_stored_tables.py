@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tetralake.sources.scratch import materialize, shared_root
+from tetralake.sources.scratch import materialize, materialized, shared_root
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import local_table
 
@@ -84,8 +85,16 @@ def test_upserts_merge_alike_however_often_they_are_folded(spark, database, max_
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+    shared = urlparse(shared_root(spark)).path
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(urlparse(file).path.startswith(shared) for file in files)
+
+
+def test_a_short_lived_copy_is_removed_after_use(spark):
+    with materialized(spark.range(3), spark) as copy:
+        file = Path(urlparse(copy.inputFiles()[0]).path)
+        assert copy.count() == 3 and file.exists()
+    assert not file.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -5,6 +5,8 @@ After `register_spatial_functions(spark)`, SQL can call `st_geomfromwkt`, `try_s
 Coordinates are planar, and a null geometry gives a null result.
 """
 
+from weakref import WeakSet
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,12 @@ from tetralake.functions.binding import let_sql
 from tetralake.functions.text import sql_string
 from tetralake.functions.wkt import GEOMETRY_TYPE, parse_sql, try_parse_sql
 
-_VERTEX_OF_A = ("a.xmin", "a.ymin")
-
 _WITHIN = f"""CASE
     WHEN a IS NULL OR b IS NULL THEN NULL
     WHEN a.kind != 'POINT' OR b.kind != 'POLYGON' THEN raise_error(
         concat('st_within takes a POINT and a POLYGON, not a ', a.kind, ' and a ', b.kind))
     WHEN NOT {planar.boxes_meet("a", "b")} THEN false
-    ELSE {planar.locate(*_VERTEX_OF_A, planar.segments("b.parts"))} = {planar.INSIDE} END"""
+    ELSE {planar.locate("a.xmin", "a.ymin", planar.segments("b.parts"))} = {planar.INSIDE} END"""
 
 
 def _with_segments(body: str) -> str:
@@ -49,7 +49,8 @@ _INTERSECTS = f"""CASE
     WHEN NOT {planar.boxes_meet("a", "b")} THEN false
     ELSE {_with_segments(_SHARE_A_POINT)} END"""
 
-_GAP = f"IF({_SHARE_A_POINT}, 0D, least({_vertex_gap('a', 'b')}, {_vertex_gap('b', 'a')}))"
+_GAP = f"""IF({planar.boxes_meet("a", "b")} AND {_SHARE_A_POINT}, 0D,
+    least({_vertex_gap("a", "b")}, {_vertex_gap("b", "a")}))"""
 
 _DISTANCE = f"""CASE
     WHEN a IS NULL OR b IS NULL THEN NULL
@@ -66,6 +67,8 @@ _DEFINITIONS = {
     "st_distance": (_PAIR, "double", _DISTANCE),
 }
 
+_prepared_sessions: WeakSet[SparkSession] = WeakSet()
+
 
 def register_spatial_functions(spark: SparkSession) -> None:
     """Make the spatial functions callable in this session. Calling it again is cheap.
@@ -75,11 +78,12 @@ def register_spatial_functions(spark: SparkSession) -> None:
     - `st_intersects(a, b)` is true when any two geometries share a point; touching counts.
     - `st_distance(a, b)` is the shortest Euclidean distance between any two geometries.
     """
+    if spark in _prepared_sessions:
+        return
     for name, (parameters, result, body) in _DEFINITIONS.items():
-        if not spark.catalog.functionExists(name):
-            spark.sql(
-                f"CREATE TEMPORARY FUNCTION {name}({parameters}) RETURNS {result} RETURN {body}"
-            )
+        signature = f"{name}({parameters}) RETURNS {result}"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    _prepared_sessions.add(spark)
 
 
 def geometry_constant_sql(spark: SparkSession, wkt: str) -> str:

@@ -91,4 +91,5 @@ def _typed(raw: Column, declared: T.DataType) -> Column:
         return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2)))
     if kind == "boolean":
         return F.when(raw.isin("true", "false"), raw == "true")
-    return raw.try_cast(declared)
+    # A number beyond the range of doubles comes out of `from_json` as a quoted "Infinity".
+    return F.btrim(raw, F.lit('"')).try_cast(declared)

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tetralake.functions.text import sql_string
 from tetralake.operators.relational import SMALL_TABLE_BYTES, estimated_bytes

@@ -55,7 +55,8 @@ def train(blocks: DataFrame, seed: int = 0) -> PipelineModel:
     label = (F.array_position(F.lit(list(TEXT_KINDS)), F.col("kind")) - 1).cast("int")
     weights = F.lit([max(counts.values()) / counts.get(kind, 1) for kind in TEXT_KINDS])
     weighted = blocks.withColumns({"label": label, "weight": weights[label]})
-    return Pipeline(stages=stages).fit(weighted)
+    classes = {"ml_attr": {"type": "nominal", "vals": list(TEXT_KINDS)}}
+    return Pipeline(stages=stages).fit(weighted.withMetadata("label", classes))
 
 
 def predict(model: PipelineModel, blocks: DataFrame) -> DataFrame:

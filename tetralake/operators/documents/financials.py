@@ -9,7 +9,7 @@ from tetralake.functions.text import strip
 from tetralake.models.calls import Model, ask
 from tetralake.models.replies import validate_reply
 from tetralake.operators.documents import scans
-from tetralake.operators.relational import newest_per, with_computed
+from tetralake.operators.relational import lookup, newest_per, with_computed
 
 FIGURES = ("expenditures", "profits")
 
@@ -118,7 +118,7 @@ def audit_against_scans(current: DataFrame, elements: DataFrame) -> DataFrame:
     """
     sums = (_column_sum(F.col("grid"), figure).alias(f"scan_{figure}") for figure in FIGURES)
     scanned = scans.per_table(elements, *sums, F.lit(True).alias("in_scan"))
-    scanned = scanned.join(current, "path", "left_semi")
+    scanned = lookup(scanned, current, ["path"], "left_semi")
     stated = (
         table_entries(current.join(elements.select("path").distinct(), "path", "left_semi"), "path")
         .where("table_index IS NOT NULL")

@@ -6,6 +6,7 @@ image to its words.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -85,22 +86,20 @@ def template_engine(glyphs: Mapping[str, np.ndarray]) -> Engine:
     characters, shapes = list(glyphs), np.array([_shape(ink) for ink in glyphs.values()])
 
     def start() -> Callable[[np.ndarray], list[Word]]:
+        @lru_cache(maxsize=100_000)
+        def read(columns: bytes, height: int) -> tuple[str, float]:
+            mark = np.frombuffer(columns, bool).reshape(-1, height).T
+            differences = np.abs(shapes - _shape(mark)).mean(axis=1)
+            return characters[differences.argmin()], max(1 - 2 * float(differences.min()), 0)
+
         def recognise(image: np.ndarray) -> list[Word]:
-            ink, words, known = image < 128, [], {}
-
-            def read(mark: np.ndarray) -> tuple[str, float]:
-                key = mark.shape, mark.tobytes()
-                if key not in known:
-                    differences = np.abs(shapes - _shape(mark)).mean(axis=1)
-                    known[key] = characters[differences.argmin()], max(1 - 2 * differences.min(), 0)
-                return known[key]
-
-            for top, bottom in _runs(ink.any(axis=1)).tolist():
-                marks = _runs(ink[top:bottom].any(axis=0))
-                spaces = np.flatnonzero(marks[1:, 0] - marks[:-1, 1] > (bottom - top) / 2)
-                for word in np.split(marks, spaces + 1):
-                    text, scores = zip(*(read(ink[top:bottom, a:b]) for a, b in word.tolist()))
-                    box = word[0, 0], top, word[-1, 1], bottom
+            ink, words = image < 128, []
+            for top, bottom in _runs(ink.any(axis=1)):
+                line, height = ink[top:bottom].T.tobytes(), bottom - top
+                for marks in _split_at_gaps(_runs(ink[top:bottom].any(axis=0)), height / 2):
+                    found = [read(line[a * height : b * height], height) for a, b in marks]
+                    text, scores = zip(*found)
+                    box = marks[0][0], top, marks[-1][1], bottom
                     words.append(Word("".join(text), *box, min(scores)))
             return words
 
@@ -129,9 +128,19 @@ def _grey(width: int, height: int, bits: int, data: bytes) -> np.ndarray:
     return rows.reshape(height, width, -1).mean(axis=2).astype(np.uint8)
 
 
-def _runs(inked: np.ndarray) -> np.ndarray:
+def _runs(inked: np.ndarray) -> list[list[int]]:
     """The `(start, end)` of each run of true values."""
-    return np.flatnonzero(np.diff(inked, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.concatenate(([False], inked, [False]))
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+
+
+def _split_at_gaps(runs: list[list[int]], gap: float) -> list[list[list[int]]]:
+    groups = []
+    for run in runs:
+        if not groups or run[0] - groups[-1][-1][1] > gap:
+            groups.append([])
+        groups[-1].append(run)
+    return groups
 
 
 def _shape(ink: np.ndarray, size: int = 15) -> np.ndarray:

@@ -40,7 +40,7 @@ def summarise_in_pieces(
     pending = documents.select("doc_id", "text", F.lit(0).alias("earlier_calls"))
     finished = []
     for level in count(1):
-        pieces = spread(_cut(pending, context_words), "doc_id", "nth")
+        pieces = spread(_cut(pending, context_words))
         outcome = ask(model, F.col("piece"), system=instruction)
         replies = materialize(pieces.withColumn("outcome", outcome).drop("piece"))
         finished.append(

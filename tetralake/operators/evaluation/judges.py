@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tetralake.models.calls import Model, ask
 from tetralake.models.replies import validate_reply
 from tetralake.operators.evaluation.scoring import Scorer, as_assessments, assess, trace_keys
-from tetralake.operators.relational import with_computed
+from tetralake.operators.relational import spread, with_computed
 from tetralake.sources.tables import local_table
 
 GUIDELINE_SCHEMA = "guideline string, criterion string"
@@ -93,6 +93,7 @@ def judge_guidelines(
         cases.withColumnRenamed("inputs", "request")
         .select(*trace_keys(), *material)
         .dropDuplicates(["trace_id"])
+        .transform(spread)
         .withColumn("guidelines", listed)
         .selectExpr("* EXCEPT (guidelines)", "inline(guidelines)")
     )

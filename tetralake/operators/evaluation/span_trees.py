@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tetralake.operators.relational import spread
+
 _PLACES = pa.list_(
     pa.struct(
         {
@@ -35,7 +37,7 @@ def call_paths(traces: DataFrame) -> DataFrame:
         return pa.array(map(_walk, *(it.to_pandas() for it in (ids, parents, names))), _PLACES)
 
     links = traces.select("trace_id", "spans.span_id", "spans.parent_id", "spans.name")
-    distinct = links.where("array_size(span_id) > 0").distinct()
+    distinct = spread(links.where("array_size(span_id) > 0").distinct())
     return distinct.select("trace_id", F.inline(place_spans("span_id", "parent_id", "name")))
 
 

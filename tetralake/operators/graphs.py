@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tetralake.operators.relational import lookup
 from tetralake.sources.scratch import materialize
 
-# A graph that has shrunk to this many edges (8 MB) is cheaper to finish in one task.
-FINISH_EDGES = 500_000
+# A graph that has shrunk to this many edges (under 2 MB) is cheaper to finish in one task.
+FINISH_EDGES = 100_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

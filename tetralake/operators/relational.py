@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tetralake.sources.scratch import materialize
 
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
-_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
+_BYTES_PER_BUSY_CORE = 3 * 1024 * 1024
 # monotonically_increasing_id() keeps the partition number above its lowest 33 bits.
 _ROW_BITS = 33
 
@@ -18,15 +18,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share an input too small to fill the cluster among all cores, ahead of costly row work.
 
     A large input is left alone: its scan has tasks enough, and shuffling it would be waste.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_PER_BUSY_CORE:
+    if estimated_bytes(rows) >= cores * _BYTES_PER_BUSY_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

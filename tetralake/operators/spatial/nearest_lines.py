@@ -117,10 +117,12 @@ def _measure(members: DataFrame, candidates: DataFrame, reach: float) -> DataFra
     close = f"""y >= segment.y1 - {reach}D AND y <= segment.y2 + {reach}D
         AND x >= least(segment.x1, segment.x2) - {reach}D
         AND x <= greatest(segment.x1, segment.x2) + {reach}D"""
-    listed = candidates.withColumnRenamed("cell", "listed_in").hint("merge")
+    # Unlike an outer join, an inner one can be split on either side when a cell is hot.
     return (
-        members.join(listed, F.expr(f"cell = listed_in AND {close}"), "left")
-        .withColumn("gap", F.expr(planar.segment_distance("x", "y", "segment")))
+        members.join(candidates.hint("merge"), "cell")
+        .where(close)
+        .selectExpr("point_id", "line_id", f"{planar.segment_distance('x', 'y', 'segment')} AS gap")
+        .unionByName(members.select("point_id"), allowMissingColumns=True)
         .groupBy("point_id")
         .agg(
             F.min_by("line_id", "gap").alias("line_id"),

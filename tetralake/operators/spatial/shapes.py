@@ -43,14 +43,14 @@ def with_coordinates(rows: DataFrame) -> DataFrame:
 def valid_points(features: DataFrame) -> DataFrame:
     """`(point_id, x, y)` once for each valid POINT in the layer 'points'."""
     rows = features.where("layer = 'points'").selectExpr("id AS point_id", "wkt")
-    placed = with_coordinates(spread(rows, "point_id")).where("x IS NOT NULL")
+    placed = with_coordinates(spread(rows)).where("x IS NOT NULL")
     return placed.select("point_id", "x", "y").distinct()
 
 
 def valid_lines(features: DataFrame) -> DataFrame:
     """`line_id`, `parts` and bounding box, once for each valid LINESTRING in the layer 'lines'."""
     rows = features.where("layer = 'lines'").selectExpr("id AS line_id", "wkt")
-    return _of_kind(spread(rows, "line_id").distinct(), "LINESTRING")
+    return _of_kind(spread(rows.distinct()), "LINESTRING")
 
 
 def valid_zones(zones: DataFrame) -> DataFrame:

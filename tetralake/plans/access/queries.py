@@ -103,13 +103,15 @@ def rls_is_member(
 ) -> DataFrame:
     """Say which of the policy's groups each principal is in, also for names not in the directory.
 
-    The answers come from the SQL function `is_member(group [, principal])`, which stays callable.
+    The answers come from a stored SQL function `is_member(group [, principal])`.
     """
-    members = register_input(spark, sf_dir, "group_members", scratch_database(spark))
-    membership.define_membership_test(spark, "is_member", members)
+    database = scratch_database(spark)
+    members = register_input(spark, sf_dir, "group_members", database)
+    is_member = f"{database}.is_member"
+    membership.define_membership_test(spark, is_member, members)
     asked = local_table(spark, [(name,) for name in also_ask], "principal string")
     flags = {
-        flag: F.call_function("is_member", F.lit(group), F.col("principal"))
+        flag: F.call_function(is_member, F.lit(group), F.col("principal"))
         for flag, (group, _) in GROUP_RULES.items()
     }
     return spark.table(members).select("principal").union(asked).distinct().withColumns(flags)

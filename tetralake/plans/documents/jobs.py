@@ -99,22 +99,29 @@ def folder_to_financial_rows(
 
 
 def extract_financial_rows(
-    documents: DataFrame, tables: ExtractionTables, summariser: Model, extractor: Model
+    documents: DataFrame,
+    tables: ExtractionTables,
+    summariser: Model,
+    extractor: Model,
+    retry_failures: bool = False,
 ) -> DataFrame:
     """Summarise each saved document, extract its figures, and save one row per table.
 
     A restart asks about no document again. Documents with a failed call or a reply outside the
-    schema are listed in the table of failures.
+    schema are listed in the table of failures, and asked about again only with `retry_failures`.
     """
     spark = documents.sparkSession
     replies = StoredTable(spark, tables.replies)
+    has_failed = F.expr("status != 'ok' OR summary_error IS NOT NULL")
+    if retry_failures and replies.exists():
+        replies.replace(replies.read().where(~has_failed))
     pending = replies.unsaved(documents, "path")
     pending = pending.select("path", "document", "full_markdown", "tables_markdown")
     summarised = summaries.summarise(pending, "full_markdown", summariser)
     answered = financials.extract(summarised, extractor)
     replies.append(answered.drop("full_markdown", "tables_markdown", "prompt_chars"))
 
-    failed = replies.read().where("status != 'ok' OR summary_error IS NOT NULL")
+    failed = replies.read().where(has_failed)
     StoredTable(spark, tables.failures).replace(
         failed.select("path", "status", "asset_financials", "extraction_error", "summary_error")
     )

@@ -16,7 +16,7 @@ from tetralake.operators.documents.unruled_tables import recognise_tables
 from tetralake.operators.relational import spread
 from tetralake.plans.documents import jobs
 from tetralake.sources.folders import read_folder, write_folder
-from tetralake.sources.scratch import materialize, scratch_database, scratch_folder
+from tetralake.sources.scratch import materialize, output_database, scratch_database, scratch_folder
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load
 
@@ -24,7 +24,7 @@ SECOND_DELIVERY = datetime(2025, 9, 8, tzinfo=UTC)
 
 
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(load(spark, sf_dir, "pdf_files"), "path")
+    return spread(load(spark, sf_dir, "pdf_files"))
 
 
 def _elements(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _elements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _replies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(load(spark, sf_dir, "extraction_replies"), "reply_id")
+    return spread(load(spark, sf_dir, "extraction_replies"))
 
 
 def _models(summariser: Model | None, extractor: Model | None) -> tuple[Model, Model]:
@@ -98,7 +98,7 @@ def pdf_to_financial_rows(
     database: str | None = None,
 ) -> DataFrame:
     """Convert a PDF folder, summarise each document and extract its figures, one row per table."""
-    tables = jobs.ExtractionTables.in_database(database or scratch_database(spark))
+    tables = jobs.ExtractionTables.in_database(output_database(spark, database))
     folder = _unpacked_folder(spark, sf_dir)
     return jobs.folder_to_financial_rows(spark, folder, tables, *_models(summariser, extractor))
 
@@ -132,7 +132,7 @@ def scans_to_financial_rows(
     database: str | None = None,
 ) -> DataFrame:
     """Assemble each scan as markdown, summarise it and extract its figures, one row per table."""
-    tables = jobs.ExtractionTables.in_database(database or scratch_database(spark))
+    tables = jobs.ExtractionTables.in_database(output_database(spark, database))
     documents = StoredTable(spark, tables.conversions)
     documents.replace(scans.document_records(_elements(spark, sf_dir)))
     return jobs.extract_financial_rows(documents.read(), tables, *_models(summariser, extractor))
@@ -155,7 +155,7 @@ def model_text(
     instruction: str = summaries.SUMMARY_INSTRUCTION,
 ) -> DataFrame:
     """Summarise every document with one model call, and save the summaries and any errors."""
-    documents = spread(load(spark, sf_dir, "documents"), "doc_id")
+    documents = spread(load(spark, sf_dir, "documents"))
     model = model or standins.lead_summariser(instruction)
     saved = StoredTable(spark, f"{scratch_database(spark)}.summaries")
     saved.replace(summaries.summarise(documents, "text", model, instruction).drop("text"))
@@ -170,7 +170,7 @@ def long_document_summary(
     instruction: str | None = None,
 ) -> DataFrame:
     """Summarise documents beyond the model's context: first the pieces, then their summaries."""
-    documents = spread(load(spark, sf_dir, "documents"), "doc_id")
+    documents = spread(load(spark, sf_dir, "documents"))
     model = model or standins.skimming_summariser(context_words)
     return summaries.summarise_in_pieces(documents, model, context_words, instruction).drop("error")
 

@@ -28,8 +28,8 @@ from tetralake.operators.evaluation import (
 from tetralake.operators.generation.emails import APPLICATION
 from tetralake.operators.relational import spread, with_global_rank
 from tetralake.plans.evaluation import jobs
-from tetralake.plans.inputs import REQUEST_COLUMNS, email_requests, email_writer
-from tetralake.sources.scratch import materialize, scratch_database, scratch_folder
+from tetralake.plans.inputs import REQUEST_COLUMNS, email_writer
+from tetralake.sources.scratch import materialize, output_database, scratch_database, scratch_folder
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load, local_table
 
@@ -54,7 +54,7 @@ GUIDELINE_KEYWORDS = {
 
 
 def _traces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(load(spark, sf_dir, "traces"), "trace_id")
+    return spread(load(spark, sf_dir, "traces"))
 
 
 def _email_traces(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def _email_traces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _cases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scoring.as_cases(spread(_email_traces(spark, sf_dir), "trace_id"))
+    return scoring.as_cases(spread(_email_traces(spark, sf_dir)))
 
 
 def _assessments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def span_latency_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def span_tree_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every span its depth and call path, and expose broken parent links."""
-    return span_trees.call_paths(_traces(spark, sf_dir))
+    return span_trees.call_paths(load(spark, sf_dir, "traces"))
 
 
 def distinct_inputs_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def eval_run(
     run_id: str | None = None,
 ) -> DataFrame:
     """Run the application again on every record of a fresh dataset, and apply the eight rules."""
-    store = jobs.RunStore(spark, database or scratch_database(spark))
+    store = jobs.RunStore(spark, output_database(spark, database))
     run_id = run_id or _new_run_id()
     jobs.build_dataset(load(spark, sf_dir, "traces"), store.dataset, now_ms, label=run_id)
     writer = email_writer(spark, sf_dir, model)
@@ -202,8 +202,8 @@ def generate_and_evaluate(
     """Serve and trace all requests, curate the recent ones, evaluate, and report per scorer."""
     writer = email_writer(spark, sf_dir, model)
     metrics = jobs.serve_and_evaluate(
-        jobs.RunStore(spark, database or scratch_database(spark)),
-        email_requests(spark, sf_dir),
+        jobs.RunStore(spark, output_database(spark, database)),
+        load(spark, sf_dir, "email_requests"),
         writer,
         rules.email_scorers(writer.accounts),
         run_id or _new_run_id(),
@@ -265,7 +265,8 @@ def score_guideline(
     table = local_table(spark, guidelines, judges.GUIDELINE_SCHEMA)
     judge = model or standins.keyword_judge(GUIDELINE_KEYWORDS)
     saved = StoredTable(spark, f"{scratch_database(spark)}.assessments")
-    saved.append(judges.judge_guidelines(_cases(spark, sf_dir), table, judge))
+    cases = scoring.as_cases(_email_traces(spark, sf_dir))
+    saved.append(judges.judge_guidelines(cases, table, judge))
     return saved.read().selectExpr(
         "trace_id",
         "scorer AS guideline",

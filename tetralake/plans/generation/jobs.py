@@ -18,7 +18,7 @@ def serve_requests(
 ) -> None:
     """Answer each distinct request that has no trace yet, and append its trace, failed or not."""
     calls = traces.unsaved(as_calls(requests.distinct()), "trace_id")
-    traces.append(writer.predict(calls), label)
+    traces.append(writer.predict(spread(calls)), label)
 
 
 def write_emails(
@@ -53,7 +53,7 @@ class ResumableBatch:
                 .drop("status", "earlier")
             )
         pending = materialize(pending)
-        answered = writer.write(spread(pending, "request_id"))
+        answered = writer.write(spread(pending))
         self.outcomes.upsert(answered.select("request_id", "attempts", "status", "email", "error"))
         calls = pending.count()
         log.info("%s: %d model calls in this run", self.outcomes.name, calls)

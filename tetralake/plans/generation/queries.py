@@ -13,8 +13,8 @@ from tetralake.models.calls import ChatRequest, Model
 from tetralake.operators.generation import emails, retrieval, vectors
 from tetralake.operators.generation.emails import MAX_TOKENS, PROMPT_TEMPLATE
 from tetralake.plans.generation import jobs
-from tetralake.plans.inputs import email_requests, email_writer
-from tetralake.sources.scratch import scratch_database
+from tetralake.plans.inputs import email_writer
+from tetralake.sources.scratch import output_database, scratch_database
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load
 
@@ -36,7 +36,7 @@ def retrieve_by_vector(
 
 def prompt_context(spark: SparkSession, sf_dir: str, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Build every request's context and prompt, and show which requests found no account."""
-    requests = email_requests(spark, sf_dir).distinct()
+    requests = load(spark, sf_dir, "email_requests").distinct()
     prompted = emails.with_prompt(requests, load(spark, sf_dir, "crm_accounts"), template)
     return prompted.select("request_id", "customer_name", "account_found", "context", "prompt")
 
@@ -50,9 +50,9 @@ def sales_email_batch(
     database: str | None = None,
 ) -> DataFrame:
     """Write, trace and save a sales email for every request, recording failures per row."""
-    database = database or scratch_database(spark)
+    database = output_database(spark, database)
     writer = replace(email_writer(spark, sf_dir, model), template=template, max_tokens=max_tokens)
-    requests = email_requests(spark, sf_dir)
+    requests = load(spark, sf_dir, "email_requests")
     saved = jobs.write_emails(requests, writer, f"{database}.emails", f"{database}.traces")
     return saved.drop("account_found")
 
@@ -60,7 +60,8 @@ def sales_email_batch(
 def trace_capture(spark: SparkSession, sf_dir: str, model: Model | None = None) -> DataFrame:
     """Serve every request, append its trace to a table, and read the stored spans back."""
     traces = StoredTable(spark, f"{scratch_database(spark)}.traces")
-    jobs.serve_requests(email_requests(spark, sf_dir), email_writer(spark, sf_dir, model), traces)
+    requests = load(spark, sf_dir, "email_requests")
+    jobs.serve_requests(requests, email_writer(spark, sf_dir, model), traces)
     spans = traces.read().select("*", emails.traced_request_id(), F.explode("spans").alias("span"))
     return spans.selectExpr(
         "request_id",
@@ -81,7 +82,7 @@ def predict_batch_resume(spark: SparkSession, sf_dir: str, model: Model | None =
     def hit_by_outage(request: ChatRequest) -> bool:
         return request.variables["request_id"] % 10 == 0
 
-    requests, writer = email_requests(spark, sf_dir), email_writer(spark, sf_dir, model)
+    requests, writer = load(spark, sf_dir, "email_requests"), email_writer(spark, sf_dir, model)
     batch = jobs.ResumableBatch(spark, f"{scratch_database(spark)}.outcomes")
     batch.run(requests, replace(writer, model=standins.with_outage(writer.model, hit_by_outage)))
     batch.run(requests, writer)

@@ -18,7 +18,7 @@ NEIGHBOUR_RADIUS = 0.015625
 
 def _layer(spark: SparkSession, sf_dir: str, layer: str) -> DataFrame:
     features = load(spark, sf_dir, "geo_features")
-    return spread(features.where(F.col("layer") == layer).select("id", "wkt"), "id")
+    return spread(features.where(F.col("layer") == layer).select("id", "wkt"))
 
 
 def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def geo_from_wkt(spark: SparkSession, sf_dir: str, strict: bool = False) -> Data
     """
     features = load(spark, sf_dir, "geo_features").selectExpr("'feature' AS origin", "id", "wkt")
     zones = load(spark, sf_dir, "geo_zones").selectExpr("'zone' AS origin", "zone_id AS id", "wkt")
-    described = shapes.describe_geometries(spread(features, "id"), strict).distinct()
+    described = shapes.describe_geometries(spread(features), strict).distinct()
     return described.unionByName(shapes.describe_geometries(spread(zones), strict))
 
 
 def geo_distance(spark: SparkSession, sf_dir: str, target: str = STUDY_AREA) -> DataFrame:
     """Measure how far every valid feature is from a given geometry; 0 if they touch."""
-    features = spread(load(spark, sf_dir, "geo_features").select("id", "wkt"), "id")
+    features = spread(load(spark, sf_dir, "geo_features").select("id", "wkt"))
     return shapes.distances_to(features, target).distinct()
 
 

@@ -3,6 +3,8 @@
 Spark's `binaryFile` source silently skips empty files and names that start with '.' or '_', and
 it reads every file before a join can rule it out. Here listing and reading are separate steps:
 names are listed, filtered or joined at will, spread over the cluster, and only then opened.
+Listing one folder is serial by nature. For one too large for that, give `read_files` the storage
+service's inventory table instead.
 
 Tasks reach the folder through Arrow's file systems, so it may be a shared mount or an `hdfs://`,
 `s3://`, `gs://` or `abfs://` address.

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tetralake.sources.storage import Folder
+from tetralake.sources.storage import TemporaryFolder
 
 _databases: list[str] = []
 
@@ -24,9 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    folder = Folder(spark, f"{shared_root(spark)}/tetralake-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.uri
+    return _temporary_folder(spark, purpose).uri
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -38,6 +38,14 @@ def scratch_database(spark: SparkSession) -> str:
     return name
 
 
+def output_database(spark: SparkSession, name: str | None) -> str:
+    """The database `name`, created if it is missing; without a name, a scratch database."""
+    if name is None:
+        return scratch_database(spark)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": name})
+    return name
+
+
 def drop_scratch_databases(spark: SparkSession) -> None:
     """Drop the databases that this process made, so that a lasting catalog stays clean."""
     while _databases:
@@ -54,3 +62,18 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path, partitionBy=list(partitions) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is read through `spark` and lasts only for the block."""
+    folder = _temporary_folder(spark, "step")
+    try:
+        rows.write.parquet(f"{folder.uri}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    finally:
+        folder.remove()
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark), f"tetralake-{purpose}-")

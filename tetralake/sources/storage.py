@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session can read tables from."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,9 +18,15 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.uri}/{name}")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def entry_count(self) -> int:
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with `prefix`; none for a missing folder."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
@@ -26,14 +34,21 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Create a folder that must be new, and remove it when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
-        self.create()
-        self._files.deleteOnExit(self._path)
-
     def publish_as(self, target: "Folder") -> None:
         """Rename this folder to a name that is not taken, so that it appears all at once."""
-        if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
+        if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now. This is the only kind of folder that can be removed."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -47,16 +47,18 @@ class StoredTable:
         self.name = f"{database}.{table}"
         location = spark.catalog.getDatabase(database).locationUri
         self._root = Folder(spark, f"{location}/{table.lower()}.versions")
+        versions = (int(name.partition("-")[2]) for name in self._root.names("version-"))
+        self._newest = max(versions, default=0)
         self._registered: str | None = None
 
     def exists(self) -> bool:
         return self.batch_count() > 0
 
     def batch_count(self) -> int:
-        return len(self._version().names("batch-"))
+        return self._version().entry_count()
 
     def has_batch(self, label: str) -> bool:
-        return _batch_folder(label) in self._version().names("batch-")
+        return self._version().child(_batch_folder(label)).exists()
 
     def read(self) -> DataFrame:
         """Read the table by name, registering it again if the catalog has forgotten it."""
@@ -106,8 +108,10 @@ class StoredTable:
         return self._root.child(f"incoming-{uuid.uuid4().hex}")
 
     def _version(self, ahead: int = 0) -> Folder:
-        numbers = [int(name.partition("-")[2]) for name in self._root.names("version-")]
-        return self._root.child(f"version-{max(numbers, default=0) + ahead:06d}")
+        """The newest version's folder, also if it was written through another object."""
+        while self._root.child(f"version-{self._newest + 1:06d}").exists():
+            self._newest += 1
+        return self._root.child(f"version-{self._newest + ahead:06d}")
 
     def _refuse_foreign_table(self) -> None:
         catalog = self.spark.catalog

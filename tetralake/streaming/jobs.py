@@ -19,13 +19,14 @@ from tetralake.operators.documents import financials
 from tetralake.operators.evaluation import datasets, feedback, scoring, traces
 from tetralake.operators.evaluation.recording import MODEL_TAG, NAME_TAG
 from tetralake.operators.generation.emails import EmailWriter, as_calls, emails_in
+from tetralake.operators.relational import spread
 from tetralake.operators.spatial.joins import ZoneIndex
 from tetralake.operators.spatial.shapes import with_coordinates
 from tetralake.plans.documents.jobs import Conversion, ReplyStore
 from tetralake.sources.folders import read_files
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
-from tetralake.streaming.runner import StreamOptions, first_deliveries, start
+from tetralake.streaming.runner import StreamOptions, first_deliveries, start, thin_out_copies
 
 
 def _instant(epoch_ms: str) -> Column:
@@ -44,13 +45,13 @@ class ZoneCounts:
     def start(self, features: DataFrame, options: StreamOptions) -> StreamingQuery:
         points = features.where("layer = 'points'").select("id", "wkt", "recorded_at")
         arrived = F.coalesce("recorded_at", F.current_timestamp())
-        return start(first_deliveries(points, "id", arrived, options), self._save, options)
+        return start(first_deliveries(points, "id", arrived, options.horizon), self._save, options)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        points = with_coordinates(batch)
+        points = with_coordinates(spread(batch))
         usable = F.expr("x IS NOT NULL AND recorded_at IS NOT NULL")
         self.rejected.append(points.where(~usable).drop("x", "y"), label)
         day = utc_day(F.unix_millis("recorded_at")).alias("day")
@@ -80,7 +81,7 @@ class PdfIngest:
 
     def start(self, arrivals: DataFrame, options: StreamOptions) -> StreamingQuery:
         """A file may be of any age when it arrives, so no horizon applies."""
-        return start(arrivals.dropDuplicates(["path"]), self._save, options)
+        return start(first_deliveries(arrivals, "path"), self._save, options)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -101,7 +102,7 @@ class ExtractionRows:
         self.store = ReplyStore(spark, *names)
 
     def start(self, replies: DataFrame, options: StreamOptions) -> StreamingQuery:
-        new = first_deliveries(replies, "reply_id", _instant("replied_ms"), options)
+        new = first_deliveries(replies, "reply_id", _instant("replied_ms"), options.horizon)
         return start(financials.validate(new), self._save, options)
 
     def result(self) -> DataFrame:
@@ -121,14 +122,14 @@ class EmailGeneration:
         self.emails = StoredTable(spark, f"{database}.emails")
 
     def start(self, requests: DataFrame, options: StreamOptions) -> StreamingQuery:
-        new = first_deliveries(requests, "request_id", _instant("requested_ms"), options)
+        new = first_deliveries(requests, "request_id", _instant("requested_ms"), options.horizon)
         return start(new, self._save, options)
 
     def result(self) -> DataFrame:
         return self.emails.read()
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        self.traces.append(self.writer.predict(as_calls(batch)), label)
+        self.traces.append(self.writer.predict(as_calls(spread(batch))), label)
         self.emails.append(emails_in(self.traces.read_batch(label)), label)
 
 
@@ -149,7 +150,7 @@ class TraceHealth:
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         name = traces.tag(NAME_TAG).alias("trace_name")
         calls = logged.select("trace_id", "timestamp_ms", "status", name)
-        new = first_deliveries(calls, "trace_id", _instant("timestamp_ms"), options)
+        new = first_deliveries(calls, "trace_id", _instant("timestamp_ms"), options.horizon)
         return start(new, self._save, options)
 
     def result(self) -> DataFrame:
@@ -174,7 +175,7 @@ class DatasetMerge:
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         records = datasets.as_records(traces.of_application(logged, self.application))
-        new = first_deliveries(records, "source_trace_id", _instant("updated_ms"), options)
+        new = first_deliveries(records, "source_trace_id", _instant("updated_ms"), options.horizon)
         return start(new.withColumn("num_traces", F.expr("1L")), self.dataset.upsert, options)
 
     def result(self) -> DataFrame:
@@ -198,7 +199,7 @@ class TraceScoring:
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         live = traces.of_application(logged.where("run_id IS NULL"), self.application)
-        new = first_deliveries(live, "trace_id", _instant("timestamp_ms"), options)
+        new = first_deliveries(live, "trace_id", _instant("timestamp_ms"), options.horizon)
         return start(new, self._save, options)
 
     def result(self) -> DataFrame:
@@ -206,17 +207,23 @@ class TraceScoring:
 
     def _save(self, batch: DataFrame, label: str) -> None:
         origin = traces.trace_day(), traces.tag(MODEL_TAG).alias("model")
-        assessed = scoring.assess(scoring.as_cases(batch), self.scorers, *origin)
+        assessed = scoring.assess(scoring.as_cases(spread(batch)), self.scorers, *origin)
         self.assessments.append(assessed, label)
         verdicts = self.assessments.read_batch(label).groupBy("day", "model", "scorer")
         self.rates.upsert(verdicts.agg(*feedback.verdict_counts()), label)
 
 
 class FeedbackJoin:
-    """Matches feedback from people to the traces that it follows closely, whichever comes first."""
+    """Matches feedback from people to the traces that it follows closely, whichever comes first.
 
-    def __init__(self, spark: SparkSession, database: str, max_delay_ms: int = HOUR_MS):
-        self.max_delay_ms = max_delay_ms
+    Adaptive execution cannot split a stateful join, so the feedback on each trace is dealt out
+    over `salts` keys. That number is part of the state and must stay the same across restarts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, database: str, max_delay_ms: int = HOUR_MS, salts: int = 4
+    ):
+        self.max_delay_ms, self.salts = max_delay_ms, salts
         self.matches = StoredTable(spark, f"{database}.prompt_feedback")
 
     def start(
@@ -231,14 +238,17 @@ class FeedbackJoin:
         verdicts = assessments.where("assessor = 'human'").select(
             "assessment_id", "trace_id", "scorer", "passed", given_at
         )
+        calls = thin_out_copies(calls, "called_id")
+        verdicts = thin_out_copies(verdicts, "assessment_id")
         if options.horizon:
             calls = calls.withWatermark("called_at", options.horizon)
             verdicts = verdicts.withWatermark("given_at", options.horizon)
-        follows = F.expr(f"""trace_id = called_id AND given_at >= called_at
+        calls = calls.dropDuplicates(["called_id", "called_at"])
+        calls = calls.withColumn("salt", F.expr(f"explode(sequence(0L, {self.salts - 1}L))"))
+        follows = F.expr(f"""trace_id = called_id
+            AND pmod(xxhash64(assessment_id), {self.salts}) = salt AND given_at >= called_at
             AND given_at <= called_at + INTERVAL {self.max_delay_ms} MILLISECONDS""")
-        matches = verdicts.dropDuplicates(["assessment_id", "given_at"]).join(
-            calls.dropDuplicates(["called_id", "called_at"]), follows
-        )
+        matches = verdicts.dropDuplicates(["assessment_id", "given_at"]).join(calls, follows)
         delay = F.expr("unix_millis(given_at) - unix_millis(called_at) AS delay_ms")
         columns = "assessment_id", "trace_id", "scorer", "passed", delay, "model"
         return start(matches.select(*columns), self.matches.append, options)
@@ -265,7 +275,7 @@ class SecuredSales:
         else:
             no_rows = local_table(self.sales.spark, [], SCHEMAS["regional_sales"])
             self.sales.overwrite(no_rows, self.row_filter)
-        return start(sales.dropDuplicates(["sale_id"]), self._save, options)
+        return start(first_deliveries(sales, "sale_id"), self._save, options)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -11,7 +11,9 @@ from tetralake.sources.scratch import scratch_folder
 from tetralake.sources.storage import Folder
 from tetralake.streaming.runner import StreamOptions, read_stream
 
-_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+# The bytes of input per partition of the state. Each partition costs a store in every batch.
+_SMALLEST_PARTITION = 512 * 1024
+_LARGEST_PARTITION = 1024**3
 
 
 def replay(
@@ -33,13 +35,13 @@ def replay(
             # An empty table still makes one batch, in which the job creates its own tables.
             rows.write.parquet(f"{root.uri}/inbox/{name}/empty")
 
-    needed = sum(map(estimated_bytes, tables.values())) // _BYTES_PER_STATE_PARTITION
-    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    size, cores = sum(map(estimated_bytes, tables.values())), spark.sparkContext.defaultParallelism
+    partitions = max(min(size // _SMALLEST_PARTITION + 1, cores), size // _LARGEST_PARTITION)
     options = StreamOptions(f"{root.uri}/checkpoint", state_partitions=partitions)
     for delivery in range(deliveries):
         for name in tables:
             waiting = root.child(f"waiting/{name}/delivery={delivery}")
-            if waiting.names():
+            if waiting.exists():
                 waiting.publish_as(root.child(f"inbox/{name}/delivery-{delivery}"))
         streams = (read_stream(spark, f"{root.uri}/inbox/{name}", name) for name in tables)
         job(*streams, options).awaitTermination()

@@ -8,17 +8,22 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tetralake.sources.scratch import materialized
 from tetralake.sources.tables import SCHEMAS
 
-# State lives on disk instead of the heap, and a batch uploads only what it changed.
+# State lives on disk instead of the heap, a batch uploads only what it changed, and a join keeps
+# one store per partition instead of four.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -46,15 +51,33 @@ def read_stream(
 
 
 def first_deliveries(
-    rows: DataFrame, key: str, event_time: Column, options: StreamOptions
+    rows: DataFrame, key: str, event_time: Column | None = None, horizon: str | None = None
 ) -> DataFrame:
-    """Drop the rows whose `key` has been seen, in this batch or any earlier one."""
-    if options.horizon is None:
+    """Drop the rows whose `key` has been seen, in this batch or any earlier one.
+
+    With a `horizon`, keys are forgotten once their `event_time` is that far behind.
+    """
+    rows = thin_out_copies(rows, key)
+    if horizon is None:
         return rows.dropDuplicates([key])
-    timed = rows.withColumn("event_time", event_time).withWatermark("event_time", options.horizon)
+    timed = rows.withColumn("event_time", event_time).withWatermark("event_time", horizon)
     return timed.dropDuplicates([key, "event_time"]).drop("event_time")
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` within each Arrow batch, without a shuffle.
+
+    Unlike its batch form, a streaming `dropDuplicates` has no map-side step: all copies of a row
+    would travel to the one task that holds its state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def start(
     rows: DataFrame, save: Callable[[DataFrame, str], None], options: StreamOptions
 ) -> StreamingQuery:
@@ -63,13 +86,10 @@ def start(
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            # State is committed by computing the batch, also when `save` has nothing left to do.
-            batch.write.format("noop").mode("append").save()
-            save(batch, f"{stream_id}-{batch_id}")
-        finally:
-            batch.unpersist()
+        # Writing the batch commits the state exactly once, whatever `save` reads of it. Reading it
+        # through the outer session brings back adaptive execution, which stateful streams turn off.
+        with materialized(batch, spark) as stable:
+            save(stable, f"{stream_id}-{batch_id}")
 
     writer = rows.writeStream.foreachBatch(save_batch)
     writer = writer.option("checkpointLocation", options.checkpoint)
