@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from tests.support import rows_of
 from tetralake import cli
 
@@ -17,3 +19,16 @@ def test_a_query_runs_with_parameters(spark, small_tables, tmp_path, monkeypatch
     parameters = ["--set", "count=2", "--set", "origin=POINT(5 5)"]
     cli.main(["run", "closest_points_topk", small_tables, "--output", output, *parameters])
     assert rows_of(spark.read.parquet(output), "rank") == [(1,), (2,)]
+
+
+def test_one_word_is_a_list_of_one(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    output = f"{tmp_path}/result"
+    cli.main(["run", "score_safety", small_tables, "--output", output, "--set", "blocked=dear"])
+    assert set(rows_of(spark.read.parquet(output), "blocked_words")) >= {("dear",), ("",)}
+
+
+@pytest.mark.parametrize("assignment", ["stritc=true", "strict=maybe"])
+def test_a_bad_parameter_is_refused_before_spark_starts(assignment):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "geo_from_wkt", "anywhere", "--set", assignment])

@@ -1,7 +1,6 @@
 """List the ready-made queries, or run one over a folder of Parquet tables."""
 
 import argparse
-import ast
 import importlib
 import inspect
 import logging
@@ -35,16 +34,22 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     queries = available_queries()
-    options = _parser(queries).parse_args(arguments)
+    parser = _parser(queries)
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in queries.items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
+    query = queries[options.query]
+    try:
+        parameters = dict(_parameter(query, assignment) for assignment in options.set)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tetralake").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
-        result = queries[options.query](spark, options.tables, **dict(options.set))
+        result = query(spark, options.tables, **parameters)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -66,16 +71,26 @@ def _parser(queries: dict) -> argparse.ArgumentParser:
         "--set",
         action="append",
         default=[],
-        type=_parameter,
         metavar="NAME=VALUE",
-        help="a parameter of the query, such as radius=0.5",
+        help="a parameter of the query, such as radius=0.5 or blocked=scam,spam",
     )
     return parser
 
 
-def _parameter(assignment: str) -> tuple[str, object]:
+def _parameter(query: Callable, assignment: str) -> tuple[str, object]:
+    """Read NAME=VALUE as the type of the parameter's default; text where that is None."""
     name, _, text = assignment.partition("=")
-    try:
-        return name, ast.literal_eval(text)
-    except (SyntaxError, ValueError):
-        return name, text
+    declared = inspect.signature(query).parameters.values()
+    defaults = {it.name: it.default for it in declared if it.default is not it.empty}
+    if name not in defaults:
+        raise ValueError(f"{query.__name__} has the parameters {list(defaults)}, not {name!r}")
+    match defaults[name]:
+        case bool() if text.lower() not in ("true", "false"):
+            raise ValueError(f"{name} must be true or false")
+        case bool():
+            return name, text.lower() == "true"
+        case int() | float() as number:
+            return name, type(number)(text)
+        case tuple():
+            return name, tuple(text.split(","))
+    return name, text
