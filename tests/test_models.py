@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 
 from tests.support import counted, rows_of
 from tetralake.models import endpoint, standins
-from tetralake.models.calls import ChatRequest, ChatResponse, Model, RejectedRequest, ask
+from tetralake.models.calls import (
+    ChatRequest,
+    ChatResponse,
+    Model,
+    RejectedRequest,
+    ask,
+    register_model,
+)
 from tetralake.operators.documents import financials, summaries
 from tetralake.sources.tables import local_table
 
@@ -32,6 +39,14 @@ def test_one_call_per_text_and_none_for_null(spark):
     assert calls.value == 2
 
 
+def test_sql_can_call_a_model(spark):
+    model, calls = counted(spark, standins.lead_summariser("Shorten: ", words=1))
+    register_model(spark, "shorten", model)
+    shortened = texts(spark, "a b", None).selectExpr("shorten('Shorten: ' || text).text AS short")
+    assert rows_of(shortened.where("short IS DISTINCT FROM ''")) == [(None,), ("a",)]
+    assert calls.value == 1
+
+
 def test_the_request_carries_messages_cap_and_schema(spark):
     def echo(request):
         seen = [request.messages, request.max_tokens, request.response_schema["required"]]

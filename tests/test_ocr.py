@@ -4,7 +4,9 @@ import numpy as np
 
 from tests.pdf_samples import LETTER, assemble
 from tests.support import rows_of
-from tetralake.operators.documents.ocr import recognise_scans, template_engine
+from tetralake.operators.documents.conversion import ConversionOptions
+from tetralake.operators.documents.ocr import ocr_converter, recognise_scans, template_engine
+from tetralake.plans.documents.jobs import Conversion
 from tetralake.sources.tables import local_table
 
 DRAWN = {"L": "#.. #.. #.. #.. ###", "O": "### #.# #.# #.# ###", "T": "### .#. .#. .#. .#."}
@@ -51,3 +53,12 @@ def test_words_and_boxes_come_back(spark):
 def test_a_failing_engine_marks_its_pages(spark):
     read = recognise_scans(files(spark), lambda: lambda image: 1 / 0)
     assert rows_of(read.where("error LIKE 'ZeroDivision%'"), "path") == [("blank",), ("scan",)]
+
+
+def test_conversion_reads_scans_only_when_the_switch_is_on(spark):
+    def markdown(ocr):
+        conversion = Conversion(ocr_converter(template_engine(GLYPHS)), ConversionOptions(ocr=ocr))
+        return rows_of(conversion.records(files(spark)).where("converted"), "path", "full_markdown")
+
+    assert markdown(True) == [("scan", "LOT TO"), ("text", " Just text ")]
+    assert markdown(False) == [("text", " Just text ")]

@@ -167,6 +167,41 @@ def test_folder_to_table(spark, odd_tables):
         assert row.total_conversion_time_secs >= 0 if row.converted else row.error
 
 
+def laid_out_by_hand(page):
+    """A page's markdown blocks, by comparing everything with everything."""
+
+    def corners(boxes):
+        return {(x, y) for box in boxes for x in box[::2] for y in box[1::2]}
+
+    def starts_in(block, box):
+        return box[0] <= block[0] < box[2] and box[1] <= block[1] < box[3]
+
+    blocks, groups, items = sorted(page.texts, key=lambda it: (-it[1], it[0])), [], []
+    for box in page.rectangles:
+        linked = [group for group in groups if corners(group) & corners([box])]
+        groups = [group for group in groups if group not in linked] + [{box}.union(*linked)]
+    for group in groups:
+        cells = {(-b[3], b[0]): " ".join(t[3] for t in blocks if starts_in(t, b)) for b in group}
+        depths, lefts = (sorted(set(edges)) for edges in zip(*cells))
+        rows = [[cells.get((y, x), "").replace("|", "\\|") for x in lefts] for y in depths]
+        rows.insert(1, ["---"] * len(lefts))
+        items.append((depths[0], lefts[0], "\n".join(f"| {' | '.join(row)} |" for row in rows)))
+    for x, y, size, words in blocks:
+        if not any(starts_in((x, y), box) for box in page.rectangles):
+            prefix = "# " if size >= 18 else "## " if size >= 14 else ""
+            items.append((-y, x, re.sub("^• ", "- ", prefix + words)))
+    return [markdown for *_, markdown in sorted(items, key=lambda item: item[:2])]
+
+
+def test_markdown_of_sample_files_agrees_with_a_layout_by_hand(spark, medium_tables):
+    contents = {row["path"]: row["content"] for row in table_rows(medium_tables, "pdf_files")}
+    records = queries.pdf_folder_to_table(spark, medium_tables).where("converted").collect()
+    assert records
+    for record in records:
+        pages = map(laid_out_by_hand, read_drawings(contents[record.path]))
+        assert record.full_markdown == "\n\n".join(block for page in pages for block in page)
+
+
 def test_conversion_needs_no_shuffle(spark):
     assert "Exchange" not in final_plan(jobs.Conversion().records(as_files(spark, FOLDER)))
 

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -90,37 +90,60 @@ def chat(
     The outcome has `text`, `error`, `finish_reason`, `input_tokens`, `output_tokens` and
     `latency_ms`. Put it into a column before reading its fields, or each read is a call.
     """
+    named = [value.alias(name) for name, value in (variables or {}).items()]
+    call = _calling(model, max_tokens, response_schema, lambda row: (row.pop("messages"), row))
+    return call(F.struct(messages.alias("messages"), *named)).alias("outcome")
+
+
+def ask(model: Model, prompt: Column, *, system: str | None = None, **options) -> Column:
+    """`chat` with one user message, after an optional system message. Null makes no call."""
+    turns = {"user": prompt} if system is None else {"system": F.lit(system), "user": prompt}
+    messages = [
+        F.struct(F.lit(role).alias("role"), content.alias("content"))
+        for role, content in turns.items()
+    ]
+    return chat(model, F.when(prompt.isNotNull(), F.array(*messages)), **options)
+
+
+def register_model(
+    spark: SparkSession,
+    function: str,
+    model: Model,
+    *,
+    max_tokens: int | None = None,
+    response_schema: StructType | None = None,
+) -> None:
+    """Let SQL call `model` with a prompt, as in `SELECT function('Shorten: ' || body).text`."""
+
+    def unpack(prompt: str | None) -> tuple[list | None, dict]:
+        return None if prompt is None else [{"role": "user", "content": prompt}], {}
+
+    spark.udf.register(function, _calling(model, max_tokens, response_schema, unpack))
+
+
+def _calling(
+    model: Model, max_tokens: int | None, response_schema: StructType | None, unpack: Callable
+) -> Callable[[Column], Column]:
+    """A function over one column, whose values `unpack` turns into messages and variables."""
     schema = json_schema(response_schema) if response_schema else None
 
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         client = model.connect()
 
-        def answer(row: dict) -> dict:
-            messages = row.pop("messages")
+        def answer(value: object) -> dict:
+            messages, variables = unpack(value)
             if messages is None:
                 return {}
-            return _call(model, client, ChatRequest(list(messages), max_tokens, schema, row))
+            return _call(model, client, ChatRequest(list(messages), max_tokens, schema, variables))
 
         with ThreadPoolExecutor(model.concurrency) as pool:
             each = pool.map if model.concurrency > 1 else map
             for batch in batches:
-                rows = batch.to_pandas(integer_object_nulls=True)
-                yield pa.array(list(each(answer, rows)), _OUTCOME)
+                values = batch.to_pandas(integer_object_nulls=True)
+                yield pa.array(list(each(answer, values)), _OUTCOME)
 
-    named = [value.alias(name) for name, value in (variables or {}).items()]
     # Declared nondeterministic, a call is never copied into filters or other projections.
-    udf = F.arrow_udf(call_model, from_arrow_type(_OUTCOME)).asNondeterministic()
-    return udf(F.struct(messages.alias("messages"), *named)).alias("outcome")
-
-
-def ask(model: Model, prompt: Column, *, system: str | None = None, **options) -> Column:
-    """`chat` with one user message, after an optional system message. Null makes no call."""
-    turns = {"user": prompt} if system is None else {"system": F.lit(system), "user": prompt}
-    messages = [
-        F.struct(F.lit(role).alias("role"), content.alias("content"))
-        for role, content in turns.items()
-    ]
-    return chat(model, F.when(prompt.isNotNull(), F.array(*messages)), **options)
+    return F.arrow_udf(call_model, from_arrow_type(_OUTCOME)).asNondeterministic()
 
 
 def describe_error(error: Exception) -> str:

@@ -59,17 +59,25 @@ def text_layer_converter(options: ConversionOptions) -> Callable[[bytes], list[P
     """The built-in converter: the text layer, and tables from ruled rectangles. It has no OCR."""
 
     def convert(content: bytes) -> list[Page]:
-        drawings = read_drawings(content)
-        if not any(text for page in drawings for *_, text in page.texts):
+        pages = text_layer(content, options)
+        if not has_text(pages):
             raise UnreadablePdf("there is no text layer, and this converter has no OCR engine")
-        return [
-            Page(page.texts, _linked_by_corners(page.rectangles) if options.table_structure else [])
-            for page in drawings
-        ]
+        return pages
 
     return convert
 
 
+def text_layer(content: bytes, options: ConversionOptions) -> list[Page]:
+    return [
+        Page(page.texts, _linked_by_corners(page.rectangles) if options.table_structure else [])
+        for page in read_drawings(content)
+    ]
+
+
+def has_text(pages: list[Page]) -> bool:
+    return any(text for page in pages for *_, text in page.blocks)
+
+
 def convert_files(
     files: DataFrame,
     converter: Converter = text_layer_converter,

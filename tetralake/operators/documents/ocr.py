@@ -2,7 +2,7 @@
 
 Images are taken out of their files and dealt out again before recognition, so one long scan is
 shared by many tasks. The engine is the caller's: a function, built once per task, from a grey
-image to its words.
+image to its words in reading order.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tetralake.models.calls import describe_error
-from tetralake.sources.pdf import read_scans
+from tetralake.operators.documents.conversion import (
+    ConversionOptions,
+    Converter,
+    Page,
+    has_text,
+    text_layer,
+)
+from tetralake.sources.pdf import Scan, UnreadablePdf, read_scans
 
 
 class Word(NamedTuple):
@@ -77,6 +84,26 @@ def recognise_scans(files: DataFrame, engine: Engine) -> DataFrame:
     )
 
 
+def ocr_converter(engine: Engine) -> Converter:
+    """The built-in converter, plus a text block for each line that `engine` finds on a scan."""
+
+    def start(options: ConversionOptions) -> Callable[[bytes], list[Page]]:
+        recognise = engine() if options.ocr else None
+
+        def convert(content: bytes) -> list[Page]:
+            pages = text_layer(content, options)
+            for scan in read_scans(content) if recognise else ():
+                words = recognise(_grey(*scan.image))
+                pages[scan.page - 1].blocks.extend(_line_blocks(scan, words))
+            if not has_text(pages):
+                raise UnreadablePdf("no text was found")
+            return pages
+
+        return convert
+
+    return start
+
+
 def template_engine(glyphs: Mapping[str, np.ndarray]) -> Engine:
     """A baseline for clean machine print in a known typeface, whose characters do not touch.
 
@@ -92,16 +119,18 @@ def template_engine(glyphs: Mapping[str, np.ndarray]) -> Engine:
             differences = np.abs(shapes - _shape(mark)).mean(axis=1)
             return characters[differences.argmin()], max(1 - 2 * float(differences.min()), 0)
 
+        def read_line(ink: np.ndarray, top: int) -> Iterator[Word]:
+            columns, height = ink.T.tobytes(), len(ink)
+            marks = _runs(ink.any(axis=0))
+            for word in _split_where(marks, lambda last, mark: mark[0] - last[1] > height / 2):
+                found = [read(columns[a * height : b * height], height) for a, b in word]
+                text, scores = zip(*found)
+                yield Word("".join(text), word[0][0], top, word[-1][1], top + height, min(scores))
+
         def recognise(image: np.ndarray) -> list[Word]:
-            ink, words = image < 128, []
-            for top, bottom in _runs(ink.any(axis=1)):
-                line, height = ink[top:bottom].T.tobytes(), bottom - top
-                for marks in _split_at_gaps(_runs(ink[top:bottom].any(axis=0)), height / 2):
-                    found = [read(line[a * height : b * height], height) for a, b in marks]
-                    text, scores = zip(*found)
-                    box = marks[0][0], top, marks[-1][1], bottom
-                    words.append(Word("".join(text), *box, min(scores)))
-            return words
+            ink = image < 128
+            lines = (read_line(ink[top:bottom], top) for top, bottom in _runs(ink.any(axis=1)))
+            return [word for line in lines for word in line]
 
         return recognise
 
@@ -119,6 +148,15 @@ def _take_out_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.RecordBatch.from_pylist(scans, _SCAN)
 
 
+def _line_blocks(scan: Scan, words: list[Word]) -> Iterator[tuple[float, float, float, str]]:
+    """Join the words that follow each other from left to right, and place them on the page."""
+    across, down = scan.width / scan.image[0], scan.height / scan.image[1]
+    for line in _split_where(words, lambda last, word: word.x0 < last.x0 or word.y0 >= last.y1):
+        first = line[0]
+        x, y = scan.left + first.x0 * across, scan.page_height - scan.top - first.y1 * down
+        yield x, y, (first.y1 - first.y0) * down, " ".join(word.text for word in line)
+
+
 def _grey(width: int, height: int, bits: int, data: bytes) -> np.ndarray:
     rows = np.frombuffer(data, np.uint8).reshape(height, -1)
     if bits == 1:
@@ -134,12 +172,12 @@ def _runs(inked: np.ndarray) -> list[list[int]]:
     return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
 
 
-def _split_at_gaps(runs: list[list[int]], gap: float) -> list[list[list[int]]]:
+def _split_where(items: list, are_apart: Callable[..., bool]) -> list[list]:
     groups = []
-    for run in runs:
-        if not groups or run[0] - groups[-1][-1][1] > gap:
+    for item in items:
+        if not groups or are_apart(groups[-1][-1], item):
             groups.append([])
-        groups[-1].append(run)
+        groups[-1].append(item)
     return groups
 
 

@@ -49,6 +49,7 @@ class Scan(NamedTuple):
     """An image on a page without text, placed in points from the top left corner."""
 
     page: int
+    page_height: float
     left: float
     top: float
     width: float
@@ -161,8 +162,10 @@ def read_scans(content: bytes) -> Iterator[Scan]:
             head, pixels = file.entry(references(page, name)[0])
             keys = (b"Width", b"Height", b"BitsPerComponent")
             sizes = [int(re.search(rb"/%s\s+(\d+)" % key, head)[1]) for key in keys]
-            top = float(media[1]) - frame.bottom - frame.height if media else 0.0
-            yield Scan(number, frame.left, top, frame.width, frame.height, (*sizes, pixels))
+            upper_edge = frame.bottom + frame.height
+            page_height = float(media[1]) if media else upper_edge
+            place = frame.left, page_height - upper_edge, frame.width, frame.height
+            yield Scan(number, page_height, *place, (*sizes, pixels))
 
 
 def _draw(instructions: bytes) -> Drawing:
