@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tetralake.sources.scratch import materialize, materialized, shared_root
+from tetralake.sources.scratch import materialize, shared_root, temporary_copy
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import local_table
 
@@ -24,6 +24,8 @@ def test_a_table_can_be_replaced_by_a_retyped_read_of_itself(spark, database):
     table.replace(table.read().select(F.col("id").cast("string").alias("text")))
     assert spark.table(table.name).dtypes == [("text", "string")]
     assert rows_of(spark.table(table.name)) == [("1",), ("2",)]
+    obsolete = [Path(folder).name for folder in table.obsolete_folders()]
+    assert obsolete == ["version-000001", "version-000002"]
 
 
 @pytest.mark.parametrize("write", ["replace", "append"])
@@ -91,7 +93,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_short_lived_copy_is_removed_after_use(spark):
-    with materialized(spark.range(3), spark) as copy:
+    with temporary_copy(spark.range(3), spark) as copy:
         file = Path(urlparse(copy.inputFiles()[0]).path)
         assert copy.count() == 3 and file.exists()
     assert not file.exists()

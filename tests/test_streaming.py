@@ -78,6 +78,8 @@ def trace(name, hour):
 
 
 def test_a_horizon_bounds_the_state_and_settings_are_left_alone(spark, database, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     options = StreamOptions(f"{tmp_path}/checkpoint", horizon="2 hours", state_partitions=2)
     inbox, job = Inbox(spark, tmp_path, "traces"), jobs.TraceHealth(spark, database)
     settings = spark.conf.getAll

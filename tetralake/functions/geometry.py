@@ -5,8 +5,6 @@ After `register_spatial_functions(spark)`, SQL can call `st_geomfromwkt`, `try_s
 Coordinates are planar, and a null geometry gives a null result.
 """
 
-from weakref import WeakSet
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +65,6 @@ _DEFINITIONS = {
     "st_distance": (_PAIR, "double", _DISTANCE),
 }
 
-_prepared_sessions: WeakSet[SparkSession] = WeakSet()
-
 
 def register_spatial_functions(spark: SparkSession) -> None:
     """Make the spatial functions callable in this session. Calling it again is cheap.
@@ -78,12 +74,11 @@ def register_spatial_functions(spark: SparkSession) -> None:
     - `st_intersects(a, b)` is true when any two geometries share a point; touching counts.
     - `st_distance(a, b)` is the shortest Euclidean distance between any two geometries.
     """
-    if spark in _prepared_sessions:
+    if all(map(spark.catalog.functionExists, _DEFINITIONS)):
         return
     for name, (parameters, result, body) in _DEFINITIONS.items():
         signature = f"{name}({parameters}) RETURNS {result}"
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-    _prepared_sessions.add(spark)
 
 
 def geometry_constant_sql(spark: SparkSession, wkt: str) -> str:

@@ -20,7 +20,8 @@ _IS_CELL = """kind = 'cell'
     AND block_index IS NOT NULL AND row_index IS NOT NULL AND col_index IS NOT NULL"""
 _IS_WORD = "kind = 'word' AND text != ''"
 _STRIP_POINTS = 32
-_LAST_STRIP = 512
+# Strip numbers wrap around here, which bounds the copies of a box however tall it claims to be.
+_STRIPS = 4096
 
 
 def table_cells(elements: DataFrame) -> DataFrame:
@@ -87,12 +88,11 @@ def document_records(elements: DataFrame) -> DataFrame:
 
 def scan_quality(elements: DataFrame) -> DataFrame:
     """Per document, its pages, tables and words, and the signs of a poor scan among them."""
-    is_word = F.expr(_IS_WORD)
     facts = elements.select(
         "path",
         "page",
         (F.col("kind") != "page").alias("has_content"),
-        F.when(is_word, F.col("element_id")).alias("word_id"),
+        F.expr(f"IF({_IS_WORD}, element_id, NULL) AS word_id"),
         F.expr(f"IF({_IS_WORD} AND confidence BETWEEN 0 AND 1, confidence, NULL) AS confidence"),
     ).distinct()
     pages = facts.groupBy("path", "page").agg(
@@ -137,8 +137,13 @@ def _with_every_path(blocks: DataFrame, elements: DataFrame) -> DataFrame:
     return blocks.unionByName(elements.select("path"), allowMissingColumns=True)
 
 
-def _strip(y: str) -> Column:
-    return F.expr(f"floor(least(greatest({y} / {_STRIP_POINTS}, 0), {_LAST_STRIP}))")
+def _in_strips(rows: DataFrame, top: str, bottom: str) -> DataFrame:
+    """Repeat each row for every horizontal `strip` of the page from `top` to `bottom`."""
+    first, last = (
+        f"floor(least(greatest({y}, -1e15D), 1e15D) / {_STRIP_POINTS})" for y in (top, bottom)
+    )
+    reached = F.expr(f"explode(sequence({first}, least({last}, {first} + {_STRIPS - 1})))")
+    return rows.withColumn("strip", reached).withColumn("strip", F.pmod("strip", F.lit(_STRIPS)))
 
 
 def _filled_cells(elements: DataFrame) -> DataFrame:
@@ -156,14 +161,14 @@ def _filled_cells(elements: DataFrame) -> DataFrame:
             *(F.expr(f"nanvl(min_by({edge}, element_id), NULL) AS {edge}") for edge in edges),
         )
         .where("x0 < x1 AND y0 < y1")
-        .withColumn("strip", F.explode(F.sequence(_strip("y0"), _strip("y1"))))
+        .transform(_in_strips, "y0", "y1")
     )
     centre = "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y"
     words = elements.where(_IS_WORD).selectExpr(
         "path", "page", "element_id", "text", "x0 AS left", *centre
     )
     placed = (
-        lookup(words.withColumn("strip", _strip("y")), boxes, ["path", "page", "strip"])
+        lookup(_in_strips(words, "y", "y"), boxes, ["path", "page", "strip"])
         .where("x0 <= x AND x < x1 AND y0 <= y AND y < y1")
         .groupBy("element_id", "path", "page", "text", "left")
         .agg(*(F.min_by(key, "cell_id").alias(key) for key in _CELL[2:]))

@@ -25,7 +25,7 @@ BLOCK_ROWS = 20_000
 _TRAINING_ROWS_PER_GROUP = 256
 _TRAINING_PASSES = 3
 _CALIBRATION_REQUESTS = 256
-_SCORES_AT_ONCE = 4_000_000
+_SCORES_AT_ONCE = 500_000
 _MATCHES = "request_id bigint, document_id bigint, similarity double"
 
 
@@ -192,11 +192,19 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 def _top(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row of `left`, the positions and values of its greatest dot products with `right`."""
     count, step = min(count, len(right)), max(_SCORES_AT_ONCE // len(right), 1)
-    positions, values = [], []
-    for start in range(0, len(left), step):
-        scores = left[start : start + step] @ right.T
-        best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-        order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
-        positions.append(np.take_along_axis(best, order, axis=1))
-        values.append(np.take_along_axis(scores, positions[-1], axis=1))
+    chunks = (_greatest(left[at : at + step] @ right.T, count) for at in range(0, len(left), step))
+    positions, values = zip(*chunks)
     return np.concatenate(positions), np.concatenate(values)
+
+
+def _greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For a few winners, striking out one maximum after another is far cheaper than sorting."""
+    if count > 32:
+        positions = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        return positions, np.take_along_axis(scores, positions, axis=1)
+    rows, positions, values = np.arange(len(scores)), [], []
+    for _ in range(count):
+        positions.append(scores.argmax(axis=1))
+        values.append(scores[rows, positions[-1]])
+        scores[rows, positions[-1]] = -np.inf
+    return np.column_stack(positions), np.column_stack(values)

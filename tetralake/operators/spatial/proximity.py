@@ -174,15 +174,16 @@ def _summarise(members: DataFrame) -> DataFrame:
 
 def _adjacent_cells(cells: DataFrame, side: float) -> DataFrame:
     """Ordered pairs `(a, b)` of equal or touching cells. Half are joined and half mirrored."""
-    steps = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-    ahead = ", ".join(
-        f"struct(cell_x + {dx * side}D AS cell_x, cell_y + {dy * side}D AS cell_y)"
-        for dx, dy in steps
+    steps = "inline(array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))) AS (dx, dy)"
+    visits = (
+        cells.selectExpr("cell AS a", steps)
+        .withColumns({f"cell_{it}": F.expr(f"a.cell_{it} + d{it} * {side}D") for it in "xy"})
+        # Very far from the origin, a step can be too small to change a double.
+        .where("(dx = 0 OR cell_x != a.cell_x) AND (dy = 0 OR cell_y != a.cell_y)")
     )
-    visits = cells.selectExpr("cell AS a", f"inline(array_distinct(array({ahead})))")
-    forward = visits.where("(cell_x, cell_y) >= (a.cell_x, a.cell_y)")
-    joined = forward.join(cells.withColumnRenamed("cell", "b"), ["cell_x", "cell_y"])
-    return joined.selectExpr("inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))")
+    joined = lookup(visits, cells.withColumnRenamed("cell", "b"), ["cell_x", "cell_y"])
+    both_ways = "array(struct(a, b), struct(b AS a, a AS b))"
+    return joined.selectExpr(f"inline(IF(dx = 0 AND dy = 0, array(struct(a, b)), {both_ways}))")
 
 
 def _quarter_pairs(parents: DataFrame, quarters: DataFrame, side: float) -> DataFrame:

@@ -16,11 +16,12 @@ def publish_sales(
 ) -> SecuredTable:
     """Save `sales` as `table`, filtered on `uf` by a stored policy of `(group, code)` grants.
 
-    The table is never visible unfiltered, neither on the first run nor on a later one.
+    The table is never visible unfiltered, neither on the first run nor on a later one. Its files
+    are sorted by `uf`, so that a filtered read can skip most row groups.
     """
     define_group_policy(sales.sparkSession, policy, members_table, grants)
     secured = SecuredTable(sales.sparkSession, table)
-    secured.overwrite(sales, RowFilter(policy, ("uf",)))
+    secured.overwrite(sales.sortWithinPartitions("uf"), RowFilter(policy, ("uf",)))
     return secured
 
 

@@ -303,10 +303,11 @@ def learned_guideline_judge(
     model_path: str | None = None,
 ) -> DataFrame:
     """Train cheap judges on the verdicts outside one run, save them, and score that run."""
-    logged, assessments = _traces(spark, sf_dir), _assessments(spark, sf_dir)
+    logged, assessments = load(spark, sf_dir, "traces"), _assessments(spark, sf_dir)
     emails = learned_judge.labelled_emails(logged, assessments, scorers)
-    examples = materialize(learned_judge.with_terms(emails))
     in_run = F.col("run_id").eqNullSafe(run_id)
+    needed = emails.where(in_run | F.col("labels").isNotNull())
+    examples = materialize(learned_judge.with_terms(needed))
     model_path = model_path or scratch_folder(spark, "models")
     trained = jobs.train_judges(examples.where(~in_run), scorers, model_path)
     return jobs.score_held_out(trained, examples.where(in_run))

@@ -65,7 +65,7 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is read through `spark` and lasts only for the block."""
     folder = _temporary_folder(spark, "step")
     try:

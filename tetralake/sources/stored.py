@@ -104,6 +104,11 @@ class StoredTable:
             self._version(ahead=1).create()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def obsolete_folders(self) -> list[str]:
+        """Earlier versions and abandoned writes, which the owner may delete while no job runs."""
+        folders = (self._root.child(name).uri for name in self._root.names())
+        return [folder for folder in folders if folder != self._version().uri]
+
     def _incoming(self) -> Folder:
         return self._root.child(f"incoming-{uuid.uuid4().hex}")
 
@@ -201,6 +206,9 @@ class KeyedTable:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self._changes.drop()
 
+    def obsolete_folders(self) -> list[str]:
+        return self._changes.obsolete_folders()
+
     def _merge_terms(self, columns: list[str]) -> tuple[list[str], list[str]]:
         """The aggregates that merge the rows of one key, and the projection that follows them."""
         carried = [name for name in columns if name not in self._keys and name not in self._folds]

@@ -13,18 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tetralake.sources.scratch import materialized
+from tetralake.sources.scratch import temporary_copy
 from tetralake.sources.tables import SCHEMAS
 
-# State lives on disk instead of the heap, a batch uploads only what it changed, and a join keeps
-# one store per partition instead of four.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+_STREAMING = "spark.sql.streaming"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -88,17 +81,30 @@ def start(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Writing the batch commits the state exactly once, whatever `save` reads of it. Reading it
         # through the outer session brings back adaptive execution, which stateful streams turn off.
-        with materialized(batch, spark) as stable:
+        with temporary_copy(batch, spark) as stable:
             save(stable, f"{stream_id}-{batch_id}")
 
     writer = rows.writeStream.foreachBatch(save_batch)
     writer = writer.option("checkpointLocation", options.checkpoint)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = dict(_STATE_SETTINGS)
+    with _session_settings(spark, _state_settings(spark, options)):
+        return writer.trigger(**trigger).start()
+
+
+def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    """Keep state on disk, in one store per partition, unless the session says otherwise."""
+    usual = {
+        f"{_STREAMING}.stateStore.providerClass": _ROCKSDB,
+        f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        f"{_STREAMING}.join.stateFormatVersion": "3",
+    }
+    if options.interval:
+        # Change logs make batches cheap but restarts dear, so they suit a stream that runs on.
+        usual[f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    settings = {key: spark.conf.get(key, None) or value for key, value in usual.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _session_settings(spark, settings):
-        return writer.trigger(**trigger).start()
+    return settings
 
 
 @contextmanager
