@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(tests)
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

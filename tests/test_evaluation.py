@@ -1,9 +1,11 @@
 """Serving, curating and evaluating, including restarts. Accounts and requests are made up."""
 
 import json
+import os
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import counted, rows_of, stop_once
@@ -56,6 +58,30 @@ def test_saved_emails_cost_no_further_call(spark, database, requests, writer):
     assert len(emails.collect()) == spark.table(names[1]).count() == calls.value == 8
 
 
+def test_tasks_that_die_and_run_again_double_no_row(spark, database, requests, writer):
+    stand_in = writer.model
+
+    def connect():
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return stand_in.connect()
+
+    fragile = replace(writer, model=Model("fragile", connect))
+    emails = write_emails(requests, fragile, f"{database}.emails", f"{database}.traces")
+    assert rows_of(emails, "request_id", "status") == [(n, "OK") for n in range(8)]
+
+
+def test_the_calls_for_one_busy_customer_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    accounts = local_table(session, ACCOUNTS, SCHEMAS["crm_accounts"])
+    rows = [(n, 0, "Alder" if n else "Birch", "Hi") for n in range(400)]
+    requests = local_table(session, rows, SCHEMAS["email_requests"])
+    written = EmailWriter(accounts, standins.form_letter_writer()).write(requests)
+    shares = written.groupBy(F.spark_partition_id(), "status").count().collect()
+    assert max(share["count"] for share in shares) < 120
+
+
 def test_recorded_traces_feed_the_usage_report(requests, writer):
     capped = replace(writer, max_tokens=5).predict(as_calls(requests))
     usage = traces.token_usage(capped).select("model", "calls", "output_tokens", "capped_calls")

@@ -91,6 +91,35 @@ def test_a_horizon_bounds_the_state_and_settings_are_left_alone(spark, database,
     assert spark.conf.getAll == settings
 
 
+def test_two_streams_do_not_mistake_each_others_batches(spark, database, tmp_path):
+    job = jobs.TraceHealth(spark, database)
+    for name in ("first", "second"):
+        arrivals = Inbox(spark, tmp_path / name, "traces").deliver(trace(name, 1))
+        job.start(arrivals, StreamOptions(f"{tmp_path}/{name}/checkpoint")).awaitTermination()
+    assert rows_of(job.result(), "num_traces") == [(2,), (2,)]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, database, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "traces"), jobs.TraceHealth(spark, database)
+    options = StreamOptions(f"{tmp_path}/checkpoint", interval="100 milliseconds")
+    stream = job.start(inbox.deliver(trace("a", 1)), options)
+    try:
+        stream.processAllAvailable()
+        inbox.deliver(trace("a", 1), trace("b", 1))
+        stream.processAllAvailable()
+        assert stream.isActive and rows_of(job.result(), "num_traces") == [(2,), (2,)]
+    finally:
+        stream.stop()
+
+
+def test_an_absurd_time_does_not_stop_a_stream(spark, database, options, tmp_path):
+    job = jobs.TraceHealth(spark, database)
+    arrivals = Inbox(spark, tmp_path, "traces").deliver(trace("a", 10**12), trace("b", -1))
+    job.start(arrivals, options).awaitTermination()
+    starts = [(hour * HOUR_MS - back,) for hour in (-1, 10**12) for back in (300_000, 0)]
+    assert rows_of(job.result(), "window_start_ms") == starts
+
+
 def test_feedback_may_come_before_its_trace_within_the_horizon(spark, database, tmp_path):
     def feedback(number, name, hour):
         row = {"assessment_id": number, "trace_id": name, "created_ms": hour * HOUR_MS}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def utc_day(epoch_ms: Column) -> Column:
@@ -13,6 +14,11 @@ def utc_day(epoch_ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_ms / DAY_MS).try_cast("int"))
 
 
+def instant(epoch_ms: str) -> Column:
+    """The named column as a timestamp. A value outside the years 1 to 9999 gives the nearest."""
+    return F.expr(f"timestamp_millis(least(greatest({epoch_ms}, {_FIRST_MS}), {_LAST_MS}))")
+
+
 def iso_date(text: Column) -> Column:
     """The date written as exactly YYYY-MM-DD, from year 0001; null for any other text."""
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))

@@ -33,7 +33,7 @@ def _with_blanks(cells: Column, rows: Column, columns: Column) -> Column:
     """The texts row by row. Blanks are sorted in, as looking each cell up would be quadratic."""
 
     def entry(row: Column, column: Column, blank: bool, text: Column) -> Column:
-        position = row.cast("long") * 2**32 + column
+        position = F.struct(row.alias("row"), column.alias("column"))
         return F.struct(position.alias("position"), F.lit(blank).alias("blank"), text.alias("text"))
 
     def first_at_each_position(entries: Column) -> Column:

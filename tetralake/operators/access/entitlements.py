@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.operators.access.membership import enclosing_groups
-from tetralake.operators.relational import SMALL_TABLE_BYTES, estimated_bytes, lookup
+from tetralake.operators.relational import is_small, lookup
 
 
 def visible_to(
@@ -19,7 +19,7 @@ def visible_to(
     """The rows whose code is granted to any direct group of `principal`, none of them doubled."""
     own_groups = members.where(F.col("principal") == principal)
     codes = grants.join(own_groups, "group_name", "left_semi").select("uf").distinct()
-    if estimated_bytes(grants) <= SMALL_TABLE_BYTES:
+    if is_small(grants):
         codes = F.broadcast(codes)
     return lookup(sales, codes, ["uf"], "left_semi").select(*sales.columns)
 

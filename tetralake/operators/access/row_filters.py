@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tetralake.functions.text import sql_string
-from tetralake.operators.relational import SMALL_TABLE_BYTES, estimated_bytes
+from tetralake.operators.relational import is_small
 from tetralake.sources.stored import StoredTable, checked_name
 
 
@@ -51,7 +51,7 @@ def define_grant_policy(
     If that table is small, one reader's values are broadcast and the filtered rows never move.
     Otherwise Spark picks the join. Define the policy again when the table has grown a lot.
     """
-    small = estimated_bytes(spark.table(grants_table)) <= SMALL_TABLE_BYTES
+    small = is_small(spark.table(grants_table))
     define_policy(spark, name, _is_allowed(members_table, checked_name(grants_table), small))
 
 

@@ -93,13 +93,20 @@ def latency_quantiles(
     )
 
 
-def health_counts(traces: DataFrame, window: str, slide: str) -> DataFrame:
-    """Calls and errors per sliding window and `trace_name`, for distinct traces."""
-    windows = F.window(F.timestamp_millis("timestamp_ms"), window, slide)
+def health_counts(traces: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
+    """Calls and errors per sliding window and `trace_name`, for distinct traces.
+
+    Traces are counted per slide, and only those counts are repeated for the windows they lie in.
+    """
+    if window_ms % slide_ms:
+        raise ValueError("the window must be a whole number of slides")
+    slide = F.expr(f"try_subtract(timestamp_ms, pmod(timestamp_ms, {slide_ms})) AS slide")
     return (
-        traces.groupBy(windows, "trace_name")
+        traces.groupBy(slide, "trace_name")
         .agg(F.count("*").alias("num_traces"), F.expr("count_if(status = 'ERROR') AS errors"))
-        .selectExpr("unix_millis(window.start) AS window_start_ms", "* EXCEPT (window)")
+        .withColumn("age", F.explode(F.lit(list(range(0, window_ms, slide_ms)))))
+        .groupBy(F.try_subtract("slide", "age").alias("window_start_ms"), "trace_name")
+        .agg(F.sum("num_traces").alias("num_traces"), F.sum("errors").alias("errors"))
     )
 
 

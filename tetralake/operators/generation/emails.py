@@ -9,6 +9,7 @@ from tetralake.functions.text import fill_template
 from tetralake.models.calls import Model, ask
 from tetralake.operators.evaluation import recording
 from tetralake.operators.generation.retrieval import with_documents
+from tetralake.operators.relational import is_small, rebalance
 
 APPLICATION = "generate_sales_email"
 MAX_TOKENS = 2000
@@ -50,6 +51,9 @@ class EmailWriter:
     def write(self, requests: DataFrame) -> DataFrame:
         """Add `status`, `email`, `error`, the call's `outcome` and the columns of `with_prompt`."""
         prompted = with_prompt(requests, self.accounts, self.template)
+        if not is_small(self.accounts):
+            # The lookup has then grouped the requests by customer, and one may have most of them.
+            prompted = rebalance(prompted)
         shared = [name for name in (*_SLOTS, "request_id") if name in prompted.columns]
         outcome = ask(
             self.model,

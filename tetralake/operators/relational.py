@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tetralake.sources.scratch import materialize
 
-SMALL_TABLE_BYTES = 10 * 1024 * 1024
 _BYTES_PER_BUSY_CORE = 3 * 1024 * 1024
 # monotonically_increasing_id() keeps the partition number above its lowest 33 bits.
 _ROW_BITS = 33
@@ -18,6 +17,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the estimated size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def rebalance(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, for work whose cost goes by rows and not by bytes, like model calls."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share an input too small to fill the cluster among all cores, ahead of costly row work.
 

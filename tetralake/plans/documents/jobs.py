@@ -18,6 +18,7 @@ from tetralake.operators.documents.conversion import (
     convert_files,
     text_layer_converter,
 )
+from tetralake.operators.relational import spread
 from tetralake.sources.folders import list_files, read_files, read_folder
 from tetralake.sources.scratch import materialize
 from tetralake.sources.stored import KeyedTable, StoredTable
@@ -116,7 +117,7 @@ def extract_financial_rows(
     if retry_failures and replies.exists():
         replies.replace(replies.read().where(~has_failed))
     pending = replies.unsaved(documents, "path")
-    pending = pending.select("path", "document", "full_markdown", "tables_markdown")
+    pending = spread(pending.select("path", "document", "full_markdown", "tables_markdown"))
     summarised = summaries.summarise(pending, "full_markdown", summariser)
     answered = financials.extract(summarised, extractor)
     replies.append(answered.drop("full_markdown", "tables_markdown", "prompt_chars"))

@@ -7,11 +7,11 @@ table adds them up, so a row may be late by any time at no cost.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tetralake.functions.dates import HOUR_MS, utc_day
+from tetralake.functions.dates import HOUR_MS, MINUTE_MS, instant, utc_day
 from tetralake.models.calls import Model
 from tetralake.operators.access.entitlements import totals_per_group
 from tetralake.operators.access.row_filters import RowFilter, SecuredTable
@@ -29,10 +29,6 @@ from tetralake.sources.tables import SCHEMAS, local_table
 from tetralake.streaming.runner import StreamOptions, first_deliveries, start, thin_out_copies
 
 
-def _instant(epoch_ms: str) -> Column:
-    return F.timestamp_millis(epoch_ms)
-
-
 class ZoneCounts:
     """Counts arriving points per zone and UTC day. Points without a place or time go aside."""
 
@@ -44,8 +40,8 @@ class ZoneCounts:
 
     def start(self, features: DataFrame, options: StreamOptions) -> StreamingQuery:
         points = features.where("layer = 'points'").select("id", "wkt", "recorded_at")
-        arrived = F.coalesce("recorded_at", F.current_timestamp())
-        return start(first_deliveries(points, "id", arrived, options.horizon), self._save, options)
+        new = first_deliveries(points, "id", F.col("recorded_at"), options.horizon)
+        return start(new, self._save, options)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -102,7 +98,7 @@ class ExtractionRows:
         self.store = ReplyStore(spark, *names)
 
     def start(self, replies: DataFrame, options: StreamOptions) -> StreamingQuery:
-        new = first_deliveries(replies, "reply_id", _instant("replied_ms"), options.horizon)
+        new = first_deliveries(replies, "reply_id", instant("replied_ms"), options.horizon)
         return start(financials.validate(new), self._save, options)
 
     def result(self) -> DataFrame:
@@ -122,7 +118,7 @@ class EmailGeneration:
         self.emails = StoredTable(spark, f"{database}.emails")
 
     def start(self, requests: DataFrame, options: StreamOptions) -> StreamingQuery:
-        new = first_deliveries(requests, "request_id", _instant("requested_ms"), options.horizon)
+        new = first_deliveries(requests, "request_id", instant("requested_ms"), options.horizon)
         return start(new, self._save, options)
 
     def result(self) -> DataFrame:
@@ -140,24 +136,24 @@ class TraceHealth:
         self,
         spark: SparkSession,
         database: str,
-        window: str = "10 minutes",
-        slide: str = "5 minutes",
+        window_ms: int = 10 * MINUTE_MS,
+        slide_ms: int = 5 * MINUTE_MS,
     ):
-        self.window, self.slide = window, slide
+        self.window_ms, self.slide_ms = window_ms, slide_ms
         keys, counts = ["window_start_ms", "trace_name"], ["num_traces", "errors"]
         self.windows = KeyedTable(spark, f"{database}.trace_health", keys, summed=counts)
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         name = traces.tag(NAME_TAG).alias("trace_name")
         calls = logged.select("trace_id", "timestamp_ms", "status", name)
-        new = first_deliveries(calls, "trace_id", _instant("timestamp_ms"), options.horizon)
+        new = first_deliveries(calls, "trace_id", instant("timestamp_ms"), options.horizon)
         return start(new, self._save, options)
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("error_rate", F.expr("errors / num_traces"))
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        self.windows.upsert(traces.health_counts(batch, self.window, self.slide), label)
+        self.windows.upsert(traces.health_counts(batch, self.window_ms, self.slide_ms), label)
 
 
 class DatasetMerge:
@@ -175,7 +171,7 @@ class DatasetMerge:
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         records = datasets.as_records(traces.of_application(logged, self.application))
-        new = first_deliveries(records, "source_trace_id", _instant("updated_ms"), options.horizon)
+        new = first_deliveries(records, "source_trace_id", instant("updated_ms"), options.horizon)
         return start(new.withColumn("num_traces", F.expr("1L")), self.dataset.upsert, options)
 
     def result(self) -> DataFrame:
@@ -199,7 +195,7 @@ class TraceScoring:
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         live = traces.of_application(logged.where("run_id IS NULL"), self.application)
-        new = first_deliveries(live, "trace_id", _instant("timestamp_ms"), options.horizon)
+        new = first_deliveries(live, "trace_id", instant("timestamp_ms"), options.horizon)
         return start(new, self._save, options)
 
     def result(self) -> DataFrame:
@@ -229,33 +225,34 @@ class FeedbackJoin:
     def start(
         self, logged: DataFrame, assessments: DataFrame, options: StreamOptions
     ) -> StreamingQuery:
-        calls = logged.select(
-            F.col("trace_id").alias("called_id"),
-            _instant("timestamp_ms").alias("called_at"),
-            traces.tag(MODEL_TAG).alias("model"),
-        )
-        given_at = _instant("created_ms").alias("given_at")
-        verdicts = assessments.where("assessor = 'human'").select(
-            "assessment_id", "trace_id", "scorer", "passed", given_at
-        )
-        calls = thin_out_copies(calls, "called_id")
-        verdicts = thin_out_copies(verdicts, "assessment_id")
-        if options.horizon:
-            calls = calls.withWatermark("called_at", options.horizon)
-            verdicts = verdicts.withWatermark("given_at", options.horizon)
-        calls = calls.dropDuplicates(["called_id", "called_at"])
-        calls = calls.withColumn("salt", F.expr(f"explode(sequence(0L, {self.salts - 1}L))"))
+        def once(rows: DataFrame, key: str, time: str) -> DataFrame:
+            timed = thin_out_copies(rows, key).withColumn(f"{time}_at", instant(f"{time}_ms"))
+            if options.horizon:
+                timed = timed.withWatermark(f"{time}_at", options.horizon)
+            return timed.dropDuplicates([key, f"{time}_at"])
+
+        calls = logged.select("trace_id", "timestamp_ms", traces.tag(MODEL_TAG))
+        calls = once(calls.toDF("called_id", "called_ms", "model"), "called_id", "called")
+        salted = calls.withColumn("salt", F.expr(f"explode(sequence(0L, {self.salts - 1}L))"))
+        columns = "assessment_id", "trace_id", "scorer", "passed"
+        verdicts = assessments.where("assessor = 'human'").select(*columns, "created_ms")
+        # The condition on timestamps tells Spark when a row can leave the state.
         follows = F.expr(f"""trace_id = called_id
-            AND pmod(xxhash64(assessment_id), {self.salts}) = salt AND given_at >= called_at
-            AND given_at <= called_at + INTERVAL {self.max_delay_ms} MILLISECONDS""")
-        matches = verdicts.dropDuplicates(["assessment_id", "given_at"]).join(calls, follows)
-        delay = F.expr("unix_millis(given_at) - unix_millis(called_at) AS delay_ms")
-        columns = "assessment_id", "trace_id", "scorer", "passed", delay, "model"
-        return start(matches.select(*columns), self.matches.append, options)
+            AND pmod(xxhash64(assessment_id), {self.salts}) = salt AND created_at >= called_at
+            AND created_at <= called_at + INTERVAL {self.max_delay_ms} MILLISECONDS""")
+        matches = (
+            once(verdicts, "assessment_id", "created")
+            .join(salted, follows)
+            .selectExpr(*columns, "try_subtract(created_ms, called_ms) AS delay_ms", "model")
+        )
+        return start(matches, self._save, options)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _save(self, batch: DataFrame, label: str) -> None:
+        self.matches.append(batch.where(F.col("delay_ms").between(0, self.max_delay_ms)), label)
+
 
 class SecuredSales:
     """Appends each arriving sale once to a filtered table, and totals what each group may see."""

@@ -29,8 +29,8 @@ class StreamOptions:
     interval: str | None = None
     """The time between batches, such as '1 minute'. Without it, the stream catches up and stops."""
     horizon: str | None = None
-    """How late a row may come, such as '30 days'. It bounds the state, and later rows are lost.
-    Without it, no row is ever dropped and the state keeps one id per row."""
+    """How far a row may lag behind the newest one seen, such as '30 days'. It bounds the state,
+    and later rows are lost. Without it, no row is dropped and the state keeps one id per row."""
     state_partitions: int | None = None
     """Fixed at the first start; by default the session's number of shuffle partitions."""
 
