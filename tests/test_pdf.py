@@ -80,6 +80,7 @@ def test_shifted_and_scaled_marks():
         (pdf([b"BT (open Tj ET"]), "string is not closed"),
         (pdf([b"BT (x) Tj"]), "text object is not closed"),
         (pdf([b"0 1 -1 0 0 0 cm"]), "rotated"),
+        (pdf_samples.assemble([b"<< /Subtype /Type0 >>"]), "composite"),
         (pdf([b"q Q"]).replace(b"/Length 3", b"/Length 1"), "wrong length"),
         (pdf([b"q Q"]).replace(b"[3 0 R]", b"[2 0 R]"), "cycle"),
         (pdf([b"q Q"]).replace(b"[3 0 R]", b"[9 0 R]"), "missing"),

@@ -51,9 +51,9 @@ class EvalDataset:
         newest = self.read().orderBy(*map(F.desc, NEWEST_TRACE)).limit(count)
         return newest.withColumn("records", self.read().agg(F.count("*")).scalar())
 
-    def merge(self, traces: DataFrame, label: str | None = None) -> None:
+    def merge(self, traces: DataFrame) -> None:
         """Merge traces in. Older traces replace nothing, so repeating a merge changes nothing."""
-        self.table.upsert(as_records(traces), label)
+        self.table.upsert(as_records(traces))
 
     def merge_with_outcomes(self, traces: DataFrame) -> DataFrame:
         """Merge, and give every record with its `outcome`: 'inserted', 'updated' or 'kept'."""

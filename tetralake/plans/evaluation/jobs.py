@@ -8,7 +8,7 @@ import logging
 import time
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException, UnknownException
@@ -46,17 +46,12 @@ def build_dataset(
     now_ms: int | None = None,
     lookback_minutes: int = 10,
     application: str = APPLICATION,
-    label: str | None = None,
 ) -> Curation:
-    """Create `dataset` afresh from an application's successful traces of the last minutes.
-
-    A dataset that was completed under the same `label` is kept as it is.
-    """
+    """Create `dataset` afresh from an application's successful traces of the last minutes."""
     now_ms = time.time_ns() // 1_000_000 if now_ms is None else now_ms
     found = traces.recent(traces.of_application(logged, application), lookback_minutes, now_ms)
-    if label is None or not dataset.table.has_batch(label):
-        dataset.recreate()
-        dataset.merge(found, label)
+    dataset.recreate()
+    dataset.merge(found)
     curation = Curation(found.select("trace_id").distinct().count(), dataset.read().count())
     log.info("%s: %s", dataset.table.name, curation)
     return curation
@@ -70,10 +65,11 @@ def merge_into_dataset(incoming: DataFrame, dataset: EvalDataset) -> DataFrame:
 
 
 class RunStore:
-    """A dataset and the tables `traces`, `assessments` and `metrics`, all in one database."""
+    """A dataset and the tables that record the runs over it, all in one database."""
 
     def __init__(self, spark: SparkSession, database: str, dataset: str = "eval_dataset"):
         self.dataset = EvalDataset(spark, f"{database}.{dataset}")
+        self.curations = StoredTable(spark, f"{database}.curations")
         self.traces = StoredTable(spark, f"{database}.traces")
         self.assessments = StoredTable(spark, f"{database}.assessments")
         self.metrics = StoredTable(spark, f"{database}.metrics")
@@ -85,6 +81,18 @@ class RunStore:
         )
 
 
+def curate_for_run(
+    store: RunStore, logged: DataFrame, run_id: str, now_ms: int | None, lookback_minutes: int = 10
+) -> DataFrame:
+    """Build the store's dataset, unless this run has done so; return its saved `Curation`."""
+    if not store.curations.has_batch(run_id):
+        curation = build_dataset(logged, store.dataset, now_ms, lookback_minutes)
+        schema = "run_id string, traces_found bigint, records bigint"
+        row = local_table(logged.sparkSession, [(run_id, *astuple(curation))], schema)
+        store.curations.append(row, run_id)
+    return store.curations.read_batch(run_id)
+
+
 def evaluate(
     store: RunStore,
     predict: Prediction,
@@ -134,10 +142,9 @@ def serve_and_evaluate(
     """
     serve_requests(requests, writer, store.traces, f"live-before-{run_id}")
     live = store.traces.read().where("run_id IS NULL")
-    curation = build_dataset(live, store.dataset, now_ms, lookback_minutes, label=run_id)
+    curation = curate_for_run(store, live, run_id, now_ms, lookback_minutes)
     evaluate(store, writer.predict, scorers, run_id)
-    counts = {name: F.lit(count).cast("long") for name, count in vars(curation).items()}
-    return store.metrics.read_batch(run_id).withColumns(counts)
+    return store.metrics.read_batch(run_id).join(curation, "run_id")
 
 
 def train_judges(
@@ -181,10 +188,12 @@ def _metrics(assessments: DataFrame, scorers: Sequence[Scorer | Judge], run_id:
 def _or_its_error(scorer: Scorer | Judge, cases: DataFrame) -> Scorer | Judge:
     """`scorer` if it runs on all cases, else one that records why not.
 
-    Only errors in the scorer's own expressions count. Trouble with the cluster is raised.
+    Only errors in the scorer's own expressions count. Trouble with the cluster is raised. A judge
+    records failed calls by itself, so one case is enough to see whether it can connect.
     """
+    trial = cases.limit(1) if isinstance(scorer, Judge) else cases
     try:
-        assess_all(cases, [scorer]).write.format("noop").mode("append").save()
+        assess_all(trial, [scorer]).write.format("noop").mode("append").save()
     except UnknownException:
         raise
     except PySparkException as error:

@@ -157,7 +157,7 @@ def eval_run(
     """Run the application again on every record of a fresh dataset, and apply the eight rules."""
     store = jobs.RunStore(spark, output_database(spark, database))
     run_id = run_id or _new_run_id()
-    jobs.build_dataset(load(spark, sf_dir, "traces"), store.dataset, now_ms, label=run_id)
+    jobs.curate_for_run(store, load(spark, sf_dir, "traces"), run_id, now_ms)
     writer = email_writer(spark, sf_dir, model)
     return (
         jobs.evaluate(store, writer.predict, rules.email_scorers(writer.accounts), run_id)

@@ -66,11 +66,10 @@ def _nested_string(depth: int) -> bytes:
 _MAX_STREAM_BYTES = 512 * 1024 * 1024
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj(.*?)(endobj|stream\r?\n)", re.S)
 _STRING = re.compile(_nested_string(8) + rb"|<[\dA-Fa-f\s]*+>", re.S)
-_OPERATION = re.compile(
-    rb"""((?:[^A-Za-z'"(</%%]++|/[^\s/(<\[]*+|%s|<<)*+)([A-Za-z'"][A-Za-z*]*+|%%[^\r\n]*+|.|\Z)"""
-    % _STRING.pattern,
-    re.S,
-)
+_OPERAND = rb"""[^A-Za-z'"(</%]++|/[^\s/(<\[]*+|""" + _STRING.pattern + b"|<<"
+# A comment, a stray byte and the end also count as operators, so every byte is matched once.
+_OPERATOR = rb"""[A-Za-z'"][A-Za-z*]*+|%[^\r\n]*+|.|\Z"""
+_OPERATION = re.compile(b"((?:%s)*+)(%s)" % (_OPERAND, _OPERATOR), re.S)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.S)
 # What a backslash makes of the byte after it. Any other byte stands for itself.
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
@@ -96,6 +95,9 @@ class PdfFile:
             if state == b"n":
                 self._offsets[number] = int(first)
             number = number + 1 if state else int(first)
+        heads = (_OBJECT.match(content, offset) for offset in self._offsets.values())
+        if b"/Type0" in content and any(head and b"/Type0" in head[2] for head in heads):
+            raise UnreadablePdf("composite fonts are not supported")
 
     def pages(self) -> Iterator[bytes]:
         """The dictionary of each page, in the order of the page tree."""
