@@ -114,9 +114,9 @@ MODEL_OUTPUTS = [
 ]
 
 
-def write(folder: str, empty: bool = False) -> None:
+def write(folder: str, empty: bool = False, seed: int = 7) -> None:
     """Write every input table to `folder`, with its rows or without any."""
-    pick = Random(7)
+    pick = Random(seed)
     tables = _geometry(pick) | _documents(pick) | _emails(pick) | _access(pick)
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))

@@ -1,11 +1,13 @@
 """Streams lose and double nothing when they stop in the middle of a batch."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import counted, rows_of, stop_once
 from tetralake.models import standins
-from tetralake.plans.inputs import email_writer, grant_filter
+from tetralake.plans.inputs import email_writer, grant_filter, zone_index
 from tetralake.sources.tables import SCHEMAS, load, local_table
 from tetralake.streaming import jobs
 from tetralake.streaming.runner import StreamOptions, read_stream
@@ -73,6 +75,18 @@ def test_a_replayed_batch_calls_no_model_and_is_still_remembered(
     assert calls.value == job.traces.read().count() == 2
 
 
+def test_points_without_a_place_or_time_go_aside(spark, database, odd_tables, options, tmp_path):
+    noon = datetime(2025, 9, 1, 12, tzinfo=UTC)
+    good, placeless = (1, "points", "POINT(50.7 50.1)", noon), (2, "points", "POINT(", noon)
+    timeless, line = (3, "points", "POINT(50.7 50.1)", None), (4, "lines", None, None)
+    inbox = Inbox(spark, tmp_path, "geo_features")
+    job = jobs.ZoneCounts(spark, database, zone_index(spark, odd_tables))
+    for rows in ((good, placeless), (good, placeless, timeless, line)):
+        job.start(inbox.deliver(*rows), options).awaitTermination()
+    assert rows_of(job.result(), "day", "points") == [(noon.date(), 1)]
+    assert rows_of(job.rejected.read(), "id") == [(2,), (3,)]
+
+
 def trace(name, hour):
     return {"trace_id": name, "timestamp_ms": hour * HOUR_MS, "status": "OK"}
 

@@ -153,11 +153,12 @@ def model_text(
     sf_dir: str,
     model: Model | None = None,
     instruction: str = summaries.SUMMARY_INSTRUCTION,
+    table: str | None = None,
 ) -> DataFrame:
     """Summarise every document with one model call, and save the summaries and any errors."""
     documents = spread(load(spark, sf_dir, "documents"))
     model = model or standins.lead_summariser(instruction)
-    saved = StoredTable(spark, f"{scratch_database(spark)}.summaries")
+    saved = StoredTable(spark, table or f"{scratch_database(spark)}.summaries")
     saved.replace(summaries.summarise(documents, "text", model, instruction).drop("text"))
     return saved.read().drop("summary_error")
 
@@ -168,11 +169,17 @@ def long_document_summary(
     model: Model | None = None,
     context_words: int = 512,
     instruction: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Summarise documents beyond the model's context: first the pieces, then their summaries."""
+    """Summarise documents beyond the model's context: first the pieces, then their summaries.
+
+    The summaries are saved, together with the error of any document that failed.
+    """
     documents = spread(load(spark, sf_dir, "documents"))
     model = model or standins.skimming_summariser(context_words)
-    return summaries.summarise_in_pieces(documents, model, context_words, instruction).drop("error")
+    saved = StoredTable(spark, table or f"{scratch_database(spark)}.summaries")
+    saved.replace(summaries.summarise_in_pieces(documents, model, context_words, instruction))
+    return saved.read().drop("error")
 
 
 def model_structured(spark: SparkSession, sf_dir: str, model: Model | None = None) -> DataFrame:
