@@ -1,6 +1,7 @@
 """Grid joins, neighbour searches and clustering against brute force, on crowds and outliers."""
 
 import math
+import time
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import rows_of
 from tetralake.operators.spatial import density, shapes
-from tetralake.operators.spatial.grid import BoxIndex, overlapping_boxes
+from tetralake.operators.spatial.grid import BoxIndex, box_around, overlapping_boxes
 from tetralake.operators.spatial.nearest_lines import nearest_lines
 from tetralake.operators.spatial.nearest_points import nearest_points
 from tetralake.operators.spatial.proximity import CellSizes
@@ -71,6 +72,17 @@ def test_overlapping_boxes_are_paired_once(spark):
     ]
 
 
+@pytest.mark.parametrize("small", [0, 0.25])
+def test_a_crowd_of_small_boxes_under_a_large_one_is_not_compared_all_with_all(spark, small):
+    count = 200_000
+    corners = spark.range(count + 1).selectExpr("id", "id % 500 * 1D AS x", "id DIV 500 * 1D AS y")
+    boxes = corners.select("id", box_around(f"IF(id = {count}, 1e6D, {small}D)").alias("box"))
+    started = time.monotonic()
+    assert overlapping_boxes(boxes, boxes.toDF("other", "box")).count() == 3 * count + 1
+    # Going through all forty billion pairs would take many minutes.
+    assert time.monotonic() - started < 120
+
+
 @pytest.mark.parametrize(("sizes", "radius"), list(zip(CELL_SIZES, (0.25, 0.25, 0.3))))
 def test_neighbour_counts(spark, places, sizes, radius):
     distances = all_distances(places)

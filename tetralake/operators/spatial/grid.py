@@ -22,8 +22,9 @@ from tetralake.functions import planar
 # The most cell entries that are broadcast. At about 120 bytes each, they stay under 50 MB.
 BROADCAST_CELLS = 400_000
 _MAX_CELLS_ACROSS = 64
-# The size class of boxes without extent.
+# The size class of boxes without extent, and the cells that they get if there are many of them.
 _POINT_LIKE = -1000
+_POINT_SIDE = 2.0**-20
 # Endless boxes are cut off here when cells are counted, which keeps their number finite.
 _FAR = "1e300D"
 
@@ -87,18 +88,25 @@ def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     left_sizes, right_sizes = _size_histograms(left, right)
     grids = _choose_grids(left_sizes + right_sizes)
-
-    def entries(rows: DataFrame, partners: Counter) -> DataFrame:
-        occupied = [grid.level for grid in grids if grid.most_entries(partners)]
-        visited = [[home, *(it for it in occupied if it > home)] for home in range(len(grids))]
-        return _on_cells(rows, grids, visited)
-
+    left_homes, right_homes = (
+        [grid.level for grid in grids if grid.most_entries(sizes)]
+        for sizes in (left_sizes, right_sizes)
+    )
+    # Small boxes from both sides must not meet in a coarse cell, where they would be compared all
+    # with all. So every grid has a twin, `twin` levels on, that takes the visitors from the right.
+    twin, left_levels, right_levels = len(grids), [], []
+    for home in range(len(grids)):
+        hosting = [home + twin] if any(level < home for level in right_homes) else []
+        left_levels.append([home, *hosting, *(level for level in right_homes if level > home)])
+        right_levels.append([home, *(level + twin for level in left_homes if level > home)])
+
+    others = _on_cells(right, grids, right_levels)
+    others = others.withColumnsRenamed({"box": "box2", "firsts": "firsts2"})
     # The planner does not see that rows multiply by their cells, so it must not broadcast them.
-    others = entries(right, left_sizes).withColumnsRenamed({"box": "box2", "firsts": "firsts2"})
     return (
-        entries(left, right_sizes)
+        _on_cells(left, grids, left_levels)
         .join(others.hint("merge"), "grid_cell")
-        .where(f"firsts | firsts2 = 7 AND {planar.boxes_meet('box', 'box2')}")
+        .where(f"firsts | firsts2 = 3 AND {planar.boxes_meet('box', 'box2')}")
         .drop("grid_cell", "box", "box2", "firsts", "firsts2")
     )
 
@@ -129,7 +137,10 @@ def _size_histograms(*inputs: DataFrame) -> list[Counter]:
 def _choose_grids(sizes: Counter) -> list[_Grid]:
     """Going from small to large, keep using a grid while the copies it causes stay affordable."""
     classes = sorted(size for size in sizes if size != _POINT_LIKE)
-    grids = [_Grid(0, 2.0 ** (classes[0] + 1) if classes else 2.0**-20, [_POINT_LIKE])]
+    finest = 2.0 ** (classes[0] + 1) if classes else _POINT_SIDE
+    if sizes[_POINT_LIKE] > sizes.total() / 64:
+        finest = min(finest, _POINT_SIDE)
+    grids = [_Grid(0, finest, [_POINT_LIKE])]
     for size in classes:
         grid = grids[-1]
         too_wide = 2.0**size > _MAX_CELLS_ACROSS * grid.side
@@ -140,9 +151,10 @@ def _choose_grids(sizes: Counter) -> list[_Grid]:
 
 
 def _cell_index(coordinate: str, grids: list[_Grid]) -> str:
-    """SQL for the column or row of a coordinate on the grid given by `level`."""
+    """SQL for the column or row of a coordinate on the grid, or its twin, at `level`."""
     sides = ", ".join(f"{grid.side}D" for grid in grids)
-    return f"floor(least(greatest({coordinate}, -{_FAR}), {_FAR}) / array({sides})[level])"
+    side = f"array({sides})[level % {len(grids)}]"
+    return f"floor(least(greatest({coordinate}, -{_FAR}), {_FAR}) / {side})"
 
 
 def _cell_key(column: str, row: str) -> Column:
@@ -158,7 +170,7 @@ def _cell_key(column: str, row: str) -> Column:
 def _on_cells(boxes: DataFrame, grids: list[_Grid], levels: list[list[int]]) -> DataFrame:
     """One row per box and `grid_cell` that it touches on the `levels` listed for its home grid.
 
-    The bits of `firsts` mark the first level in the list, the first column and the first row.
+    The bits of `firsts` mark the box's first column and its first row.
     """
     home = " + ".join(f"int({_size_class()} > {grid.classes[-1]})" for grid in grids[:-1]) or "0"
     visited = f"from_json('{levels}', 'array<array<int>>')[{home}]"
@@ -167,12 +179,12 @@ def _on_cells(boxes: DataFrame, grids: list[_Grid], levels: list[list[int]]) ->
         for axis in "xy"
     )
     return (
-        boxes.selectExpr("*", f"posexplode({visited}) AS (nth_level, level)")
+        boxes.selectExpr("*", f"explode({visited}) AS level")
         .selectExpr("*", f"posexplode({columns}) AS (nth_x, cell_x)")
         .selectExpr("*", f"posexplode({rows}) AS (nth_y, cell_y)")
         .select(
             *boxes.columns,
             _cell_key("cell_x", "cell_y").alias("grid_cell"),
-            F.expr("4 * int(nth_level = 0) + 2 * int(nth_x = 0) + int(nth_y = 0) AS firsts"),
+            F.expr("2 * int(nth_x = 0) + int(nth_y = 0) AS firsts"),
         )
     )
