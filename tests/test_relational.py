@@ -3,12 +3,18 @@
 from random import Random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from tetralake.operators.graphs import connected_components, shortest_paths
-from tetralake.operators.relational import lookup, spread, with_computed, with_global_rank
+from tetralake.operators.relational import (
+    lookup,
+    split_groups,
+    spread,
+    with_computed,
+    with_global_rank,
+    with_running_total,
+)
 from tetralake.sources.tables import local_table
 
 
@@ -50,11 +56,27 @@ def test_global_rank_continues_across_partitions(spark):
     assert rows_of(ranked) == [(n, 1000 - n) for n in range(1000)]
 
 
-@pytest.mark.parametrize("finish_edges", [0, 100, 10**6])
-def test_components_of_a_chain_a_star_and_a_loop(spark, finish_edges):
+def test_running_totals_continue_across_partitions(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = unmerged.range(1000).selectExpr("id", "id AS amount")
+    totals = with_running_total(rows, "before", "amount", "id")
+    assert rows_of(totals, "id", "before") == [(n, n * (n - 1) // 2) for n in range(1000)]
+
+
+def test_split_groups_bounds_a_hot_key_and_keeps_every_match(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key")
+    table = spark.range(120).selectExpr("id AS entry", "id % 60 AS key")
+    dealt, copied = split_groups(rows, table, ["key"], limit=100)
+    assert max(dealt.groupBy("key", "slice").count().toPandas()["count"]) < 150
+    matches = rows_of(dealt.join(copied, ["key", "slice"]), "id", "entry")
+    assert matches == rows_of(rows.join(table, "key"), "id", "entry")
+
+
+def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = Random(1).sample(range(-150, 150), 300)
     edges = [*zip(chain, chain[1:]), *((2**62, n) for n in range(1000, 1100)), (500, 500)]
-    found = connected_components(local_table(spark, edges, "src long, dst long"), finish_edges)
+    found = connected_components(local_table(spark, edges, "src long, dst long"))
     expected = [*((n, -150) for n in chain), (500, 500), (2**62, 1000)]
     assert rows_of(found) == sorted(expected + [(n, 1000) for n in range(1000, 1100)])
 

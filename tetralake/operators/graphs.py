@@ -1,17 +1,10 @@
 """Reachability and connected components, each in a logarithmic number of passes."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.operators.relational import lookup
-from tetralake.sources.scratch import materialize
-
-# A graph that has shrunk to this many edges (under 2 MB) is cheaper to finish in one task.
-FINISH_EDGES = 100_000
+from tetralake.sources.scratch import Workspace, materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -20,67 +13,54 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass doubles the known depth by extending only the longest known paths, so a chain of a
     thousand steps takes ten passes. Cycles are allowed; no node is listed as reaching itself.
     """
-    apart = F.col("src") != F.col("dst")
+    space, apart = Workspace(), F.col("src") != F.col("dst")
     paths = edges.select("src", "dst", F.lit(1).alias("depth")).where(apart).distinct()
-    paths, reach = materialize(paths), 1
+    paths, reach = space.keep(paths), 1
     while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
         heads = longest.select("src", F.col("dst").alias("via"))
         tails = paths.withColumnRenamed("src", "via")
         longer = lookup(heads, tails, ["via"]).select("src", "dst", F.col("depth") + reach)
         merged = paths.union(longer).where(apart).groupBy("src", "dst")
-        paths, reach = materialize(merged.agg(F.min("depth").alias("depth"))), 2 * reach
+        paths, reach = space.advance(paths, merged.agg(F.min("depth").alias("depth"))), 2 * reach
     return paths
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """`(node, component)` for the ends of undirected `(src, dst)` edges with bigint ids.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`(node, component)` for the ends of undirected `(src, dst)` edges.
 
-    A component is named by its smallest node. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): each node merges into the neighbour with the smallest hash, which
-    removes a fixed share of the nodes per pass whatever the shape of the graph.
+    A component is named by its smallest node. The method alternates large and small stars
+    (Kiveris et al., 2014) until every component is one star. No pass adds edges, and a node's
+    neighbours are never gathered: each step is a partial minimum and a many-to-one join.
     """
-    merges = []
-    edges = materialize(edges.select("src", "dst"))
-    while edges.count() > finish_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_merge_ends(edges, merges[-1]))
-    labels = edges.coalesce(1).mapInPandas(_label_small_graph, "node bigint, component bigint")
-    if not merges:
-        return materialize(labels)
-    for merge in reversed(merges):
-        joined = lookup(merge, labels.withColumnRenamed("node", "target"), ["target"], "left")
-        labels = joined.select("node", F.coalesce("component", "target").alias("component"))
-        labels = materialize(labels)
-    names = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = lookup(labels, names, ["component"])
-    return materialize(named.select("node", F.col("smallest").alias("component")))
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.explode(F.array("src", "dst"))
-    choices = edges.withColumn("node", ends).withColumn("choice", ends)
-    target = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
-    return choices.groupBy("node").agg(target.alias("target"))
-
-
-def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        joined = lookup(edges, merge.withColumnRenamed("node", end), [end])
-        edges = joined.drop(end).withColumnRenamed("target", end)
-    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return ordered.where("src < dst").distinct()
-
-
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook roots onto smaller roots and flatten the trees, until every edge lies in one tree."""
-    ends = [batch.to_numpy() for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
-    src, dst = positions.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    with Workspace() as space:
+        links = edges.selectExpr("greatest(src, dst) AS node", "least(src, dst) AS lower")
+        links = space.keep(links)
+        while not _only_stars(links):
+            links = space.advance(links, _small_star(_large_star(links)))
+        ends = links.select(F.explode(F.array("node", "lower")).alias("node"), "lower")
+        return materialize(ends.groupBy("node").agg(F.min("lower").alias("component")))
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("lower").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its least one."""
+    targets = _least_neighbours(links).withColumnRenamed("node", "lower")
+    moved = lookup(links, targets, ["lower"], "left")
+    return moved.select("node", F.coalesce("least", "lower").alias("lower"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps only its least neighbour, and hands the other smaller ones on to it."""
+    joined = lookup(links, _least_neighbours(links), ["node"])
+    return joined.selectExpr("if(lower = least, node, lower) AS node", "least AS lower").distinct()
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    sides = F.expr("inline(array(struct(node, lower AS other), struct(lower AS node, node AS other)))")
+    neighbours = links.where("node != lower").select(sides).groupBy("node")
+    extremes = neighbours.agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
+    return extremes.where("least < node AND least < greatest").count() == 0

@@ -1,8 +1,9 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tetralake.sources.scratch import materialize
@@ -63,6 +64,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["key_digest", *keys], how).drop("key_digest")
 
 
+def split_groups(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], limit: int, weight: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Salt both sides of a many-to-many match by adding a `slice` to their `keys`.
+
+    The `rows` of one key are dealt into slices of about `limit` rows, or that much `weight`, and
+    the rows of `table` are copied to each slice of their key. Keys without `rows` are left out.
+    Adaptive execution cannot do this: it goes by bytes, and never splits the input of a function.
+    """
+    total = F.sum(F.lit(1) if weight is None else weight)
+    loads = rows.groupBy(*keys).agg(F.greatest(F.ceil(total / limit), F.lit(1)).alias("slices"))
+    dealt = lookup(rows, loads, keys).withColumn(
+        "slice", F.pmod(F.xxhash64(*rows.columns), F.col("slices"))
+    )
+    copied = lookup(table, loads, keys).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    )
+    return dealt.drop("slices"), copied.drop("slices")
+
+
 def newest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`. Each task sends one row per key at most."""
     others = [name for name in rows.columns if name not in keys]
@@ -86,3 +107,16 @@ def with_global_rank(rows: DataFrame, name: str, *order: Column) -> DataFrame:
         rows_before += sizes.get(index, 0)
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[partition.cast("int")]
     return numbered.withColumn(name, F.col(name) + shift)
+
+
+def with_running_total(rows: DataFrame, name: str, amount: str, *order: str) -> DataFrame:
+    """Add the sum of `amount` over all earlier rows in a total order, range by range.
+
+    As in `with_global_rank`, only one number per range is gathered.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    totals = dict(ranged.groupBy(name).sum(amount).collect())
+    in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    before = F.from_json(F.lit(str(list(accumulate(in_order, initial=0)))), "array<bigint>")
+    so_far = Window.partitionBy(name).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(name, before[F.col(name)] + F.sum(amount).over(so_far) - F.col(amount))

@@ -32,7 +32,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None) ->
     """`(path, size_bytes)` of the files directly in `folder` whose name matches the glob."""
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(folder)
+        files, root = task_file_system(folder)
         found = [
             entry
             for entry in files.get_file_info(fs.FileSelector(root))
@@ -55,7 +55,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(folder)
+        files, root = task_file_system(folder)
         schema = pa.schema({"path": pa.string(), "content": pa.binary()})
         for batch in batches:
             rows, held = [], 0
@@ -82,7 +82,7 @@ def write_folder(rows: DataFrame, folder: str) -> None:
     """Write each `(path, content)` row as a file below `folder`. A retried task writes the same."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(folder)
+        files, root = task_file_system(folder)
         created = set()
         for batch in batches:
             for row in batch.to_pylist():
@@ -100,7 +100,8 @@ def write_folder(rows: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def task_file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which a task reaches `folder`, and the folder's path on it."""
     if "://" not in folder or folder.startswith("file:"):
         return fs.LocalFileSystem(), folder.removeprefix("file:").removeprefix("//")
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

@@ -4,11 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tetralake.sources.storage import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _databases: list[str] = []
 
 
@@ -57,11 +59,59 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
 
     This cuts lineage and survives the loss of executors. Unlike `checkpoint()`, it also lets
     later steps prune columns and `partitions`, and gives the planner a true size to go by.
+    The copy lasts as long as the application; a `Workspace` holds those that need not.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path, partitionBy=list(partitions) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace().keep(rows, *partitions)
+
+
+class Workspace:
+    """The intermediate copies of one job. Those still held when its `with` block ends are freed."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame, *partitions: str) -> DataFrame:
+        """A copy of `rows`, as `materialize` describes."""
+        spark = rows.sparkSession
+        folder = _temporary_folder(spark, "step")
+        with shuffles_freed(spark):
+            rows.write.parquet(
+                f"{folder.uri}/rows", partitionBy=list(partitions) or None, compression="zstd"
+            )
+        copy = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+        self._folders[copy] = folder
+        return copy
+
+    def advance(self, copy: DataFrame, rows: DataFrame) -> DataFrame:
+        """One pass of a loop: keep `rows`, then free the `copy` that they were computed from."""
+        following = self.keep(rows)
+        self.release(copy)
+        return following
+
+    def release(self, *copies: DataFrame) -> None:
+        """Free copies that `keep` returned and that nothing will read again."""
+        for copy in copies:
+            self._folders.pop(copy).remove()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a write frees its shuffle files as soon as it has finished.
+
+    By default they fill the executors' disks until the application happens to collect garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
