@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -68,10 +69,13 @@ def counted(spark: SparkSession, model: Model) -> tuple[Model, Accumulator]:
     return replace(model, connect=connect), calls
 
 
-def stop_once(monkeypatch, target: object, method: str) -> None:
-    """Make the next call of a method fail, as if the application had been stopped there."""
+def stop_once(monkeypatch, target: object, method: str, after: int = 0) -> None:
+    """Make a method fail `after` so many calls, as if the application had been stopped there."""
+    original, calls = getattr(target, method), count()
 
-    def stop(*_):
+    def stop(*arguments):
+        if next(calls) < after:
+            return original(*arguments)
         monkeypatch.undo()
         raise InterruptedError("stopped for the test")
 

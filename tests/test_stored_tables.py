@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tetralake.sources.scratch import materialize, shared_root, temporary_copy
+from tetralake.sources.scratch import Workspace, materialize, shared_root, temporary_copy
+from tetralake.sources.storage import Folder
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import local_table
 
@@ -103,3 +104,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_workspace_frees_each_pass_and_then_the_rest(spark):
+    def exists(file):
+        return Folder(spark, file).exists()
+
+    with Workspace() as space:
+        first = space.keep(spark.range(3))
+        second = space.advance(first, first.selectExpr("id + 1 AS id"))
+        assert rows_of(second) == [(1,), (2,), (3,)] and not any(map(exists, first.inputFiles()))
+        assert all(map(exists, second.inputFiles()))
+    assert not any(map(exists, second.inputFiles()))

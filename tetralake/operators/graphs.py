@@ -60,7 +60,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    sides = F.expr("inline(array(struct(node, lower AS other), struct(lower AS node, node AS other)))")
-    neighbours = links.where("node != lower").select(sides).groupBy("node")
+    sides = "inline(array(struct(node, lower AS other), struct(lower AS node, node AS other)))"
+    neighbours = links.where("node != lower").selectExpr(sides).groupBy("node")
     extremes = neighbours.agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
     return extremes.where("least < node AND least < greatest").count() == 0

@@ -1,12 +1,12 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralake.sources.scratch import materialize
+from tetralake.sources.scratch import Workspace, materialize
 
 _BYTES_PER_BUSY_CORE = 3 * 1024 * 1024
 # monotonically_increasing_id() keeps the partition number above its lowest 33 bits.
@@ -24,11 +24,31 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def rebalance(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly, for work whose cost goes by rows and not by bytes, like model calls."""
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out evenly, or by `keys`, for work whose cost does not go by bytes.
+
+    Adaptive execution leaves these partitions as they are, however small.
+    """
     spark = rows.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *keys)
+
+
+def in_batches(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+    """All `rows`, in one or more batches of about `size`, for costly work that is saved as it goes.
+
+    The rows are fixed before the first batch, so they may be read from the table being added to.
+    """
+    with Workspace() as space:
+        pending = space.keep(rows)
+        count = max(1, -(-pending.count() // size))
+        if count == 1:
+            yield pending
+            return
+        dealt = pending.withColumn("batch_number", F.pmod(F.xxhash64(key), F.lit(count)))
+        dealt = space.keep(dealt.repartition("batch_number"), "batch_number")
+        for number in range(count):
+            yield dealt.where(F.col("batch_number") == number).drop("batch_number")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -84,6 +104,37 @@ def split_groups(
     return dealt.drop("slices"), copied.drop("slices")
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, key: str, side_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `tile` to both sides, such that any two rows with one `key` share exactly one tile.
+
+    A tile has about `side_rows` rows of each side at most, so a key that is small in bytes but
+    large in pairs is shared among tasks. Both sides are read twice; the keys are counted first.
+    """
+    marked = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    parts = marked.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {side_rows}) AS down"),
+        F.expr(f"ceil(count_if(NOT is_left) / {side_rows}) AS across"),
+    )
+    crowded = materialize(parts.where("down * across > 1"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, crowded, [key], "left").fillna(1, [own, other])
+        placed = sized.withColumn(f"nth_{own}", F.pmod(F.xxhash64(*rows.columns), own))
+        copied = placed.withColumn(f"nth_{other}", F.expr(f"explode(sequence(0L, {other} - 1))"))
+        tile = F.expr("nth_down * across + nth_across AS tile")
+        return rebalance(copied.select(*rows.columns, tile), key, "tile")
+
+    return tiled(left, "down", "across"), tiled(right, "across", "down")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, side_rows: int = 512) -> DataFrame:
+    """A many-to-many inner join that splits crowded keys by `in_tiles`, and never broadcasts."""
+    left, right = in_tiles(left, right, key, side_rows)
+    return left.join(right.hint("merge"), [key, "tile"]).drop("tile")
+
+
 def newest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`. Each task sends one row per key at most."""
     others = [name for name in rows.columns if name not in keys]

@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,3 +24,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tetralake.session import session_settings
 from tetralake.sources.storage import TemporaryFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -100,18 +101,12 @@ class Workspace:
             self._folders.pop(copy).remove()
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager:
     """Within the block, a write frees its shuffle files as soon as it has finished.
 
     By default they fill the executors' disks until the application happens to collect garbage.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 @contextmanager

@@ -91,11 +91,11 @@ class StoredTable:
             incoming.publish_as(self._version().child(_batch_folder(label)))
             self.spark.catalog.refreshTable(self.name)
 
-    def unsaved(self, rows: DataFrame, key: str) -> DataFrame:
-        """The `rows` whose `key` is not in the table yet. Only that column is scanned."""
+    def unsaved(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The `rows` whose `keys` are not in the table yet. Only those columns are scanned."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(key), key, "left_anti")
+        return rows.join(self.read().select(*keys), list(keys), "left_anti")
 
     def drop(self) -> None:
         """Drop the table if present. Its files stay, behind an empty version."""
