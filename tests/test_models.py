@@ -47,6 +47,17 @@ def test_sql_can_call_a_model(spark):
     assert calls.value == 1
 
 
+def test_a_response_format_in_sql_is_enforced_row_by_row(spark):
+    # Made-up replies, which the model echoes.
+    good = ['{"n": [1, null]}', '```json\n{"result": {"n": [1, null]}}\n```']
+    bad = ['{"n": ["1"]}', '{"n": [1.5]}', '{"n": 1}', '{"m": []}', "null", "Sorry."]
+    register_model(spark, "echo", Model("echo", lambda: lambda request: request.prompt))
+    call = "echo(text, CAST(NULL AS STRUCT<n: ARRAY<INT>>)) AS it"
+    asked = texts(spark, *good, *bad).selectExpr(call)
+    outcomes = rows_of(asked.selectExpr("it.text", "it.error LIKE '%does not fit%'"))
+    assert outcomes == [(None, True)] * len(bad) + [(good[0], None)] * len(good)
+
+
 def test_the_request_carries_messages_cap_and_schema(spark):
     def echo(request):
         seen = [request.messages, request.max_tokens, request.response_schema["required"]]

@@ -10,6 +10,8 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tetralake.functions.strict_json import json_schema
+from tetralake.models.replies import conforming_json
 
 _OUTCOME = pa.struct(
     {
@@ -91,8 +94,14 @@ def chat(
     `latency_ms`. Put it into a column before reading its fields, or each read is a call.
     """
     named = [value.alias(name) for name, value in (variables or {}).items()]
-    call = _calling(model, max_tokens, response_schema, lambda row: (row.pop("messages"), row))
-    return call(F.struct(messages.alias("messages"), *named)).alias("outcome")
+    schema = json_schema(response_schema) if response_schema else None
+
+    def answer(send: Callable[[ChatRequest], dict], row: dict) -> dict:
+        if (messages := row.pop("messages")) is None:
+            return {}
+        return send(ChatRequest(list(messages), max_tokens, schema, row))
+
+    return _calling(model, answer)(F.struct(messages.alias("messages"), *named)).alias("outcome")
 
 
 def ask(model: Model, prompt: Column, *, system: str | None = None, **options) -> Column:
@@ -106,41 +115,47 @@ def ask(model: Model, prompt: Column, *, system: str | None = None, **options) -
 
 
 def register_model(
-    spark: SparkSession,
-    function: str,
-    model: Model,
-    *,
-    max_tokens: int | None = None,
-    response_schema: StructType | None = None,
+    spark: SparkSession, function: str, model: Model, *, max_tokens: int | None = None
 ) -> None:
-    """Let SQL call `model` with a prompt, as in `SELECT function('Shorten: ' || body).text`."""
+    """Let SQL call `model` with a prompt, as in `SELECT function('Shorten: ' || body).text`.
 
-    def unpack(prompt: str | None) -> tuple[list | None, dict]:
-        return None if prompt is None else [{"role": "user", "content": prompt}], {}
+    A second argument states a response format by its type: `CAST(NULL AS STRUCT<n: INT>)`. The
+    model is told that format, and `text` is then JSON that fits it, without any 'result' wrapper.
+    A reply that does not fit is quoted in `error`.
+    """
 
-    spark.udf.register(function, _calling(model, max_tokens, response_schema, unpack))
+    def answer(
+        send: Callable[[ChatRequest], dict], prompt: str | None, declared: StructType | None = None
+    ) -> dict:
+        if prompt is None:
+            return {}
+        schema = json_schema(declared) if declared else None
+        outcome = send(ChatRequest([{"role": "user", "content": prompt}], max_tokens, schema))
+        if declared and "text" in outcome:
+            reply = outcome["text"].decode()
+            outcome["text"] = conforming_json(reply, declared)
+            if outcome["text"] is None:
+                outcome["error"] = f"the reply does not fit the response format: {reply}"
+        return outcome
 
+    spark.udf.register(function, _calling(model, answer))
 
-def _calling(
-    model: Model, max_tokens: int | None, response_schema: StructType | None, unpack: Callable
-) -> Callable[[Column], Column]:
-    """A function over one column, whose values `unpack` turns into messages and variables."""
-    schema = json_schema(response_schema) if response_schema else None
 
-    def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        client = model.connect()
+def _calling(model: Model, answer: Callable[..., dict]) -> Callable[..., Column]:
+    """A column function that gives `answer(send, value, *types)` for each row.
 
-        def answer(value: object) -> dict:
-            messages, variables = unpack(value)
-            if messages is None:
-                return {}
-            return _call(model, client, ChatRequest(list(messages), max_tokens, schema, variables))
+    `value` is that of the first column. Any further columns count only by their types.
+    """
 
+    def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        respond = partial(answer, partial(_call, model, model.connect()))
         with ThreadPoolExecutor(model.concurrency) as pool:
             each = pool.map if model.concurrency > 1 else map
             for batch in batches:
-                values = batch.to_pandas(integer_object_nulls=True)
-                yield pa.array(list(each(answer, values)), _OUTCOME)
+                first, *others = batch if isinstance(batch, tuple) else (batch,)
+                types = (repeat(from_arrow_type(column.type)) for column in others)
+                values = first.to_pandas(integer_object_nulls=True)
+                yield pa.array(list(each(respond, values, *types)), _OUTCOME)
 
     # Declared nondeterministic, a call is never copied into filters or other projections.
     return F.arrow_udf(call_model, from_arrow_type(_OUTCOME)).asNondeterministic()

@@ -1,5 +1,7 @@
 """Validating a model's structured reply against the schema it was asked for."""
 
+import json
+import math
 from functools import reduce
 from operator import and_
 
@@ -8,11 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tetralake.functions.binding import let
-from tetralake.functions.strict_json import read_json
+from tetralake.functions.strict_json import json_schema, read_json
 from tetralake.functions.text import or_empty, strip
 
 _FENCED = r"(?s)\A```(?:json)?(.*)```\z"
 _WRAPPER = "result"
+_JSON_TYPES = {
+    str: {"string"},
+    bool: {"boolean"},
+    int: {"integer", "number"},
+    float: {"number"},
+    type(None): {"null"},
+}
 
 
 def validate_reply(text: Column, schema: StructType) -> Column:
@@ -43,3 +52,29 @@ def validate_reply(text: Column, schema: StructType) -> Column:
 
     bare = strip(F.regexp_replace(strip(or_empty(text)), _FENCED, "$1"))
     return let(let(bare, read), classify)
+
+
+def conforming_json(reply: str, schema: StructType) -> str | None:
+    """One reply without fences or wrapper, if all of it fits `schema`, which may have the wrapper.
+
+    This is for calls from SQL, where the schema is not known until the call is made.
+    """
+    declared = schema[_WRAPPER].dataType if schema.names == [_WRAPPER] else schema
+    try:
+        value = json.loads(reply.strip().removeprefix("```json").strip("`"))
+    except (ValueError, RecursionError):
+        return None
+    wrapped = [value[_WRAPPER]] if isinstance(value, dict) and _WRAPPER in value else []
+    fitting = (it for it in (value, *wrapped) if _fits(it, json_schema(declared)))
+    return next(map(json.dumps, fitting), None)
+
+
+def _fits(value: object, schema: dict) -> bool:
+    if isinstance(value, dict):
+        members = schema.get("properties", {})
+        complete = bool(members) and members.keys() <= value.keys()
+        return complete and all(_fits(value[name], it) for name, it in members.items())
+    if isinstance(value, list):
+        return "items" in schema and all(_fits(item, schema["items"]) for item in value)
+    finite = not isinstance(value, float) or math.isfinite(value)
+    return finite and not _JSON_TYPES[type(value)].isdisjoint(schema["type"])
