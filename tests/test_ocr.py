@@ -4,8 +4,10 @@ import numpy as np
 
 from tests.pdf_samples import LETTER, assemble
 from tests.support import rows_of
+from tests.template_ocr import template_engine
 from tetralake.operators.documents.conversion import ConversionOptions
-from tetralake.operators.documents.ocr import ocr_converter, recognise_scans, template_engine
+from tetralake.operators.documents.ocr import ocr_converter, recognise_scans
+from tetralake.plans.documents import queries
 from tetralake.plans.documents.jobs import Conversion
 from tetralake.sources.tables import local_table
 
@@ -15,13 +17,13 @@ GLYPHS = {
 }
 
 
-def scan_of(line: str) -> bytes:
+def scan_of(line: str, first_marks: bytes = b"") -> bytes:
     """A blank page, then `line` in grey at three times the size, with two pixels to the point."""
     ink = np.zeros((9, 40), bool)
     for nth, letter in enumerate(line):
         ink[2:7, 2 + 4 * nth : 5 + 4 * nth] = GLYPHS.get(letter, False)
     pixels = np.where(ink, 40, 230).astype(np.uint8).repeat(3, axis=0).repeat(3, axis=1).tobytes()
-    marks = b"q 60 0 0 13.5 10 66.5 cm /Im Do Q"
+    marks = first_marks + b"q 60 0 0 13.5 10 66.5 cm /Im Do Q"
     return assemble(
         [
             b"<< /Pages 2 0 R >>",
@@ -62,3 +64,18 @@ def test_conversion_reads_scans_only_when_the_switch_is_on(spark):
 
     assert markdown(True) == [("scan", "LOT TO"), ("text", " Just text ")]
     assert markdown(False) == [("text", " Just text ")]
+
+
+def test_one_missing_image_costs_no_other(spark):
+    scan = [("scan", scan_of("LOT", first_marks=b"/Gone Do "))]
+    damaged = local_table(spark, scan, "path string, content binary")
+    read = recognise_scans(damaged, template_engine(GLYPHS))
+    outcomes = read.selectExpr("page", "text", "error IS NULL")
+    assert rows_of(outcomes) == [(2, None, False), (2, "LOT", True)]
+
+
+def test_the_engine_gets_exactly_the_scanned_pages(spark, medium_tables):
+    read = queries.ocr_scanned_pages(spark, medium_tables, lambda: lambda image: [])
+    scanned = queries.pdf_page_coverage(spark, medium_tables).where("status = 'scanned'")
+    pages = rows_of(read.where("error IS NULL"), "path", "page")
+    assert pages and pages == rows_of(scanned, "path", "page")

@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -25,6 +26,7 @@ from tetralake.plans.documents import jobs, queries
 from tetralake.sources.folders import list_files, read_files, read_folder, write_folder
 from tetralake.sources.pdf import UnreadablePdf, read_drawings
 from tetralake.sources.storage import Folder
+from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import local_table
 from tetralake.streaming.queries import stream_pdf_ingest
 
@@ -66,6 +68,19 @@ def test_strings_in_every_notation():
     assert read_drawings(pdf([marks]))[0].texts == [(1, 2, 9, "a(b))é\n A@c")]
 
 
+def test_strings_nest_to_any_depth():
+    nested = "(" * 50 + "50% \\) off" + ")" * 50
+    marks = f"% ((\nBT ({nested}) Tj (next) Tj ET".encode()
+    assert read_drawings(pdf([marks]))[0].texts[0][3] == nested.replace("\\", "") + " next"
+
+
+def test_the_guard_against_huge_streams_is_an_option():
+    content = pdf([text(0, 0, "x" * 5000)], compress=True)
+    assert text_layer_converter(ConversionOptions(max_stream_bytes=6000))(content)
+    with pytest.raises(UnreadablePdf, match="too large"):
+        text_layer_converter(ConversionOptions(max_stream_bytes=4000))(content)
+
+
 def test_shifted_and_scaled_marks():
     marks = b"q 2 0 0 2 10 0 cm 5 5 -1 -2 re BT /F1 3 Tf 4 0 0 4 1 1 Tm (x) Tj ET Q 0 0 1 1 re"
     page = read_drawings(pdf([marks]))[0]
@@ -311,3 +326,122 @@ def test_tables_found_without_their_rulings_match_the_ruled_ones(spark, medium_t
     ruled = set(rows_of(with_text, *columns))
     found = set(rows_of(queries.table_structure_recognition(spark, medium_tables), *columns))
     assert len(ruled & found) / len(ruled | found) > 0.99
+
+
+def unruled_cells(spark, marks):
+    blocks = layout.text_blocks(convert_files(as_files(spark, {"t": pdf(marks)})))
+    return rows_of(recognise_tables(blocks), "row_index", "col_index", "col_span", "text")
+
+
+def test_unruled_table_with_a_large_header_and_right_aligned_numbers(spark):
+    rows = [["Site", "In", "Out"], ["North", "5", "1,200"], ["South", "41", "7"]]
+    rows += [["", "", "12,345,678.90"], ["", "9,876,543.21", "3"], ["Total", "46", ""]]
+    marks, expected = [text(56, 618, "Figures for the year", size=14)], []
+    for down, row in enumerate(rows):
+        size = 9 if down else 12
+        lefts = 56, 250 - 0.5 * size * len(row[1]), 350 - 0.5 * size * len(row[2])
+        marks += [text(x, 600 - 16 * down, it, size=size) for x, it in zip(lefts, row) if it]
+        expected += [(down, across, 1, it) for across, it in enumerate(row) if it]
+    assert unruled_cells(spark, marks) == expected
+
+
+def test_two_columns_of_prose_are_no_table(spark):
+    lines = ["and so the year went on"] * 4 + ["to its end."]
+    marks = [text(x, 700 - 12 * n, line) for x in (56, 300) for n, line in enumerate(lines)]
+    assert unruled_cells(spark, marks) == []
+
+
+def test_a_frame_around_a_table_is_no_cell(spark):
+    framed = pdf([b"56 664 200.2 36 re S", *table(56, 700, [["a", "b"], ["c", "d"]])])
+    cells = layout.table_cells(convert_files(as_files(spark, {"t": framed})))
+    found = rows_of(cells, "row_index", "col_index", "text")
+    assert found == [(0, 0, "a"), (0, 1, "b"), (1, 0, "c"), (1, 1, "d")]
+
+
+def test_a_page_of_ten_thousand_cells_is_quick(spark):
+    rows = [[f"{down}/{across}" for across in range(100)] for down in range(100)]
+    files, started = as_files(spark, {"t": pdf(table(0, 2000, rows))}), time.perf_counter()
+    lines = jobs.Conversion().records(files).first().full_markdown.split("\n")
+    assert time.perf_counter() - started < 10
+    assert lines[2:] == [f"| {' | '.join(row)} |" for row in rows[1:]]
+
+
+def test_scanned_pages_are_reported(spark, tmp_path):
+    cover, image = [text(0, 0, "Cover")], [b"/Im1 Do"]
+    contents = {"mixed": pdf(cover, image, cover + image, table(0, 99, [[""]])), "scan": pdf(image)}
+    files = as_files(spark, contents | {"a/blank": pdf([]), "no page": pdf(), "other": b"?"})
+    files.write.parquet(f"{tmp_path}/pdf_files.parquet")
+    coverage = queries.pdf_page_coverage(spark, str(tmp_path))
+    assert rows_of(coverage.selectExpr("path", "page", "status", "error != ''")) == [
+        ("a/blank", 1, "blank", None),
+        *(("mixed", n, it, None) for n, it in enumerate(["text", "scanned", "mixed", "blank"], 1)),
+        ("no page", None, "unreadable", True),
+        ("other", None, "unreadable", True),
+        ("scan", 1, "scanned", None),
+    ]
+    converted = jobs.Conversion().records(files).where("converted")
+    assert rows_of(converted, "path", "unread_pages") == [("mixed", [2])]
+
+
+def test_a_remote_folder_is_listed_like_a_mounted_one(spark, folder):
+    link = "fs.viewfs.mounttable.listed.link./files"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, f"file://{folder}")
+    assert rows_of(list_files(spark, "viewfs://listed/files")) == rows_of(list_files(spark, folder))
+
+
+def test_a_changed_file_gives_new_figures_and_no_other_is_asked_about(spark, database, tmp_path):
+    summariser, summaries = counted(spark, standins.lead_summariser(SUMMARY_INSTRUCTION))
+    names, adder = jobs.ExtractionTables.in_database(database), standins.column_adder()
+
+    def run_with(figure):
+        for name, value in (("steady.pdf", "7"), ("moving.pdf", figure)):
+            (tmp_path / name).write_bytes(pdf(table(56, 700, [["Profits"], [value]])))
+        rows = jobs.folder_to_financial_rows(spark, str(tmp_path), names, summariser, adder)
+        return rows_of(rows, "profits"), summaries.value, spark.table(names.conversions).count()
+
+    assert run_with("010") == ([(7,), (10,)], 2, 2)
+    assert run_with("999") == ([(7,), (999,)], 3, 3)
+    assert run_with("010") == ([(7,), (10,)], 3, 3)
+
+
+@pytest.mark.parametrize("saved_batches", [1, 4], ids=["converting", "asking"])
+def test_a_stop_half_way_repeats_one_batch(spark, database, tmp_path, monkeypatch, saved_batches):
+    opened = spark.sparkContext.accumulator(0)
+
+    def counting(options):
+        convert = text_layer_converter(options)
+        return lambda content: opened.add(1) or convert(content)
+
+    for number in range(60):
+        (tmp_path / f"{number}.pdf").write_bytes(pdf_samples.REPORT)
+    summariser, summaries = counted(spark, standins.lead_summariser(SUMMARY_INSTRUCTION))
+    names, adder = jobs.ExtractionTables.in_database(database), standins.column_adder()
+    job = spark, str(tmp_path), names, summariser, adder, jobs.Conversion(counting)
+    stop_once(monkeypatch, StoredTable, "append", after=saved_batches)
+    with pytest.raises(InterruptedError):
+        jobs.folder_to_financial_rows(*job, batch_size=20)
+    assert 0 < (opened.value + summaries.value) % 60 < 30
+    assert jobs.folder_to_financial_rows(*job, batch_size=20).count() == 60 * len(ENTRIES)
+    assert opened.value == summaries.value == 60
+
+
+def test_one_statement_asks_both_models_once_per_readable_file(spark, odd_tables):
+    add_up = standins.column_adder().connect()
+
+    def wrapping(request):
+        assert request.response_schema["properties"]["result"]["required"][2] == "table_summary"
+        return f'{{"result": {add_up(request)}}}'
+
+    extractor, calls = counted(spark, Model("wrapping", lambda: wrapping))
+    rows = queries.sql_document_extraction(spark, odd_tables, extractor=extractor)
+    assert rows_of(rows, "path", "ai_summary", "total_profits", "table_summary") == per_file(
+        (" ".join(FULL_MARKDOWN.split()[:40]), 0.3, ENTRIES), ("Just text", 0, []), [None] * 3
+    )
+    assert "result" not in rows.where("total_profits = 0").first().asset_financials
+    assert calls.value == 4
+
+
+def test_structured_replies_in_a_schema_of_the_callers(spark, odd_tables):
+    model = Model("fixed", lambda: lambda request: '{"currency": "EUR"}')
+    replies = queries.model_structured(spark, odd_tables, model, "currency string")
+    assert rows_of(replies, "path", "currency") == per_file(["EUR"], ["EUR"])

@@ -54,3 +54,7 @@ def test_each_task_trims_its_own_share_of_a_sample(plan_of):
 
 def test_table_recognition_shuffles_once(plan_of):
     assert plan_of("table_structure_recognition").count("Exchange hashpartitioning") == 1
+
+
+def test_scanned_cells_are_reduced_once(plan_of):
+    assert plan_of("doc_table_cells").count("ocr_elements.parquet") == 1

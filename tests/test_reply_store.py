@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import rows_of, stop_once
 from tetralake.functions.dates import DAY_MS
+from tetralake.operators.documents import financials
 from tetralake.plans.documents.jobs import ReplyStore, load_replies_by_day
+from tetralake.plans.documents.queries import scans_to_financial_rows
 from tetralake.sources.tables import SCHEMAS, local_table
 
 
@@ -46,3 +48,31 @@ def test_a_restart_quarantines_nothing_twice(store, load, monkeypatch):
     load(reply(1, 5, "a"), refusal, refusal)
     assert rows_of(store.quarantine.read()) == [(*refusal, "malformed")]
     assert rows_of(store.current.read(), "reply_id") == [(1,)]
+
+
+def test_sums_too_large_for_decimals_are_flagged(spark):
+    def stating(path, *amounts):
+        entries = [{"profits": amount} for amount in amounts]
+        text = json.dumps({"total_expenditures": 0, "total_profits": 0, "table_summary": entries})
+        return 1, path, None, 0, text
+
+    rows = [stating("huge", 1e30, 1e30), stating("usual", 0.1, 0.2)]
+    validated = financials.validate(local_table(spark, rows, SCHEMAS["extraction_replies"]))
+    totals = rows_of(financials.totals_with_gaps(validated), "summed_profits", "overflowed")
+    assert totals == [(0.3, False), (2e30, True)]
+
+
+def test_a_late_word_of_a_scan_changes_its_figures(spark, database, tmp_path):
+    def element(number, kind, row, text=None):
+        box = {"x0": 0, "x1": 50, "y0": 20 * row, "y1": 20 * row + 20}
+        place = {"page": 1, "block_index": 0, "row_index": row, "col_index": 0}
+        return {"element_id": number, "path": "scan", "kind": kind, "text": text} | box | place
+
+    def profits_after(*elements):
+        delivery = local_table(spark, elements, SCHEMAS["ocr_elements"])
+        delivery.write.parquet(f"{tmp_path}/ocr_elements.parquet", mode="append")
+        return rows_of(scans_to_financial_rows(spark, str(tmp_path), database=database), "profits")
+
+    words = element(3, "word", 0, "Profits"), element(4, "word", 1, "10")
+    assert profits_after(*(element(row, "cell", row) for row in range(3)), *words) == [(10,)]
+    assert profits_after(element(5, "word", 2, "989")) == [(999,)]

@@ -5,29 +5,34 @@ step in Python, and the place to plug in a full PDF or OCR engine.
 """
 
 import time
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tetralake.models.calls import describe_error
 from tetralake.operators.relational import lookup
-from tetralake.sources.pdf import UnreadablePdf, read_drawings
+from tetralake.sources.pdf import MAX_STREAM_BYTES, UnreadablePdf, read_drawings
 from tetralake.sources.scratch import materialize
 
 Box = tuple[float, float, float, float]
 
 _FILES_PER_BATCH = 64
 _BLOCK = pa.struct(dict.fromkeys(("x", "y", "font_size"), pa.float64()) | {"text": pa.string()})
-_BOX = pa.struct(dict.fromkeys(("left", "bottom", "right", "top"), pa.float64()))
-_PAGE = pa.struct({"blocks": pa.list_(_BLOCK), "tables": pa.list_(pa.list_(_BOX))})
+_CELL = pa.struct({"left": pa.float64(), "top": pa.float64(), "blocks": pa.list_(pa.int32())})
+_PAGE = pa.struct(
+    {"blocks": pa.list_(_BLOCK), "tables": pa.list_(pa.list_(_CELL)), "has_image": pa.bool_()}
+)
 _CONVERTED = pa.schema(
     {"path": pa.string(), "pages": pa.list_(_PAGE), "seconds": pa.float64(), "error": pa.string()}
+    | {"content_digest": pa.string()}
 )
 
 
@@ -41,6 +46,8 @@ class ConversionOptions:
     """Find tables and their cells."""
     cell_matching: bool = True
     """Move the text inside a cell's box into that cell; otherwise it stays running text."""
+    max_stream_bytes: int = MAX_STREAM_BYTES
+    """Guards a task's memory: a file with a stream that inflates to more gets an error."""
 
 
 class Page(NamedTuple):
@@ -50,6 +57,7 @@ class Page(NamedTuple):
     """`(x, y, font size, text)` in any order."""
     tables: list[list[Box]]
     """For each table, the `(left, bottom, right, top)` of its cells."""
+    has_image: bool = False
 
 
 Converter = Callable[[ConversionOptions], Callable[[bytes], list[Page]]]
@@ -68,10 +76,13 @@ def text_layer_converter(options: ConversionOptions) -> Callable[[bytes], list[P
 
 
 def text_layer(content: bytes, options: ConversionOptions) -> list[Page]:
-    return [
-        Page(page.texts, _linked_by_corners(page.rectangles) if options.table_structure else [])
-        for page in read_drawings(content)
-    ]
+    def tables(rectangles: list[Box]) -> list[list[Box]]:
+        return _linked_by_corners(rectangles) if options.table_structure else []
+
+    drawings = read_drawings(content, options.max_stream_bytes)
+    if not drawings:
+        raise UnreadablePdf("the file has no page")
+    return [Page(page.texts, tables(page.rectangles), bool(page.pictures)) for page in drawings]
 
 
 def has_text(pages: list[Page]) -> bool:
@@ -83,30 +94,38 @@ def convert_files(
     converter: Converter = text_layer_converter,
     options: ConversionOptions = ConversionOptions(),
 ) -> DataFrame:
-    """`(path, pages, seconds, error)` for each `(path, content)`, with one converter per task.
+    """`(path, pages, seconds, error, content_digest)` for each `(path, content)`.
 
-    A file that cannot be converted has only an `error`. Its bytes go no further than this step.
+    Each task builds one converter. A file that cannot be converted has an `error` in place of
+    pages. Its bytes go no further than this step.
     """
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = converter(options)
 
-        def record(path: str, content: bytes | None) -> dict:
+        def outcome(content: bytes | None) -> dict:
             started = time.perf_counter()
             try:
                 if content is None:
                     raise OSError("the file could not be read")
-                pages = convert(content)
+                pages = [_with_cells(Page(*page)) for page in convert(content)]
             except Exception as error:
-                return {"path": path, "error": describe_error(error)}
-            return {"path": path, "pages": pages, "seconds": time.perf_counter() - started}
+                return {"error": describe_error(error)}
+            return {"pages": pages, "seconds": time.perf_counter() - started}
 
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                 some = batch.slice(start, _FILES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([record(**file) for file in some], _CONVERTED)
+                records = [file | outcome(file["content"]) for file in some]
+                yield pa.RecordBatch.from_pylist(records, _CONVERTED)
+
+    identified = files.select("path", "content", content_digest())
+    return identified.mapInArrow(convert_all, from_arrow_schema(_CONVERTED))
+
 
-    return files.select("path", "content").mapInArrow(convert_all, from_arrow_schema(_CONVERTED))
+def content_digest() -> Column:
+    """Tells the versions of a file apart. It is empty for one that could not be read."""
+    return F.coalesce(F.sha2("content", 256), F.lit("")).alias("content_digest")
 
 
 def take_stock(files: DataFrame) -> DataFrame:
@@ -123,6 +142,34 @@ def take_stock(files: DataFrame) -> DataFrame:
     return lookup(facts, copies, ["digest"], "left").drop("digest")
 
 
+def _with_cells(page: Page) -> tuple:
+    """The page with each cell as its upper left corner and the blocks that start in its box.
+
+    Of a table's boxes with one corner, such as a cell and a frame, only the smallest is a cell.
+    Blocks are found by bisection, first for a row and then for a cell.
+    """
+    by_height = sorted((y, x, nth) for nth, (x, y, *_) in enumerate(page.blocks))
+
+    def between(places: list[tuple], low: float, high: float) -> list[tuple]:
+        return places[bisect_left(places, (low,)) : bisect_left(places, (high,))]
+
+    @cache
+    def row(bottom: float, top: float) -> list[tuple]:
+        return sorted(place[1:] for place in between(by_height, bottom, top))
+
+    def extent(box: Box) -> tuple[float, float]:
+        return round((box[2] - box[0]) * (box[3] - box[1]), 6), box[2] - box[0]
+
+    def cells(boxes: list[Box]) -> list[tuple]:
+        smallest = {(box[0], box[3]): box for box in sorted(boxes, key=extent, reverse=True)}
+        return [
+            (left, top, [nth for _, nth in between(row(bottom, top), left, right)])
+            for left, bottom, right, top in smallest.values()
+        ]
+
+    return page.blocks, [cells(boxes) for boxes in page.tables if boxes], page.has_image
+
+
 def _linked_by_corners(rectangles: list[Box]) -> list[list[Box]]:
     """Group the distinct rectangles of one page that are connected through shared corners."""
 

@@ -81,14 +81,19 @@ def current_replies(validated: DataFrame) -> DataFrame:
 
 
 def totals_with_gaps(current: DataFrame) -> DataFrame:
-    """Compare the totals that each reply states with the sums of its own entries, to the cent."""
-    sums, gaps = [], []
+    """Compare the totals that each reply states with the sums of its own entries, to the cent.
+
+    `overflowed` flags a reply whose amounts reach 1e25, and so were added as doubles.
+    """
+    sums, gaps = {}, {}
     for figure, gap in zip(FIGURES, ("expenditure_gap", "profit_gap")):
         amounts = F.array_compact(f"table_summary.{figure}")
         shortfall = F.array_append(F.transform(amounts, lambda it: -it), F.col(f"total_{figure}"))
-        sums.append(_exact_sum(amounts, decimals=2).alias(f"summed_{figure}"))
-        gaps.append(_exact_sum(shortfall, decimals=2).alias(gap))
-    return current.select("path", "reply_id", "total_expenditures", "total_profits", *sums, *gaps)
+        sums[f"summed_{figure}"] = _decimal_sum(amounts, decimals=2)
+        gaps[gap] = _decimal_sum(shortfall, decimals=2)
+    stated = "path", "reply_id", "total_expenditures", "total_profits"
+    added = (total.alias(name) for name, total in (sums | gaps).items())
+    return _unpack_sums(current.select(*stated, *added), [*sums, *gaps])
 
 
 def quality_by_model(validated: DataFrame) -> DataFrame:
@@ -114,10 +119,12 @@ def audit_against_scans(current: DataFrame, elements: DataFrame) -> DataFrame:
     """Compare each reply's entries with the column sums of the scanned tables themselves.
 
     The `verdict` per table is 'match', 'differs', 'missed' by the reply or 'invented' by it.
-    `current` is read twice, so pass saved rows.
+    `overflowed` flags sums that reach 1e25, and so were added as doubles. `current` is read twice,
+    so pass saved rows.
     """
     sums = (_column_sum(F.col("grid"), figure).alias(f"scan_{figure}") for figure in FIGURES)
     scanned = scans.per_table(elements, *sums, F.lit(True).alias("in_scan"))
+    scanned = _unpack_sums(scanned, [f"scan_{figure}" for figure in FIGURES])
     scanned = lookup(scanned, current, ["path"], "left_semi")
     stated = (
         table_entries(current.join(elements.select("path").distinct(), "path", "left_semi"), "path")
@@ -139,8 +146,15 @@ def audit_against_scans(current: DataFrame, elements: DataFrame) -> DataFrame:
     )
 
 
-def _exact_sum(amounts: Column, decimals: int = 12) -> Column:
-    """Add up an array of numbers in decimal, or in doubles if they are too large for that."""
+def _unpack_sums(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Replace the named results of `_decimal_sum` by their values, and add one flag for all."""
+    flagged = F.expr(" OR ".join(f"{name}.overflowed IS TRUE" for name in names))
+    values = {name: F.col(name)["value"] for name in names}
+    return rows.withColumns(values | {"overflowed": flagged})
+
+
+def _decimal_sum(amounts: Column, decimals: int = 12) -> Column:
+    """`(value, overflowed)`: the sum to twelve decimal places, or in doubles if that overflows."""
     money = "decimal(37, 12)"
 
     def add(total: Column, amount: Column) -> Column:
@@ -148,7 +162,12 @@ def _exact_sum(amounts: Column, decimals: int = 12) -> Column:
 
     exact = F.aggregate(amounts, F.lit(0).cast(money), add)
     rough = F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount.cast("double"))
-    return F.coalesce(F.round(exact, decimals).cast("double"), rough)
+
+    def flagged(total: Column) -> Column:
+        value = F.coalesce(F.round(total, decimals).cast("double"), rough)
+        return F.struct(value.alias("value"), total.isNull().alias("overflowed"))
+
+    return let(exact, flagged)
 
 
 def _column_sum(grid: Column, title: str) -> Column:
@@ -161,7 +180,7 @@ def _column_sum(grid: Column, title: str) -> Column:
         rows = F.filter(grid, lambda row, nth: (nth > 0) & ~says(row[0], "total"))
         cells = F.transform(rows, lambda row: F.translate(strip(F.get(row, column)), ",", ""))
         numbers = F.filter(cells, lambda cell: cell.rlike(r"\A-?\d+(\.\d+)?\z"))
-        return let(numbers, lambda it: F.when(F.size(it) > 0, _exact_sum(it)))
+        return let(numbers, lambda it: F.when(F.size(it) > 0, _decimal_sum(it)))
 
     is_wanted = F.transform(grid[0], lambda cell: says(cell, title))
     return let((F.array_position(is_wanted, True) - 1).cast("int"), add_up)

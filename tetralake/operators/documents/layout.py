@@ -41,7 +41,11 @@ def table_cells(converted: DataFrame) -> DataFrame:
 
 
 def document_records(converted: DataFrame, cell_matching: bool = True) -> DataFrame:
-    """One record per file: name, page count, markdown of everything and of the tables, or error."""
+    """One record per file: name, page count, markdown of everything and of the tables, or error.
+
+    `unread_pages` numbers the pages that have an image but yielded no text.
+    """
+    unread = F.transform("pages", lambda page, nth: F.when(_status(page) == "scanned", nth + 1))
     pages = F.transform("pages", lambda page: _page_items(page, cell_matching))
     tables = F.filter("items", lambda item: item["is_table"])
     return with_computed(converted, "items", F.flatten(pages)).select(
@@ -53,30 +57,47 @@ def document_records(converted: DataFrame, cell_matching: bool = True) -> DataFr
         labelled_tables(tables["markdown"]).alias("tables_markdown"),
         F.col("seconds").alias("total_conversion_time_secs"),
         "error",
+        F.array_compact(unread).alias("unread_pages"),
+        "content_digest",
+    )
+
+
+def page_coverage(converted: DataFrame) -> DataFrame:
+    """`(path, page, status, error)`, where a page is 'text', 'scanned', 'mixed' or 'blank'.
+
+    A file that could not be opened has one row, which is 'unreadable' and has no page.
+    """
+    statuses = F.posexplode_outer(F.transform("pages", _status)).alias("nth", "status")
+    return converted.select("path", statuses, "error").selectExpr(
+        "path", "nth + 1 AS page", "coalesce(status, 'unreadable') AS status", "error"
     )
 
 
+def _status(page: Column) -> Column:
+    shows_text = F.exists(page["blocks"], lambda block: block["text"] != "")
+    with_image = F.when(shows_text, "mixed").otherwise("scanned")
+    return F.when(page["has_image"], with_image).when(shows_text, "text").otherwise("blank")
+
+
 def _in_reading_order(blocks: Column) -> Column:
     keyed = F.transform(blocks, lambda b, drawn: F.struct(-b["y"], b["x"], drawn, b.alias("block")))
     return F.sort_array(keyed)["block"]
 
 
-def _starts_in(block: Column, box: Column) -> Column:
-    x, y = block["x"], block["y"]
-    return (y >= box["bottom"]) & (y < box["top"]) & (x >= box["left"]) & (x < box["right"])
-
-
 def _tables(page: Column, cell_matching: bool) -> Column:
     """A page's tables in reading order, each with its upper left corner and its cells."""
 
-    def table(boxes: Column, blocks: Column) -> Column:
+    def text_in(box: Column) -> Column:
+        inside = _in_reading_order(_blocks_at(page, F.sort_array(box["blocks"])))
+        return F.array_join(inside["text"], " ") if cell_matching else F.lit("")
+
+    def table(boxes: Column) -> Column:
         def with_edges(edges: Column) -> Column:
             def cell(box: Column) -> Column:
-                inside = F.filter(blocks, lambda b: _starts_in(b, box) & F.lit(cell_matching))
                 return F.struct(
                     (F.array_position(edges[0], -box["top"]) - 1).cast("int").alias("row_index"),
                     (F.array_position(edges[1], box["left"]) - 1).cast("int").alias("col_index"),
-                    F.array_join(inside["text"], " ").alias("text"),
+                    text_in(box).alias("text"),
                 )
 
             corner = edges[0][0].alias("depth"), edges[1][0].alias("x")
@@ -86,11 +107,11 @@ def _tables(page: Column, cell_matching: bool) -> Column:
         distinct = (F.sort_array(F.array_distinct(edge)) for edge in (depths, boxes["left"]))
         return let(F.array(*distinct), with_edges)
 
-    with_cells = F.filter(page["tables"], lambda boxes: F.size(boxes) > 0)
-    return let(
-        _in_reading_order(page["blocks"]),
-        lambda blocks: F.sort_array(F.transform(with_cells, lambda boxes: table(boxes, blocks))),
-    )
+    return F.sort_array(F.transform(page["tables"], table))
+
+
+def _blocks_at(page: Column, places: Column) -> Column:
+    return F.transform(places, lambda nth: page["blocks"][nth])
 
 
 def _page_items(page: Column, cell_matching: bool) -> Column:
@@ -101,14 +122,11 @@ def _page_items(page: Column, cell_matching: bool) -> Column:
         named = (value.alias(name) for name, value in fields.items())
         return F.struct(*named, markdown.alias("markdown"))
 
-    def outside(boxes: Column) -> Column:
-        def is_free(block: Column) -> Column:
-            return ~(F.lit(cell_matching) & F.exists(boxes, lambda box: _starts_in(block, box)))
-
-        return F.filter(page["blocks"], is_free)
-
+    free = F.transform(page["blocks"], lambda _, nth: nth)
+    if cell_matching:
+        free = F.array_except(free, F.flatten(F.flatten(page["tables"])["blocks"]))
     texts = F.transform(
-        let(F.flatten(page["tables"]), outside),
+        _blocks_at(page, free),
         lambda block, nth: item(-block["y"], block["x"], False, nth, _block_markdown(block)),
     )
     tables = F.transform(

@@ -5,8 +5,8 @@ shared by many tasks. The engine is the caller's: a function, built once per tas
 image to its words in reading order.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -92,9 +92,11 @@ def ocr_converter(engine: Engine) -> Converter:
 
         def convert(content: bytes) -> list[Page]:
             pages = text_layer(content, options)
-            for scan in read_scans(content) if recognise else ():
-                words = recognise(_grey(*scan.image))
-                pages[scan.page - 1].blocks.extend(_line_blocks(scan, words))
+            for scan in read_scans(content, options.max_stream_bytes) if recognise else ():
+                # A page whose image cannot be taken out stays among the unread pages.
+                with suppress(UnreadablePdf):
+                    image = _grey(*scan.read_image())
+                    pages[scan.page - 1].blocks.extend(_line_blocks(scan, image, recognise(image)))
             if not has_text(pages):
                 raise UnreadablePdf("no text was found")
             return pages
@@ -104,54 +106,29 @@ def ocr_converter(engine: Engine) -> Converter:
     return start
 
 
-def template_engine(glyphs: Mapping[str, np.ndarray]) -> Engine:
-    """A baseline for clean machine print in a known typeface, whose characters do not touch.
-
-    `glyphs` has the ink of each character, as high as a line. Blank rows separate lines, blank
-    columns separate characters, and each character is read as the glyph it differs least from.
-    """
-    characters, shapes = list(glyphs), np.array([_shape(ink) for ink in glyphs.values()])
-
-    def start() -> Callable[[np.ndarray], list[Word]]:
-        @lru_cache(maxsize=100_000)
-        def read(columns: bytes, height: int) -> tuple[str, float]:
-            mark = np.frombuffer(columns, bool).reshape(-1, height).T
-            differences = np.abs(shapes - _shape(mark)).mean(axis=1)
-            return characters[differences.argmin()], max(1 - 2 * float(differences.min()), 0)
-
-        def read_line(ink: np.ndarray, top: int) -> Iterator[Word]:
-            columns, height = ink.T.tobytes(), len(ink)
-            marks = _runs(ink.any(axis=0))
-            for word in _split_where(marks, lambda last, mark: mark[0] - last[1] > height / 2):
-                found = [read(columns[a * height : b * height], height) for a, b in word]
-                text, scores = zip(*found)
-                yield Word("".join(text), word[0][0], top, word[-1][1], top + height, min(scores))
-
-        def recognise(image: np.ndarray) -> list[Word]:
-            ink = image < 128
-            lines = (read_line(ink[top:bottom], top) for top, bottom in _runs(ink.any(axis=1)))
-            return [word for line in lines for word in line]
-
-        return recognise
-
-    return start
-
-
 def _take_out_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def image_row(scan: Scan) -> dict:
+        try:
+            return scan._asdict() | {"image": scan.read_image()}
+        except Exception as error:
+            return {"page": scan.page, "error": describe_error(error)}
+
+    def rows(content: bytes) -> Iterator[dict]:
+        try:
+            yield from map(image_row, read_scans(content))
+        except Exception as error:
+            yield {"error": describe_error(error)}
+
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                scans = [scan._asdict() | {"path": path} for scan in read_scans(content.as_py())]
-            except Exception as error:
-                scans = [{"path": path, "error": describe_error(error)}]
-            if scans:
-                yield pa.RecordBatch.from_pylist(scans, _SCAN)
+            for row in rows(content.as_py()):
+                yield pa.RecordBatch.from_pylist([row | {"path": path}], _SCAN)
 
 
-def _line_blocks(scan: Scan, words: list[Word]) -> Iterator[tuple[float, float, float, str]]:
+def _line_blocks(scan: Scan, image: np.ndarray, words: list[Word]) -> Iterator[tuple]:
     """Join the words that follow each other from left to right, and place them on the page."""
-    across, down = scan.width / scan.image[0], scan.height / scan.image[1]
-    for line in _split_where(words, lambda last, word: word.x0 < last.x0 or word.y0 >= last.y1):
+    across, down = scan.width / image.shape[1], scan.height / image.shape[0]
+    for line in split_where(words, lambda last, word: word.x0 < last.x0 or word.y0 >= last.y1):
         first = line[0]
         x, y = scan.left + first.x0 * across, scan.page_height - scan.top - first.y1 * down
         yield x, y, (first.y1 - first.y0) * down, " ".join(word.text for word in line)
@@ -166,22 +143,10 @@ def _grey(width: int, height: int, bits: int, data: bytes) -> np.ndarray:
     return rows.reshape(height, width, -1).mean(axis=2).astype(np.uint8)
 
 
-def _runs(inked: np.ndarray) -> list[list[int]]:
-    """The `(start, end)` of each run of true values."""
-    padded = np.concatenate(([False], inked, [False]))
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
-
-
-def _split_where(items: list, are_apart: Callable[..., bool]) -> list[list]:
+def split_where(items: list, are_apart: Callable[..., bool]) -> list[list]:
     groups = []
     for item in items:
         if not groups or are_apart(groups[-1][-1], item):
             groups.append([])
         groups[-1].append(item)
     return groups
-
-
-def _shape(ink: np.ndarray, size: int = 15) -> np.ndarray:
-    """The ink stretched over a square, followed by its proportions."""
-    rows, columns = (np.arange(size) * length // size for length in ink.shape)
-    return np.append(ink[np.ix_(rows, columns)], [ink.shape[1] / ink.shape[0]] * size)

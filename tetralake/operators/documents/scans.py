@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tetralake.functions.markdown import BLOCK_SEPARATOR, cell_grid, labelled_tables, pipe_table
 from tetralake.functions.text import file_stem, ordered_concat, squeeze
 from tetralake.operators.relational import lookup
+from tetralake.sources.scratch import materialize
 
 TEXT_KINDS = ("heading", "paragraph", "list_item")
 
@@ -26,7 +27,9 @@ _STRIPS = 4096
 
 def table_cells(elements: DataFrame) -> DataFrame:
     """One row per cell, with its table's number in the document and the words in its box."""
-    return lookup(_filled_cells(elements), _table_numbers(elements), _TABLE).select(
+    boxes = _cell_boxes(elements)
+    numbers = _numbered(boxes.select(*_TABLE).distinct())
+    return lookup(_filled_cells(elements, boxes), numbers, _TABLE).select(
         "path", "table_index", "row_index", "col_index", "page", "text"
     )
 
@@ -34,14 +37,13 @@ def table_cells(elements: DataFrame) -> DataFrame:
 def table_grids(elements: DataFrame) -> DataFrame:
     """One row per table: `path`, `page`, `block_index` and its `grid` of cell texts."""
     cells = F.collect_list(F.struct("row_index", "col_index", "text")).alias("cells")
-    tables = _filled_cells(elements).groupBy(*_TABLE).agg(cells)
+    tables = _filled_cells(elements, _cell_boxes(elements)).groupBy(*_TABLE).agg(cells)
     return tables.select(*_TABLE, cell_grid(F.col("cells")).alias("grid"))
 
 
 def per_table(elements: DataFrame, *values: Column) -> DataFrame:
     """`path`, `table_index` and the given expressions over each table's `grid`."""
-    tables = table_grids(elements).select(*_TABLE, *values)
-    return tables.join(_table_numbers(elements), _TABLE).drop("page", "block_index")
+    return _numbered(table_grids(elements).select(*_TABLE, *values)).drop("page", "block_index")
 
 
 def tables_markdown(elements: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def scan_quality(elements: DataFrame) -> DataFrame:
         F.sum("confidence").alias("confidence"),
         F.count("confidence").alias("rated_words"),
     )
-    tables = _filled_cells(elements).groupBy(*_TABLE)
+    tables = _filled_cells(elements, _cell_boxes(elements)).groupBy(*_TABLE)
     tables = tables.agg(F.expr("count_if(words = 0) AS empty"), F.sum("words").alias("matched"))
     return (
         pages.unionByName(tables, allowMissingColumns=True)
@@ -119,17 +121,10 @@ def scan_quality(elements: DataFrame) -> DataFrame:
     )
 
 
-def _table_numbers(elements: DataFrame) -> DataFrame:
-    """The `table_index` of each table. Per document, only one count per page comes together."""
-    tables = elements.where(_IS_CELL).select(*_TABLE).distinct()
-    on_page = F.row_number().over(Window.partitionBy("path", "page").orderBy("block_index"))
-    before = F.sum("count").over(Window.partitionBy("path").orderBy("page")) - F.col("count")
-    pages = tables.groupBy("path", "page").count().withColumn("before", before)
-    return (
-        tables.withColumn("on_page", on_page)
-        .join(pages, ["path", "page"])
-        .selectExpr(*_TABLE, "int(before + on_page - 1) AS table_index")
-    )
+def _numbered(tables: DataFrame) -> DataFrame:
+    """Add the `table_index` to narrow rows, one for each table."""
+    in_document = Window.partitionBy("path").orderBy("page", "block_index")
+    return tables.withColumn("table_index", F.row_number().over(in_document) - 1)
 
 
 def _with_every_path(blocks: DataFrame, elements: DataFrame) -> DataFrame:
@@ -146,23 +141,20 @@ def _in_strips(rows: DataFrame, top: str, bottom: str) -> DataFrame:
     return rows.withColumn("strip", reached).withColumn("strip", F.pmod("strip", F.lit(_STRIPS)))
 
 
-def _filled_cells(elements: DataFrame) -> DataFrame:
-    """Each cell with its `text` and its number of `words`.
+def _cell_boxes(elements: DataFrame) -> DataFrame:
+    """One saved row per cell position, with the `cell_id` and box of its lowest element id."""
+    edges = (f"nanvl(min_by({it}, element_id), NULL) AS {it}" for it in ("x0", "y0", "x1", "y1"))
+    positions = elements.where(_IS_CELL).groupBy(*_CELL)
+    return materialize(positions.agg(F.min("element_id").alias("cell_id"), *map(F.expr, edges)))
+
+
+def _filled_cells(elements: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each of the `_cell_boxes` with its `text` and its number of `words`.
 
-    A word belongs to the cell whose box holds its centre, without the right and lower edge. The
-    lowest element id wins, both among boxes for one position and among cells for one word.
+    A word belongs to the cell whose box holds its centre, without the right and lower edge. Among
+    several such cells, the lowest element id wins.
     """
-    edges = ("x0", "y0", "x1", "y1")
-    positions = elements.where(_IS_CELL)
-    boxes = (
-        positions.groupBy(*_CELL)
-        .agg(
-            F.min("element_id").alias("cell_id"),
-            *(F.expr(f"nanvl(min_by({edge}, element_id), NULL) AS {edge}") for edge in edges),
-        )
-        .where("x0 < x1 AND y0 < y1")
-        .transform(_in_strips, "y0", "y1")
-    )
+    boxes = _in_strips(positions.where("x0 < x1 AND y0 < y1"), "y0", "y1")
     centre = "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y"
     words = elements.where(_IS_WORD).selectExpr(
         "path", "page", "element_id", "text", "x0 AS left", *centre

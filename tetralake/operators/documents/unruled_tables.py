@@ -1,8 +1,9 @@
 """Finding tables from the positions of text alone, for pages without ruling lines.
 
-Blocks on one baseline form a line. Closely spaced lines of one font size, of which at least two
-have several blocks, form a table. Its fullest rows show where the columns are. Text that runs into
-further columns, or that sits halfway between two rows, is a merged cell.
+Blocks on one baseline form a line. Closely spaced lines, of which at least two have several
+blocks, form a table, unless they are columns of running text. The font size may change only where
+two lines agree on their columns, as below a header. The fullest rows show where the columns are.
+Text that runs into further columns, or that sits halfway between two rows, is a merged cell.
 
 Every step stays within a page, so all of them share one shuffle by `(path, page)`.
 """
@@ -16,6 +17,8 @@ from tetralake.functions.text import ordered_concat
 _BASELINE_TOLERANCE = 0.3
 _MAX_ROW_PITCH = 2.5
 _CHARACTER_WIDTH = 0.45
+# Lines are running text if more than this share of their blocks have this many words.
+_PROSE_SHARE, _PROSE_WORDS = 0.75, 4
 
 _PAGE = ["path", "page"]
 _TABLE = [*_PAGE, "run"]
@@ -64,19 +67,27 @@ def _lines(blocks: DataFrame) -> DataFrame:
 def _table_lines(lines: DataFrame) -> DataFrame:
     """The lines of tables, numbered by `run`. One single-block line may open or close a table."""
     downwards, table = Window.partitionBy(*_PAGE).orderBy("line"), Window.partitionBy(*_TABLE)
-    too_far = F.lag("y").over(downwards) - F.col("y") > _MAX_ROW_PITCH * F.col("size")
+    above = {f"{name}_above": F.lag(name).over(downwards) for name in ("y", "size", "pieces")}
+    aligned = """size(filter(pieces_above, upper -> exists(pieces,
+        lower -> upper.x < lower.end + size AND lower.x < upper.end + size)))"""
+    starts_run = f"""y_above - y > {_MAX_ROW_PITCH} * greatest(size, size_above)
+        OR (size != size_above AND (count < 2 OR {aligned} < 2))"""
+    wordy = F.filter("pieces.text", lambda it: F.regexp_count(it, F.lit(r"\S+")) >= _PROSE_WORDS)
     divided = F.when(F.col("count") > 1, F.col("line"))
+    wordy_share = F.when(F.col("count") > 1, F.size(wordy) / F.col("count"))
     return (
-        lines.withColumn("starts_run", too_far | (F.lag("size").over(downwards) != F.col("size")))
+        lines.withColumns(above)
+        .withColumn("starts_run", F.expr(starts_run))
         .withColumn("run", F.count_if("starts_run").over(downwards))
         .withColumns(
             {
                 "first": F.min(divided).over(table),
                 "last": F.max(divided).over(table),
+                "is_prose": F.avg(wordy_share).over(table) > _PROSE_SHARE,
                 "is_full": F.col("count") == F.max("count").over(table),
             }
         )
-        .where("first < last AND line BETWEEN first - 1 AND last + 1")
+        .where("first < last AND NOT is_prose AND line BETWEEN first - 1 AND last + 1")
     )
 
 
@@ -93,15 +104,24 @@ def _number_rows(lines: DataFrame) -> DataFrame:
 
 
 def _place_in_columns(pieces: DataFrame) -> DataFrame:
-    """A column starts a character before the leftmost of the full rows' blocks in it."""
+    """A column is as wide as the full rows' blocks in it, however they are aligned.
+
+    A block of another row takes the columns that it overlaps, or else the nearest one.
+    """
     in_column = Window.partitionBy(*_TABLE, "nth")
-    left = F.min(F.expr("IF(is_full, piece.x - size, NULL)")).over(in_column)
-    first, last = (
-        F.expr(f"greatest(size(filter(lefts, edge -> edge <= {x})) - 1, 0)")
-        for x in ("piece.x", "piece.end - size")
-    )
+    left = F.min(F.expr("IF(is_full, piece.x, NULL)")).over(in_column).alias("left")
+    right = F.max(F.expr("IF(is_full, piece.end, NULL)")).over(in_column).alias("right")
+    columns = F.collect_set(F.when(F.col("is_full"), F.col("column")))
+    begun = "greatest(size(filter(columns, it -> it.left - size <= piece.x)) - 1, 0)"
+    # A block that starts in the gap after a column may be a long, right-aligned one of the next.
+    leans_on = """piece.x - columns[begun].right
+        > greatest(get(columns, begun + 1).left - piece.end, 0)"""
+    first = f"IF(is_full, nth, begun + int(begun + 1 < size(columns) AND {leans_on}))"
+    reached = "size(filter(columns, it -> it.left <= piece.end))"
     return (
-        pieces.withColumn("left", left)
-        .withColumn("lefts", F.collect_set("left").over(Window.partitionBy(*_TABLE)))
-        .withColumns({"col_index": first, "col_span": F.greatest(last - first + 1, F.lit(1))})
+        pieces.withColumn("column", F.struct(left, right))
+        .withColumn("columns", F.sort_array(columns.over(Window.partitionBy(*_TABLE))))
+        .withColumn("begun", F.expr(begun))
+        .withColumn("col_index", F.expr(first))
+        .withColumn("col_span", F.expr(f"IF(is_full, 1, greatest({reached} - col_index, 1))"))
     )

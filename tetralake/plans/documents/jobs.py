@@ -1,6 +1,7 @@
 """Document jobs: converting a folder, extracting figures and keeping the results in tables.
 
-Conversions and model calls are expensive, so each is saved before anything reads it.
+Conversions and model calls are expensive, so each is saved before anything reads it. A backlog is
+saved in batches of about `batch_size` documents, and a stop loses one batch at most.
 """
 
 import logging
@@ -10,21 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralake.functions.dates import DAY_MS
-from tetralake.models.calls import Model
+from tetralake.models.calls import Model, register_model
 from tetralake.operators.documents import block_kinds, financials, layout, summaries
 from tetralake.operators.documents.conversion import (
     ConversionOptions,
     Converter,
+    content_digest,
     convert_files,
     text_layer_converter,
 )
-from tetralake.operators.relational import spread
+from tetralake.operators.relational import in_batches, rebalance
 from tetralake.sources.folders import list_files, read_files, read_folder
 from tetralake.sources.scratch import materialize
-from tetralake.sources.stored import KeyedTable, StoredTable
+from tetralake.sources.stored import KeyedTable, StoredTable, checked_name
 
 log = logging.getLogger(__name__)
 
+BATCH_SIZE = 20_000
+_LISTED = ["path", "size_bytes", "modified_ms"]
+_ASK_BOTH_MODELS = """
+    SELECT path, document, full_markdown,
+           summariser(:summary_instruction || full_markdown) AS summary,
+           extractor(:extraction_instruction || tables_markdown, CAST(NULL AS STRUCT<
+               result: STRUCT<
+                   total_expenditures: DOUBLE,
+                   total_profits: DOUBLE,
+                   table_summary: ARRAY<STRUCT<
+                       table_index: INT, expenditures: DOUBLE, profits: DOUBLE, notes: STRING>>>>)
+           ) AS extraction
+    FROM IDENTIFIER(:conversions)"""
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -49,20 +65,61 @@ def convert_folder(
 
 
 def convert_new_files(
-    spark: SparkSession, folder: str, table: str, conversion: Conversion = Conversion()
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    conversion: Conversion = Conversion(),
+    batch_size: int = BATCH_SIZE,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """Add a record, with a `run_number`, for each file in `folder` that has none in `table`.
 
-    Finished files, failed ones included, are not even opened. A run is saved whole or not at all.
+    Finished files, failed ones included, are not even opened. An `inventory`, with the columns of
+    `list_files`, saves listing the folder.
     """
     saved = StoredTable(spark, table)
-    pending = saved.unsaved(list_files(spark, folder), "path")
-    if not saved.exists() or not pending.isEmpty():
-        records = conversion.records(read_files(pending, folder))
-        saved.append(records.withColumn("run_number", F.lit(saved.batch_count() + 1)))
+    listing = list_files(spark, folder) if inventory is None else inventory
+    _convert_in_batches(saved.unsaved(listing, "path"), folder, saved, conversion, batch_size)
     return saved.read()
 
 
+def convert_changed_files(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    conversion: Conversion = Conversion(),
+    batch_size: int = BATCH_SIZE,
+    inventory: DataFrame | None = None,
+) -> DataFrame:
+    """Like `convert_new_files`, but for new contents too; gives the records of the folder as it is.
+
+    A known file is opened only if its size or time differs, and converted only if its bytes do.
+    """
+    saved = StoredTable(spark, table)
+    if not saved.exists():
+        return convert_new_files(spark, folder, table, conversion, batch_size, inventory)
+    listing = list_files(spark, folder) if inventory is None else inventory
+    untouched = saved.read().join(listing, _LISTED, "left_semi").select("path", "content_digest")
+    touched = saved.unsaved(listing, *_LISTED).join(saved.read(), "path", "left_semi")
+    digests = untouched.union(read_files(touched, folder).select("path", content_digest()))
+    versions = materialize(listing.join(digests, "path", "left"))
+    pending = saved.unsaved(versions, "path", "content_digest")
+    _convert_in_batches(pending, folder, saved, conversion, batch_size)
+    records = saved.read().join(versions.selectExpr("path", "content_digest AS wanted"), "path")
+    return records.where("wanted IS NULL OR wanted = content_digest").drop("wanted")
+
+
+def _convert_in_batches(
+    pending: DataFrame, folder: str, saved: StoredTable, conversion: Conversion, batch_size: int
+) -> None:
+    if saved.exists() and pending.isEmpty():
+        return
+    earlier_runs = saved.exists() and saved.read().agg(F.max("run_number")).first()[0]
+    for listed in in_batches(pending.select(*_LISTED), "path", batch_size):
+        records = conversion.records(read_files(listed, folder)).join(listed, "path", "left")
+        saved.append(records.withColumn("run_number", F.lit((earlier_runs or 0) + 1)))
+
+
 def read_text_layer(files: DataFrame, unreadable_table: str) -> DataFrame:
     """The text blocks of `files`. Those that cannot be read are saved with their reason."""
     converted = materialize(convert_files(files, options=ConversionOptions(table_structure=False)))
@@ -93,10 +150,15 @@ def folder_to_financial_rows(
     summariser: Model,
     extractor: Model,
     conversion: Conversion = Conversion(),
+    batch_size: int = BATCH_SIZE,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
-    """Convert the files of a folder that are not saved yet, then `extract_financial_rows`."""
-    documents = convert_new_files(spark, folder, tables.conversions, conversion).where("converted")
-    return extract_financial_rows(documents, tables, summariser, extractor)
+    """`convert_changed_files`, and then `extract_financial_rows` from those that could be read."""
+    records = convert_changed_files(
+        spark, folder, tables.conversions, conversion, batch_size, inventory
+    )
+    documents = records.where("converted")
+    return extract_financial_rows(documents, tables, summariser, extractor, batch_size=batch_size)
 
 
 def extract_financial_rows(
@@ -105,34 +167,60 @@ def extract_financial_rows(
     summariser: Model,
     extractor: Model,
     retry_failures: bool = False,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Summarise each saved document, extract its figures, and save one row per table.
 
-    A restart asks about no document again. Documents with a failed call or a reply outside the
-    schema are listed in the table of failures, and asked about again only with `retry_failures`.
+    Replies are saved by path and a digest of the text, so a document is asked about again only
+    when it has changed. Those with a failed call or a reply outside the schema are listed in the
+    table of failures, and asked about again only with `retry_failures`.
     """
     spark = documents.sparkSession
     replies = StoredTable(spark, tables.replies)
     has_failed = F.expr("status != 'ok' OR summary_error IS NOT NULL")
     if retry_failures and replies.exists():
         replies.replace(replies.read().where(~has_failed))
-    pending = replies.unsaved(documents, "path")
-    pending = spread(pending.select("path", "document", "full_markdown", "tables_markdown"))
-    summarised = summaries.summarise(pending, "full_markdown", summariser)
-    answered = financials.extract(summarised, extractor)
-    replies.append(answered.drop("full_markdown", "tables_markdown", "prompt_chars"))
-
-    failed = replies.read().where(has_failed)
+    texts, version = ["full_markdown", "tables_markdown"], ["path", "input_digest"]
+    digest = F.sha2(F.to_json(F.struct(*texts)), 256).alias("input_digest")
+    inputs = documents.select("path", "document", *texts, digest)
+    for batch in in_batches(replies.unsaved(inputs, *version), "path", batch_size):
+        summarised = summaries.summarise(rebalance(batch), "full_markdown", summariser)
+        replies.append(financials.extract(summarised, extractor).drop(*texts, "prompt_chars"))
+
+    current = replies.read().join(inputs, version, "left_semi")
+    failed = current.where(has_failed)
     StoredTable(spark, tables.failures).replace(
         failed.select("path", "status", "asset_financials", "extraction_error", "summary_error")
     )
-    valid = replies.read().where("status = 'ok'")
+    valid = current.where("status = 'ok'")
     entries = financials.table_entries(valid, "path", "document", "ai_summary")
     rows = StoredTable(spark, tables.financial_rows)
     rows.replace(entries.select("path", "document", *financials.TABLE_ENTRY.names, "ai_summary"))
     return rows.read()
 
 
+def extract_by_sql(
+    spark: SparkSession, conversions: str, replies: str, summariser: Model, extractor: Model
+) -> DataFrame:
+    """Ask both models about every row of the table `conversions` in one SQL statement.
+
+    The outcomes, errors included, replace the table `replies`, and are parsed from there.
+    """
+    register_model(spark, "summariser", summariser)
+    register_model(spark, "extractor", extractor)
+    arguments = {
+        "conversions": checked_name(conversions),
+        "summary_instruction": summaries.SUMMARY_INSTRUCTION,
+        "extraction_instruction": financials.EXTRACTION_INSTRUCTION,
+    }
+    saved = StoredTable(spark, replies)
+    saved.replace(spark.sql(_ASK_BOTH_MODELS, args=arguments))
+    figures = F.from_json("extraction.text", financials.FINANCIAL_SCHEMA)
+    parsed = saved.read().withColumn("figures", figures)
+    answers = "summary.text AS ai_summary", "extraction.text AS asset_financials"
+    return parsed.selectExpr("path", "document", "full_markdown", *answers, "figures.*")
+
+
 class ReplyStore:
     """Each document's newest valid reply in one table, and all rejected replies in another."""
 

@@ -4,14 +4,25 @@ Where a query takes a model, it falls back on a deterministic stand-in.
 """
 
 from datetime import UTC, datetime
+from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tetralake.models import standins
 from tetralake.models.calls import Model
 from tetralake.operators.documents import block_kinds, financials, layout, scans, summaries
-from tetralake.operators.documents.conversion import ConversionOptions, convert_files, take_stock
+from tetralake.operators.documents.conversion import (
+    ConversionOptions,
+    Converter,
+    convert_files,
+    take_stock,
+    text_layer,
+    text_layer_converter,
+)
+from tetralake.operators.documents.ocr import Engine, recognise_scans
 from tetralake.operators.documents.unruled_tables import recognise_tables
 from tetralake.operators.relational import spread
 from tetralake.plans.documents import jobs
@@ -54,10 +65,32 @@ def src_binary_files(spark: SparkSession, sf_dir: str, pattern: str | None = Non
     return take_stock(read_folder(spark, _unpacked_folder(spark, sf_dir), pattern))
 
 
-def pdf_text_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pdf_text_blocks(
+    spark: SparkSession, sf_dir: str, unreadable_table: str | None = None
+) -> DataFrame:
     """Read the text layer of every PDF as positioned blocks in reading order."""
-    unreadable = f"{scratch_database(spark)}.unreadable_files"
-    return jobs.read_text_layer(_files(spark, sf_dir), unreadable)
+    unreadable_table = unreadable_table or f"{scratch_database(spark)}.unreadable_files"
+    return jobs.read_text_layer(_files(spark, sf_dir), unreadable_table)
+
+
+def pdf_page_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Say for every PDF page whether it has text, an image or both, so no scan goes unnoticed."""
+    opened = convert_files(
+        _files(spark, sf_dir),
+        lambda options: partial(text_layer, options=options),
+        ConversionOptions(table_structure=False),
+    )
+    return layout.page_coverage(opened)
+
+
+def ocr_scanned_pages(
+    spark: SparkSession, sf_dir: str, engine: Engine | str | None = None
+) -> DataFrame:
+    """Recognise the words on image-only PDF pages with your OCR engine, or 'module:function'."""
+    if engine is None:
+        raise ValueError("name an OCR engine; the library has none of its own")
+    engine = resolve_name(engine) if isinstance(engine, str) else engine
+    return recognise_scans(_files(spark, sf_dir), engine)
 
 
 def pdf_table_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,21 +105,35 @@ def table_structure_recognition(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recognise_tables(blocks)
 
 
-def pdf_folder_to_table(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
-    """Convert a folder of PDFs to markdown, and save one record per file as a table."""
+def pdf_folder_to_table(
+    spark: SparkSession,
+    sf_dir: str,
+    table: str | None = None,
+    converter: Converter = text_layer_converter,
+    options: ConversionOptions = ConversionOptions(),
+) -> DataFrame:
+    """Convert a folder of PDFs to markdown, and save one record per file as a table.
+
+    The table also lists each file's `unread_pages`: the scans from which no text was read.
+    """
     table = table or f"{scratch_database(spark)}.conversions"
-    return jobs.convert_folder(spark, _unpacked_folder(spark, sf_dir), table)
+    folder, conversion = _unpacked_folder(spark, sf_dir), jobs.Conversion(converter, options)
+    records = jobs.convert_folder(spark, folder, table, conversion)
+    return records.drop("unread_pages", "content_digest")
 
 
 def pdf_convert_resume(
-    spark: SparkSession, sf_dir: str, second_delivery: datetime = SECOND_DELIVERY
+    spark: SparkSession,
+    sf_dir: str,
+    second_delivery: datetime = SECOND_DELIVERY,
+    batch_size: int = jobs.BATCH_SIZE,
 ) -> DataFrame:
     """Convert a folder that fills in two deliveries, without converting any file twice."""
     folder, table = scratch_folder(spark, "files"), f"{scratch_database(spark)}.conversions"
     is_early = F.col("modified_at") < second_delivery
     for arrives in (is_early, ~is_early):
         write_folder(_files(spark, sf_dir).where(arrives), folder)
-        records = jobs.convert_new_files(spark, folder, table)
+        records = jobs.convert_new_files(spark, folder, table, batch_size=batch_size)
     return records.select("path", "run_number", "converted", "num_pages", "tables_markdown")
 
 
@@ -96,11 +143,26 @@ def pdf_to_financial_rows(
     summariser: Model | None = None,
     extractor: Model | None = None,
     database: str | None = None,
+    batch_size: int = jobs.BATCH_SIZE,
 ) -> DataFrame:
     """Convert a PDF folder, summarise each document and extract its figures, one row per table."""
     tables = jobs.ExtractionTables.in_database(output_database(spark, database))
-    folder = _unpacked_folder(spark, sf_dir)
-    return jobs.folder_to_financial_rows(spark, folder, tables, *_models(summariser, extractor))
+    folder, models = _unpacked_folder(spark, sf_dir), _models(summariser, extractor)
+    return jobs.folder_to_financial_rows(spark, folder, tables, *models, batch_size=batch_size)
+
+
+def sql_document_extraction(
+    spark: SparkSession,
+    sf_dir: str,
+    summariser: Model | None = None,
+    extractor: Model | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Save a folder's conversions, then summarise them and extract figures in one SQL statement."""
+    tables = jobs.ExtractionTables.in_database(output_database(spark, database))
+    jobs.convert_folder(spark, _unpacked_folder(spark, sf_dir), tables.conversions)
+    models = _models(summariser, extractor)
+    return jobs.extract_by_sql(spark, tables.conversions, tables.replies, *models)
 
 
 def doc_table_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,28 +244,39 @@ def long_document_summary(
     return saved.read().drop("error")
 
 
-def model_structured(spark: SparkSession, sf_dir: str, model: Model | None = None) -> DataFrame:
-    """Have a model turn each converted document's tables into JSON in the financial schema."""
+def model_structured(
+    spark: SparkSession,
+    sf_dir: str,
+    model: Model | None = None,
+    schema: StructType | str = financials.FINANCIAL_SCHEMA,
+    table: str | None = None,
+) -> DataFrame:
+    """Have a model turn each converted document's tables into JSON in a declared schema.
+
+    The members of the schema become columns, and a `table_summary` is counted as `num_entries`.
+    The replies are saved in `table`, each with its status.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     files = _files(spark, sf_dir).where(~F.col("path").contains("/"))
     converted = jobs.Conversion().records(files).where("converted")
     documents = converted.select("path", "tables_markdown")
-    saved = StoredTable(spark, f"{scratch_database(spark)}.replies")
-    replies = financials.extract(documents, model or standins.column_adder())
+    saved = StoredTable(spark, table or f"{scratch_database(spark)}.replies")
+    replies = financials.extract(documents, model or standins.column_adder(), schema)
     saved.replace(replies.drop("tables_markdown"))
-    typed = F.to_json(F.struct(*financials.FINANCIAL_SCHEMA.names), {"ignoreNullFields": "false"})
+    typed = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
     unwrapped = F.when(F.col("status") == "ok", typed).otherwise(F.col("asset_financials"))
-    return saved.read().select(
-        "path",
-        unwrapped.alias("asset_financials"),
-        F.array_size("table_summary").alias("num_entries"),
-        "total_expenditures",
-        "total_profits",
-    )
+    members = [F.col(name) for name in schema.names if name != "table_summary"]
+    if "table_summary" in schema.names:
+        members.insert(0, F.array_size("table_summary").alias("num_entries"))
+    return saved.read().select("path", unwrapped.alias("asset_financials"), *members)
 
 
-def extraction_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extraction_parse(
+    spark: SparkSession, sf_dir: str, quarantine_table: str | None = None
+) -> DataFrame:
     """Classify every model reply against the financial schema, and quarantine those that fail."""
-    quarantine = StoredTable(spark, f"{scratch_database(spark)}.rejected_replies")
+    quarantine_table = quarantine_table or f"{scratch_database(spark)}.rejected_replies"
+    quarantine = StoredTable(spark, quarantine_table)
     return jobs.screen_replies(_replies(spark, sf_dir), quarantine).select(
         "reply_id",
         "path",
@@ -222,16 +295,28 @@ def extraction_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     return entries.select("reply_id", "entry_index", "path", *financials.TABLE_ENTRY.names)
 
 
-def agg_financial_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Total each document's figures, and show the gap to the totals that the model stated."""
+def agg_financial_totals(
+    spark: SparkSession, sf_dir: str, flag_overflow: bool = False
+) -> DataFrame:
+    """Total each document's figures, and show the gap to the totals that the model stated.
+
+    Sums from 1e25 up are only as exact as doubles; `flag_overflow` adds a column that marks them.
+    """
     current = financials.current_replies(financials.validate(_replies(spark, sf_dir)))
-    return financials.totals_with_gaps(current)
+    totals = financials.totals_with_gaps(current)
+    return totals if flag_overflow else totals.drop("overflowed")
 
 
-def extraction_vs_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Audit the extracted figures against the numbers in the scanned tables themselves."""
+def extraction_vs_tables(
+    spark: SparkSession, sf_dir: str, flag_overflow: bool = False
+) -> DataFrame:
+    """Audit the extracted figures against the numbers in the scanned tables themselves.
+
+    Sums from 1e25 up are only as exact as doubles; `flag_overflow` adds a column that marks them.
+    """
     current = financials.current_replies(financials.validate(_replies(spark, sf_dir)))
-    return financials.audit_against_scans(materialize(current), _elements(spark, sf_dir))
+    audit = financials.audit_against_scans(materialize(current), _elements(spark, sf_dir))
+    return audit if flag_overflow else audit.drop("overflowed")
 
 
 def extraction_quality_by_model(spark: SparkSession, sf_dir: str) -> DataFrame:

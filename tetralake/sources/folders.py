@@ -3,25 +3,30 @@
 Spark's `binaryFile` source silently skips empty files and names that start with '.' or '_', and
 it reads every file before a join can rule it out. Here listing and reading are separate steps:
 names are listed, filtered or joined at will, spread over the cluster, and only then opened.
-Listing one folder is serial by nature. For one too large for that, give `read_files` the storage
-service's inventory table instead.
+Listing one folder is serial by nature, but only one page of names is held at a time. For a folder
+too large for that, give the jobs the storage service's inventory table instead.
 
 Tasks reach the folder through Arrow's file systems, so it may be a shared mount or an `hdfs://`,
-`s3://`, `gs://` or `abfs://` address.
+`s3://`, `gs://` or `abfs://` address. A path without a scheme is on Spark's default file system.
 """
 
+import os
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from itertools import batched
 from posixpath import dirname
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tetralake.sources.scratch import materialize
+from tetralake.sources.scratch import materialize, scratch_folder
+from tetralake.sources.storage import Folder
 
-_NAMES_PER_BATCH = 10_000
+_ENTRY = pa.struct({"path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
+_NAMES_PER_PAGE = 50_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 _BYTES_PER_TASK = 256 * 1024 * 1024
 # Opening a file takes about as long as reading this many bytes.
@@ -29,23 +34,26 @@ _OPEN_COST_BYTES = 64 * 1024
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """`(path, size_bytes)` of the files directly in `folder` whose name matches the glob."""
+    """`(path, size_bytes, modified_ms)` of the files directly in `folder` that match the glob.
 
-    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_file_system(folder)
-        found = [
-            entry
-            for entry in files.get_file_info(fs.FileSelector(root))
-            if entry.is_file and (pattern is None or fnmatchcase(entry.base_name, pattern))
-        ]
-        for start in range(0, len(found), _NAMES_PER_BATCH):
-            entries = found[start : start + _NAMES_PER_BATCH]
-            paths, sizes = [it.base_name for it in entries], [it.size for it in entries]
-            yield pa.record_batch({"path": paths, "size_bytes": sizes})
+    The listing is saved, so it has a known size and stays the same while files keep arriving.
+    """
+    source, schema = Folder(spark, folder), from_arrow_type(_ENTRY)
+
+    def pages(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        wanted = (entry for entry in entries if pattern is None or fnmatchcase(entry[0], pattern))
+        for page in batched(wanted, _NAMES_PER_PAGE):
+            yield pa.RecordBatch.from_struct_array(pa.array(page, _ENTRY))
 
-    listing = spark.range(1, numPartitions=1).mapInArrow(names, "path string, size_bytes bigint")
-    # Saved, the listing has a known size and stays the same while files keep arriving.
-    return materialize(listing)
+    if source.uri.startswith("file:"):
+        # Hadoop pages through remote folders, but reads a mounted one whole.
+        _, root = task_file_system(source.uri)
+        one_task = spark.range(1, numPartitions=1)
+        return materialize(one_task.mapInArrow(lambda _: pages(_mounted_files(root)), schema))
+    saved = scratch_folder(spark, "listing")
+    for page in pages(source.files()):
+        spark.createDataFrame(pa.table(page), schema).write.parquet(saved, mode="append")
+    return spark.read.schema(schema).parquet(saved)
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -53,6 +61,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
 
     `content` is null for a file that has gone or may not be read.
     """
+    folder = Folder(listing.sparkSession, folder).uri
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_file_system(folder)
@@ -80,6 +89,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
 def write_folder(rows: DataFrame, folder: str) -> None:
     """Write each `(path, content)` row as a file below `folder`. A retried task writes the same."""
+    folder = Folder(rows.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_file_system(folder)
@@ -107,6 +117,12 @@ def task_file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
+def _mounted_files(root: str) -> Iterator[tuple[str, int, int]]:
+    with os.scandir(root) as entries:
+        for entry in filter(os.DirEntry.is_file, entries):
+            yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000_000
+
+
 def _read(files: fs.FileSystem, path: str) -> bytes | None:
     try:
         with files.open_input_file(path) as stream:

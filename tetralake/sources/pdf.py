@@ -1,13 +1,15 @@
 """The per-file step of conversion: what a simple PDF draws on each page.
 
 This is not a general PDF library. It reads unencrypted files with a plain cross-reference table,
-plain or Flate streams and Windows-1252 text, and refuses the rest with a reason. Reading order,
-cell matching and rendering happen in Spark, for this reader as for any other converter.
+plain or Flate streams and Windows-1252 text, and refuses the rest with a reason. Cell matching,
+reading order and rendering come later, for this reader as for any other converter.
 """
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -54,18 +56,16 @@ class Scan(NamedTuple):
     top: float
     width: float
     height: float
-    image: tuple[int, int, int, bytes]
-    """`(width, height, bits per component, rows of pixels)`."""
+    read_image: Callable[[], tuple[int, int, int, bytes]]
+    """Gives `(width, height, bits per component, rows of pixels)`, or fails for this one alone."""
 
 
-def _nested_string(depth: int) -> bytes:
-    inner = b"|" + _nested_string(depth - 1) if depth else b""
-    return rb"\((?:[^()\\]++|\\.%s)*+\)" % inner
-
-
-_MAX_STREAM_BYTES = 512 * 1024 * 1024
+MAX_STREAM_BYTES = 512 * 1024 * 1024
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj(.*?)(endobj|stream\r?\n)", re.S)
-_STRING = re.compile(_nested_string(8) + rb"|<[\dA-Fa-f\s]*+>", re.S)
+_OPEN_STRING = rb"\((?:[^()\\]++|\\.)*+"
+_STRING = re.compile(_OPEN_STRING + rb"\)|<[\dA-Fa-f\s]*+>", re.S)
+_NESTING = re.compile(_OPEN_STRING + rb"\(", re.S)
+_MARK_OUTSIDE, _MARK_INSIDE = re.compile(rb"\(|%[^\r\n]*"), re.compile(rb"[()]|\\.", re.S)
 _OPERAND = rb"""[^A-Za-z'"(</%]++|/[^\s/(<\[]*+|""" + _STRING.pattern + b"|<<"
 # A comment, a stray byte and the end also count as operators, so every byte is matched once.
 _OPERATOR = rb"""[A-Za-z'"][A-Za-z*]*+|%[^\r\n]*+|.|\Z"""
@@ -77,9 +77,13 @@ _ESCAPED |= {b"\n": b"", b"\r": b"", b"\r\n": b""}
 
 
 class PdfFile:
-    """The objects of one file, found through its cross-reference table."""
+    """The objects of one file, found through its cross-reference table.
 
-    def __init__(self, content: bytes):
+    A stream that inflates to more than `max_stream_bytes` makes the file unreadable.
+    """
+
+    def __init__(self, content: bytes, max_stream_bytes: int = MAX_STREAM_BYTES):
+        self._max_stream_bytes = max_stream_bytes
         if not content.startswith(b"%PDF-"):
             raise UnreadablePdf("not a PDF" if content else "the file is empty")
         ending = re.search(rb"startxref\s+(\d+)\s+%%EOF\Z", content.rstrip()[-64:])
@@ -134,7 +138,7 @@ class PdfFile:
         if not re.search(rb"/Filter\s*(/FlateDecode|\[\s*/FlateDecode\s*\])", head):
             raise UnreadablePdf(f"the stream of object {number} has an unsupported filter")
         inflater = zlib.decompressobj()
-        data = inflater.decompress(data, _MAX_STREAM_BYTES)
+        data = inflater.decompress(data, self._max_stream_bytes)
         if not inflater.eof:
             raise UnreadablePdf(f"the stream of object {number} is cut off or too large")
         return head, data
@@ -146,28 +150,46 @@ def references(dictionary: bytes, key: bytes) -> list[int]:
     return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", value[1])] if value else []
 
 
-def read_drawings(content: bytes) -> list[Drawing]:
+def read_drawings(content: bytes, max_stream_bytes: int = MAX_STREAM_BYTES) -> list[Drawing]:
     """What each page of a file draws."""
-    file = PdfFile(content)
+    file = PdfFile(content, max_stream_bytes)
     return [_draw(file.instructions(page)) for page in file.pages()]
 
 
-def read_scans(content: bytes) -> Iterator[Scan]:
+def read_scans(content: bytes, max_stream_bytes: int = MAX_STREAM_BYTES) -> Iterator[Scan]:
     """The images on those pages of a file that show no text."""
-    file = PdfFile(content)
+    file = PdfFile(content, max_stream_bytes)
     for number, page in enumerate(file.pages(), start=1):
-        drawing = _draw(file.instructions(page)) if b"/XObject" in page else None
-        if not drawing or any(text for *_, text in drawing.texts):
+        drawing = _draw(file.instructions(page))
+        if any(text for *_, text in drawing.texts):
             continue
         media = re.search(rb"/MediaBox\s*\[(?:\s*\S+){3}\s+([\d.]+)", page)
         for name, frame in drawing.pictures:
-            head, pixels = file.entry(references(page, name)[0])
-            keys = (b"Width", b"Height", b"BitsPerComponent")
-            sizes = [int(re.search(rb"/%s\s+(\d+)" % key, head)[1]) for key in keys]
             upper_edge = frame.bottom + frame.height
             page_height = float(media[1]) if media else upper_edge
             place = frame.left, page_height - upper_edge, frame.width, frame.height
-            yield Scan(number, page_height, *place, (*sizes, pixels))
+            yield Scan(number, page_height, *place, partial(_image, file, page, name))
+
+
+def _image(file: PdfFile, page: bytes, name: bytes) -> tuple[int, int, int, bytes]:
+    if not (numbers := references(page, name)):
+        raise UnreadablePdf("the image is not among the page's own resources")
+    head, pixels = file.entry(numbers[0])
+    keys = (b"Width", b"Height", b"BitsPerComponent")
+    return *(int(re.search(rb"/%s\s+(\d+)" % key, head)[1]) for key in keys), pixels
+
+
+def _without_nesting(instructions: bytes) -> bytes:
+    """Escape the brackets inside strings, which may nest to any depth."""
+    if not _NESTING.search(instructions):
+        return instructions
+    cuts, depth, at = [0], 0, 0
+    while mark := (_MARK_INSIDE if depth else _MARK_OUTSIDE).search(instructions, at):
+        step = (mark[0] == b"(") - (mark[0] == b")")
+        if step and depth and depth + step:
+            cuts.append(mark.start())
+        depth, at = depth + step, mark.end()
+    return b"\\".join(instructions[start:end] for start, end in pairwise([*cuts, None]))
 
 
 def _draw(instructions: bytes) -> Drawing:
@@ -178,7 +200,7 @@ def _draw(instructions: bytes) -> Drawing:
     def pen() -> tuple[float, float, float]:
         return *text_frame.place(x, y), abs(size * text_frame.height)
 
-    for operands, operator in _OPERATION.findall(instructions):
+    for operands, operator in _OPERATION.findall(_without_nesting(instructions)):
         match operator:
             case b"BT":
                 text_frame, x, y, start, shown = frames[-1], 0.0, 0.0, None, []
@@ -213,6 +235,8 @@ def _draw(instructions: bytes) -> Drawing:
                 frames = frames[:-1] or frames
             case b"Do":
                 page.pictures.append((operands.strip().removeprefix(b"/"), frames[-1]))
+            case b"BI":
+                page.pictures.append((operator, frames[-1]))
             case b"(" | b"<":
                 raise UnreadablePdf("a string is not closed")
     if shown is not None:

@@ -1,6 +1,7 @@
 """Folder operations on any file system that the session can read tables from."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The name, size and time of last change of each file, fetched as they are needed."""
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
