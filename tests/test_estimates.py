@@ -128,6 +128,18 @@ def test_vector_retrieval_with_few_vectors_and_with_crowded_groups(spark, count)
     check_retrieval(dict(enumerate(points)), vectors.most_similar(rows, rows, 3, block_rows=16))
 
 
+def test_on_clustered_vectors_the_comparisons_grow_far_less_than_all_pairs(spark):
+    def comparisons(count):
+        random = np.random.default_rng(0)
+        topics = random.normal(size=(count // 50, 16)).repeat(50, axis=0)
+        points = topics + random.normal(size=(count, 16)) / 10
+        rows = local_table(spark, list(enumerate(points.tolist())), SCHEMAS["embeddings"])
+        return vectors.route(rows, rows, 3).comparisons()
+
+    few, many = comparisons(2000), comparisons(20_000)
+    assert many < 40 * few and many < 0.02 * 20_000**2
+
+
 def test_learned_judges_rank_held_out_emails_and_can_be_reloaded(spark, medium_tables, tmp_path):
     predicted = queries.learned_guideline_judge(spark, medium_tables, model_path=str(tmp_path))
     chances = defaultdict(list)

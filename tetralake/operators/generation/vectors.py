@@ -1,13 +1,14 @@
 """Retrieval by cosine similarity, through an inverted file (Jégou, Douze and Schmid, 2011).
 
-Documents are grouped around centroids, and a request is compared only with the groups of its
+All documents are grouped around centroids, and a request is compared only with the groups of its
 nearest centroids. How many it must visit depends on how clustered the vectors are, so that number
-is measured: a small sample of requests is answered exactly, and the groups of its true neighbours
-are looked up. Similarities in the result are exact; only the choice of candidates is not.
+is measured against brute force. Similarities in the result are exact; only the choice of
+candidates is not.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tetralake.operators.relational import in_tiles
 from tetralake.sources.scratch import materialize
 
-# Bounds what is broadcast: the centroids and one row of sizes per group.
-MAX_GROUPS = 32_768
-# The most requests, and the most documents, that one task compares at a time.
-BLOCK_ROWS = 20_000
-_TRAINING_ROWS_PER_GROUP = 256
+RECALL = 0.93
+AUDITED_REQUESTS = 1000
 _TRAINING_PASSES = 3
-_CALIBRATION_REQUESTS = 256
 _SCORES_AT_ONCE = 500_000
 _MATCHES = "request_id bigint, document_id bigint, similarity double"
 
@@ -36,48 +34,81 @@ def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
         AND exists(embedding, value -> value != 0)""")
 
 
+@dataclass(frozen=True)
+class Routing:
+    """`(vec_id, embedding, groups)` rows: the groups that requests visit, and documents lie in."""
+
+    requests: DataFrame
+    documents: DataFrame
+
+    def comparisons(self) -> int:
+        """How many pairs of a request and a document the search compares."""
+        asking, held = (
+            side.select(F.explode("groups").alias("group")).groupBy("group").count()
+            for side in (self.requests, self.documents)
+        )
+        pairs = asking.join(held.withColumnRenamed("count", "held"), "group")
+        return pairs.agg(F.expr("sum(count * held)")).first()[0]
+
+
 def most_similar(
     requests: DataFrame,
     documents: DataFrame,
     k: int,
-    recall: float = 0.97,
-    block_rows: int = BLOCK_ROWS,
-    seed: int = 0,
+    recall: float = RECALL,
+    audited_requests: int = AUDITED_REQUESTS,
+    block_rows: int = 20_000,
+    **index_options: int,
 ) -> DataFrame:
     """`(request_id, position, document_id, similarity)` for `k` documents per request.
 
-    Both inputs have usable `(vec_id, embedding)` rows. A request never retrieves its own id. About
-    the share `recall` of the true neighbours is found.
+    Both inputs have usable `(vec_id, embedding)` rows. A request never retrieves its own id. A task
+    holds about `block_rows` requests and documents at a time. See `route` for the other options.
+    """
+    if documents.isEmpty() or requests.isEmpty():
+        return _best(documents.sparkSession.createDataFrame([], _MATCHES), k)
+    routing = route(requests, documents, k, recall, audited_requests, **index_options)
+    return _best(_compare_in_blocks(routing, k, block_rows), k)
+
+
+def route(
+    requests: DataFrame,
+    documents: DataFrame,
+    k: int,
+    recall: float = RECALL,
+    audited_requests: int = AUDITED_REQUESTS,
+    max_groups: int = 65_536,
+    seed: int = 0,
+) -> Routing:
+    """Group all documents, and choose the groups that each request visits.
+
+    A draw of `audited_requests` is answered by brute force, and every request visits as many groups
+    as these need to meet the share `recall` of their true neighbours. The centroids are broadcast,
+    so `max_groups` bounds their number; fewer groups mean more comparisons, not a lower recall.
     """
     # Of any number of equal vectors, k + 1 are enough to answer every request.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     documents = documents.withColumn("copy", copy).where(F.col("copy") <= k + 1)
     documents = materialize(documents.select("vec_id", "embedding"))
-    count = documents.count()
-    if not count or requests.isEmpty():
-        return _best(documents.sparkSession.createDataFrame([], _MATCHES), k)
-
-    centroids = _train_centroids(documents, count, seed)
+    groups = min(4 * math.isqrt(documents.count()), max_groups)
+    centroids = _train_centroids(documents, groups, seed)
     filed = materialize(_with_nearest(documents, centroids, 1))
     occupied = sorted(group for (group,) in filed.select(F.col("groups")[0]).distinct().collect())
     centroids = {group: centroids[group] for group in occupied}
+    audited = _draw(requests, audited_requests, seed + 1)
     # Any k + 1 occupied groups hold k documents besides the request itself.
-    visits = max(_visits_needed(requests, documents, centroids, k, recall, seed), k + 1)
-    routed = materialize(_with_nearest(requests, centroids, visits))
-    return _best(_compare_in_blocks(routed, filed, k, block_rows), k)
+    visits = max(_visits_needed(audited, documents, centroids, k, recall), k + 1)
+    return Routing(materialize(_with_nearest(requests, centroids, visits)), filed)
 
 
-def _train_centroids(documents: DataFrame, count: int, seed: int) -> dict[int, np.ndarray]:
-    """Spherical k-means on a sample. Groups that end up empty are dropped."""
-    # Sending a request to a group costs about as much as comparing it with a thousand documents.
-    groups = min(max(count // 1000, 24), math.isqrt(count) + 1, MAX_GROUPS)
-    sample = documents.sample(min(1.0, groups * _TRAINING_ROWS_PER_GROUP / count), seed)
+def _train_centroids(documents: DataFrame, groups: int, seed: int) -> dict[int, np.ndarray]:
+    """Spherical k-means on all documents. Groups that end up empty are dropped."""
     starts = _draw(documents, groups, seed)["embedding"].combine_chunks()
     centroids = dict(enumerate(_directions(starts)))
     length = F.expr("sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * value))")
     direction = vector_to_array(Summarizer.mean(array_to_vector("embedding"), 1 / length))
     for _ in range(_TRAINING_PASSES):
-        members = _with_nearest(sample, centroids, 1).groupBy(F.col("groups")[0])
+        members = _with_nearest(documents, centroids, 1).groupBy(F.col("groups")[0])
         centroids = dict(members.agg(direction).collect())
     return centroids
 
@@ -108,15 +139,9 @@ def _nearest_groups(rows: DataFrame, centroids: dict[int, np.ndarray], count: in
 
 
 def _visits_needed(
-    requests: DataFrame,
-    documents: DataFrame,
-    centroids: dict[int, np.ndarray],
-    k: int,
-    recall: float,
-    seed: int,
+    sample: pa.Table, documents: DataFrame, centroids: dict[int, np.ndarray], k: int, recall: float
 ) -> int:
     """How many groups a request must visit to meet the share `recall` of its true neighbours."""
-    sample = _draw(requests, _CALIBRATION_REQUESTS, seed + 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,34 +157,34 @@ def _visits_needed(
     return math.ceil(pairs.select(visit).agg(F.percentile("visit", recall)).first()[0] or 0)
 
 
-def _compare_in_blocks(routed: DataFrame, filed: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """The best `k` matches of each request in each block. A crowded group has many blocks."""
-    sides = {"request": routed, "document": filed}
-    sides = {
-        role: rows.select("vec_id", "embedding", F.explode("groups").alias("group"))
-        for role, rows in sides.items()
-    }
-    request_parts, document_parts = (
-        rows.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias(f"{role}_parts"))
-        for role, rows in sides.items()
-    )
-    parts = F.broadcast(request_parts.join(document_parts, "group"))
-
-    def blocks(role: str, other: str):
-        return (
-            sides[role]
-            .join(parts, "group")
-            .withColumn(f"{role}_part", F.pmod(F.xxhash64("vec_id"), f"{role}_parts"))
-            .withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
-            .drop("request_parts", "document_parts")
-            .groupBy("group", "request_part", "document_part")
-        )
-
-    def compare(requests: pa.Table, documents: pa.Table) -> pa.Table:
-        return _match(requests, documents, k)
-
-    both = blocks("request", "document").cogroup(blocks("document", "request"))
-    return both.applyInArrow(compare, _MATCHES)
+def _compare_in_blocks(routing: Routing, k: int, block_rows: int) -> DataFrame:
+    """Each request's best matches in each block of groups, to which it travels only once."""
+    cores = routing.documents.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, 2 * routing.documents.count() // block_rows)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        touched = F.array_distinct(F.transform("groups", lambda group: group % blocks))
+        own = F.filter("groups", lambda group: group % blocks == F.col("block"))
+        return rows.withColumn("block", F.explode(touched)).withColumn("groups", own)
+
+    sides = in_tiles(by_block(routing.requests), by_block(routing.documents), "block", block_rows)
+    asking, held = (side.groupBy("block", "tile") for side in sides)
+    return asking.cogroup(held).applyInArrow(lambda a, b: _match_by_group(a, b, k), _MATCHES)
+
+
+def _match_by_group(requests: pa.Table, documents: pa.Table, k: int) -> pa.Table:
+    """The best `k` matches of each request among the documents of the groups that it visits."""
+    visits, homes = (side["groups"].combine_chunks() for side in (requests, documents))
+    asking, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+    homes = homes.flatten().to_numpy()
+    matches = [
+        _match(requests.take(asking[visited == group]), documents.filter(homes == group), k)
+        for group in np.unique(np.append(homes, 0))
+    ]
+    order = [("request_id", "ascending"), ("similarity", "descending")]
+    ranked = pa.concat_tables(matches).sort_by(order)
+    ids = ranked["request_id"].to_numpy()
+    return ranked.filter(np.arange(len(ids)) - ids.searchsorted(ids) < k)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Serving email requests in batches. No job calls the model for a request it has answered."""
+"""Serving email requests in batches. No job calls the model for a request it has answered.
+
+A backlog is saved in batches of about `batch_size` requests, so a stop loses one batch at most.
+"""
 
 import logging
 
@@ -6,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralake.operators.generation.emails import EmailWriter, as_calls, emails_in
-from tetralake.operators.relational import spread
-from tetralake.sources.scratch import materialize
+from tetralake.operators.relational import in_batches, spread
 from tetralake.sources.stored import KeyedTable, StoredTable
 
 log = logging.getLogger(__name__)
 
+BATCH_SIZE = 100_000
+
 
 def serve_requests(
-    requests: DataFrame, writer: EmailWriter, traces: StoredTable, label: str | None = None
+    requests: DataFrame, writer: EmailWriter, traces: StoredTable, batch_size: int = BATCH_SIZE
 ) -> None:
     """Answer each distinct request that has no trace yet, and append its trace, failed or not."""
-    calls = traces.unsaved(as_calls(requests.distinct()), "trace_id")
-    traces.append(writer.predict(spread(calls)), label)
+    pending = traces.unsaved(as_calls(requests.distinct()), "trace_id")
+    for calls in in_batches(pending, "trace_id", batch_size):
+        traces.append(writer.predict(spread(calls)))
 
 
 def write_emails(
@@ -41,7 +46,7 @@ class ResumableBatch:
     def __init__(self, spark: SparkSession, table: str):
         self.outcomes = KeyedTable(spark, table, ["request_id"], newest_by=["attempts"])
 
-    def run(self, requests: DataFrame, writer: EmailWriter) -> int:
+    def run(self, requests: DataFrame, writer: EmailWriter, batch_size: int = BATCH_SIZE) -> int:
         """Try every request without a saved success once more; return the number of calls."""
         pending = requests.distinct().withColumn("attempts", F.lit(1))
         if self.outcomes.exists():
@@ -52,9 +57,9 @@ class ResumableBatch:
                 .withColumn("attempts", F.expr("coalesce(earlier, 0) + 1"))
                 .drop("status", "earlier")
             )
-        pending = materialize(pending)
-        answered = writer.write(spread(pending))
-        self.outcomes.upsert(answered.select("request_id", "attempts", "status", "email", "error"))
-        calls = pending.count()
+        calls, saved = 0, ("request_id", "attempts", "status", "email", "error")
+        for batch in in_batches(pending, "request_id", batch_size):
+            self.outcomes.upsert(writer.write(spread(batch)).select(*saved))
+            calls += batch.count()
         log.info("%s: %d model calls in this run", self.outcomes.name, calls)
         return calls

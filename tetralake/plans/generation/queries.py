@@ -27,11 +27,20 @@ def retrieve_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def retrieve_by_vector(
-    spark: SparkSession, sf_dir: str, k: int = 3, dimensions: int = 64
+    spark: SparkSession,
+    sf_dir: str,
+    k: int = 3,
+    dimensions: int = 64,
+    recall: float = vectors.RECALL,
+    audited_requests: int = vectors.AUDITED_REQUESTS,
 ) -> DataFrame:
-    """Retrieve the most similar other documents for every embedding, as context for a prompt."""
+    """Retrieve the most similar other documents for every embedding, as context for a prompt.
+
+    The search is made wide enough that `audited_requests` of them, which are also answered by
+    brute force, find the share `recall` of their true neighbours.
+    """
     usable = vectors.usable_vectors(load(spark, sf_dir, "embeddings"), dimensions)
-    return vectors.most_similar(usable, usable, k)
+    return vectors.most_similar(usable, usable, k, recall, audited_requests)
 
 
 def prompt_context(spark: SparkSession, sf_dir: str, template: str = PROMPT_TEMPLATE) -> DataFrame:
@@ -76,7 +85,9 @@ def trace_capture(spark: SparkSession, sf_dir: str, model: Model | None = None)
     )
 
 
-def predict_batch_resume(spark: SparkSession, sf_dir: str, model: Model | None = None) -> DataFrame:
+def predict_batch_resume(
+    spark: SparkSession, sf_dir: str, model: Model | None = None, batch_size: int = jobs.BATCH_SIZE
+) -> DataFrame:
     """Rehearse an outage and a restart: saved successes are kept, and failures are tried again."""
 
     def hit_by_outage(request: ChatRequest) -> bool:
@@ -84,6 +95,7 @@ def predict_batch_resume(spark: SparkSession, sf_dir: str, model: Model | None =
 
     requests, writer = load(spark, sf_dir, "email_requests"), email_writer(spark, sf_dir, model)
     batch = jobs.ResumableBatch(spark, f"{scratch_database(spark)}.outcomes")
-    batch.run(requests, replace(writer, model=standins.with_outage(writer.model, hit_by_outage)))
-    batch.run(requests, writer)
+    unreliable = replace(writer, model=standins.with_outage(writer.model, hit_by_outage))
+    for attempt in (unreliable, writer):
+        batch.run(requests, attempt, batch_size)
     return batch.outcomes.read().drop("error")
