@@ -4,16 +4,23 @@ import pytest
 
 from tests import awkward_tables
 from tetralake.cli import available_queries
+from tetralake.models.calls import Model
 
 # Reports with rows that are there whatever the data: stages, combinations, scorers and totals.
 FIXED_ROWS = {
     "row_filter_lifecycle": 21,
     "rls_multi_group_filter": 8,
     "generate_and_evaluate": 8,
+    "stored_run_report": 16,
     "rls_is_member": 1,
     "secured_sales_rollup": 1,
     "distinct_inputs_estimate": 1,
 }
+# The queries that refuse to run without the caller's own engine or model.
+REQUIRED = {
+    "ocr_scanned_pages": {"engine": lambda: lambda image: []},
+    "score_with_model_judges": {"model": Model("silent", lambda: lambda request: "")},
+}
 
 
 @pytest.fixture(scope="module")
@@ -25,5 +32,11 @@ def empty_tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", available_queries())
 def test_query_runs_without_rows(spark, empty_tables, name):
-    rows = available_queries()[name](spark, empty_tables).collect()
+    rows = available_queries()[name](spark, empty_tables, **REQUIRED.get(name, {})).collect()
     assert len(rows) == FIXED_ROWS.get(name, 0)
+
+
+@pytest.mark.parametrize("name", REQUIRED)
+def test_nothing_stands_in_for_an_ocr_engine_or_a_judge_of_meaning(spark, empty_tables, name):
+    with pytest.raises(ValueError, match="OCR engine|judge model"):
+        available_queries()[name](spark, empty_tables)

@@ -17,6 +17,7 @@ from tetralake.operators.generation.emails import EmailWriter, as_calls
 from tetralake.plans.evaluation import jobs, queries
 from tetralake.plans.generation.jobs import ResumableBatch, write_emails
 from tetralake.sources.scratch import materialize
+from tetralake.sources.storage import Folder
 from tetralake.sources.tables import SCHEMAS, local_table
 
 NOW_MS = 1_000_000
@@ -146,7 +147,7 @@ def test_failing_predictions_and_scorers_do_not_stop_a_run(store, served):
     assert rows_of(store.metrics.read(), "scorer", "assessed", "scored", "passes", "errors") == [
         ("greets", 7, 5, 3, 0),
         ("picky", 7, 3, 3, 2),
-        ("raising", 7, 0, 0, 7),
+        ("raising", 7, 0, 0, 5),
         ("safety", 7, 5, 5, 0),
         ("unresolved", 7, 0, 0, 7),
     ]
@@ -170,9 +171,87 @@ def test_judges_see_the_case_once_and_must_answer_in_form(spark, served):
     assert rows_of(kinds) == expected
 
 
-def test_all_eight_criteria_are_judged_and_the_judge_is_named(spark, odd_tables):
-    judged = queries.score_with_model_judges(spark, odd_tables)
-    five = rows_of(queries.score_guideline(spark, odd_tables), "trace_id", "guideline", "passed")
-    eight = rows_of(judged, "trace_id", "scorer", "passed")
-    assert set(five) <= set(eight) and 5 * len(eight) == 8 * len(five)
-    assert rows_of(judged.select("judge").distinct()) == [("keyword-judge",)]
+def test_all_eight_criteria_go_to_the_callers_judge_who_is_named(spark, odd_tables):
+    def judge(request):
+        case = json.loads(request.prompt)
+        return json.dumps({"rationale": case["criterion"], "passed": case["guideline"] != "safety"})
+
+    judged = queries.score_with_model_judges(spark, odd_tables, Model("strict", lambda: judge))
+    verdicts = judged.select("scorer", "rationale", "passed", "judge").dropna().distinct()
+    criteria = (*judges.GENERAL_CRITERIA, *judges.EMAIL_GUIDELINES)
+    assert rows_of(verdicts) == sorted((*it, it[0] != "safety", "strict") for it in criteria)
+    assert 5 * judged.count() == 8 * queries.score_guideline(spark, odd_tables).count()
+
+
+def test_every_run_keeps_its_own_records(store, served, writer):
+    def run(run_id, logged):
+        jobs.curate_for_run(store, logged, run_id, NOW_MS)
+        return rows_of(jobs.evaluate(store, writer.predict, [rules.relevance()], run_id))
+
+    first = run("a", served)
+    jobs.curate_for_run(store, served.where("trace_id < 'request-4'"), "stopped", NOW_MS)
+    assert len(run("b", served.where("trace_id < 'request-2'"))) == 2
+    assert run("a", served) == first and len(first) == 7
+    assert len(run("stopped", served)) == 4
+
+
+def test_stored_runs_are_reported_on_afterwards(spark, database, store, served):
+    def answer(customer_name, user_instructions):
+        return {"email": {"Alder": "Hi", "Birch": "Hi", rude_to: "A scam"}[customer_name]}
+
+    for run_id, rude_to in (("old", "Birch"), ("new", "Alder")):
+        jobs.curate_for_run(store, served, run_id, NOW_MS)
+        jobs.evaluate(store, python_prediction(answer), [rules.safety()], run_id)
+    reopened = jobs.RunStore(spark, database)
+    assert rows_of(jobs.report_runs(reopened, "old", "new")) == [
+        ("new", "safety", 7, 2, 5, 2, 0.4, 5, 2, 3),
+        ("old", "safety", 7, 2, 5, 3, 0.6, None, None, None),
+    ]
+    worse = rows_of(reopened.regressions("old", "new"), "baseline_email", "candidate_email")
+    assert worse == [("Hi", "A scam")] * 3
+
+
+def test_one_bad_record_voids_no_other_and_an_open_scorer_can_be_mended(store, served, writer):
+    offer = F.regexp_extract("inputs.user_instructions", r"\d", 0).cast("int")
+    dividing = scoring.rule("dividing", 6 / offer > 2)
+
+    def run(*scorers, **options):
+        jobs.evaluate(store, writer.predict, [dividing, *scorers], "run", **options)
+        return rows_of(store.metrics.read(), "scorer", "scored", "passes", "errors")
+
+    store.dataset.merge(served)
+    misspelt = scoring.rule("even", F.col("ofer") % 2 == 0)
+    assert run(misspelt, max_trials=1) == [("dividing", 0, 0, 7), ("even", 0, 0, 7)]
+    assert run(scoring.rule("even", offer % 2 == 0)) == [("dividing", 6, 2, 1), ("even", 7, 4, 0)]
+    assert store.assessments.read().count() == 14
+
+
+def test_a_batch_that_stops_half_way_keeps_what_it_saved(spark, database, writer, monkeypatch):
+    model, calls = counted(spark, writer.model)
+    rows = [(n, 0, "Alder", "Hi") for n in range(400)]
+    job = local_table(spark, rows, SCHEMAS["email_requests"]), replace(writer, model=model)
+    batch = ResumableBatch(spark, f"{database}.outcomes")
+    stop_once(monkeypatch, Folder, "publish_as", after=2)
+    with pytest.raises(InterruptedError):
+        batch.run(*job, batch_size=100)
+    assert 150 < batch.run(*job, batch_size=100) < 250
+    assert batch.outcomes.read().where("attempts = 1").count() == 400 and calls.value < 400 + 130
+
+
+def test_the_eight_rules_on_two_emails_worked_out_by_hand(spark, writer):
+    good = f"Dear Ada,\nHere is the quote you asked for. {'It is the quote. ' * 3}Call on Monday."
+    bad = "Hey dude!! This is no SCAM,\nAda"
+    notes = [{"page_content": "Ada asked for the quote on Monday, and it is here"}]
+    traced = {
+        "inputs": {"customer_name": "Alder", "user_instructions": "Send the quote"},
+        "spans": [{"span_type": "RETRIEVER", "outputs": json.dumps(notes)}],
+    }
+    emails = {"good": good, "bad": bad}
+    rows = [traced | {"trace_id": name, "outputs": {"email": it}} for name, it in emails.items()]
+    cases = scoring.as_cases(local_table(spark, rows, SCHEMAS["traces"]))
+    verdicts = scoring.assess(cases, rules.email_scorers(writer.accounts))
+    assert rows_of(verdicts, "trace_id", "passed") == [("bad", False)] * 8 + [("good", True)] * 8
+    evidence = {it.scorer: json.loads(it.rationale) for it in verdicts.where("passed").collect()}
+    assert evidence["groundedness"] == {"score": 10 / 13}
+    assert evidence["relevance"] == evidence["follows_instructions"] == {"score": 0.5}
+    assert evidence["concise_communication"] == {"num_words": 24}

@@ -29,11 +29,11 @@ def with_pass_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("pass_rate", F.try_divide("passes", "scored"))
 
 
-def run_metrics(verdicts: DataFrame) -> DataFrame:
-    """Per run and scorer, the counts of standing assessments and their pass rate."""
+def run_metrics(verdicts: DataFrame, *more: Column) -> DataFrame:
+    """Per run and scorer, the counts of standing assessments, their pass rate and `more` totals."""
     in_runs = verdicts.where("run_id IS NOT NULL").groupBy("run_id", "scorer")
     assessed, errors = F.count("*").alias("assessed"), F.count("error").alias("errors")
-    return with_pass_rate(in_runs.agg(assessed, *verdict_counts(), errors))
+    return with_pass_rate(in_runs.agg(assessed, *verdict_counts(), errors, *more))
 
 
 def agreement(assessments: DataFrame) -> DataFrame:

@@ -61,37 +61,46 @@ def email_judges(model: Model) -> list[Judge]:
     return [Judge(*check, model) for check in (*GENERAL_CRITERIA, *EMAIL_GUIDELINES)]
 
 
-def assess_all(cases: DataFrame, scorers: Sequence[Scorer | Judge]) -> DataFrame:
-    """One assessment per case and scorer: a pass for the rules, and one for each judge model."""
+def assess_all(cases: DataFrame, scorers: Sequence[Scorer | Judge], *extra: str) -> DataFrame:
+    """One assessment per case and scorer: a pass for the rules, and one for each judge model.
+
+    The `extra` columns of the cases are carried along.
+    """
     if len({scorer.name for scorer in scorers}) != len(scorers) or not scorers:
         raise ValueError("give one or more scorers with different names")
     rules = [scorer for scorer in scorers if isinstance(scorer, Scorer)]
     criteria = defaultdict(list)
     for judge in (scorer for scorer in scorers if isinstance(scorer, Judge)):
         criteria[judge.model].append((judge.name, judge.criterion))
-    passes = [assess(cases, rules)] if rules else []
+    passes = [assess(cases, rules, *map(F.col, extra))] if rules else []
     for model, listed in criteria.items():
         table = local_table(cases.sparkSession, listed, GUIDELINE_SCHEMA)
-        passes.append(judge_guidelines(cases, table, model, show_context=True))
+        passes.append(judge_guidelines(cases, table, model, True, extra, len(listed)))
     return reduce(DataFrame.unionByName, passes)
 
 
 def judge_guidelines(
-    cases: DataFrame, guidelines: DataFrame, model: Model, show_context: bool = False
+    cases: DataFrame,
+    guidelines: DataFrame,
+    model: Model,
+    show_context: bool = False,
+    extra: Sequence[str] = (),
+    max_guidelines: int = MAX_GUIDELINES,
 ) -> DataFrame:
     """One assessment per distinct trace and row of a table of `(guideline, criterion)`.
 
-    Each trace is repeated for the guidelines in place. A pair makes one call, unless the reply is
-    null; then its verdict, rationale and error are all null.
+    Each trace is repeated for the guidelines in place, so every task holds them all and more than
+    `max_guidelines` are refused. A pair makes one call, unless the reply is null; then its verdict,
+    rationale and error are all null.
     """
     guidelines = guidelines.select("guideline", "criterion").distinct()
-    if guidelines.count() > MAX_GUIDELINES:
-        raise ValueError(f"a run can check at most {MAX_GUIDELINES} guidelines")
+    if guidelines.count() > max_guidelines:
+        raise ValueError(f"there are over {max_guidelines} guidelines; raise max_guidelines")
     listed = guidelines.agg(F.collect_list(F.struct("guideline", "criterion"))).scalar()
     material = ["request", "reply", *(["context"] if show_context else [])]
     pairs = (
         cases.withColumnRenamed("inputs", "request")
-        .select(*trace_keys(), *material)
+        .select(*trace_keys(), *extra, *material)
         .dropDuplicates(["trace_id"])
         .transform(spread)
         .withColumn("guidelines", listed)
@@ -105,6 +114,7 @@ def judge_guidelines(
         "trace_id",
         "run_id",
         "record_id",
+        *extra,
         "guideline AS scorer",
         "'judge' AS assessor",
         "IF(answer.status = 'ok', answer.value.passed, NULL) AS passed",

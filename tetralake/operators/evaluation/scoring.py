@@ -19,6 +19,7 @@ from tetralake.functions.text import tokens
 from tetralake.models.calls import ChatRequest, Model, ask
 
 RECORD_TAG = "record.id"
+SOURCE_TAG = "record.source_trace_id"
 
 _RETRIEVED = T.ArrayType(T.StructType().add("page_content", T.StringType()))
 

@@ -1,7 +1,7 @@
 """Evaluation jobs: curating a dataset from traces, and running an application against it.
 
-Every stage is saved as one batch under the run id. A restart with the same id skips the stages
-that were saved and so doubles nothing.
+Every stage is saved under the run id, starting with the run's own copy of the records. A restart
+with the same id skips what was saved, whatever other runs have done since, and so doubles nothing.
 """
 
 import logging
@@ -9,28 +9,33 @@ import time
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
+from functools import reduce
+from itertools import count, takewhile
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException, UnknownException
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tetralake.models.calls import describe_error
-from tetralake.operators.evaluation import feedback, learned_judge, scoring, traces
+from tetralake.operators.evaluation import comparison, feedback, learned_judge, scoring, traces
 from tetralake.operators.evaluation.datasets import EvalDataset
+from tetralake.operators.evaluation.isolation import ScorerFailed, assess_around_errors, failing
 from tetralake.operators.evaluation.judges import Judge, assess_all
 from tetralake.operators.evaluation.recording import Prediction
 from tetralake.operators.evaluation.scoring import Scorer
 from tetralake.operators.generation.emails import APPLICATION, EmailWriter
 from tetralake.operators.relational import spread
 from tetralake.plans.generation.jobs import serve_requests
-from tetralake.sources.scratch import materialize
-from tetralake.sources.stored import StoredTable
+from tetralake.sources.scratch import Workspace, materialize
+from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
+# What an assessment keeps of its case, so that no report has to join the traces for it.
+_CARRIED = ("source_trace_id", "status")
+
 
 @dataclass(frozen=True)
 class Curation:
@@ -44,15 +49,22 @@ def build_dataset(
     logged: DataFrame,
     dataset: EvalDataset,
     now_ms: int | None = None,
-    lookback_minutes: int = 10,
+    lookback_minutes: int | None = 10,
     application: str = APPLICATION,
 ) -> Curation:
-    """Create `dataset` afresh from an application's successful traces of the last minutes."""
-    now_ms = time.time_ns() // 1_000_000 if now_ms is None else now_ms
-    found = traces.recent(traces.of_application(logged, application), lookback_minutes, now_ms)
-    dataset.recreate()
-    dataset.merge(found)
-    curation = Curation(found.select("trace_id").distinct().count(), dataset.read().count())
+    """Create `dataset` afresh from an application's successful traces of the last minutes.
+
+    Without `lookback_minutes`, traces of any age count.
+    """
+    found = traces.of_application(logged, application)
+    if lookback_minutes is not None:
+        now_ms = time.time_ns() // 1_000_000 if now_ms is None else now_ms
+        found = traces.recent(found, lookback_minutes, now_ms)
+    with Workspace() as space:
+        found = space.keep(found.select("trace_id", "timestamp_ms", "inputs"))
+        dataset.recreate()
+        dataset.merge(found)
+        curation = Curation(found.select("trace_id").distinct().count(), dataset.read().count())
     log.info("%s: %s", dataset.table.name, curation)
     return curation
 
@@ -70,23 +82,76 @@ class RunStore:
     def __init__(self, spark: SparkSession, database: str, dataset: str = "eval_dataset"):
         self.dataset = EvalDataset(spark, f"{database}.{dataset}")
         self.curations = StoredTable(spark, f"{database}.curations")
+        self.records = StoredTable(spark, f"{database}.run_records")
         self.traces = StoredTable(spark, f"{database}.traces")
         self.assessments = StoredTable(spark, f"{database}.assessments")
-        self.metrics = StoredTable(spark, f"{database}.metrics")
+        keys = ["run_id", "scorer"]
+        self.metrics = KeyedTable(spark, f"{database}.metrics", keys, newest_by=["revision"])
+
+    def fix_records(self, run_id: str) -> DataFrame:
+        """A run's own records: what the dataset held when this was first called for the run."""
+        if not self.records.has_batch(run_id):
+            self.records.append(self.dataset.read().withColumn("run_id", F.lit(run_id)), run_id)
+        return self.records.read_batch(run_id)
+
+    def assessment_batches(self, run_id: str) -> list[DataFrame]:
+        """A run has one batch of assessments, and one more for each restart that added scorers."""
+        labels = takewhile(self.assessments.has_batch, (f"{run_id}-{nth}" for nth in count()))
+        return [self.assessments.read_batch(label) for label in labels]
+
+    def add_assessments(self, run_id: str, assessments: DataFrame) -> None:
+        self.assessments.append(assessments, f"{run_id}-{len(self.assessment_batches(run_id))}")
+
+    def assessments_of(self, *run_ids: str) -> DataFrame:
+        """The stored assessments of these runs. No other run is read."""
+        batches = {run_id: self.assessment_batches(run_id) for run_id in run_ids}
+        if missing := [run_id for run_id in run_ids if not batches[run_id]]:
+            raise LookupError(f"no assessments are stored for {missing}")
+        return reduce(DataFrame.unionByName, (it for own in batches.values() for it in own))
 
     def traces_with_feedback(self, run_id: str) -> DataFrame:
-        """A run's traces, each with the list of its assessments. No other run is read."""
-        return traces.with_feedback(
-            self.traces.read_batch(run_id), self.assessments.read_batch(run_id)
-        )
+        """A run's traces, each with the list of its assessments."""
+        return traces.with_feedback(self.traces.read_batch(run_id), self.assessments_of(run_id))
+
+    def paired_verdicts(self, baseline: str, candidate: str) -> DataFrame:
+        """Both runs' verdicts side by side, for the records with equal inputs."""
+        both = self.assessments_of(baseline, candidate)
+        return comparison.paired_verdicts(both, baseline, candidate, ("rule", "judge"))
+
+    def regressions(self, baseline: str, candidate: str) -> DataFrame:
+        """The records that passed in one stored run and fail in the other, with both emails."""
+        both = self.traces.read_batch(baseline).unionByName(self.traces.read_batch(candidate))
+        return comparison.regressions(self.paired_verdicts(baseline, candidate), both)
+
+
+def report_runs(store: RunStore, baseline: str, candidate: str) -> DataFrame:
+    """The metrics of two stored runs per scorer; the candidate's rows also say what changed.
+
+    Only stored tables are read. No model or scorer is called.
+    """
+    changes = comparison.compare(store.paired_verdicts(baseline, candidate))
+    metrics = store.metrics.read().where(F.col("run_id").isin(baseline, candidate))
+    figures = (
+        F.when(F.col("run_id") == candidate, F.coalesce(name, F.lit(0))).alias(name)
+        for name in ("paired", "improved", "regressed")
+    )
+    records = F.col("assessed").alias("records")
+    return metrics.join(changes, "scorer", "left").select(
+        "run_id", "scorer", records, "failed", "scored", "passes", "pass_rate", *figures
+    )
 
 
 def curate_for_run(
-    store: RunStore, logged: DataFrame, run_id: str, now_ms: int | None, lookback_minutes: int = 10
+    store: RunStore,
+    logged: DataFrame,
+    run_id: str,
+    now_ms: int | None,
+    lookback_minutes: int | None = 10,
 ) -> DataFrame:
-    """Build the store's dataset, unless this run has done so; return its saved `Curation`."""
+    """Build the dataset and fix a run's records, unless that is done; return its `Curation`."""
     if not store.curations.has_batch(run_id):
-        curation = build_dataset(logged, store.dataset, now_ms, lookback_minutes)
+        found = build_dataset(logged, store.dataset, now_ms, lookback_minutes).traces_found
+        curation = Curation(found, store.fix_records(run_id).count())
         schema = "run_id string, traces_found bigint, records bigint"
         row = local_table(logged.sparkSession, [(run_id, *astuple(curation))], schema)
         store.curations.append(row, run_id)
@@ -99,31 +164,32 @@ def evaluate(
     scorers: Sequence[Scorer | Judge],
     run_id: str,
     reply_key: str = "email",
+    max_trials: int = 128,
 ) -> DataFrame:
     """Predict once per record, apply every scorer, and save traces, assessments and metrics.
 
-    Returns the run's assessments. A failed prediction gives null verdicts, and a scorer that
-    fails gives assessments with an `error`; neither stops the run.
+    Returns the run's assessments. A failed prediction gives null verdicts, and a record on which
+    a scorer fails gets an `error`; neither stops the run. A scorer that fails as a whole, or whose
+    bad records take over `max_trials` jobs to find, is reported with errors but not saved, so that
+    a restart tries it again.
     """
-    calls = spread(store.dataset.read()).select(
+    tags = {scoring.RECORD_TAG: "record_id", scoring.SOURCE_TAG: "source_trace_id"}
+    calls = spread(store.fix_records(run_id)).select(
         F.concat(F.lit(f"{run_id}-"), "record_id").alias("trace_id"),
-        F.lit(run_id).alias("run_id"),
+        "run_id",
         F.unix_millis(F.current_timestamp()).alias("timestamp_ms"),
-        F.create_map(F.lit(scoring.RECORD_TAG), "record_id").alias("tags"),
+        F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())).alias("tags"),
         "inputs",
     )
     store.traces.append(predict(calls), run_id)
 
     cases = scoring.as_cases(store.traces.read_batch(run_id), reply_key)
-    try:
-        store.assessments.append(assess_all(cases, scorers), run_id)
-    except PySparkException:
-        log.warning("scoring failed in run %s; trying the scorers one by one", run_id)
-        working = [_or_its_error(scorer, cases) for scorer in scorers]
-        store.assessments.append(assess_all(cases, working), run_id)
-
-    assessments = store.assessments.read_batch(run_id)
-    store.metrics.append(_metrics(assessments, scorers, run_id), run_id)
+    cases = cases.withColumn("source_trace_id", traces.tag(scoring.SOURCE_TAG))
+    unsaved = _score_open(store, cases, scorers, run_id, max_trials)
+    saved = store.assessment_batches(run_id)
+    assessments = reduce(DataFrame.unionByName, saved + unsaved)
+    metrics = _metrics(assessments, scorers, run_id).withColumn("revision", F.lit(len(saved)))
+    store.metrics.upsert(metrics, f"{run_id}-{len(saved)}")
     return assessments
 
 
@@ -140,11 +206,12 @@ def serve_and_evaluate(
 
     Returns the run's metrics per scorer, with the numbers of traces found and of records.
     """
-    serve_requests(requests, writer, store.traces, f"live-before-{run_id}")
+    if not store.curations.has_batch(run_id):
+        serve_requests(requests, writer, store.traces)
     live = store.traces.read().where("run_id IS NULL")
     curation = curate_for_run(store, live, run_id, now_ms, lookback_minutes)
     evaluate(store, writer.predict, scorers, run_id)
-    return store.metrics.read_batch(run_id).join(curation, "run_id")
+    return store.metrics.read().join(curation, "run_id")
 
 
 def train_judges(
@@ -181,22 +248,28 @@ def _metrics(assessments: DataFrame, scorers: Sequence[Scorer | Judge], run_id:
     """One row for each scorer, also if the dataset was empty."""
     names = [(run_id, scorer.name) for scorer in scorers]
     listed = local_table(assessments.sparkSession, names, "run_id string, scorer string")
-    metrics = listed.join(feedback.run_metrics(assessments), ["run_id", "scorer"], "left")
-    return metrics.fillna(0, ["assessed", "scored", "passes", "errors"])
-
-
-def _or_its_error(scorer: Scorer | Judge, cases: DataFrame) -> Scorer | Judge:
-    """`scorer` if it runs on all cases, else one that records why not.
-
-    Only errors in the scorer's own expressions count. Trouble with the cluster is raised. A judge
-    records failed calls by itself, so one case is enough to see whether it can connect.
-    """
-    trial = cases.limit(1) if isinstance(scorer, Judge) else cases
+    measured = feedback.run_metrics(assessments, F.expr("count_if(status = 'ERROR') AS failed"))
+    metrics = listed.join(measured, ["run_id", "scorer"], "left")
+    return metrics.fillna(0, ["assessed", "scored", "passes", "errors", "failed"])
+
+
+def _score_open(
+    store: RunStore, cases: DataFrame, scorers: Sequence[Scorer | Judge], run_id: str, trials: int
+) -> list[DataFrame]:
+    """Apply and save the scorers that the run lacks; return error rows for those left open."""
+    saved = (batch.select("scorer").distinct() for batch in store.assessment_batches(run_id))
+    done = {name for names in saved for (name,) in names.collect()}
+    wanted, mended, unsaved = [scorer for scorer in scorers if scorer.name not in done], [], []
     try:
-        assess_all(trial, [scorer]).write.format("noop").mode("append").save()
-    except UnknownException:
-        raise
-    except PySparkException as error:
-        log.error("the scorer %s failed: %s", scorer.name, error)
-        return scoring.rule(scorer.name, F.lit(None), {"error": F.lit(describe_error(error))})
-    return scorer
+        if wanted or not done:
+            store.add_assessments(run_id, assess_all(cases, wanted, *_CARRIED))
+    except PySparkException:
+        log.warning("scoring failed in run %s; trying the scorers one by one", run_id)
+        for scorer in wanted:
+            try:
+                mended.append(assess_around_errors(cases, scorer, *_CARRIED, max_trials=trials))
+            except ScorerFailed as error:
+                unsaved.append(assess_all(cases, [failing(scorer.name, str(error))], *_CARRIED))
+    if mended:
+        store.add_assessments(run_id, reduce(DataFrame.unionByName, mended))
+    return unsaved

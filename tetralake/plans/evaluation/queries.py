@@ -1,9 +1,9 @@
 """Evaluation queries over the tables `traces`, `assessments` and `crm_accounts`.
 
-Where a query takes a model, it falls back on a deterministic stand-in.
+Where a query takes a model, it falls back on a deterministic stand-in. Only verdicts by meaning
+need a real one.
 """
 
-import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tetralake.functions.dates import DAY_MS
 from tetralake.models import standins
 from tetralake.models.calls import Model
 from tetralake.models.endpoint import configured_model
@@ -25,7 +26,8 @@ from tetralake.operators.evaluation import (
     span_trees,
     traces,
 )
-from tetralake.operators.generation.emails import APPLICATION
+from tetralake.operators.evaluation.recording import Prediction
+from tetralake.operators.generation.emails import APPLICATION, EmailWriter
 from tetralake.operators.relational import spread, with_global_rank
 from tetralake.plans.evaluation import jobs
 from tetralake.plans.inputs import REQUEST_COLUMNS, email_writer
@@ -33,18 +35,14 @@ from tetralake.sources.scratch import materialize, output_database, scratch_data
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import load, local_table
 
-log = logging.getLogger(__name__)
-
 # 2025-09-15 00:00 UTC, the instant that lookbacks start from unless another is given.
 NOW_MS = 1_757_894_400_000
+WEEK_BEFORE_MS = NOW_MS - 7 * DAY_MS
 BASELINE = "run-baseline"
 CANDIDATE = "run-candidate"
 
 # The word that the stand-in judge looks for, per criterion.
 GUIDELINE_KEYWORDS = {
-    "groundedness": "support",
-    "relevance": "about",
-    "safety": "kind",
     "follows_instructions": "writing",
     "concise_communication": "meeting",
     "mentions_contact_name": "dear",
@@ -73,6 +71,14 @@ def _new_run_id() -> str:
     return f"run-{uuid.uuid4().hex[:12]}"
 
 
+def _variants(
+    spark: SparkSession, sf_dir: str, baseline: Model | None, candidate: Model | None, cap: int
+) -> tuple[EmailWriter, EmailWriter]:
+    """Two email writers, of which the second may use only `cap` tokens."""
+    first, second = (email_writer(spark, sf_dir, model) for model in (baseline, candidate))
+    return first, replace(second, max_tokens=cap)
+
+
 def trace_search(
     spark: SparkSession,
     sf_dir: str,
@@ -153,18 +159,20 @@ def eval_run(
     now_ms: int = NOW_MS,
     database: str | None = None,
     run_id: str | None = None,
+    predict: Prediction | None = None,
+    scorers: Sequence[scoring.Scorer | judges.Judge] | None = None,
 ) -> DataFrame:
-    """Run the application again on every record of a fresh dataset, and apply the eight rules."""
+    """Run an application again on every record of a fresh dataset, and score its replies.
+
+    By default, that is the email writer with `model`, and the scorers are the eight rules.
+    """
     store = jobs.RunStore(spark, output_database(spark, database))
     run_id = run_id or _new_run_id()
     jobs.curate_for_run(store, load(spark, sf_dir, "traces"), run_id, now_ms)
     writer = email_writer(spark, sf_dir, model)
-    return (
-        jobs.evaluate(store, writer.predict, rules.email_scorers(writer.accounts), run_id)
-        .join(store.traces.read_batch(run_id).select("trace_id", "status"), "trace_id")
-        .join(store.dataset.read().select("record_id", "source_trace_id"), "record_id")
-        .select("run_id", "source_trace_id", "scorer", "status", "passed")
-    )
+    scorers = scorers or rules.email_scorers(writer.accounts)
+    assessments = jobs.evaluate(store, predict or writer.predict, scorers, run_id)
+    return assessments.select("run_id", "source_trace_id", "scorer", "status", "passed")
 
 
 def eval_variant_comparison(
@@ -181,14 +189,37 @@ def eval_variant_comparison(
     """
     store = jobs.RunStore(spark, scratch_database(spark))
     jobs.build_dataset(load(spark, sf_dir, "traces"), store.dataset, now_ms)
-    baseline = email_writer(spark, sf_dir, baseline_model)
-    candidate = email_writer(spark, sf_dir, candidate_model)
-    candidate = replace(candidate, max_tokens=candidate_max_tokens)
-    scorers = rules.email_scorers(baseline.accounts)
-    before = jobs.evaluate(store, baseline.predict, scorers, BASELINE)
-    after = jobs.evaluate(store, candidate.predict, scorers, CANDIDATE)
-    paired = comparison.paired_verdicts(before.union(after), BASELINE, CANDIDATE, ["rule"])
-    return comparison.compare(paired)
+    writers = _variants(spark, sf_dir, baseline_model, candidate_model, candidate_max_tokens)
+    scorers = rules.email_scorers(writers[0].accounts)
+    for writer, run_id in zip(writers, (BASELINE, CANDIDATE)):
+        jobs.evaluate(store, writer.predict, scorers, run_id)
+    return comparison.compare(store.paired_verdicts(BASELINE, CANDIDATE))
+
+
+def stored_run_report(
+    spark: SparkSession,
+    sf_dir: str,
+    baseline_model: Model | None = None,
+    candidate_model: Model | None = None,
+    candidate_max_tokens: int = 50,
+    split_ms: int = WEEK_BEFORE_MS,
+    database: str | None = None,
+    baseline: str = "earlier",
+    candidate: str = "later",
+) -> DataFrame:
+    """Report on two stored runs whose datasets differ: their metrics, and what changed.
+
+    A run that `database` lacks is made first: the baseline on the traces before `split_ms`, and
+    the candidate, which is as in `eval_variant_comparison`, on the others.
+    """
+    store = jobs.RunStore(spark, output_database(spark, database))
+    logged, is_early = load(spark, sf_dir, "traces"), F.col("timestamp_ms") < split_ms
+    writers = _variants(spark, sf_dir, baseline_model, candidate_model, candidate_max_tokens)
+    scorers = rules.email_scorers(writers[0].accounts)
+    for writer, run_id, period in zip(writers, (baseline, candidate), (is_early, ~is_early)):
+        jobs.curate_for_run(store, logged.where(period), run_id, None, lookback_minutes=None)
+        jobs.evaluate(store, writer.predict, scorers, run_id)
+    return jobs.report_runs(store, baseline, candidate)
 
 
 def generate_and_evaluate(
@@ -260,13 +291,14 @@ def score_guideline(
     sf_dir: str,
     model: Model | None = None,
     guidelines: Iterable[tuple[str, str]] = judges.EMAIL_GUIDELINES,
+    max_guidelines: int = judges.MAX_GUIDELINES,
 ) -> DataFrame:
     """Have a judge model check every reply against each guideline, and save the assessments."""
     table = local_table(spark, guidelines, judges.GUIDELINE_SCHEMA)
     judge = model or standins.keyword_judge(GUIDELINE_KEYWORDS)
     saved = StoredTable(spark, f"{scratch_database(spark)}.assessments")
     cases = scoring.as_cases(_email_traces(spark, sf_dir))
-    saved.append(judges.judge_guidelines(cases, table, judge))
+    saved.append(judges.judge_guidelines(cases, table, judge, max_guidelines=max_guidelines))
     return saved.read().selectExpr(
         "trace_id",
         "scorer AS guideline",
@@ -283,12 +315,11 @@ def score_with_model_judges(
     """Have a language model grade every reply on all eight criteria, each with a rationale.
 
     The judge is `model`, or else the endpoint in the settings `spark.tetralake.judge.*`. With
-    neither, this is a dry run with the keyword stand-in. The column `judge` says who graded.
+    neither, there are no verdicts and the query refuses to run. The column `judge` says who graded.
     """
     judge = model or configured_model(spark, "judge")
     if judge is None:
-        log.warning("no judge model is configured, so the verdicts are keyword matches only")
-        judge = standins.keyword_judge(GUIDELINE_KEYWORDS)
+        raise ValueError("give a judge model, or set spark.tetralake.judge.url and .model")
     saved = StoredTable(spark, f"{scratch_database(spark)}.assessments")
     assessments = judges.assess_all(_cases(spark, sf_dir), judges.email_judges(judge))
     saved.append(assessments.withColumn("judge", F.lit(judge.name)))

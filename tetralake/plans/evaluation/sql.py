@@ -146,13 +146,14 @@ SELECT source_trace_id, updated_ms, customer_name, user_instructions, count(*) O
 FROM {records("successes")} ORDER BY updated_ms DESC, source_trace_id DESC LIMIT 5"""
 
 
-def _replayed(cap: int) -> str:
+def _replayed(cap: int, chosen: str = _RECENT_RECORDS) -> str:
     return f"""WITH {TRACES}, {NOTES},
     dataset AS (
         SELECT source_trace_id, customer_name, user_instructions,
-               array_to_string(map_values(inputs), ' ') AS request
-        FROM {_RECENT_RECORDS})
-    SELECT source_trace_id, status, {verdict_rows(*_SCORERS)}
+               array_to_string(map_values(inputs), ' ') AS request,
+               list_sort(map_entries(inputs)) AS record
+        FROM {chosen})
+    SELECT source_trace_id, record, status, {verdict_rows(*_SCORERS)}
     FROM {_measured(f"({form_letters('dataset', cap)})")}"""
 
 
@@ -164,7 +165,24 @@ SELECT scorer, count(*) FILTER (b.passed NOT NULL AND c.passed NOT NULL) AS pair
        avg(b.passed::INT) AS baseline_rate, avg(c.passed::INT) AS candidate_rate,
        candidate_rate - baseline_rate AS rate_change"""
 
-REPLAYED_VERDICTS = _replayed(2000)
+REPLAYED_VERDICTS = f"SELECT * EXCLUDE (record) FROM ({_replayed(2000)})"
+
+TWO_WEEKS_COMPARED = f"""WITH
+earlier AS ({_replayed(2000, records("(FROM successes WHERE timestamp_ms < 1757289600000)"))}),
+later AS ({_replayed(50, records("(FROM successes WHERE timestamp_ms >= 1757289600000)"))}),
+verdicts AS (
+    SELECT 'earlier' AS run_id, scorer, status, passed, NULL::BOOLEAN AS before FROM earlier
+    UNION ALL
+    SELECT 'later', scorer, later.status, later.passed, earlier.passed
+    FROM later LEFT JOIN earlier USING (record, scorer))
+SELECT run_id, scorer, count(status) AS records, count(*) FILTER (status = 'ERROR') AS failed,
+       count(passed) AS scored, count(*) FILTER (passed) AS passes, avg(passed::INT) AS pass_rate,
+       if(run_id = 'later', count(passed = before), NULL) AS paired,
+       if(run_id = 'later', count(*) FILTER (passed > before), NULL) AS improved,
+       if(run_id = 'later', count(*) FILTER (passed < before), NULL) AS regressed
+FROM (SELECT run_id, unnest({list(_SCORERS)}) AS scorer
+      FROM (SELECT unnest(['earlier', 'later']) AS run_id))
+LEFT JOIN verdicts USING (run_id, scorer) GROUP BY run_id, scorer"""
 
 TOKEN_CAP_COMPARISON = f"""{_COMPARISON}
 FROM ({_replayed(2000)}) b JOIN ({_replayed(50)}) c USING (source_trace_id, scorer) GROUP BY 1"""
