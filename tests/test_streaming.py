@@ -1,5 +1,6 @@
 """Streams lose and double nothing when they stop in the middle of a batch."""
 
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -94,17 +95,28 @@ def trace(name, hour):
 def test_a_horizon_bounds_the_state_and_settings_are_left_alone(spark, database, tmp_path):
     spark = spark.newSession()
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
-    options = StreamOptions(f"{tmp_path}/checkpoint", horizon="2 hours", state_partitions=2)
+    options = StreamOptions(f"{tmp_path}/checkpoint", horizon="10 milliseconds", state_partitions=2)
     inbox, job = Inbox(spark, tmp_path, "traces"), jobs.TraceHealth(spark, database)
-    settings = spark.conf.getAll
-    job.start(inbox.deliver(trace("old", 1), trace("new", 10)), options).awaitTermination()
-    stream = job.start(inbox.deliver(trace("old", 1), trace("late", 9), trace("new", 10)), options)
-    stream.awaitTermination()
+    settings, first = spark.conf.getAll, [trace("old", 1), trace("new", 10), trace("ahead", 10**7)]
+    for rows in (first, [trace("a", 2)], [trace("b", 3)]):
+        stream = job.start(inbox.deliver(*rows), options)
+        stream.awaitTermination()
     assert stream.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert rows_of(job.result(), "num_traces") == [(1,)] * 6
+    job.start(inbox.deliver(*first, trace("late", 9)), options).awaitTermination()
+    assert rows_of(job.result(), "num_traces") == [(1,)] * 12
     assert spark.conf.getAll == settings
 
 
+def test_a_time_in_microseconds_costs_no_later_row(spark, database, tmp_path):
+    options = StreamOptions(f"{tmp_path}/checkpoint", horizon="2 hours", state_partitions=2)
+    inbox, job = Inbox(spark, tmp_path, "traces"), jobs.TraceHealth(spark, database)
+    hour = int(time.time()) // 3600
+    job.start(inbox.deliver(trace("a", hour), trace("us", 1000 * hour)), options).awaitTermination()
+    for names in ("ab", "bcd"):
+        job.start(inbox.deliver(*(trace(name, hour) for name in names)), options).awaitTermination()
+    assert rows_of(job.result(), "num_traces") == [(1,), (1,), (4,), (4,)]
+
+
 def test_two_streams_do_not_mistake_each_others_batches(spark, database, tmp_path):
     job = jobs.TraceHealth(spark, database)
     for name in ("first", "second"):
@@ -134,15 +146,20 @@ def test_an_absurd_time_does_not_stop_a_stream(spark, database, options, tmp_pat
     assert rows_of(job.result(), "window_start_ms") == starts
 
 
-def test_feedback_may_come_before_its_trace_within_the_horizon(spark, database, tmp_path):
+def test_feedback_may_come_before_its_trace_or_long_after(spark, database, tmp_path):
     def feedback(number, name, hour):
         row = {"assessment_id": number, "trace_id": name, "created_ms": hour * HOUR_MS}
         return row | {"assessor": "human", "scorer": "safety"}
 
-    options = StreamOptions(f"{tmp_path}/checkpoint", horizon="5 hours", state_partitions=2)
+    options = StreamOptions(f"{tmp_path}/checkpoint", horizon="1 second", state_partitions=2)
     traces, assessments = (Inbox(spark, tmp_path, table) for table in ("traces", "assessments"))
     job = jobs.FeedbackJoin(spark, database)
-    deliveries = (trace("a", 9), feedback(1, "b", 9)), (trace("b", 8), feedback(2, "a", 11))
+    deliveries = [
+        (trace("a", 23), feedback(1, "b", 9000)),
+        (trace("b", 8999), feedback(2, "a", 25)),
+        (trace("a", 23), feedback(3, "a", 24)),
+    ]
     for call, verdict in deliveries:
         job.start(traces.deliver(call), assessments.deliver(verdict), options).awaitTermination()
-    assert rows_of(job.result(), "assessment_id", "delay_ms") == [(1, HOUR_MS)]
+    assert rows_of(job.result(), "assessment_id", "delay_ms") == [(1, HOUR_MS), (3, HOUR_MS)]
+    assert job.events.read().count() == 2 + 3

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tetralake.functions.dates import HOUR_MS, MINUTE_MS, instant, utc_day
+from tetralake.functions.dates import DAY_MS, HOUR_MS, MINUTE_MS, instant, utc_day
 from tetralake.models.calls import Model
 from tetralake.operators.access.entitlements import totals_per_group
 from tetralake.operators.access.row_filters import RowFilter, SecuredTable
@@ -19,14 +19,16 @@ from tetralake.operators.documents import financials
 from tetralake.operators.evaluation import datasets, feedback, scoring, traces
 from tetralake.operators.evaluation.recording import MODEL_TAG, NAME_TAG
 from tetralake.operators.generation.emails import EmailWriter, as_calls, emails_in
-from tetralake.operators.relational import spread
+from tetralake.operators.relational import lookup, spread
 from tetralake.operators.spatial.joins import ZoneIndex
 from tetralake.operators.spatial.shapes import with_coordinates
 from tetralake.plans.documents.jobs import Conversion, ReplyStore
 from tetralake.sources.folders import read_files
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
-from tetralake.streaming.runner import StreamOptions, first_deliveries, start, thin_out_copies
+from tetralake.streaming.runner import StreamOptions, day_number, on_days, start_once_each
+
+_VERDICT = ("assessment_id", "trace_id", "scorer", "passed")
 
 
 class ZoneCounts:
@@ -37,11 +39,11 @@ class ZoneCounts:
         keys = ["zone_id", "day"]
         self.counts = KeyedTable(spark, f"{database}.zone_counts", keys, summed=["points"])
         self.rejected = StoredTable(spark, f"{database}.rejected_points")
+        self.seen = StoredTable(spark, f"{database}.counted_point_ids")
 
     def start(self, features: DataFrame, options: StreamOptions) -> StreamingQuery:
         points = features.where("layer = 'points'").select("id", "wkt", "recorded_at")
-        new = first_deliveries(points, "id", F.col("recorded_at"), options.horizon)
-        return start(new, self._save, options)
+        return start_once_each(points, "id", F.col("recorded_at"), self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -74,10 +76,11 @@ class PdfIngest:
         self.folder, self.model, self.conversion = folder, model, conversion
         self.conversions = StoredTable(spark, f"{database}.conversions")
         self.totals = StoredTable(spark, f"{database}.document_totals")
+        self.seen = StoredTable(spark, f"{database}.ingested_paths")
 
     def start(self, arrivals: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """A file may be of any age when it arrives, so no horizon applies."""
-        return start(first_deliveries(arrivals, "path"), self._save, options)
+        """A notice has no time, so each batch is checked against all stored paths."""
+        return start_once_each(arrivals, "path", None, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -96,17 +99,19 @@ class ExtractionRows:
     def __init__(self, spark: SparkSession, database: str):
         names = f"{database}.current_replies", f"{database}.rejected_replies"
         self.store = ReplyStore(spark, *names)
+        self.seen = StoredTable(spark, f"{database}.received_reply_ids")
 
     def start(self, replies: DataFrame, options: StreamOptions) -> StreamingQuery:
-        new = first_deliveries(replies, "reply_id", instant("replied_ms"), options.horizon)
-        return start(financials.validate(new), self._save, options)
+        replied = instant("replied_ms")
+        return start_once_each(replies, "reply_id", replied, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.store.financial_rows()
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        self.store.quarantine.append(financials.rejected(batch), label)
-        self.store.accept(batch, label)
+        validated = financials.validate(batch)
+        self.store.quarantine.append(financials.rejected(validated), label)
+        self.store.accept(validated, label)
 
 
 class EmailGeneration:
@@ -116,10 +121,11 @@ class EmailGeneration:
         self.writer = writer
         self.traces = StoredTable(spark, f"{database}.traces")
         self.emails = StoredTable(spark, f"{database}.emails")
+        self.seen = StoredTable(spark, f"{database}.answered_request_ids")
 
     def start(self, requests: DataFrame, options: StreamOptions) -> StreamingQuery:
-        new = first_deliveries(requests, "request_id", instant("requested_ms"), options.horizon)
-        return start(new, self._save, options)
+        requested = instant("requested_ms")
+        return start_once_each(requests, "request_id", requested, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.emails.read()
@@ -142,12 +148,13 @@ class TraceHealth:
         self.window_ms, self.slide_ms = window_ms, slide_ms
         keys, counts = ["window_start_ms", "trace_name"], ["num_traces", "errors"]
         self.windows = KeyedTable(spark, f"{database}.trace_health", keys, summed=counts)
+        self.seen = StoredTable(spark, f"{database}.counted_trace_ids")
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         name = traces.tag(NAME_TAG).alias("trace_name")
         calls = logged.select("trace_id", "timestamp_ms", "status", name)
-        new = first_deliveries(calls, "trace_id", instant("timestamp_ms"), options.horizon)
-        return start(new, self._save, options)
+        called = instant("timestamp_ms")
+        return start_once_each(calls, "trace_id", called, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("error_rate", F.expr("errors / num_traces"))
@@ -168,15 +175,19 @@ class DatasetMerge:
             newest_by=datasets.NEWEST_TRACE,
             summed=["num_traces"],
         )
+        self.seen = StoredTable(spark, f"{database}.merged_trace_ids")
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         records = datasets.as_records(traces.of_application(logged, self.application))
-        new = first_deliveries(records, "source_trace_id", instant("updated_ms"), options.horizon)
-        return start(new.withColumn("num_traces", F.expr("1L")), self.dataset.upsert, options)
+        called = instant("updated_ms")
+        return start_once_each(records, "source_trace_id", called, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.dataset.read()
 
+    def _save(self, batch: DataFrame, label: str) -> None:
+        self.dataset.upsert(batch.withColumn("num_traces", F.expr("1L")), label)
+
 
 class TraceScoring:
     """Scores an application's live replies, and keeps daily pass rates per model and scorer."""
@@ -192,11 +203,12 @@ class TraceScoring:
         self.assessments = StoredTable(spark, f"{database}.live_assessments")
         keys, counts = ["day", "model", "scorer"], ["scored", "passes"]
         self.rates = KeyedTable(spark, f"{database}.daily_pass_rates", keys, summed=counts)
+        self.seen = StoredTable(spark, f"{database}.scored_trace_ids")
 
     def start(self, logged: DataFrame, options: StreamOptions) -> StreamingQuery:
         live = traces.of_application(logged.where("run_id IS NULL"), self.application)
-        new = first_deliveries(live, "trace_id", instant("timestamp_ms"), options.horizon)
-        return start(new, self._save, options)
+        called = instant("timestamp_ms")
+        return start_once_each(live, "trace_id", called, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return feedback.with_pass_rate(self.rates.read())
@@ -212,46 +224,46 @@ class TraceScoring:
 class FeedbackJoin:
     """Matches feedback from people to the traces that it follows closely, whichever comes first.
 
-    Adaptive execution cannot split a stateful join, so the feedback on each trace is dealt out
-    over `salts` keys. That number is part of the state and must stay the same across restarts.
+    Each trace and each verdict is stored once, in a table and not in the stream's state. A batch
+    is joined to the stored rows of nearby days, so no match is too late and a hot trace is split.
     """
 
-    def __init__(
-        self, spark: SparkSession, database: str, max_delay_ms: int = HOUR_MS, salts: int = 4
-    ):
-        self.max_delay_ms, self.salts = max_delay_ms, salts
+    def __init__(self, spark: SparkSession, database: str, max_delay_ms: int = HOUR_MS):
+        self.max_delay_ms = max_delay_ms
         self.matches = StoredTable(spark, f"{database}.prompt_feedback")
+        self.events = StoredTable(spark, f"{database}.calls_and_feedback")
+        self.seen = StoredTable(spark, f"{database}.matched_event_ids")
 
     def start(
         self, logged: DataFrame, assessments: DataFrame, options: StreamOptions
     ) -> StreamingQuery:
-        def once(rows: DataFrame, key: str, time: str) -> DataFrame:
-            timed = thin_out_copies(rows, key).withColumn(f"{time}_at", instant(f"{time}_ms"))
-            if options.horizon:
-                timed = timed.withWatermark(f"{time}_at", options.horizon)
-            return timed.dropDuplicates([key, f"{time}_at"])
-
-        calls = logged.select("trace_id", "timestamp_ms", traces.tag(MODEL_TAG))
-        calls = once(calls.toDF("called_id", "called_ms", "model"), "called_id", "called")
-        salted = calls.withColumn("salt", F.expr(f"explode(sequence(0L, {self.salts - 1}L))"))
-        columns = "assessment_id", "trace_id", "scorer", "passed"
-        verdicts = assessments.where("assessor = 'human'").select(*columns, "created_ms")
-        # The condition on timestamps tells Spark when a row can leave the state.
-        follows = F.expr(f"""trace_id = called_id
-            AND pmod(xxhash64(assessment_id), {self.salts}) = salt AND created_at >= called_at
-            AND created_at <= called_at + INTERVAL {self.max_delay_ms} MILLISECONDS""")
-        matches = (
-            once(verdicts, "assessment_id", "created")
-            .join(salted, follows)
-            .selectExpr(*columns, "try_subtract(created_ms, called_ms) AS delay_ms", "model")
+        calls = logged.withColumn("model", traces.tag(MODEL_TAG)).selectExpr(
+            "'call ' || trace_id AS event_id", "trace_id", "timestamp_ms AS event_ms", "model"
+        )
+        verdicts = assessments.where("assessor = 'human'").selectExpr(
+            "'verdict ' || assessment_id AS event_id", "created_ms AS event_ms", *_VERDICT
         )
-        return start(matches, self._save, options)
+        events, happened = calls.unionByName(verdicts, True), instant("event_ms")
+        return start_once_each(events, "event_id", happened, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        self.matches.append(batch.where(F.col("delay_ms").between(0, self.max_delay_ms)), label)
+        new = batch.withColumn("day", day_number(F.col("event_ms")))
+        known = new.withColumn("is_new", F.lit(True))
+        if self.events.exists():
+            nearby = on_days(new, "day", margin=self.max_delay_ms // DAY_MS + 1)
+            known = known.unionByName(self.events.read().where(nearby), allowMissingColumns=True)
+        calls = known.where("assessment_id IS NULL").selectExpr(
+            "trace_id", "model", "event_ms AS called_ms", "is_new AS call_is_new"
+        )
+        verdicts = known.where("assessment_id IS NOT NULL").drop("model")
+        pairs = lookup(verdicts, calls, ["trace_id"]).where("is_new OR call_is_new")
+        delay = "try_subtract(event_ms, called_ms) AS delay_ms"
+        pairs = pairs.selectExpr(*_VERDICT, delay, "model")
+        self.matches.append(pairs.where(F.col("delay_ms").between(0, self.max_delay_ms)), label)
+        self.events.append(new, label)
 
 
 class SecuredSales:
@@ -264,15 +276,16 @@ class SecuredSales:
         self.sales = SecuredTable(spark, f"{database}.sales")
         figures = ["num_sales", "total_amount"]
         self.totals = KeyedTable(spark, f"{database}.group_totals", ["group_name"], summed=figures)
+        self.seen = StoredTable(spark, f"{database}.received_sale_ids")
 
     def start(self, sales: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Sale dates are free text, so no horizon applies: every sale id is remembered."""
+        """Sale dates are free text, so each batch is checked against all stored sale ids."""
         if self.sales.unfiltered.exists():
             self.sales.set_row_filter(self.row_filter)
         else:
             no_rows = local_table(self.sales.spark, [], SCHEMAS["regional_sales"])
             self.sales.overwrite(no_rows, self.row_filter)
-        return start(first_deliveries(sales, "sale_id"), self._save, options)
+        return start_once_each(sales, "sale_id", None, self.seen, self._save, options)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -2,20 +2,27 @@
 
 Spark replays the last batch after a stop. Each batch therefore gets a label that is the same on
 replay, and the tables ignore a label that they have stored.
+
+A row may also be delivered twice. The stream's state remembers an id for a bounded time after its
+arrival, and a table of ids catches later copies. Event times never decide whether a row counts.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tetralake.sources.scratch import temporary_copy
+from tetralake.functions.dates import DAY_MS
+from tetralake.session import session_settings
+from tetralake.sources.scratch import Workspace, temporary_copy
+from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import SCHEMAS
 
+_DAYS = 2**15
 _STREAMING = "spark.sql.streaming"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,9 +35,9 @@ class StreamOptions:
     """A shared folder. Starting with the same one resumes the stream."""
     interval: str | None = None
     """The time between batches, such as '1 minute'. Without it, the stream catches up and stops."""
-    horizon: str | None = None
-    """How far a row may lag behind the newest one seen, such as '30 days'. It bounds the state,
-    and later rows are lost. Without it, no row is dropped and the state keeps one id per row."""
+    horizon: str = "1 day"
+    """How long after its arrival an id stays in the state. No row is lost by it: one that lags
+    further behind is checked against the stored ids of its day, which only takes longer."""
     state_partitions: int | None = None
     """Fixed at the first start; by default the session's number of shuffle partitions."""
 
@@ -43,18 +50,48 @@ def read_stream(
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def first_deliveries(
-    rows: DataFrame, key: str, event_time: Column | None = None, horizon: str | None = None
-) -> DataFrame:
-    """Drop the rows whose `key` has been seen, in this batch or any earlier one.
+def start_once_each(
+    rows: DataFrame,
+    key: str,
+    event_time: Column | None,
+    ledger: StoredTable,
+    save: Callable[[DataFrame, str], None],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Like `start`, but `save` gets only the first delivery of each `key`.
 
-    With a `horizon`, keys are forgotten once their `event_time` is that far behind.
+    Copies must agree in `event_time`, which may be null or absurd. `ledger` lists all ids.
     """
-    rows = thin_out_copies(rows, key)
-    if horizon is None:
-        return rows.dropDuplicates([key])
-    timed = rows.withColumn("event_time", event_time).withWatermark("event_time", horizon)
-    return timed.dropDuplicates([key, "event_time"]).drop("event_time")
+    happened = F.lit(None).cast("timestamp") if event_time is None else event_time
+    times = {"event_time": happened, "arrival": F.current_timestamp()}
+    timed = thin_out_copies(rows, key).withColumns(times).withWatermark("arrival", options.horizon)
+    # The state knows every earlier delivery of such a row, unless that came before its time.
+    punctual = F.expr(f"event_time BETWEEN arrival - INTERVAL {options.horizon} AND arrival")
+
+    def save_new(batch: DataFrame, label: str) -> None:
+        new = batch.withColumn("event_day", day_number(F.unix_millis("event_time")))
+        with Workspace() as space:
+            if ledger.exists():
+                unpunctual = new.where(~punctual.eqNullSafe(True))
+                seen = ledger.read().where(F.col("premature") | on_days(unpunctual, "event_day"))
+                new = space.keep(new.join(seen, key, "left_anti"))
+            save(new.select(*rows.columns), label)
+            ids = new.selectExpr(key, "event_day", "event_time > arrival AS premature")
+            ledger.append(ids, label)
+
+    return start(timed.dropDuplicatesWithinWatermark([key]), save_new, options)
+
+
+def day_number(epoch_ms: Column) -> Column:
+    """Days since 1970, within about ninety years either way; 0 for null."""
+    day = F.floor(F.zeroifnull(epoch_ms) / DAY_MS)
+    return F.least(F.greatest(day, F.lit(-_DAYS)), F.lit(_DAYS))
+
+
+def on_days(rows: DataFrame, day: str, margin: int = 0) -> Column:
+    """Whether a `day_number` is within `margin` of one in `rows`. The test reaches a scan."""
+    days = rows.agg(F.collect_set(day)).first()[0]
+    return F.col(day).isin({it + step for it in days for step in range(-margin, margin + 1)})
 
 
 def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -87,7 +124,8 @@ def start(
     writer = rows.writeStream.foreachBatch(save_batch)
     writer = writer.option("checkpointLocation", options.checkpoint)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with _session_settings(spark, _state_settings(spark, options)):
+    # A stream copies the settings of its session when it starts.
+    with session_settings(spark, _state_settings(spark, options)):
         return writer.trigger(**trigger).start()
 
 
@@ -96,7 +134,7 @@ def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, st
     usual = {
         f"{_STREAMING}.stateStore.providerClass": _ROCKSDB,
         f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        f"{_STREAMING}.join.stateFormatVersion": "3",
+        f"{_STREAMING}.noDataMicroBatches.enabled": "false",
     }
     if options.interval:
         # Change logs make batches cheap but restarts dear, so they suit a stream that runs on.
@@ -105,19 +143,3 @@ def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, st
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     return settings
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream copies those of its session when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
