@@ -1,14 +1,18 @@
 """The spatial SQL functions on shapes whose answers can be seen by eye."""
 
 import math
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import final_plan, rows_of
 from tetralake.functions.geometry import register_spatial_functions
+from tetralake.functions.prepared import PreparedGeometry
+from tetralake.functions.wkt import parse_wkt
 from tetralake.operators.spatial.shapes import describe_geometries
 from tetralake.plans.spatial import jobs
+from tetralake.sources.scratch import materialize
 from tetralake.sources.tables import local_table
 
 SQUARE = "POLYGON((0 0, 0 5, 5 5, 5 0, 0 0))"
@@ -105,5 +109,46 @@ def test_a_very_long_line_parses(spark):
 def test_a_report_parses_each_row_once_in_one_stage(spark):
     points = spark.range(9).selectExpr("id", "'POINT(' || id || ' 1)' AS wkt")
     plan = final_plan(jobs.report_points(points, SQUARE, "POINT(0 0)"))
-    assert plan.count("linestring") == 1
+    assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def star(vertices, radius):
+    turns = ((2 * math.pi * n / vertices, radius + n % 2) for n in [*range(vertices), 0])
+    return ", ".join(f"{4 + r * math.cos(angle)} {4 + r * math.sin(angle)}" for angle, r in turns)
+
+
+@pytest.mark.parametrize(
+    "constant",
+    [
+        FRAME,
+        f"POLYGON(({star(200, 4)}), ({star(10, 1)}))",
+        f"LINESTRING({star(40, 3)})",
+        "POINT(3 3)",
+    ],
+    ids=["frame", "star", "line", "point"],
+)
+def test_a_prepared_geometry_answers_like_the_sql_functions(spark, constant):
+    pick = Random(0)
+
+    def vertices(count):
+        x, y, reach = pick.randint(-4, 12), pick.randint(-4, 12), pick.choice([0, 1, 1, 30])
+        steps = range(-reach, reach + 1)
+        return [f"{x + pick.choice(steps)} {y + pick.choice(steps)}" for _ in range(count)]
+
+    texts = [None, *(f"POINT({vertices(1)[0]})" for _ in range(150))]
+    texts += [f"LINESTRING({', '.join(vertices(3))})" for _ in range(100)]
+    texts += [f"POLYGON(({', '.join((vertices(3) * 2)[:4])}))" for _ in range(100)]
+    pairs = local_table(spark, [(text, constant) for text in texts], "a string, b string")
+    shapes = materialize(pairs.select(parse_wkt("a").alias("a"), parse_wkt("b").alias("b")))
+    register_spatial_functions(spark)
+    prepared = PreparedGeometry(spark, constant)
+    tests = {
+        "st_intersects(a, b)": prepared.intersects("a"),
+        "st_distance(a, b)": prepared.distance("a"),
+    }
+    if prepared.kind == "POLYGON":
+        inside = "st_within(a, b)", prepared.contains("a.xmin", "a.ymin")
+        tests |= [[f"IF(a.kind = 'POINT', {test}, NULL)" for test in inside]]
+    for row in shapes.selectExpr(*tests, *tests.values()).collect():
+        assert row[len(tests) :] == row[: len(tests)]

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tetralake.operators.spatial import density, shapes
@@ -160,3 +161,13 @@ def test_nearest_line_query(spark, tables):
     features = load(spark, tables, "geo_features")
     result = queries.point_nearest_line(spark, tables)
     check_lines(shapes.valid_points(features), shapes.valid_lines(features), result, 0.25)
+
+
+def test_the_pairs_of_a_crowded_cell_are_shared_among_tasks(spark):
+    def crowd(count, name):
+        box = "struct(0.1D + id / 1e9D AS xmin, 0.1D AS ymin, 0.2D AS xmax, 0.2D AS ymax) AS box"
+        return spark.range(count).selectExpr(f"id AS {name}", box)
+
+    pairs = overlapping_boxes(crowd(6000, "line"), crowd(2000, "zone"))
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 6000 * 2000 and max(shares) < 0.4 * sum(shares)

@@ -2,15 +2,14 @@
 
 After `register_spatial_functions(spark)`, SQL can call `st_geomfromwkt`, `try_st_geomfromwkt`,
 `st_within`, `st_intersects` and `st_distance`, and DataFrames can through `F.call_function`.
-Coordinates are planar, and a null geometry gives a null result.
+Coordinates are planar, and a null geometry gives a null result. Against one constant geometry,
+`prepared.PreparedGeometry` gives the same results faster.
 """
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tetralake.functions import planar
 from tetralake.functions.binding import let_sql
-from tetralake.functions.text import sql_string
 from tetralake.functions.wkt import GEOMETRY_TYPE, parse_sql, try_parse_sql
 
 _WITHIN = f"""CASE
@@ -79,17 +78,3 @@ def register_spatial_functions(spark: SparkSession) -> None:
     for name, (parameters, result, body) in _DEFINITIONS.items():
         signature = f"{name}({parameters}) RETURNS {result}"
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-
-
-def geometry_constant_sql(spark: SparkSession, wkt: str) -> str:
-    """SQL for a geometry parameter, checked and parsed once instead of on every row."""
-    register_spatial_functions(spark)
-    parsed = spark.sql("SELECT to_json(try_st_geomfromwkt(:wkt))", args={"wkt": wkt}).first()[0]
-    if parsed is None:
-        raise ValueError(f"invalid WKT: {wkt!r}")
-    return f"from_json({sql_string(parsed)}, '{GEOMETRY_TYPE}')"
-
-
-def geometry_constant(spark: SparkSession, wkt: str) -> Column:
-    """`geometry_constant_sql` as a Column."""
-    return F.expr(geometry_constant_sql(spark, wkt))

@@ -30,13 +30,14 @@ def side(s: str, x: str, y: str) -> str:
     return f"signum(({s}.x2 - {s}.x1) * ({y} - {s}.y1) - ({s}.y2 - {s}.y1) * ({x} - {s}.x1))"
 
 
-def locate(x: str, y: str, edges: str) -> str:
+def locate(x: str, y: str, edges: str, before: str | int = OUTSIDE) -> str:
     """OUTSIDE, INSIDE or BOUNDARY, by the even-odd rule (Hormann and Agathos, 2001).
 
-    `edges` must hold every edge of the polygon that reaches the height of the point. An edge
-    counts from its lower end up to but not including its upper end, so a vertex counts once.
+    `edges` must hold every edge of the polygon that reaches the height of the point, except those
+    that gave the result `before`. An edge counts from its lower end up to but not including its
+    upper end, so a vertex counts once.
     """
-    return f"""aggregate({edges}, {OUTSIDE}, (so_far, edge) -> CASE
+    return f"""aggregate({edges}, {before}, (so_far, edge) -> CASE
         WHEN {y} < edge.y1 OR {y} > edge.y2 OR so_far = {BOUNDARY} THEN so_far
         WHEN {x} > greatest(edge.x1, edge.x2) THEN so_far
         WHEN {x} < least(edge.x1, edge.x2) OR {side("edge", x, y)} > 0

@@ -4,6 +4,7 @@ No single cell size suits both a garden and a province: a fine grid copies the p
 millions of cells, and a coarse one makes all gardens candidates for each other. So each box lives
 on a grid that suits its size, and smaller things visit the coarser grids (Koudas and Sevcik,
 1997). The grids follow from a histogram of box sizes. They affect speed only, never the result.
+The entries of each cell are counted, and a crowded cell is shared among tasks in tiles.
 
 A box is a struct column `box` with the fields xmin, ymin, xmax and ymax; borders belong to it.
 Rows should be narrow, since they are copied once per cell, and cheap to produce, since they are
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.functions import planar
+from tetralake.operators.relational import join_in_tiles
 
 # The most cell entries that are broadcast. At about 120 bytes each, they stay under 50 MB.
 BROADCAST_CELLS = 400_000
@@ -61,7 +63,7 @@ class BoxIndex:
         entries = 0.0
         for grid in sorted(self._grids, key=lambda grid: grid.most_entries(sizes)):
             entries += grid.most_entries(sizes)
-            strategy = "broadcast" if entries <= broadcast_cells else "merge"
+            strategy = "broadcast" if entries <= broadcast_cells else "tiles"
             self._levels_by_strategy[strategy].append(grid.level)
 
     def holding(self, points: DataFrame) -> DataFrame:
@@ -72,8 +74,11 @@ class BoxIndex:
             visits = points.withColumn("level", F.explode(F.lit(levels)))
             cell = _cell_key(_cell_index("x", grids), _cell_index("y", grids))
             homes = [[grid.level] if grid.level in levels else [] for grid in grids]
-            entries = _on_cells(self._boxes, grids, homes).hint(strategy)
-            return visits.withColumn("grid_cell", cell).drop("level").join(entries, "grid_cell")
+            visits = visits.withColumn("grid_cell", cell).drop("level")
+            entries = _on_cells(self._boxes, grids, homes)
+            if strategy == "broadcast":
+                return visits.join(F.broadcast(entries), "grid_cell")
+            return join_in_tiles(visits, entries, "grid_cell")
 
         pairs = reduce(DataFrame.union, (join_on(*it) for it in self._levels_by_strategy.items()))
         inside = "x >= box.xmin AND x <= box.xmax AND y >= box.ymin AND y <= box.ymax"
@@ -102,10 +107,8 @@ def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
 
     others = _on_cells(right, grids, right_levels)
     others = others.withColumnsRenamed({"box": "box2", "firsts": "firsts2"})
-    # The planner does not see that rows multiply by their cells, so it must not broadcast them.
     return (
-        _on_cells(left, grids, left_levels)
-        .join(others.hint("merge"), "grid_cell")
+        join_in_tiles(_on_cells(left, grids, left_levels), others, "grid_cell")
         .where(f"firsts | firsts2 = 3 AND {planar.boxes_meet('box', 'box2')}")
         .drop("grid_cell", "box", "box2", "firsts", "firsts2")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.functions import planar
-from tetralake.operators.relational import lookup
+from tetralake.operators.relational import join_in_tiles, lookup
 from tetralake.operators.spatial.grid import BoxIndex
 from tetralake.operators.spatial.shapes import cover_with_boxes, segments_of
 from tetralake.sources.scratch import materialize
@@ -117,9 +117,9 @@ def _measure(members: DataFrame, candidates: DataFrame, reach: float) -> DataFra
     close = f"""y >= segment.y1 - {reach}D AND y <= segment.y2 + {reach}D
         AND x >= least(segment.x1, segment.x2) - {reach}D
         AND x <= greatest(segment.x1, segment.x2) + {reach}D"""
-    # Unlike an outer join, an inner one can be split on either side when a cell is hot.
+    # A cell with few points may still have any number of candidates.
     return (
-        members.join(candidates.hint("merge"), "cell")
+        join_in_tiles(members, materialize(candidates), "cell")
         .where(close)
         .selectExpr("point_id", "line_id", f"{planar.segment_distance('x', 'y', 'segment')} AS gap")
         .unionByName(members.select("point_id"), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tetralake.functions import planar
-from tetralake.functions.geometry import geometry_constant
+from tetralake.functions.prepared import PreparedGeometry
 from tetralake.functions.wkt import parse_wkt, point_coordinates
 from tetralake.operators.relational import spread, with_computed
 
@@ -27,9 +27,9 @@ def describe_geometries(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 def distances_to(rows: DataFrame, target: str) -> DataFrame:
     """Replace each valid `wkt` by its `kind` and its shortest `distance` to the WKT `target`."""
-    fixed = geometry_constant(rows.sparkSession, target)
+    fixed = PreparedGeometry(rows.sparkSession, target)
     parsed = with_computed(rows, "shape", parse_wkt("wkt")).where("shape IS NOT NULL")
-    distance = F.call_function("st_distance", F.col("shape"), fixed).alias("distance")
+    distance = F.expr(fixed.distance("shape")).alias("distance")
     return parsed.select("*", "shape.kind", distance).drop("wkt", "shape")
 
 

@@ -1,9 +1,13 @@
-"""Area reports: SQL over a named view, with the area as a parameter."""
+"""Area reports over a named view, with the area as a parameter that is prepared once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralake.functions.geometry import geometry_constant_sql, register_spatial_functions
+from tetralake.functions.geometry import register_spatial_functions
+from tetralake.functions.prepared import PreparedGeometry
+from tetralake.functions.wkt import parse_wkt
+from tetralake.operators.relational import with_computed
+from tetralake.operators.spatial.shapes import with_coordinates
 from tetralake.sources.stored import checked_name
 
 
@@ -12,13 +16,13 @@ def report_points(points: DataFrame, polygon: str, origin: str, view: str = "poi
 
     The rows stay available to SQL as `view`. Both results are null unless `wkt` is a valid POINT.
     """
-    spark = points.sparkSession
-    _expose(points, view)
-    return spark.sql(f"""
-        SELECT id, wkt,
-               st_within(shape, {geometry_constant_sql(spark, polygon)}) AS within_polygon,
-               st_distance(shape, {geometry_constant_sql(spark, origin)}) AS distance_from_origin
-        FROM ({_shapes(view, "POINT")})""")
+    area, start = (PreparedGeometry(points.sparkSession, wkt) for wkt in (polygon, origin))
+    return with_coordinates(_expose(points, view)).selectExpr(
+        "id",
+        "wkt",
+        f"{area.contains('x', 'y')} AS within_polygon",
+        f"{start.point_distance('x', 'y')} AS distance_from_origin",
+    )
 
 
 def report_lines(lines: DataFrame, polygon: str, view: str = "lines") -> DataFrame:
@@ -27,12 +31,13 @@ def report_lines(lines: DataFrame, polygon: str, view: str = "lines") -> DataFra
     The rows stay available to SQL as `view`. Both results are null unless `wkt` is a valid
     LINESTRING.
     """
-    spark = lines.sparkSession
-    _expose(lines, view)
-    return spark.sql(f"""
-        SELECT id, wkt, shape.parts[0] AS line,
-               st_intersects(shape, {geometry_constant_sql(spark, polygon)}) AS intersects_polygon
-        FROM ({_shapes(view, "LINESTRING")})""")
+    meets = PreparedGeometry(lines.sparkSession, polygon).intersects("shape")
+    return with_computed(_expose(lines, view), "shape", parse_wkt("wkt")).selectExpr(
+        "id",
+        "wkt",
+        "IF(shape.kind = 'LINESTRING', shape.parts[0], NULL) AS line",
+        f"IF(shape.kind = 'LINESTRING', {meets}, NULL) AS intersects_polygon",
+    )
 
 
 def closest_inside(points: DataFrame, polygon: str, origin: str, count: int) -> DataFrame:
@@ -47,14 +52,8 @@ def closest_inside(points: DataFrame, polygon: str, origin: str, count: int) ->
     )
 
 
-def _expose(rows: DataFrame, view: str) -> None:
+def _expose(rows: DataFrame, view: str) -> DataFrame:
+    """Let SQL reach the rows and the spatial functions, and read the rows by that name."""
     register_spatial_functions(rows.sparkSession)
     rows.createOrReplaceTempView(checked_name(view))
-
-
-def _shapes(view: str, kind: str) -> str:
-    """SQL for the rows of `view`, parsed once, with a `shape` that is null unless of `kind`."""
-    return f"""
-        SELECT id, wkt, IF(parsed.kind = '{kind}', parsed, NULL) AS shape
-        FROM (SELECT id, wkt, array(try_st_geomfromwkt(wkt)) AS attempts FROM {view})
-        LATERAL VIEW OUTER explode(attempts) AS parsed"""
+    return rows.sparkSession.sql("SELECT id, wkt FROM IDENTIFIER(:view)", args={"view": view})
