@@ -34,6 +34,7 @@ PAIRS = {
     access.row_filter_lifecycle: access_sql.VISIBLE_AT_EACH_STAGE,
     access.sink_overwrite_schema: access_sql.TYPED_SALES,
     access.rls_is_member: access_sql.MEMBERSHIP_FLAGS,
+    access.rls_caller_filter: access_sql.SALES_PER_CALLER,
     access.rls_multi_group_filter: access_sql.EXPOSURE_BY_COMBINATION,
     access.join_entitlement_semi: access_sql.SALES_UNDER_GRANTS,
     access.visible_sales_per_principal: access_sql.DIRECT_EXPOSURE,
@@ -66,6 +67,7 @@ PAIRS = {
     evaluation.eval_dataset_preview: evaluation_sql.NEWEST_RECORDS,
     evaluation.dataset_merge: evaluation_sql.MERGED_RECORDS,
     evaluation.eval_variant_comparison: evaluation_sql.TOKEN_CAP_COMPARISON,
+    evaluation.stored_run_report: evaluation_sql.TWO_WEEKS_COMPARED,
     evaluation.generate_and_evaluate: evaluation_sql.SERVED_AND_EVALUATED,
     evaluation.score_groundedness: evaluation_sql.GROUNDEDNESS,
     evaluation.score_follows_instructions: evaluation_sql.INSTRUCTION_UPTAKE,

@@ -6,7 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import final_plan, rows_of
-from tetralake.operators.access.membership import define_membership_test
+from tetralake.operators.access.membership import (
+    acting_as,
+    define_caller_test,
+    define_membership_test,
+)
 from tetralake.operators.access.row_filters import (
     RowFilter,
     SecuredTable,
@@ -104,6 +108,16 @@ def test_a_handwritten_policy_over_two_columns(spark, database, secured, members
     assert rows_of(secured.read("AC")) == [("A", 100), ("C", 120)]
 
 
+def test_a_plain_where_asks_about_the_sessions_caller(spark, secured, members):
+    define_caller_test(spark, "is_in", members)
+    condition = " OR ".join(f"(is_in('group {code}') AND uf = '{code}')" for code in "ABC")
+    statement = f"SELECT DISTINCT uf FROM {secured.unfiltered.name} WHERE {condition}"
+    with acting_as(spark, "AC"):
+        as_another = spark.sql(statement)
+    assert rows_of(spark.sql(statement)) == [("B",)]
+    assert rows_of(as_another) == [("A",), ("C",)]
+
+
 def test_a_policy_without_grants_hides_everything(spark, database, secured, members):
     define_group_policy(spark, f"{database}.policy", members, [])
     assert secured.read("ABC").isEmpty()

@@ -100,14 +100,15 @@ def totals_per_group(sales: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def exposure_by_combination(
-    sales: DataFrame, members: DataFrame, rules: Mapping[str, tuple[str, str]]
+    sales: DataFrame, members: DataFrame, rules: Mapping[str, tuple[str, str]], max_groups: int = 10
 ) -> DataFrame:
     """What a policy of a few groups reveals, for every combination of memberships.
 
     `rules` maps the name of a flag column to a `(group, code)` pair. A combination is a bit mask.
+    Each group doubles the rows, so more than `max_groups` are refused.
     """
-    if not 0 < len(rules) <= 10:
-        raise ValueError("combinations can be listed for one to ten groups")
+    if not 0 < len(rules) <= max_groups:
+        raise ValueError(f"give 1 to {max_groups} groups, or raise max_groups")
     masks = 1 << len(rules)
     groups, codes = zip(*rules.values())
 

@@ -3,6 +3,9 @@
 A principal may itself be a group. Rows may repeat, and names are compared exactly.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from tetralake.operators.graphs import shortest_paths
 from tetralake.operators.relational import lookup
 from tetralake.sources.stored import checked_name
 
+_CALLER = "system.session.tetralake_caller"
+
 
 def define_membership_test(spark: SparkSession, name: str, members_table: str) -> None:
     """Store the SQL function `name(group [, principal])`, which tests direct membership.
@@ -25,6 +30,31 @@ def define_membership_test(spark: SparkSession, name: str, members_table: str) -
             WHERE principal = reader AND group_name = wanted_group)""")
 
 
+def define_caller_test(spark: SparkSession, name: str, members_table: str) -> None:
+    """Give this session the SQL function `name(group)`: is the caller directly in that group?
+
+    The caller is the session's own user, except within `acting_as`.
+    """
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {_CALLER} string DEFAULT current_user()")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {checked_name(name)}(wanted_group string)
+        RETURNS boolean
+        RETURN EXISTS (SELECT 1 FROM {checked_name(members_table)}
+                       WHERE principal = {_CALLER} AND group_name = wanted_group)""")
+
+
+@contextmanager
+def acting_as(spark: SparkSession, principal: str) -> Iterator[None]:
+    """Statements issued within the block have `principal` as their caller, whenever they run."""
+    assign = f"SET VARIABLE {_CALLER} = :principal"
+    before = spark.sql(f"SELECT {_CALLER}").first()[0]
+    spark.sql(assign, args={"principal": principal})
+    try:
+        yield
+    finally:
+        spark.sql(assign, args={"principal": before})
+
+
 def enclosing_groups(members: DataFrame) -> DataFrame:
     """`(group_name, outer_group, steps)` for each group that lies inside another, at any depth."""
     groups = members.selectExpr("group_name AS principal").distinct()

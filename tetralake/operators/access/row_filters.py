@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tetralake.functions.text import sql_string
-from tetralake.operators.relational import is_small
 from tetralake.sources.stored import StoredTable, checked_name
 
 
@@ -48,11 +47,9 @@ def define_grant_policy(
 ) -> None:
     """Store a policy that looks up a table of `(group_name, uf)` grants at every read.
 
-    If that table is small, one reader's values are broadcast and the filtered rows never move.
-    Otherwise Spark picks the join. Define the policy again when the table has grown a lot.
+    The table may grow after the policy is stored, so each read picks its join by the sizes then.
     """
-    small = is_small(spark.table(grants_table))
-    define_policy(spark, name, _is_allowed(members_table, checked_name(grants_table), small))
+    define_policy(spark, name, _is_allowed(members_table, checked_name(grants_table), small=False))
 
 
 def _is_allowed(members_table: str, grants: str, small: bool) -> str:

@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralake.functions.dates import iso_date
+from tetralake.operators.access.membership import acting_as
 from tetralake.operators.access.row_filters import RowFilter, SecuredTable, define_group_policy
 from tetralake.sources.stored import StoredTable
 
@@ -45,6 +46,15 @@ def what_readers_see(table: SecuredTable, readers: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, reads)
 
 
+def run_as_each(spark: SparkSession, statement: str, callers: Sequence[str]) -> DataFrame:
+    """The rows that one SQL `statement` gives each of the `callers`, named as `principal`."""
+    results = []
+    for caller in callers:
+        with acting_as(spark, caller):
+            results.append(spark.sql(statement).select(F.lit(caller).alias("principal"), "*"))
+    return reduce(DataFrame.union, results)
+
+
 def monthly_rollup(sales: DataFrame) -> DataFrame:
     """Distinct sales by code and month, with a subtotal per code and a grand total.
 

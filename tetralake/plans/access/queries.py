@@ -117,6 +117,23 @@ def rls_is_member(
     return spark.table(members).select("principal").union(asked).distinct().withColumns(flags)
 
 
+def rls_caller_filter(
+    spark: SparkSession, sf_dir: str, callers: Sequence[str] = (ANALYST, AUDITOR, INTERN, VISITOR)
+) -> DataFrame:
+    """Let several users run one SQL statement that tests the caller's groups in its own WHERE."""
+    database = scratch_database(spark)
+    sales = StoredTable(spark, f"{database}.sales")
+    sales.replace(load(spark, sf_dir, "regional_sales").sortWithinPartitions("uf"))
+    members = register_input(spark, sf_dir, "group_members", database)
+    membership.define_caller_test(spark, "caller_is_in", members)
+    statement = f"""
+        SELECT * FROM {sales.name}
+        WHERE (caller_is_in('TEST_GROUP_A') AND uf = 'A')
+           OR (caller_is_in('TEST_GROUP_B') AND uf = 'B')
+           OR (caller_is_in('TEST_GROUP_C') AND uf = 'C')"""
+    return jobs.run_as_each(spark, statement, callers)
+
+
 def rls_multi_group_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show what the three-group policy reveals for each of the eight combinations of groups."""
     sales, members, _ = _inputs(spark, sf_dir)

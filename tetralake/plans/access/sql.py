@@ -24,6 +24,12 @@ SELECT * FROM regional_sales
 WHERE uf IN (SELECT uf FROM group_members JOIN policy USING (group_name)
              WHERE principal = 'analyst@corp.example')"""
 
+SALES_PER_CALLER = f"""WITH {_POLICY}
+SELECT principal, regional_sales.* FROM regional_sales
+JOIN (SELECT DISTINCT principal, uf FROM group_members JOIN policy USING (group_name)) USING (uf)
+WHERE principal IN ('analyst@corp.example', 'auditor@corp.example', 'intern@corp.example',
+                    'visitor@corp.example')"""
+
 SALES_UNDER_GRANTS = f"""WITH {_CODES}
 SELECT * FROM regional_sales
 WHERE uf IN (SELECT uf FROM codes WHERE principal = 'analyst@corp.example')"""
