@@ -17,13 +17,15 @@ ODD_TEXTS = [
     "  Two\r\n\r\nWORDS  ",
     "no\xa0break\u2003or\x85split\x1fhere, nor\x00there",
     "It's what they're told: we'll\n\n\n've 12,345.60 \u20ac!!  \n",
-    "Caf\xe9 cafe\u0301 \u0301 \u039f\u0394\u039f\u03a3 \u0130 \u4e2d\u6587 \U0001f469\u200d\U0001f4bb",
+    "Caf\xe9 cafe\u0301 \u0301 \u039f\u0394\u039f\u03a3 \u0130",
+    "\u4e2d\u6587 \U0001f469\u200d\U0001f4bb",
     "a <|endoftext|>b!<|endoftext|><|endoftext|>  <|startoftext|> <|ENDOFTEXT|> <|endof",
 ]
 # The names of columns that the operators use inside or return.
 CLASHING = """row columns carried digest key_digest values spans cut set node component host signals
     failed kept n_words n_removed ids steps length position content hilbert_key start offset slot
-    shard wave notices vector block score rank tokens token basket path rule verdict count""".split()
+    shard wave notices vector block score rank tokens token basket path rule verdict
+    count""".split()
 
 
 def prose(seed: object, count: int) -> list[str]:

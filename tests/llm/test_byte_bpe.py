@@ -25,7 +25,7 @@ def rank_file():
 def packed_ids(rank_file):
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 

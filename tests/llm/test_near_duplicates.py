@@ -67,8 +67,8 @@ def test_odd_and_very_long_texts(spark, folder_with):
     long = prose("long", 100_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "\xc9", "\xe9", "a b c d e", "a b c d e f", "a b c d"]
     texts += [text_of(long), text_of(long[:80_001]), text_of(long[:60_000], prose("end", 40_000))]
-    found = queries.near_duplicates(spark, folder_with(documents=documents(spark, enumerate(texts))))
-    assert rows_of(found) == by_all_pairs(texts, 2)
+    tables = folder_with(documents=documents(spark, enumerate(texts)))
+    assert rows_of(queries.near_duplicates(spark, tables)) == by_all_pairs(texts, 2)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -99,7 +99,8 @@ def test_odd_texts_can_be_read_back_from_the_shards(spark, folder_with, tmp_path
     sequences, end_id = list(read_sequences(str(tmp_path))), read_manifest(str(tmp_path)).pad_id
     stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in index])
     runs = np.split(stream, np.flatnonzero(stream == end_id)[:-1] + 1)
-    encoded = local_table(spark, [(0, run[:-1].tobytes()) for run in runs], "doc_id long, ids binary")
+    unpacked = [(0, run[:-1].tobytes()) for run in runs]
+    encoded = local_table(spark, unpacked, "doc_id long, ids binary")
     decoded = ByteBpe(spark, queries.tokenizer_file(queries.BYTE_RANKS)).decode(encoded, "<u2")
     texts = sorted(row.decoded.decode() for row in decoded.collect())
     assert texts == sorted(text or "" for _, text in rows)

@@ -85,7 +85,7 @@ def test_a_template_with_many_tokens_does_not_explode(spark):
 def test_hosts_paths_and_listed_rules(spark, folder_with):
     cases = {
         "https://Example.COM/en/A?x=/y": ("example.com", "/en/A", "example.com/en/", "block"),
-        "x://a.www.example.com/en/#b": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://a.www.example.com/en/#": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/1": ("notexample.com", "/en/1", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?to=/en/": ("example.com", "", None, "allow"),

@@ -42,6 +42,10 @@ class Similarity:
     miss_rate: float = 1e-7
     block_shingles: int = 2**17
 
+    def holds(self, intersection, union):
+        """Whether sets with these sizes, as numbers, arrays or columns, are linked."""
+        return 100 * intersection >= self.percent * union
+
     @property
     def run(self) -> int:
         """How many consecutive retained values name a list. Similar sets always share such runs."""
@@ -102,8 +106,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _row_key() -> Column:
     """Identifies and orders documents, even where ids are null or used twice."""
     doc_id = F.col("doc_id").cast("long")
-    parts = doc_id.isNull().alias("nameless"), doc_id.alias("doc_id"), F.xxhash64("text").alias("hash")
-    return F.struct(*parts).alias("row")
+    parts = {"nameless": doc_id.isNull(), "doc_id": doc_id, "text_hash": F.xxhash64("text")}
+    return F.struct(*(part.alias(name) for name, part in parts.items())).alias("row")
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, retained: int | None) -> DataFrame:
@@ -192,7 +196,7 @@ def _links_to_leaders(
     union_sketch = F.slice(F.sort_array(F.array_union("a", "b")), 1, similarity.sketch_size)
     estimate = let(union_sketch, lambda it: F.size(F.array_intersect(it, common)) / F.size(it))
     both = F.size("a").cast("long") + F.size("b")
-    exact = let(F.size(common).cast("long"), lambda it: 100 * it >= similarity.percent * (both - it))
+    exact = let(F.size(common).cast("long"), lambda it: similarity.holds(it, both - it))
     return passing(passing(pairs, sketches, estimate >= similarity.lowest_estimate), sets, exact)
 
 
@@ -217,9 +221,9 @@ def _remaining_links(
         F.ceil(F.sum("share") - F.max("share")).alias("stray_blocks"),
         F.ceil(F.max("share")).alias("main_blocks"),
     )
-    stray, strays, dealt = F.col("component") != F.col("largest"), F.col("stray_blocks"), F.hash("node")
-    block = F.when(stray, F.pmod(dealt, strays)).otherwise(strays + F.pmod(dealt, "main_blocks"))
-    partners = F.when(stray, strays + F.col("main_blocks")).otherwise(strays)
+    block = F.expr("""IF(component = largest,
+        stray_blocks + pmod(hash(node), main_blocks), pmod(hash(node), stray_blocks))""")
+    partners = F.expr("IF(component = largest, stray_blocks, stray_blocks + main_blocks)")
     placed = lookup(members.join(sets, "node"), space.keep(pools), ["pool"])
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = placed.select(
@@ -250,14 +254,14 @@ def _link_tile(tile: pa.Table, similarity: Similarity, lowest_estimate: float) -
     waiting, links = block == tile["right"][0].as_py(), []
     for probe in np.flatnonzero(block == tile["left"][0].as_py()):
         waiting[probe], size = False, sizes[probe]
-        alike = 100 * np.minimum(sizes, size) >= similarity.percent * np.maximum(sizes, size)
+        alike = similarity.holds(np.minimum(sizes, size), np.maximum(sizes, size))
         others = np.flatnonzero(waiting & alike & (labels != labels[probe]))
         places[sets[probe]] = np.arange(1, size + 1)
-        others = others[_union_estimates(places[sketches[others]], size, sizes[others]) >= lowest_estimate]
-        for other in others.tolist():
+        estimates = _union_estimates(places[sketches[others]], size, sizes[others])
+        for other in others[estimates >= lowest_estimate].tolist():
             if labels[other] != labels[probe]:
                 common = np.count_nonzero(places[sets[other]])
-                if 100 * common >= similarity.percent * (size + sizes[other] - common):
+                if similarity.holds(common, size + sizes[other] - common):
                     links.append({"src": labels[probe], "dst": labels[other]})
                     labels[labels == labels[other]] = labels[probe]
         places[sets[probe]] = 0

@@ -89,8 +89,8 @@ class NeighbourGraph:
         gained = F.arrays_overlap("fresh", F.slice("ids", 1, settled)) | (F.size("ids") == 0)
         while not (moving := state.where(gained)).isEmpty():
             visitors = moving.select("node", "vector", _floor(beam), F.col("fresh").alias("hosts"))
-            visitors = _by_block(visitors, self.blocks)
-            sides = split_groups(visitors, self.residents, ["block"], _VISITS_PER_TASK, F.size("hosts"))
+            visitors, load = _by_block(visitors, self.blocks), F.size("hosts")
+            sides = split_groups(visitors, self.residents, ["block"], _VISITS_PER_TASK, load)
             visits, homes = (side.groupBy("block", "slice") for side in sides)
             found = visits.cogroup(homes).applyInArrow(lambda a, b: _compare(a, b, beam), _FOUND)
             state = space.advance(state, _absorb(state, found, beam, self.blocks))
@@ -106,8 +106,8 @@ class NeighbourGraph:
         def count_better(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 scores = np.sort(probes @ _matrix(pa.table(batch)).T)
-                better = [len(row) - row.searchsorted(bar, "right") for row, bar in zip(scores, bars)]
-                yield pa.record_batch({"better": [np.concatenate(better)]})
+                beaten = [row.searchsorted(bar, "right") for row, bar in zip(scores, bars)]
+                yield pa.record_batch({"better": [len(batch) - np.concatenate(beaten)]})
 
         counts = self.nodes.select("vector").mapInArrow(count_better, "better array<long>")
         totals = counts.select(F.posexplode("better")).groupBy("pos").agg(F.sum("col").alias("all"))
@@ -161,7 +161,8 @@ def build_graph(vectors: DataFrame, degree: int = 32, rounds: int | None = None)
         residents = _random_groups(state, size, blocks, keep)
         most_rounds = math.ceil(math.log2(size + 1) / 4) if rounds is None else rounds
         for seed in range(most_rounds + 1):
-            found = residents.groupBy("block").applyInArrow(lambda it: _compare(it, it, keep), _FOUND)
+            homes = residents.groupBy("block")
+            found = homes.applyInArrow(lambda block: _compare(block, block, keep), _FOUND)
             state = space.advance(state, _absorb(state, found, keep, blocks))
             residents = _neighbourhoods(state, size, blocks, keep, seed)
             changed = state.agg(F.sum(F.size("fresh"))).first()[0] or 0
@@ -231,8 +232,9 @@ def _neighbourhoods(state: DataFrame, size: int, blocks: int, keep: int, seed: i
     far = [_random_below(size, f"{seed} {n}") for n in range(_RANDOM_LINKS)]
     named = F.concat("ids", F.array("node", (F.col("node") + 1) % max(size, 1), *far))
     forward = state.select(F.explode(named).alias("node"), F.col("node").alias("host"))
-    homes = forward.union(reverse.select("node", "host")).withColumn("block", F.col("host") % blocks)
-    homes = homes.groupBy("node", "block").agg(F.collect_set("host").alias("hosts"))
+    block = (F.col("host") % blocks).alias("block")
+    homes = forward.union(reverse.select("node", "host")).groupBy("node", block)
+    homes = homes.agg(F.collect_set("host").alias("hosts"))
     return lookup(homes, state.select("node", "vector", _floor(keep)), ["node"])
 
 

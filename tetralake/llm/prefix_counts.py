@@ -111,7 +111,8 @@ class _PrefixCounter:
         for piece, _ in self._split(chunk):
             counts[-1:] = self._piece_counts(piece, counts[-1])
         if not chunk.isascii():
-            counts = [counts[end] for end in accumulate(map(len, map(str.encode, chunk)), initial=0)]
+            ends = accumulate(map(len, map(str.encode, chunk)), initial=0)
+            counts = [counts[end] for end in ends]
         # Two kinds of prefix are split otherwise than the chunk: all of its white space, which is
         # then one piece, and a contraction without its last letter, which is then two.
         blank = len(chunk) - len(chunk.lstrip(UNICODE_SPACE))

@@ -183,8 +183,10 @@ def _locate(stretches: DataFrame, passages: DataFrame, limit: int) -> DataFrame:
             occurrences = _automaton(compiled["passage"].to_pylist())
             columns = (streamed[name].to_pylist() for name in ("text_id", "start", "words"))
             for text_id, start, words in zip(*columns):
-                found += [(text_id, start + a, start + b) for a, b in merge_spans(occurrences(words))]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["text_id", "start", "end"])
+                spans = merge_spans(occurrences(words))
+                found += [(text_id, start + first, start + end) for first, end in spans]
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.table(list(columns), ["text_id", "start", "end"])
 
     sides = split_groups(stretches, passages, ["shard"], limit)
     left, right = (side.groupBy("shard", "slice") for side in sides)

@@ -97,7 +97,7 @@ def mine_block_rules(
         support = min(1.0, (needed - 1e-6) / max(total, 1))
         model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
         predicting = model.associationRules.where(F.col("consequent")[0] == _BLOCKED)
-        rules = predicting.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+        rules = predicting.selectExpr("sort_array(antecedent) AS tokens", "confidence", "support")
         return materialize(_indexed(_shortest(space.keep(rules)), frequent))
 
 
@@ -115,7 +115,8 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     host, path = F.col("host"), F.col("path")
     parsed = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     urls = parsed.withColumn("basket", F.array_join(url_tokens(host, path), " "))
-    matched = lookup(urls, _surest_rules(urls.select("basket").distinct(), mined), ["basket"], "left")
+    surest = _surest_rules(urls.select("basket").distinct(), mined)
+    matched = lookup(urls, surest, ["basket"], "left")
     by_list = listed_rule(host, path, listed)
     by_mining = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
     return matched.select(
