@@ -21,19 +21,21 @@ _QUERY_PACKAGES = (
 )
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the `queries` modules, by name."""
-    modules = [importlib.import_module(f"tetralake.{it}.queries") for it in _QUERY_PACKAGES]
+def available_queries(
+    packages: Sequence[str] = _QUERY_PACKAGES,
+) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions over a folder of tables in the packages' `queries` modules, by name."""
+    modules = [importlib.import_module(f"tetralake.{it}.queries") for it in packages]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "sf_dir" in inspect.signature(function).parameters and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    queries = available_queries()
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _QUERY_PACKAGES) -> None:
+    queries = available_queries(packages)
     parser = _parser(queries)
     options = parser.parse_args(arguments)
     if options.command == "list":
