@@ -1 +1,5 @@
-"""Preparing training data for language models: filtering, deduplication, tokens and shards."""
+"""Preparing training data for language models: filtering, deduplication, tokens and shards.
+
+Documents are rows with an integer `doc_id` and a `text`. Nothing else in the library needs this
+package or its dependencies.
+"""

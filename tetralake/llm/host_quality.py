@@ -66,7 +66,10 @@ def judge_documents(
     have no rate and are never blocked. Null ids pass through, repeated rows each count, other
     columns are ignored, and no rows give no rows.
     """
-    judged = _judge(docs, F.col("doc_id"), host, rules).withColumnRenamed("carried", "doc_id")
+    outcomes = _outcomes(docs, F.col("doc_id"), host, rules).withColumnRenamed("carried", "doc_id")
+    judged = lookup(outcomes, host_verdicts(outcomes, rules), ["host"], "left")
+    judged = judged.fillna({"host_blocked": False})
+    judged = judged.withColumn("kept", ~F.col("failed") & ~F.col("host_blocked"))
     verdicts = ("base_failed", "failed", "host", "host_rate", "host_blocked", "kept")
     return judged.select("doc_id", *SIGNALS, *verdicts)
 
@@ -75,7 +78,10 @@ def keep_good_documents(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns unchanged."""
-    return _judge(docs, F.struct("*"), host, rules).where("kept").select("carried.*")
+    outcomes = _outcomes(docs, F.struct("*"), host, rules)
+    # Saved, the blocked hosts have a known size. If they are few, no text is shuffled.
+    blocked = materialize(host_verdicts(outcomes, rules).where("host_blocked").select("host"))
+    return lookup(outcomes.where("NOT failed"), blocked, ["host"], "anti").select("carried.*")
 
 
 def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -129,19 +135,15 @@ def text_signals(text: Column | str) -> Column:
     return row_function(measure, ", ".join(f"{name} long" for name in SIGNALS))(utf8(text))
 
 
-def _judge(docs: DataFrame, carried: Column, host: str, rules: QualityRules) -> DataFrame:
+def _outcomes(docs: DataFrame, carried: Column, host: str, rules: QualityRules) -> DataFrame:
     measured = docs.select(
         carried.alias("carried"),
         F.col(host).cast("string").alias("host"),
         text_signals("text").alias("signals"),
     )
-    outcomes = materialize(measured.select("carried", "host", "signals.*")).withColumns(
+    return materialize(measured.select("carried", "host", "signals.*")).withColumns(
         {"base_failed": rules.base_failed(), "failed": rules.failed()}
     )
-    # Saved, the verdicts have a known size: few hosts are broadcast before any text is shuffled.
-    verdicts = materialize(host_verdicts(outcomes, rules))
-    judged = lookup(outcomes, verdicts, ["host"], "left").fillna({"host_blocked": False})
-    return judged.withColumn("kept", ~F.col("failed") & ~F.col("host_blocked"))
 
 
 def _repeated_words(words: list[bytes], window_hashes: Callable) -> int:

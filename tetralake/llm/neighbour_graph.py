@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralake.operators.relational import lookup, split_groups, with_global_rank
+from tetralake.operators.relational import lookup, split_groups, with_computed, with_global_rank
 from tetralake.sources.scratch import Workspace, materialize
 
 _log = logging.getLogger(__name__)
@@ -30,6 +30,9 @@ _VISITS_PER_TASK = 32_768
 # Before the first round, each node is compared with this many random groups of this size.
 _FIRST_GROUPS, _FIRST_GROUP_SIZE = 4, 256
 _RANDOM_LINKS = 2
+# The graph works in single precision. Its largest component is scaled to this and a query's to 1,
+# so no product overflows, and vectors sixty orders of magnitude shorter can still be told apart.
+_LARGEST_STORED = 1e30
 _FOUND = "node long, ids array<long>, scores array<float>"
 _STATE = f"{_FOUND}, fresh array<long>, vector array<float>"
 
@@ -79,8 +82,9 @@ class NeighbourGraph:
     def _entries(self, queries: DataFrame) -> DataFrame:
         """A query starts at the node with its own vector, if there is one, and at a random one."""
         placed = lookup(queries, self.nodes.select("embedding", "node"), ["embedding"], "left")
+        placed = with_computed(placed, "largest", _largest_component())
         anywhere = F.pmod(F.xxhash64("vec_id"), F.lit(max(self.size, 1)))
-        vector = _scaled(_largest_component(), self.dimension)
+        vector = _scaled(F.col("largest"), 1.0, self.dimension)
         entries = F.array_distinct(F.array_compact(F.array("node", anywhere)))
         return _blank_state(placed, F.col("vec_id"), vector, entries)
 
@@ -147,7 +151,7 @@ def build_graph(vectors: DataFrame, degree: int = 32, rounds: int | None = None)
         extent = rows.agg(F.max(F.size("embedding")), F.max(_largest_component())).first()
         dimension, scale = extent[0] or 1, extent[1] or 1.0
         distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first_id"))
-        distinct = distinct.withColumn("vector", _scaled(F.lit(scale), dimension))
+        distinct = distinct.withColumn("vector", _scaled(F.lit(scale), _LARGEST_STORED, dimension))
         nodes = with_global_rank(distinct, "node", F.col("first_id"))
         nodes = nodes.selectExpr("node - 1 AS node", "embedding", "vector")
         members = materialize(lookup(rows, nodes, ["embedding"]).select("node", "vec_id"))
@@ -184,11 +188,10 @@ def _largest_component() -> Column:
     return F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
 
 
-def _scaled(scale: Column, dimension: int) -> Column:
-    """The embedding in single precision, within [-1, 1] so that no product overflows."""
+def _scaled(largest: Column, target: float, dimension: int) -> Column:
     padding = F.array_repeat(F.lit(0.0), dimension)
     padded = F.slice(F.concat("embedding", padding), 1, dimension)
-    return F.transform(padded, lambda value: (value / scale).cast("float"))
+    return F.transform(padded, lambda value: (value / largest * target).cast("float"))
 
 
 def _blank_state(rows: DataFrame, node: Column, vector: Column, fresh: Column) -> DataFrame:

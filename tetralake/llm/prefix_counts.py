@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tetralake.llm.rowwise import PerWorker, expand_rows, row_function, utf8
 from tetralake.llm.words import UNICODE_SPACE
 
-_MEMO_ENTRIES = 800_000
+_MEMO_ENTRIES, _LONGEST_KEY = 800_000, 32
 # White space and the word after it. The tokenizer splits such a chunk alike wherever it stands.
 _CHUNK = re.compile(f"[{UNICODE_SPACE}]*+[^{UNICODE_SPACE}]++|[{UNICODE_SPACE}]+")
 _CUT_CONTRACTION = re.compile("'(?=re|ve|ll)")
@@ -72,7 +72,7 @@ def longest_prefix_within(steps: Column | str, budget: Column | int) -> Column:
 
 
 class _Memo(dict):
-    """The results of a function. When full, it starts afresh."""
+    """The results of a function for short keys. When full, it starts afresh."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -80,7 +80,9 @@ class _Memo(dict):
     def __missing__(self, key):
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= _LONGEST_KEY:
+            self[key] = value
         return value
 
 
