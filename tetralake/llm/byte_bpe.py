@@ -3,10 +3,10 @@
 import base64
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +15,18 @@ from tetralake.llm.words import UNICODE_SPACE
 
 # The split pattern of GPT-2 style vocabularies. Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# No match of that pattern crosses or looks past a place where white space begins.
-_SAFE_BOUNDARY = re.compile(f"(?<![{UNICODE_SPACE}])[{UNICODE_SPACE}]")
+# No match of that pattern crosses a place where white space begins, or the place before the last
+# character of a longer run of it. A text can be cut at either without changing an id.
+_RUN_BEGINS = re.compile(f"(?<![{UNICODE_SPACE}])[{UNICODE_SPACE}]")
+_RUN_ABOUT_TO_END = re.compile(f"[{UNICODE_SPACE}](?=[{UNICODE_SPACE}][^{UNICODE_SPACE}])")
 
 
 class ByteBpe:
     """Turns texts into packed token ids and back, by the ranks in a `.tiktoken` file.
 
     The file is read here and broadcast, so executors need neither it nor a network. Texts longer
-    than `segment_chars` are encoded in segments, which changes no id.
+    than `segment_chars` are encoded in segments, which changes no id. The first free id,
+    `vocabulary_size`, decodes as `<|endoftext|>`, but no text is encoded to it.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str, segment_chars: int = 32_768):
@@ -67,20 +70,25 @@ class ByteBpe:
 
 class _Codec:
     def __init__(self, ranks: dict[bytes, int], segment_chars: int):
-        self._ranks, self._segment_chars = ranks, segment_chars
-        self._by_pattern = self._encoding(SPLIT_PATTERN)
-        self._unsplit: tiktoken.Encoding | None = None
+        self._segment_chars = segment_chars
+        # Texts are cut wherever the lookahead would apply. Without it tiktoken does not backtrack,
+        # which is faster and cannot overflow its stack on a long run of white space. Without any
+        # special token, it would stop to look for one at every byte.
+        self._encoding = tiktoken.Encoding(
+            "local",
+            pat_str=SPLIT_PATTERN.replace(r"|\s+(?!\S)", ""),
+            mergeable_ranks=ranks,
+            special_tokens={"<|endoftext|>": max(ranks.values()) + 1},
+        )
 
     def encode(self, text: str) -> Iterator[np.ndarray]:
         start = 0
-        while start < len(text):
-            boundary = _SAFE_BOUNDARY.search(text, start + self._segment_chars)
-            end = boundary.start() if boundary else len(text)
-            if end - start <= 2 * self._segment_chars:
-                yield self._by_pattern.encode_to_numpy(text[start:end], disallowed_special=())
-            else:
-                yield from self._encode_match_by_match(text[start:end])
-            start = end
+        for stop in chain((run.end() for run in _RUN_ABOUT_TO_END.finditer(text)), [len(text)]):
+            while start < stop:
+                boundary = _RUN_BEGINS.search(text, start + self._segment_chars, stop)
+                end = boundary.start() if boundary else stop
+                yield self._encoding.encode_to_numpy(text[start:end], disallowed_special=())
+                start = end
 
     def decode(self, ids: bytes | None, dtype: str) -> bytes | None:
         if ids is None or len(ids) % np.dtype(dtype).itemsize:
@@ -88,17 +96,6 @@ class _Codec:
         values, step = np.frombuffer(ids, dtype), self._segment_chars
         runs = (values[start : start + step].tolist() for start in range(0, len(values), step))
         try:
-            return b"".join(map(self._by_pattern.decode_bytes, runs))
+            return b"".join(map(self._encoding.decode_bytes, runs))
         except KeyError:
             return None
-
-    def _encode_match_by_match(self, segment: str) -> Iterator[np.ndarray]:
-        """For a long stretch without a safe boundary, which can overflow tiktoken's matcher."""
-        self._unsplit = self._unsplit or self._encoding("(?s).+")
-        for match in regex.finditer(SPLIT_PATTERN, segment):
-            yield self._unsplit.encode_to_numpy(match[0], disallowed_special=())
-
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
-        )
