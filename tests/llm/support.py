@@ -15,7 +15,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "  Two\r\n\r\nWORDS  ",
-    "no\xa0break\u2003or\x85split\x1fhere, nor\x00there",
+    "no\xa0break\u2003or\x85split\x1fhere, nor\x00there \x00",
     "It's what they're told: we'll\n\n\n've 12,345.60 \u20ac!!  \n",
     "Caf\xe9 cafe\u0301 \u0301 \u039f\u0394\u039f\u03a3 \u0130",
     "\u4e2d\u6587 \U0001f469\u200d\U0001f4bb",

@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests.llm.support import awkward_rows, documents, in_order, prose, text_of,
 from tests.support import rows_of, table_rows
 from tetralake.llm import queries
 from tetralake.llm.curve_packing import assemble_sequences, hilbert_keys, pack_along_curve
+from tetralake.llm.word_encoder import WordEncoder
 
 
 def encoder(name):
@@ -27,6 +29,16 @@ def test_the_curve_steps_from_cell_to_neighbouring_cell(dimensions, bits):
     assert (np.abs(np.diff(cells[keys.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_remembering_words_changes_no_id():
+    random, encode = Random(0), encoder(queries.WORD_TOKENIZER)
+    parts = [*" \n\x0b\x1c\xa0.,'!1aIJ\xc9\u0301\u0307\u030c\u03a3", "'S", "'re", "Word", ". "]
+    parts += ["<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(random.choices(parts, k=8)) for _ in range(20_000)] + ["a \x00 b"]
+    cached = WordEncoder(Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text(), "<u2")
+    for text, ids in zip(texts, cached.encode([text.encode() for text in texts]), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == encode(text)[:-1], repr(text)
+
+
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(shuffling, name):
     rows = awkward_rows(text_of(prose("long", 30_000))) + [(n, "a copy") for n in range(100, 200)]

@@ -6,7 +6,6 @@ dimensions. A Hilbert curve through that space gives one sort key under which ne
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tetralake.llm.rowwise import PerWorker, scan_rows, utf8
+from tetralake.llm.rowwise import PerWorker, expand_slices, utf8
 from tetralake.llm.token_stream import id_dtype, lay_out
-
-_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
-_DOCUMENTS_PER_BATCH = 256
+from tetralake.llm.word_encoder import WordEncoder
 
 
 @dataclass(frozen=True)
@@ -89,18 +85,16 @@ def pack_along_curve(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1
     dtype, locate = id_dtype(n_ids - 1), curve.locator(n_ids)
-    encoder = PerWorker(docs.sparkSession, lambda known: _Encoder(known, dtype), definition)
+    encoder = PerWorker(docs.sparkSession, lambda known: WordEncoder(known, dtype), definition)
     ending = np.array(end_id, dtype).tobytes()
 
-    def place(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for batch in batched(rows, _DOCUMENTS_PER_BATCH):
-            doc_ids, texts = zip(*batch)
-            packed = [encoder.get().encode(text) + ending for text in texts]
-            cells = np.stack([locate(np.frombuffer(ids, dtype)) for ids in packed])
-            yield from zip(doc_ids, hilbert_keys(cells, curve.bits).tolist(), packed)
+    def place(doc_ids: list[int | None], texts: list[bytes]) -> Iterator[tuple]:
+        packed = [ids + ending for ids in encoder.get().encode(texts)]
+        cells = np.stack([locate(np.frombuffer(ids, dtype)) for ids in packed])
+        return zip(doc_ids, hilbert_keys(cells, curve.bits).tolist(), packed)
 
     texts = docs.select("doc_id", utf8("text"))
-    placed = scan_rows(texts, place, "doc_id long, hilbert_key long, ids binary")
+    placed = expand_slices(texts, place, "doc_id long, hilbert_key long, ids binary")
     return lay_out(placed, dtype, "hilbert_key").pieces(sequence_tokens, "<u4")
 
 
@@ -115,38 +109,3 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int, pad_id: int) ->
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )
-
-
-class _Encoder:
-    """The ids that a tokenizer gives. If it drops white space, each word is encoded only once."""
-
-    def __init__(self, definition: str, dtype: str):
-        self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = b" It's  of the\n\n2 ,\twords . "
-        self._drops_space = self._by_words(probe) == self._whole(probe)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._by_words(text) if self._drops_space else self._whole(text)
-
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._dtype).tobytes()
-
-    def _by_words(self, text: bytes) -> bytes:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = text.split()
-        for new_words in batched(set(words).difference(self._known), _WORDS_PER_CALL):
-            self._learn(new_words)
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        strings = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._dtype)
-        firsts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        packed, edges = ids.tobytes(), (firsts * ids.itemsize).tolist()
-        self._known.update(zip(words, [packed[a:b] for a, b in zip(edges, edges[1:])]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_BYTES_PER_SLICE = 2 * 1024 * 1024
+_BYTES_PER_SLICE = 4 * 1024 * 1024
 _ROWS_PER_OUTPUT = 1024
 
 
@@ -18,18 +18,14 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def arrow_type(ddl: str) -> pa.DataType:
-    return to_arrow_type(DataType.fromDDL(ddl))
-
-
 def row_function(compute: Callable, returns: str) -> Callable[..., Column]:
     """A column function that calls `compute` once per row. A struct is returned as a tuple."""
-    result_type = arrow_type(returns)
+    result_type = _arrow_type(returns)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in _slices(batch):
-                yield pa.array(list(starmap(compute, rows)), result_type)
+            for columns in _slices(batch):
+                yield pa.array(list(map(compute, *columns)), result_type)
 
     # Unmarked, the optimizer would repeat the call for every filter on its result.
     function = F.arrow_udf(run, returns).asNondeterministic()
@@ -38,21 +34,23 @@ def row_function(compute: Callable, returns: str) -> Callable[..., Column]:
 
 def expand_rows(rows: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row by the tuples that `compute` yields for its values, however many."""
-    return scan_rows(rows, lambda values: chain.from_iterable(starmap(compute, values)), schema)
+    return expand_slices(rows, lambda *columns: chain.from_iterable(map(compute, *columns)), schema)
+
+
+def expand_slices(
+    rows: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The same, but `compute` gets a few megabytes of rows at a time, as one list per column."""
+    return _map_slices(rows, lambda slices: starmap(compute, slices), schema)
 
 
 def scan_rows(
     rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition's rows, as tuples and in their order, through `compute`."""
-    row_type = arrow_type(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (part for batch in batches for part in _slices(batch.to_struct_array()))
-        for results in batched(compute(chain.from_iterable(slices)), _ROWS_PER_OUTPUT):
-            yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
-
-    return rows.mapInArrow(run, schema)
+    return _map_slices(
+        rows, lambda slices: [compute(chain.from_iterable(starmap(zip, slices)))], schema
+    )
 
 
 class PerWorker:
@@ -72,7 +70,26 @@ class PerWorker:
         return slot["built"]
 
 
-def _slices(batch: pa.StructArray) -> Iterator[Iterator[tuple]]:
-    step = max(1, len(batch) * _BYTES_PER_SLICE // max(batch.nbytes, _BYTES_PER_SLICE))
-    for start in range(0, len(batch), step):
-        yield zip(*(field.to_pylist() for field in batch.slice(start, step).flatten()))
+def _map_slices(rows: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    """`compute` turns slices into runs of tuples. No output batch holds more than one run."""
+    row_type = _arrow_type(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for results in compute(it for batch in batches for it in _slices(batch.to_struct_array())):
+            for some in batched(results, _ROWS_PER_OUTPUT):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(run, schema)
+
+
+def _slices(batch: pa.StructArray) -> Iterator[list[list]]:
+    """The columns of a batch as lists, halved until a slice is small or a single row."""
+    if len(batch) > 1 and batch.nbytes > _BYTES_PER_SLICE:
+        yield from _slices(batch[: len(batch) // 2])
+        yield from _slices(batch[len(batch) // 2 :])
+    elif len(batch):
+        yield [field.to_pylist() for field in batch.flatten()]
+
+
+def _arrow_type(ddl: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(ddl))
