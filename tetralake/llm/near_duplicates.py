@@ -242,39 +242,54 @@ def _remaining_links(
 
 def _link_tile(tile: pa.Table, similarity: Similarity, lowest_estimate: float) -> pa.Table:
     """A spanning forest of the links between a tile's two blocks, not all its links."""
-    lists, labels = tile["values"].combine_chunks(), tile["component"].to_numpy().copy()
-    block, sizes = tile["block"].to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-    # Ranks keep the order of the values and can index a table. Rank 0 pads short sketches.
-    distinct, ranks = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    sets, width = np.split(ranks + 1, sizes.cumsum()[:-1]), similarity.sketch_size
-    sketches = np.zeros((len(sets), width), np.int64)
-    for sketch, values in zip(sketches, sets):
-        sketch[: len(values)] = values[:width]
-    places = np.zeros(len(distinct) + 1, np.int32)
+    sets = _TileSets(tile["values"].combine_chunks(), similarity, lowest_estimate)
+    block, labels = tile["block"].to_numpy(), tile["component"].to_numpy().copy()
     waiting, links = block == tile["right"][0].as_py(), []
     for probe in np.flatnonzero(block == tile["left"][0].as_py()):
-        waiting[probe], size = False, sizes[probe]
-        alike = similarity.holds(np.minimum(sizes, size), np.maximum(sizes, size))
-        others = np.flatnonzero(waiting & alike & (labels != labels[probe]))
-        places[sets[probe]] = np.arange(1, size + 1)
-        estimates = _union_estimates(places[sketches[others]], size, sizes[others])
-        for other in others[estimates >= lowest_estimate].tolist():
-            if labels[other] != labels[probe]:
-                common = np.count_nonzero(places[sets[other]])
-                if similarity.holds(common, size + sizes[other] - common):
-                    links.append({"src": labels[probe], "dst": labels[other]})
-                    labels[labels == labels[other]] = labels[probe]
-        places[sets[probe]] = 0
+        waiting[probe] = False
+        for other in sets.candidates(probe, waiting & (labels != labels[probe])):
+            if labels[other] != labels[probe] and sets.are_linked(probe, other):
+                links.append({"src": labels[probe], "dst": labels[other]})
+                labels[labels == labels[other]] = labels[probe]
     return pa.Table.from_pylist(links, pa.schema({"src": pa.int64(), "dst": pa.int64()}))
 
 
-def _union_estimates(places: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
-    """The share of each union's k smallest values that both sets have.
-
-    `places[i, j]` is where, from 1, the probe has the j-th value of sketch i; 0 if it lacks it.
-    """
-    width, shared = places.shape[1], places > 0
-    place_in_union = places + np.arange(1, width + 1, dtype=np.int32)
-    place_in_union -= shared.cumsum(axis=1, dtype=np.int32)
-    in_both = np.count_nonzero(shared & (place_in_union <= width), axis=1)
-    return in_both / np.minimum(width, size + sizes - in_both)
+class _TileSets:
+    """The sorted shingle sets of one tile."""
+
+    def __init__(self, lists: pa.ListArray, similarity: Similarity, lowest_estimate: float):
+        self._similarity, self._lowest_estimate = similarity, lowest_estimate
+        values = lists.flatten().to_numpy()
+        self._sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        starts = self._sizes.cumsum() - self._sizes
+        self._sets = np.split(values, starts[1:])
+        places = np.arange(similarity.sketch_size)
+        self._sketches = values.take(starts[:, None] + places, mode="clip")
+        self._in_sketch = places < self._sizes[:, None]
+        _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
+        self._shareable = np.add.reduceat(counts[inverse] > 1, starts, dtype=np.int64)
+
+    def candidates(self, probe: int, eligible: np.ndarray) -> list[int]:
+        """The `eligible` sets that can be linked with the probe, and that its sketch admits.
+
+        A shingle that no other set of the tile has is in no intersection. That alone rules out
+        most documents that share only boilerplate, or that have too many edits of their own.
+        """
+        both = self._sizes + self._sizes[probe]
+        most = np.minimum(self._shareable, self._shareable[probe])
+        others = np.flatnonzero(eligible & self._similarity.holds(most, both - most))
+        if not len(others):
+            return []
+        width = self._similarity.sketch_size
+        own, theirs = self._sets[probe][:width], self._sketches[others]
+        below = own.searchsorted(theirs)
+        shared = (own.take(below, mode="clip") == theirs) & self._in_sketch[others]
+        place_in_union = below + np.arange(1, width + 1) - shared.cumsum(axis=1)
+        in_both = np.count_nonzero(shared & (place_in_union < width), axis=1)
+        estimates = in_both / np.minimum(width, both[others] - in_both)
+        return others[estimates >= self._lowest_estimate].tolist()
+
+    def are_linked(self, one: int, other: int) -> bool:
+        merged = np.sort(np.concatenate((self._sets[one], self._sets[other])), kind="stable")
+        common = np.count_nonzero(merged[1:] == merged[:-1])
+        return self._similarity.holds(common, len(merged) - common)
