@@ -95,6 +95,8 @@ def split_groups(
     """
     total = F.sum(F.lit(1) if weight is None else weight)
     loads = rows.groupBy(*keys).agg(F.greatest(F.ceil(total / limit), F.lit(1)).alias("slices"))
+    # Saved, the loads have a known size. If that is small, neither side is shuffled to meet them.
+    loads = materialize(loads)
     dealt = lookup(rows, loads, keys).withColumn(
         "slice", F.pmod(F.xxhash64(*rows.columns), F.col("slices"))
     )
