@@ -63,6 +63,16 @@ def test_no_link_is_lost_or_invented_also_in_small_tiles(shuffling, size, percen
     assert rows_of(found) == by_all_pairs(texts, size, percent)
 
 
+def test_thousands_of_pairs_right_at_the_threshold_are_all_linked(spark):
+    rows = []
+    for pair in range(4000):
+        own = 1 + pair % 30
+        words = [f"{pair}.{n}" for n in range(10 * own + 1)]
+        rows += [(2 * pair, text_of(words[own:])), (2 * pair + 1, text_of(words[:-own]))]
+    found = find_near_duplicates(documents(spark, rows), Similarity(shingle_words=2))
+    assert rows_of(found, "doc_id", "component_id") == [(n, n - n % 2) for n, _ in rows]
+
+
 def test_odd_and_very_long_texts(spark, folder_with):
     long = prose("long", 100_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "\xc9", "\xe9", "a b c d e", "a b c d e f", "a b c d"]

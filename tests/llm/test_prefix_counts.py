@@ -28,7 +28,7 @@ def count(tokenizer_file):
 def test_every_prefix_has_its_exact_count(spark, tokenizer_file, count):
     random = Random(0)
     parts = [*" \n\t\r\xa0\x1c\x85\u180e\u3000'.1rle\xe9\u4e2d\U0001f9ea", "  ", "'re", "'ll", "'s"]
-    parts += ["understanding", " the", "2024", "-" * 20, "<|endoftext|>", "<|", "\n\n"]
+    parts += ["understanding", " the", "2024", "-" * 20, "<|endoftext|>", "<|", "\n\n", ", \xb5"]
     texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=12)) for _ in range(1500))]
     texts += ["=" * 300, "\n" * 70 + "x", "".join(prose("one word", 60))]
     stored = prefix_token_counts(documents(spark, enumerate(texts)), tokenizer_file)

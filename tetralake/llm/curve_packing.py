@@ -103,7 +103,8 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int, pad_id: int) ->
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, 4 * sequence_tokens, F.lit(pad_id.to_bytes(4, "little")))
-    return (pieces.groupBy("sequence_id").agg(parts)).select(
+    sequences = pieces.groupBy("sequence_id").agg(parts)
+    return sequences.select(
         "sequence_id",
         padded.alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),

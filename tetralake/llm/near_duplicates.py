@@ -31,9 +31,9 @@ from tetralake.sources.scratch import Workspace, materialize
 class Similarity:
     """Documents are linked if `percent` of the union of their shingles are in both.
 
-    No false link is made. Each of the two sketch filters is set to lose a link that lies right at
-    the threshold with a chance of `miss_rate`, and closer ones far more rarely. A side of a tile
-    holds about `block_shingles`, which affects only memory.
+    Links are confirmed on the full sets of 64-bit shingle hashes. Each of the two sketch filters is
+    set to lose a link that lies right at the threshold with a chance of `miss_rate`, and closer
+    ones far more rarely. A side of a tile holds about `block_shingles`, which changes no result.
     """
 
     shingle_words: int = 5

@@ -62,7 +62,7 @@ class NeighbourGraph:
         Queries are read as in `build_graph`; without any, or on an empty graph, there are no rows.
 
         Recall is measured against brute force for `audited_queries` of the queries. The beam of
-        all queries is doubled until that reaches `min_recall`.
+        all queries is doubled until that reaches `min_recall`, at worst until it spans the graph.
         """
         wanted = k + 1
         beam, settled = max(beam, 2 * wanted), 2 * wanted

@@ -104,8 +104,7 @@ def write_training_shards(
             pieces = _with_slots(stream.pieces(sequence_tokens, dtype), manifest, key)
             pieces = space.keep(pieces.withColumn("wave", F.col("shard") % waves), "wave")
         for wave in range(min(waves, manifest.n_shards)):
-            n_shards = len(range(wave, manifest.n_shards, waves))
-            ranges = pieces.where(F.col("wave") == wave).repartitionByRange(n_shards, "shard")
+            ranges = pieces.where(F.col("wave") == wave).repartitionByRange("shard")
             index = _write_ranges(ranges, target.uri, manifest)
             with shuffles_freed(spark):
                 index.write.parquet(f"{target.uri}/index", mode="append")
