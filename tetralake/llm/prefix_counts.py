@@ -26,8 +26,13 @@ from tetralake.llm.rowwise import PerWorker, expand_rows, row_function, utf8
 from tetralake.llm.words import UNICODE_SPACE
 
 _MEMO_ENTRIES, _LONGEST_KEY = 800_000, 32
-# White space and the word after it. The tokenizer splits such a chunk alike wherever it stands.
-_CHUNK = re.compile(f"[{UNICODE_SPACE}]*+[^{UNICODE_SPACE}]++|[{UNICODE_SPACE}]+")
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PLAIN_WORD = re.compile(f" [{_LATIN}]++")
+# White space and the word after it, with a plain word's comma or full stop by itself. The tokenizer
+# splits such a chunk alike wherever it stands.
+_CHUNK = re.compile(
+    f"{_PLAIN_WORD.pattern}(?=[ .,])|[{UNICODE_SPACE}]*+[^{UNICODE_SPACE}]++|[{UNICODE_SPACE}]+"
+)
 _CUT_CONTRACTION = re.compile("'(?=re|ve|ll)")
 
 
@@ -94,6 +99,7 @@ class _PrefixCounter:
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
         self._special = re.compile("|".join(longest_first) or "(?!)")
+        self._as_bytes = {ord(char): self._split(char)[0][0] for char in f" {_LATIN}"}
         self._chunks, self._may_follow = _Memo(self._chunk_steps), _Memo(self._stay_apart)
 
     def steps(self, text: str) -> bytes:
@@ -109,12 +115,18 @@ class _PrefixCounter:
         return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(text)))
 
     def _chunk_steps(self, chunk: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(chunk):
+            counts = _per_character(self._piece_counts(chunk.translate(self._as_bytes), 0), chunk)
+        else:
+            counts = self._mixed_counts(chunk)
+        return array("b", map(sub, counts[1:], counts)).tobytes()
+
+    def _mixed_counts(self, chunk: str) -> list[int]:
+        """The counts of a chunk that the tokenizer may split into several pieces."""
         counts = [0]
         for piece, _ in self._split(chunk):
             counts[-1:] = self._piece_counts(piece, counts[-1])
-        if not chunk.isascii():
-            ends = accumulate(map(len, map(str.encode, chunk)), initial=0)
-            counts = [counts[end] for end in ends]
+        counts = _per_character(counts, chunk)
         # Two kinds of prefix are split otherwise than the chunk: all of its white space, which is
         # then one piece, and a contraction without its last letter, which is then two.
         blank = len(chunk) - len(chunk.lstrip(UNICODE_SPACE))
@@ -122,7 +134,7 @@ class _PrefixCounter:
             counts[blank] = _total(self._chunks[chunk[:blank]])
         for apostrophe in _CUT_CONTRACTION.finditer(chunk):
             counts[apostrophe.end() + 1] = counts[apostrophe.end()] + 1
-        return array("b", map(sub, counts[1:], counts)).tobytes()
+        return counts
 
     def _piece_counts(self, piece: str, before: int) -> list[int]:
         """The count before and after each byte of a piece; a character stands for a byte."""
@@ -143,6 +155,13 @@ class _PrefixCounter:
         return merged == [token for token in pair if token]
 
 
+def _per_character(counts: list[int], text: str) -> list[int]:
+    """Of the counts before and after each byte of `text`, those between its characters."""
+    if text.isascii():
+        return counts
+    return [counts[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)]
+
+
 def _total(steps: bytes) -> int:
     return int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
 
