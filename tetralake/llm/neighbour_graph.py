@@ -30,9 +30,9 @@ _VISITS_PER_TASK = 32_768
 # Before the first round, each node is compared with this many random groups of this size.
 _FIRST_GROUPS, _FIRST_GROUP_SIZE = 4, 256
 _RANDOM_LINKS = 2
-# The graph works in single precision. Its largest component is scaled to this and a query's to 1,
-# so no product overflows, and vectors sixty orders of magnitude shorter can still be told apart.
-_LARGEST_STORED = 1e30
+# The graph works in single precision. Its largest component is scaled to this, so that the product
+# of two of its vectors neither overflows nor, if they are thirty orders smaller, vanishes.
+_LARGEST_STORED = 1e16
 _FOUND = "node long, ids array<long>, scores array<float>"
 _STATE = f"{_FOUND}, fresh array<long>, vector array<float>"
 
