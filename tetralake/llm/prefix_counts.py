@@ -36,8 +36,12 @@ _CHUNK = re.compile(
 _CUT_CONTRACTION = re.compile("'(?=re|ve|ll)")
 
 
-def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """`(doc_id, n_bytes, n_tokens, steps)` for every row of `(doc_id, text)`.
+def prefix_token_counts(
+    docs: DataFrame, tokenizer_file: str, budget: int | None = None
+) -> DataFrame:
+    """`(doc_id, n_bytes, n_tokens, steps, chars_within_budget)` for every `(doc_id, text)` row.
+
+    The last is `longest_prefix_within` for a `budget` that is known beforehand, or else null.
 
     No token is added, and a special string in a text is one token, as the tokenizer has it by
     default. A null text is empty, a long one is counted whole, and invalid UTF-8 counts as U+FFFD.
@@ -49,9 +53,9 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(doc_id: int | None, text: bytes) -> Iterator[tuple]:
         steps = counter.get().steps(text.decode(errors="replace"))
-        yield doc_id, len(text), _total(steps), steps
+        yield doc_id, len(text), _total(steps), steps, _longest_within(steps, budget)
 
-    schema = "doc_id long, n_bytes long, n_tokens long, steps binary"
+    schema = "doc_id long, n_bytes long, n_tokens long, steps binary, chars_within_budget long"
     return expand_rows(docs.select("doc_id", utf8("text")), count, schema)
 
 
@@ -66,14 +70,7 @@ def tokens_in_prefix(steps: Column | str, chars: Column | int) -> Column:
 
 def longest_prefix_within(steps: Column | str, budget: Column | int) -> Column:
     """The most characters that can be kept with `budget` tokens at most. Null gives null."""
-
-    def answer(stored: bytes | None, most: int | None) -> int | None:
-        if None in (stored, most):
-            return None
-        fitting = np.flatnonzero(np.frombuffer(stored, np.int8).cumsum(dtype=np.int32) <= most)
-        return int(fitting[-1]) + 1 if len(fitting) else 0
-
-    return row_function(answer, "long")(steps, F.lit(budget).alias("budget"))
+    return row_function(_longest_within, "long")(steps, F.lit(budget).alias("budget"))
 
 
 class _Memo(dict):
@@ -162,6 +159,13 @@ def _per_character(counts: list[int], text: str) -> list[int]:
     return [counts[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)]
 
 
+def _longest_within(steps: bytes | None, budget: int | None) -> int | None:
+    if None in (steps, budget):
+        return None
+    fitting = np.flatnonzero(np.frombuffer(steps, np.int8).cumsum(dtype=np.int32) <= budget)
+    return int(fitting[-1]) + 1 if len(fitting) else 0
+
+
 def _total(steps: bytes) -> int:
     return int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
 

@@ -12,7 +12,7 @@ from tetralake.llm.host_quality import judge_documents
 from tetralake.llm.license_notices import find_notices
 from tetralake.llm.near_duplicates import Similarity, find_near_duplicates
 from tetralake.llm.neighbour_graph import build_graph
-from tetralake.llm.prefix_counts import longest_prefix_within, prefix_token_counts
+from tetralake.llm.prefix_counts import prefix_token_counts
 from tetralake.llm.repeated_passages import remove_repeated_passages
 from tetralake.llm.token_stream import id_dtype
 from tetralake.llm.training_shards import write_training_shards
@@ -86,12 +86,12 @@ def token_counts(
 ) -> DataFrame:
     """Count every document's tokens, and say how many of its characters fit within `limit`."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return prefix_token_counts(_documents(spark, sf_dir), tokenizer).select(
+    return prefix_token_counts(_documents(spark, sf_dir), tokenizer, limit).select(
         "doc_id",
         "n_bytes",
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
-        longest_prefix_within("steps", limit).alias("chars_within_limit"),
+        F.col("chars_within_budget").alias("chars_within_limit"),
     )
 
 
