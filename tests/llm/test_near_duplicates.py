@@ -17,7 +17,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import rows_of
-from tetralake.llm import queries
+from tetralake.llm import near_duplicates, queries
 from tetralake.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 
 
@@ -56,13 +56,34 @@ def hard_corpus():
     return texts
 
 
-@pytest.mark.parametrize(("size", "percent"), [(2, 80), (5, 60)])
-def test_no_link_is_lost_or_invented_also_in_small_tiles(shuffling, size, percent):
-    texts, similarity = hard_corpus(), Similarity(size, percent, block_shingles=4000)
+@pytest.mark.parametrize("size, percent, block", [(2, 80, 4000), (5, 60, 4000), (5, 80, 900)])
+def test_no_link_is_lost_or_invented_also_in_small_tiles(shuffling, size, percent, block):
+    texts, similarity = hard_corpus(), Similarity(size, percent, block_shingles=block)
     found = find_near_duplicates(documents(shuffling, enumerate(texts)), similarity)
     assert rows_of(found) == by_all_pairs(texts, size, percent)
 
 
+def test_pages_of_one_template_stay_out_of_the_tiles_and_lose_no_link(spark, monkeypatch):
+    tile_rows, link_tile = spark.sparkContext.accumulator(0), near_duplicates._link_tile
+
+    def counting(tile, *settings):
+        tile_rows.add(len(tile))
+        return link_tile(tile, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_link_tile", counting)
+    # Without links to leaders, every link has to survive the thinning and be found in a tile.
+    no_links = spark.createDataFrame([], "src long, dst long")
+    monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda *_: no_links)
+    template = [f"menu{n}" for n in range(121)]
+    texts = [text_of(template, prose(f"page {n}", 31 + n % 20)) for n in range(800)]
+    texts += [f"{text} more" for text in texts[:10]]
+    texts += [text_of(template), text_of(template, prose("right at the threshold", 30))]
+    docs, similarity = documents(spark, enumerate(texts)), Similarity(2, block_shingles=4000)
+    found = rows_of(find_near_duplicates(docs, similarity))
+    assert found == by_all_pairs(texts, 2) and sum(not kept for *_, kept in found) == 11
+    assert 0 < tile_rows.value < len(texts)
+
+
 def test_thousands_of_pairs_right_at_the_threshold_are_all_linked(spark):
     rows = []
     for pair in range(4000):

@@ -6,7 +6,9 @@
    sketch, so a phrase that half the corpus uses does not bring half the corpus together.
 3. Each node is tried against the leader with whom it overlaps most. That is linear work, and it
    joins the bulk of even a huge group of near copies.
-4. Overlaps that still join different components are all tried, in tiles of bounded size.
+4. Overlaps that still join different components are all tried, in tiles of bounded size. Where
+   there are very many, as among the pages of one template, a linear pass first sets aside the
+   nodes that have too much of their own to be linked with any.
 
 In both tries the union-sketch estimate filters and the full sets decide.
 """
@@ -26,6 +28,9 @@ from tetralake.operators.graphs import connected_components
 from tetralake.operators.relational import lookup
 from tetralake.sources.scratch import Workspace, materialize
 
+# While no pool has more blocks of strays, the tiles cost less than a pass that thins them out.
+_FEW_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -215,16 +220,14 @@ def _remaining_links(
     share = F.greatest("n_shingles", F.lit(similarity.sketch_size)) / similarity.block_shingles
     sizes = sets.select("node", F.least(share, F.lit(1.0)).alias("share"))
     members = space.keep(members.join(sizes, "node"))
-    parts = members.groupBy("pool", "component").agg(F.sum("share").alias("share"))
-    pools = parts.groupBy("pool").agg(
-        F.max_by("component", "share").alias("largest"),
-        F.ceil(F.sum("share") - F.max("share")).alias("stray_blocks"),
-        F.ceil(F.max("share")).alias("main_blocks"),
-    )
+    pools = space.keep(_pool_sizes(members))
+    if not pools.where(F.col("stray_blocks") > _FEW_BLOCKS).isEmpty():
+        members = space.advance(members, _within_reach(space, members, sets, similarity))
+        pools = space.advance(pools, _pool_sizes(members))
     block = F.expr("""IF(component = largest,
         stray_blocks + pmod(hash(node), main_blocks), pmod(hash(node), stray_blocks))""")
     partners = F.expr("IF(component = largest, stray_blocks, stray_blocks + main_blocks)")
-    placed = lookup(members.join(sets, "node"), space.keep(pools), ["pool"])
+    placed = lookup(members.join(sets, "node"), pools, ["pool"])
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = placed.select(
         "pool",
@@ -240,6 +243,40 @@ def _remaining_links(
     )
 
 
+def _pool_sizes(members: DataFrame) -> DataFrame:
+    """`(pool, largest, stray_blocks, main_blocks)` of the pools that have several components."""
+    parts = members.groupBy("pool", "component").agg(F.sum("share").alias("share"))
+    pools = parts.groupBy("pool").agg(
+        F.max_by("component", "share").alias("largest"),
+        F.ceil(F.sum("share") - F.max("share")).alias("stray_blocks"),
+        F.ceil(F.max("share")).alias("main_blocks"),
+    )
+    return pools.where("stray_blocks > 0")
+
+
+def _within_reach(
+    space: Workspace, members: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The `members` that can still be linked with another component of their pool.
+
+    Only shingles that occur in several components can be in such an intersection. The partner adds
+    to the union at least its private shingles, and at least its size less that intersection. Both
+    bounds are exact, so no link is lost.
+    """
+    nodes = members.select("node", "component").distinct().join(sets, "node")
+    shingles = nodes.select("node", "component", "n_shingles", F.explode("values").alias("value"))
+    apart = (F.min("component") != F.max("component")).alias("apart")
+    common = shingles.groupBy("value").agg(apart).where("apart")
+    counts = lookup(shingles, space.keep(common), ["value"], "semi").groupBy("node", "n_shingles")
+    measured = members.join(space.keep(counts.agg(F.count("*").alias("common"))), "node")
+    best_partners = measured.groupBy("pool").agg(
+        F.expr("min(n_shingles) AS smallest"), F.expr("min(n_shingles - common) AS least_private")
+    )
+    union = F.expr("n_shingles + greatest(least_private, smallest - common)")
+    bounded = lookup(measured, best_partners, ["pool"])
+    return bounded.where(similarity.holds(F.col("common"), union)).select(*members.columns)
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity, lowest_estimate: float) -> pa.Table:
     """A spanning forest of the links between a tile's two blocks, not all its links."""
     sets = _TileSets(tile["values"].combine_chunks(), similarity, lowest_estimate)
