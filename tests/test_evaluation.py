@@ -238,6 +238,30 @@ def test_a_batch_that_stops_half_way_keeps_what_it_saved(spark, database, writer
     assert batch.outcomes.read().where("attempts = 1").count() == 400 and calls.value < 400 + 130
 
 
+@pytest.mark.parametrize("stage", ["traces", "assessments"])
+def test_a_run_that_stops_half_way_repeats_one_part_at_most(
+    spark, store, writer, monkeypatch, stage
+):
+    model, predictions = counted(spark, writer.model)
+    judge, verdicts = counted(spark, standins.keyword_judge({"greets": "dear"}))
+    rows = [(n, 0, "Alder", f"Send offer {n}") for n in range(300)]
+    store.dataset.merge(as_calls(local_table(spark, rows, SCHEMAS["email_requests"])))
+    store.fix_records("long")
+
+    def run(batch_size):
+        predict, greets = replace(writer, model=model).predict, judges.Judge("greets", "Hi", judge)
+        return jobs.evaluate(store, predict, [greets], "long", batch_size=batch_size)
+
+    # Three parts of traces are published, then three of assessments.
+    stop_once(monkeypatch, Folder, "publish_as", after={"traces": 2, "assessments": 5}[stage])
+    with pytest.raises(InterruptedError):
+        run(100)
+    assert getattr(store, stage).batch_count() == 2
+    assert run(150).select("record_id").distinct().count() == store.traces_of("long").count() == 300
+    assert rows_of(store.metrics.read(), "assessed", "passes") == [(300, 300)]
+    assert 600 < predictions.value + verdicts.value < 600 + 130
+
+
 def test_the_eight_rules_on_two_emails_worked_out_by_hand(spark, writer):
     good = f"Dear Ada,\nHere is the quote you asked for. {'It is the quote. ' * 3}Call on Monday."
     bad = "Hey dude!! This is no SCAM,\nAda"

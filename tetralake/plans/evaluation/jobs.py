@@ -2,6 +2,7 @@
 
 Every stage is saved under the run id, starting with the run's own copy of the records. A restart
 with the same id skips what was saved, whatever other runs have done since, and so doubles nothing.
+Predictions and verdicts are saved part by part, so a stop loses the calls for one part at most.
 """
 
 import logging
@@ -10,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 from functools import reduce
-from itertools import count, takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
@@ -25,8 +25,8 @@ from tetralake.operators.evaluation.judges import Judge, assess_all
 from tetralake.operators.evaluation.recording import Prediction
 from tetralake.operators.evaluation.scoring import Scorer
 from tetralake.operators.generation.emails import APPLICATION, EmailWriter
-from tetralake.operators.relational import spread
-from tetralake.plans.generation.jobs import serve_requests
+from tetralake.operators.relational import in_batches, spread
+from tetralake.plans.generation.jobs import BATCH_SIZE, serve_requests
 from tetralake.sources.scratch import Workspace, materialize
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import local_table
@@ -94,24 +94,21 @@ class RunStore:
             self.records.append(self.dataset.read().withColumn("run_id", F.lit(run_id)), run_id)
         return self.records.read_batch(run_id)
 
-    def assessment_batches(self, run_id: str) -> list[DataFrame]:
-        """A run has one batch of assessments, and one more for each restart that added scorers."""
-        labels = takewhile(self.assessments.has_batch, (f"{run_id}-{nth}" for nth in count()))
-        return [self.assessments.read_batch(label) for label in labels]
+    def assessment_labels(self, run_id: str) -> list[str]:
+        """Each part of a run has a batch of assessments, and one per restart that added scorers."""
+        return [it for part in self.traces.series(run_id) for it in self.assessments.series(part)]
 
-    def add_assessments(self, run_id: str, assessments: DataFrame) -> None:
-        self.assessments.append(assessments, f"{run_id}-{len(self.assessment_batches(run_id))}")
+    def traces_of(self, *run_ids: str) -> DataFrame:
+        """The stored traces of these runs. No other run is read."""
+        return _read_runs(self.traces, {it: self.traces.series(it) for it in run_ids})
 
     def assessments_of(self, *run_ids: str) -> DataFrame:
         """The stored assessments of these runs. No other run is read."""
-        batches = {run_id: self.assessment_batches(run_id) for run_id in run_ids}
-        if missing := [run_id for run_id in run_ids if not batches[run_id]]:
-            raise LookupError(f"no assessments are stored for {missing}")
-        return reduce(DataFrame.unionByName, (it for own in batches.values() for it in own))
+        return _read_runs(self.assessments, {it: self.assessment_labels(it) for it in run_ids})
 
     def traces_with_feedback(self, run_id: str) -> DataFrame:
         """A run's traces, each with the list of its assessments."""
-        return traces.with_feedback(self.traces.read_batch(run_id), self.assessments_of(run_id))
+        return traces.with_feedback(self.traces_of(run_id), self.assessments_of(run_id))
 
     def paired_verdicts(self, baseline: str, candidate: str) -> DataFrame:
         """Both runs' verdicts side by side, for the records with equal inputs."""
@@ -120,7 +117,7 @@ class RunStore:
 
     def regressions(self, baseline: str, candidate: str) -> DataFrame:
         """The records that passed in one stored run and fail in the other, with both emails."""
-        both = self.traces.read_batch(baseline).unionByName(self.traces.read_batch(candidate))
+        both = self.traces_of(baseline, candidate)
         return comparison.regressions(self.paired_verdicts(baseline, candidate), both)
 
 
@@ -165,31 +162,26 @@ def evaluate(
     run_id: str,
     reply_key: str = "email",
     max_trials: int = 128,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Predict once per record, apply every scorer, and save traces, assessments and metrics.
 
     Returns the run's assessments. A failed prediction gives null verdicts, and a record on which
-    a scorer fails gets an `error`; neither stops the run. A scorer that fails as a whole, or whose
-    bad records take over `max_trials` jobs to find, is reported with errors but not saved, so that
-    a restart tries it again.
+    a scorer fails gets an `error`; neither stops the run. Work is saved in parts of about
+    `batch_size` records. A scorer that fails on a whole part, or whose bad records there take over
+    `max_trials` jobs to find, is reported with errors but not saved, so a restart tries it again.
     """
-    tags = {scoring.RECORD_TAG: "record_id", scoring.SOURCE_TAG: "source_trace_id"}
-    calls = spread(store.fix_records(run_id)).select(
-        F.concat(F.lit(f"{run_id}-"), "record_id").alias("trace_id"),
-        "run_id",
-        F.unix_millis(F.current_timestamp()).alias("timestamp_ms"),
-        F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())).alias("tags"),
-        "inputs",
-    )
-    store.traces.append(predict(calls), run_id)
-
-    cases = scoring.as_cases(store.traces.read_batch(run_id), reply_key)
-    cases = cases.withColumn("source_trace_id", traces.tag(scoring.SOURCE_TAG))
-    unsaved = _score_open(store, cases, scorers, run_id, max_trials)
-    saved = store.assessment_batches(run_id)
+    _predict_open(store, predict, run_id, batch_size)
+    unsaved = []
+    for part in store.traces.series(run_id):
+        cases = scoring.as_cases(store.traces.read_batch(part), reply_key)
+        cases = cases.withColumn("source_trace_id", traces.tag(scoring.SOURCE_TAG))
+        unsaved += _score_open(store.assessments, cases, scorers, part, max_trials)
+    revision = len(store.assessment_labels(run_id))
+    saved = [store.assessments_of(run_id)] if revision else []
     assessments = reduce(DataFrame.unionByName, saved + unsaved)
-    metrics = _metrics(assessments, scorers, run_id).withColumn("revision", F.lit(len(saved)))
-    store.metrics.upsert(metrics, f"{run_id}-{len(saved)}")
+    metrics = _metrics(assessments, scorers, run_id).withColumn("revision", F.lit(revision))
+    store.metrics.upsert(metrics, f"{run_id}-{revision}")
     return assessments
 
 
@@ -253,23 +245,49 @@ def _metrics(assessments: DataFrame, scorers: Sequence[Scorer | Judge], run_id:
     return metrics.fillna(0, ["assessed", "scored", "passes", "errors", "failed"])
 
 
+def _read_runs(table: StoredTable, labels: Mapping[str, list[str]]) -> DataFrame:
+    if missing := [run_id for run_id, own in labels.items() if not own]:
+        raise LookupError(f"{table.name} holds nothing for {missing}")
+    return table.read_batch(*(label for own in labels.values() for label in own))
+
+
+def _predict_open(store: RunStore, predict: Prediction, run_id: str, batch_size: int) -> None:
+    """Trace the run's records that have no trace yet. A run without records gets an empty part."""
+    trace_id = F.concat(F.lit(f"{run_id}-"), "record_id")
+    pending = store.fix_records(run_id).withColumn("trace_id", trace_id)
+    if store.traces.series(run_id):
+        pending = pending.join(store.traces_of(run_id), "trace_id", "anti")
+        if pending.isEmpty():
+            return
+    tags = {scoring.RECORD_TAG: "record_id", scoring.SOURCE_TAG: "source_trace_id"}
+    for records in in_batches(pending, "trace_id", batch_size):
+        calls = spread(records).select(
+            "trace_id",
+            "run_id",
+            F.unix_millis(F.current_timestamp()).alias("timestamp_ms"),
+            F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())).alias("tags"),
+            "inputs",
+        )
+        store.traces.append_to_series(predict(calls), run_id)
+
+
 def _score_open(
-    store: RunStore, cases: DataFrame, scorers: Sequence[Scorer | Judge], run_id: str, trials: int
+    table: StoredTable, cases: DataFrame, scorers: Sequence[Scorer | Judge], part: str, trials: int
 ) -> list[DataFrame]:
-    """Apply and save the scorers that the run lacks; return error rows for those left open."""
-    saved = (batch.select("scorer").distinct() for batch in store.assessment_batches(run_id))
+    """Apply and save the scorers that a part lacks; return error rows for those left open."""
+    saved = (table.read_batch(label).select("scorer").distinct() for label in table.series(part))
     done = {name for names in saved for (name,) in names.collect()}
     wanted, mended, unsaved = [scorer for scorer in scorers if scorer.name not in done], [], []
     try:
         if wanted or not done:
-            store.add_assessments(run_id, assess_all(cases, wanted, *_CARRIED))
+            table.append_to_series(assess_all(cases, wanted, *_CARRIED), part)
     except PySparkException:
-        log.warning("scoring failed in run %s; trying the scorers one by one", run_id)
+        log.warning("scoring failed in part %s; trying the scorers one by one", part)
         for scorer in wanted:
             try:
                 mended.append(assess_around_errors(cases, scorer, *_CARRIED, max_trials=trials))
             except ScorerFailed as error:
                 unsaved.append(assess_all(cases, [failing(scorer.name, str(error))], *_CARRIED))
     if mended:
-        store.add_assessments(run_id, reduce(DataFrame.unionByName, mended))
+        table.append_to_series(reduce(DataFrame.unionByName, mended), part)
     return unsaved

@@ -30,6 +30,7 @@ from tetralake.operators.evaluation.recording import Prediction
 from tetralake.operators.generation.emails import APPLICATION, EmailWriter
 from tetralake.operators.relational import spread, with_global_rank
 from tetralake.plans.evaluation import jobs
+from tetralake.plans.generation.jobs import BATCH_SIZE
 from tetralake.plans.inputs import REQUEST_COLUMNS, email_writer
 from tetralake.sources.scratch import materialize, output_database, scratch_database, scratch_folder
 from tetralake.sources.stored import StoredTable
@@ -161,6 +162,7 @@ def eval_run(
     run_id: str | None = None,
     predict: Prediction | None = None,
     scorers: Sequence[scoring.Scorer | judges.Judge] | None = None,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Run an application again on every record of a fresh dataset, and score its replies.
 
@@ -171,7 +173,8 @@ def eval_run(
     jobs.curate_for_run(store, load(spark, sf_dir, "traces"), run_id, now_ms)
     writer = email_writer(spark, sf_dir, model)
     scorers = scorers or rules.email_scorers(writer.accounts)
-    assessments = jobs.evaluate(store, predict or writer.predict, scorers, run_id)
+    predict = predict or writer.predict
+    assessments = jobs.evaluate(store, predict, scorers, run_id, batch_size=batch_size)
     return assessments.select("run_id", "source_trace_id", "scorer", "status", "passed")
 
 

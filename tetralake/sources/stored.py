@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +66,18 @@ class StoredTable:
         self._register()
         return self.spark.table(self.name)
 
-    def read_batch(self, label: str) -> DataFrame:
-        """Read one batch without listing or scanning the others."""
-        folder = self._version().child(_batch_folder(label))
-        return self.spark.read.schema(self.read().schema).parquet(folder.uri)
+    def read_batch(self, *labels: str) -> DataFrame:
+        """Read one or more batches in a single scan, without listing the others."""
+        version = self._version()
+        folders = (version.child(_batch_folder(label)).uri for label in labels)
+        return self.spark.read.schema(self.read().schema).parquet(*folders)
+
+    def series(self, name: str) -> list[str]:
+        """The labels of the batches that `append_to_series` has added under `name`, in order."""
+        return list(takewhile(self.has_batch, (f"{name}-{nth}" for nth in count())))
+
+    def append_to_series(self, rows: DataFrame, name: str) -> None:
+        self.append(rows, f"{name}-{len(self.series(name))}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace rows and schema. `rows` may read this table; a failure leaves it as it was."""
