@@ -17,7 +17,7 @@ from tetralake.operators.access.row_filters import (
     define_group_policy,
     define_policy,
 )
-from tetralake.plans.access import jobs
+from tetralake.plans.access import jobs, queries
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
 
@@ -118,6 +118,13 @@ def test_a_plain_where_asks_about_the_sessions_caller(spark, secured, members):
     assert rows_of(as_another) == [("A",), ("C",)]
 
 
+def test_the_membership_report_takes_one_scan_and_agrees_with_the_sql_function(spark, tables):
+    report = queries.rls_is_member(spark, tables)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    calls = (f"is_member('{group}', principal)" for group, _ in queries.GROUP_RULES.values())
+    assert rows_of(report.selectExpr("principal", *calls)) == rows_of(report)
+
+
 def test_a_policy_without_grants_hides_everything(spark, database, secured, members):
     define_group_policy(spark, f"{database}.policy", members, [])
     assert secured.read("ABC").isEmpty()

@@ -3,7 +3,7 @@
 A principal may itself be a group. Rows may repeat, and names are compared exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,16 @@ from tetralake.sources.stored import checked_name
 _CALLER = "system.session.tetralake_caller"
 
 
-def define_membership_test(spark: SparkSession, name: str, members_table: str) -> None:
+def define_membership_test(
+    spark: SparkSession, name: str, members_table: str, temporary: bool = False
+) -> None:
     """Store the SQL function `name(group [, principal])`, which tests direct membership.
 
     The principal defaults to the current user. An unknown principal or group gives false.
+    A `temporary` function belongs to this session and to no database.
     """
     spark.sql(f"""
-        CREATE OR REPLACE FUNCTION {checked_name(name)}(
+        CREATE OR REPLACE {"TEMPORARY" if temporary else ""} FUNCTION {checked_name(name)}(
             wanted_group string, reader string DEFAULT current_user())
         RETURNS boolean
         RETURN EXISTS (
@@ -55,6 +58,15 @@ def acting_as(spark: SparkSession, principal: str) -> Iterator[None]:
         spark.sql(assign, args={"principal": before})
 
 
+def membership_flags(members: DataFrame, groups: Mapping[str, str]) -> DataFrame:
+    """One row per principal, with a column for each key of `groups`: are they directly in it?
+
+    This is the membership test for everybody at once, in one scan however many groups are asked.
+    """
+    flags = (F.bool_or(F.col("group_name").eqNullSafe(groups[it])).alias(it) for it in groups)
+    return members.groupBy("principal").agg(*flags)
+
+
 def enclosing_groups(members: DataFrame) -> DataFrame:
     """`(group_name, outer_group, steps)` for each group that lies inside another, at any depth."""
     groups = members.selectExpr("group_name AS principal").distinct()

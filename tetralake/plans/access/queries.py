@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tetralake.operators.access import entitlements, membership
 from tetralake.operators.access.row_filters import (
@@ -103,18 +102,14 @@ def rls_is_member(
 ) -> DataFrame:
     """Say which of the policy's groups each principal is in, also for names not in the directory.
 
-    The answers come from a stored SQL function `is_member(group [, principal])`.
+    The session's SQL can then call `is_member(group [, principal])` for any group.
     """
-    database = scratch_database(spark)
-    members = register_input(spark, sf_dir, "group_members", database)
-    is_member = f"{database}.is_member"
-    membership.define_membership_test(spark, is_member, members)
+    members = register_input(spark, sf_dir, "group_members", scratch_database(spark))
+    membership.define_membership_test(spark, "is_member", members, temporary=True)
     asked = local_table(spark, [(name,) for name in also_ask], "principal string")
-    flags = {
-        flag: F.call_function(is_member, F.lit(group), F.col("principal"))
-        for flag, (group, _) in GROUP_RULES.items()
-    }
-    return spark.table(members).select("principal").union(asked).distinct().withColumns(flags)
+    everybody = spark.table(members).unionByName(asked, allowMissingColumns=True)
+    groups = {flag: group for flag, (group, _) in GROUP_RULES.items()}
+    return membership.membership_flags(everybody, groups)
 
 
 def rls_caller_filter(
