@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
-from tetralake.operators.graphs import connected_components, shortest_paths
+from tetralake.operators.graphs import connected_components, forest_roots, shortest_paths
 from tetralake.operators.relational import (
     lookup,
     split_groups,
@@ -15,6 +15,7 @@ from tetralake.operators.relational import (
     with_global_rank,
     with_running_total,
 )
+from tetralake.sources.scratch import Workspace
 from tetralake.sources.tables import local_table
 
 
@@ -81,6 +82,15 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert rows_of(found) == sorted(expected + [(n, 1000) for n in range(1000, 1100)])
 
 
+def test_roots_of_a_deep_tree_and_a_star(spark):
+    chain = Random(2).sample(range(40), 40)
+    star = [(n, 500) for n in range(100, 200)]
+    edges = local_table(spark, [*zip(chain, chain[1:]), *star], "src long, dst long")
+    with Workspace() as space:
+        found = rows_of(forest_roots(space, edges))
+    assert found == sorted((n, chain[-1]) for n in chain[:-1]) + star
+
+
 def test_shortest_paths_around_a_long_cycle(spark):
     edges = local_table(spark, [(n, (n + 1) % 70) for n in range(70)] * 2, "src int, dst int")
     expected = [(a, b, (b - a) % 70) for a in range(70) for b in range(70) if a != b]
