@@ -41,20 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(ends.groupBy("node").agg(F.min("lower").alias("component")))
 
 
-def forest_roots(space: Workspace, edges: DataFrame) -> DataFrame:
-    """`(node, root)` for the children in a forest of `(src, dst)` edges from child to parent.
-
-    Each pass replaces a parent by its own, which halves the depth of every tree with one
-    many-to-one join. The edges must have no cycle. The result is kept in `space`.
-    """
-    links = space.keep(edges.selectExpr("src AS node", "dst AS root"))
-    while True:
-        above = lookup(links, links.toDF("root", "higher"), ["root"], "left")
-        if above.where("higher IS NOT NULL").isEmpty():
-            return links
-        links = space.advance(links, above.selectExpr("node", "coalesce(higher, root) AS root"))
-
-
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("least"))
 
