@@ -110,6 +110,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(drop_near_duplicates(docs)) == rows_of(with_clashes(documents(spark, staying)))
 
 
+def test_near_copies_that_share_the_least_id_are_both_marked_as_kept(spark):
+    a, b = prose("a", 50), prose("b", 50)
+    rows = [(1, text_of(a)), (1, text_of(a, ["more"])), (2, text_of(a)), (None, text_of(b))]
+    found = rows_of(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id", "kept")
+    assert found == [(None, None, True), (1, 1, True), (1, 1, True), (2, 1, False)]
+
+
 def test_the_sketch_filters_are_set_by_the_miss_rate():
     similarity = Similarity(miss_rate=0.01)
     tail = np.cumsum([comb(96, n) * 0.8**n * 0.2 ** (96 - n) for n in range(97)])

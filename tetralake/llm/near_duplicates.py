@@ -83,7 +83,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """`(doc_id, n_shingles, component_id, kept)` for every row of `(doc_id, text)`.
 
     Shingles are runs of words with A to Z lowered; a text with too few words is one shingle.
-    `component_id` is the smallest id that links lead to, and that document is `kept`.
+    `component_id` is the smallest id that links lead to, and a row is `kept` if that is its own.
 
     A null or blank text has no shingles and is linked with nothing; a long one is compared whole.
     Repeated rows get the same result. A null id counts as larger than all others, and rows that
@@ -93,12 +93,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         "row.doc_id",
         "n_shingles",
         F.col("survivor.doc_id").alias("component_id"),
-        (F.col("row") == F.col("survivor")).alias("kept"),
+        F.col("row.doc_id").eqNullSafe(F.col("survivor.doc_id")).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, unchanged, and one of each repeated row."""
+    """One unchanged row per component of `find_near_duplicates`, also if several have its id."""
     fates = _survivors(docs, similarity).groupBy("row", "survivor").count()
     special = materialize(fates.where("row != survivor OR count > 1"))
     rows = docs.select(_row_key(), F.struct("*").alias("columns"))
