@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -79,7 +80,64 @@ def test_a_template_with_many_tokens_does_not_explode(spark):
     rows = [(f"https://a.example/{template}/{n}", True) for n in range(40)]
     rows += [(f"https://a.example/page/{n}", False) for n in range(80)]
     rules = mine_block_rules(local_table(spark, rows, LABELLED), basket_tokens=6)
-    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 6
+    assert [len(rule.tokens) for rule in rules.collect()] == [1] * len(set(template.split("/")))
+
+
+def words(stem, count):
+    return [stem + "".join(pair) for pair in product(ascii_lowercase, repeat=2)][:count]
+
+
+def labelled(spark, paths):
+    rows = [(f"x:///{'/'.join(path)}/{n}", blocked) for n, (path, blocked) in enumerate(paths)]
+    return local_table(spark, rows, LABELLED)
+
+
+def figures(rules):
+    return {
+        tuple(token.removeprefix("path:") for token in it.tokens): (it.confidence, it.support)
+        for it in rules.collect()
+    }
+
+
+def test_tokens_that_are_weak_alone_make_a_rule_in_long_urls(spark):
+    template = words("t", 60)
+    paths = [(["free", "bonus", *template], True), (["free"], False), (["bonus"], False)] * 20
+    rules = mine_block_rules(labelled(spark, paths))
+    judged = judge_urls(local_table(spark, [(0, "x:///free/bonus")], PAGES), rules)
+    assert rows_of(judged, "verdict") == [("block",)]
+    assert figures(rules) == dict.fromkeys([("bonus", "free"), *zip(template)], (1.0, 1 / 3))
+
+
+def test_long_allowed_urls_count_against_a_rule(spark):
+    template = words("t", 20)
+    paths = [(["promo"], True), (["promo", *template], False), *[(template, True)] * 2] * 20
+    assert figures(mine_block_rules(labelled(spark, paths))) == {}
+
+
+def test_paths_that_lengthen_each_other_do_not_explode(spark):
+    steps = words("s", 50)
+    paths = [(steps[:depth], depth > 40) for depth in range(1, 51)] * 10
+    assert set(figures(mine_block_rules(labelled(spark, paths)))) == set(zip(steps[39:]))
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 4, 12])
+def test_the_rules_do_not_depend_on_which_urls_count_as_long(shuffling, basket_tokens):
+    random, paths, urls, blocks = Random(2), [], Counter(), Counter()
+    for _ in range(500):
+        path = random.sample("abcdefg", random.randint(0, 6))
+        path = sorted(path + ["x"] * ("a" in path) + ["y", "z"] * ("b" in path))
+        bad = {"a", "b"} <= set(path) or {"c", "d", "e"} <= set(path)
+        blocked = random.random() < (0.88 if bad else 0.3)
+        subsets = [it for size in range(len(path)) for it in combinations(path, size + 1)]
+        paths.append((path, blocked))
+        urls.update(subsets)
+        blocks.update(subsets if blocked else ())
+    sure = {it for it, count in blocks.items() if count >= 10 and count / urls[it] >= 0.9}
+    shortest = (it for it in sure if sure.isdisjoint(combinations(it, len(it) - 1)))
+    expected = {it: (blocks[it] / urls[it], blocks[it] / len(paths)) for it in shortest}
+    rules = mine_block_rules(labelled(shuffling, paths), basket_tokens=basket_tokens)
+    assert figures(rules) == expected
+    assert rules.count() == len(expected) > 0
 
 
 def test_hosts_paths_and_listed_rules(spark, folder_with):

@@ -3,15 +3,16 @@
 Everything here is a DataFrame operation that runs in the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralake.operators.relational import lookup
+from tetralake.operators.relational import join_in_tiles, lookup
 from tetralake.sources.scratch import Workspace, materialize
 
 # The item that stands for the label in a basket. No token looks like it.
@@ -78,8 +79,9 @@ def mine_block_rules(
     which the rule is indexed. A rule must fit `min_support` of all labelled URLs, and `min_urls`
     at least, as blocked ones. Rules that merely lengthen another are pruned.
 
-    FP-growth lists every subset of a frequent basket. So for fitting, and only there, a URL with
-    more than `basket_tokens` frequent tokens counts with those that say most about the label.
+    FP-growth lists every subset of a frequent basket. So tokens that occur in the same URLs are
+    mined as one item, and baskets that still have more than `basket_tokens` items are searched by
+    level-wise joins. This changes no result: every rule is counted on all tokens of all URLs.
 
     Rows with a null URL or label are left out, and repeated rows count once.
     """
@@ -93,12 +95,15 @@ def mine_block_rules(
         postings = examples.select("row", "blocked", F.explode_outer("tokens").alias("token"))
         frequent = space.keep(_frequent_tokens(postings, needed))
         baskets = space.keep(_baskets(postings, frequent, basket_tokens))
-        # FP-growth rounds its share up to a count, so the share is given a little low.
-        support = min(1.0, (needed - 1e-6) / max(total, 1))
-        model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-        predicting = model.associationRules.where(F.col("consequent")[0] == _BLOCKED)
-        rules = predicting.selectExpr("sort_array(antecedent) AS tokens", "confidence", "support")
-        return materialize(_indexed(_shortest(space.keep(rules)), frequent))
+        proposed = space.keep(_proposed(baskets.where("NOT is_long"), needed, min_confidence))
+        weighted = space.advance(baskets, _weighted(baskets))
+        recounted = _tallied(_holders(proposed, weighted, frequent))
+        counted = reduce(DataFrame.union, _levels(weighted, frequent, needed, space), recounted)
+        blocks = F.col("blocks")
+        shares = (blocks / F.col("urls")).alias("confidence"), (blocks / total).alias("support")
+        rated = counted.where(blocks >= needed).select("tokens", *shares)
+        rules = space.keep(rated.where(F.col("confidence") >= min_confidence).distinct())
+        return materialize(_indexed(_expanded(space.keep(_shortest(rules)), frequent), frequent))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -131,34 +136,115 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
 
 
 def _frequent_tokens(postings: DataFrame, needed: float) -> DataFrame:
+    """`(token, urls, item)`, where `item` is the first token that occurs in just the same URLs.
+
+    Sets of URLs are compared by their counts and a digest of 128 bits.
+    """
     tallies = (F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
-    counted = postings.where("token IS NOT NULL").groupBy("token").agg(*tallies)
-    return counted.where(F.col("blocks") >= needed)
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "row")).alias(half) for half in "ab"))
+    by_token = postings.where("token IS NOT NULL").groupBy("token")
+    frequent = by_token.agg(*tallies, digest.alias("digest")).where(F.col("blocks") >= needed)
+    item = F.min("token").over(Window.partitionBy("urls", "blocks", "digest"))
+    return frequent.select("token", "urls", item.alias("item"))
 
 
 def _baskets(postings: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """The `items` of each example: its most telling frequent tokens, and its label."""
-    rated = F.struct((F.col("blocks") / F.col("urls")).alias("share"), "token")
-    known = F.collect_list(F.when(F.col("urls").isNotNull(), rated))
-    telling = F.slice(F.sort_array(known, asc=False), 1, size)["token"]
-    items = F.when(F.col("blocked"), F.array_append(telling, _BLOCKED)).otherwise(telling)
-    examples = lookup(postings, frequent, ["token"], "left").groupBy("row", "blocked")
-    return examples.agg(items.alias("items")).select("items")
+    """`(items, blocked, is_long)` of each example that has a frequent token."""
+    known = lookup(postings, frequent.where("token = item").select("token"), ["token"], "semi")
+    items = F.sort_array(F.collect_list("token")).alias("items")
+    baskets = known.groupBy("row", "blocked").agg(items)
+    return baskets.select("items", "blocked", (F.size("items") > size).alias("is_long"))
+
+
+def _weighted(baskets: DataFrame) -> DataFrame:
+    """Equal baskets as one row, so that a template is searched once for all its URLs."""
+    tallies = "1 AS urls", "int(blocked) AS blocks", "is_long AND blocked AS long_block"
+    return _tallied(baskets.selectExpr("items", *tallies), "items")
+
+
+def _proposed(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    """The `tokens` of the rules that FP-growth finds in these baskets.
+
+    Further allowed URLs can only weaken a rule, so any other rule fits a further blocked URL.
+    """
+    # FP-growth rounds its share up to a count, so the share is given a little low.
+    support = min(1.0, (needed - 1e-6) / max(baskets.count(), 1))
+    items = F.when(F.col("blocked"), F.array_append("items", _BLOCKED)).otherwise(F.col("items"))
+    growth = FPGrowth(minSupport=support, minConfidence=min_confidence)
+    rules = growth.fit(baskets.select(items.alias("items"))).associationRules
+    predicting = rules.where(F.col("consequent")[0] == _BLOCKED)
+    return predicting.selectExpr("sort_array(antecedent) AS tokens")
+
+
+def _levels(
+    baskets: DataFrame, frequent: DataFrame, needed: float, space: Workspace
+) -> Iterator[DataFrame]:
+    """The frequent combinations in long blocked baskets, size by size, counted on all baskets.
+
+    Each token of a combination must rule out an allowed URL that fits the others. If one does not,
+    the combination and all that lengthen it are at least as sure without it, and would be pruned.
+    """
+    if baskets.where("long_block").isEmpty():
+        return
+    wanted = F.col("long_block") & (F.col("blocks") >= needed)
+    allowed = F.col("urls") - F.col("blocks")
+    singles = baskets.withColumn("token", F.explode("items")).withColumn("tokens", F.array("token"))
+    level = space.keep(_tallied(singles).where(wanted))
+    while not level.isEmpty():
+        yield level
+        unsure = level.where(allowed > 0)
+        later = F.explode(F.filter("items", lambda item: item > F.element_at("tokens", -1)))
+        holders = _holders(unsure.select("tokens"), baskets, frequent).withColumn("token", later)
+        longer = _tallied(holders.withColumn("tokens", F.array_append("tokens", F.col("token"))))
+        parents = unsure.select(F.col("tokens").alias("shorter"), allowed.alias("allowed_before"))
+        compared = lookup(_shortened(longer.where(wanted)), parents, ["shorter"])
+        narrowing = compared.where(allowed < F.col("allowed_before")).groupBy(*level.columns)
+        level = space.keep(narrowing.count().where("count = size(tokens)").drop("count"))
+
+
+def _holders(combinations: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each combination with every basket that has all its `tokens`, found by the rarest one."""
+    postings = baskets.withColumn("token", F.explode("items"))
+    candidates = join_in_tiles(postings, _indexed(combinations, frequent), "token")
+    return candidates.where(F.size(F.array_except("tokens", "items")) == 0)
+
+
+def _tallied(rows: DataFrame, key: str = "tokens") -> DataFrame:
+    """Per `key`, its `urls` and `blocks`, and whether a long blocked URL is among them."""
+    sums = (F.sum(name).alias(name) for name in ("urls", "blocks"))
+    return rows.groupBy(key).agg(*sums, F.bool_or("long_block").alias("long_block"))
+
+
+def _shortened(rules: DataFrame) -> DataFrame:
+    """Each rule once per token, with the others as `shorter`."""
+    shorter = F.array_remove("tokens", F.col("token")).alias("shorter")
+    return rules.withColumn("token", F.explode("tokens")).select(*rules.columns, shorter)
 
 
 def _shortest(rules: DataFrame) -> DataFrame:
     """The rules that are no longer rules when any one of their tokens is taken away."""
-    shortened = rules.select("tokens", F.explode("tokens").alias("token")).select(
-        "tokens", F.array_remove("tokens", F.col("token")).alias("shorter")
-    )
+    shortened = _shortened(rules.select("tokens"))
     redundant = shortened.join(rules.select(F.col("tokens").alias("shorter")), "shorter", "semi")
     return rules.join(redundant, "tokens", "anti")
 
 
+def _expanded(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule over items as one rule for every way to choose a token of each item."""
+    members = frequent.groupBy("item").agg(F.collect_list("token").alias("members"))
+    postings = lookup(rules.withColumn("item", F.explode("tokens")), members, ["item"])
+    chosen = postings.groupBy(*rules.columns).agg(F.collect_list("members").alias("choices"))
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    places = [f"token_{nth}" for nth in range(longest)]
+    for nth, place in enumerate(places):
+        chosen = chosen.withColumn(place, F.explode_outer(F.get("choices", nth)))
+    tokens = F.sort_array(F.array_compact(F.array(*places)))
+    return chosen.withColumn("tokens", tokens).select(*rules.columns)
+
+
 def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    postings = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    postings = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
     rarest = F.min_by("token", F.struct("urls", "token")).alias("token")
-    return postings.groupBy("tokens", "confidence", "support").agg(rarest)
+    return postings.groupBy(*rules.columns).agg(rarest)
 
 
 def _surest_rules(baskets: DataFrame, mined: DataFrame) -> DataFrame:
