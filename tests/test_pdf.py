@@ -114,6 +114,16 @@ def test_a_folder_gives_back_every_file_directly_in_it(spark, folder):
     assert rows_of(read_files(gone, folder)) == [("gone.pdf", None)]
 
 
+def test_an_inventory_saves_listing_the_folder(spark, database, folder, monkeypatch):
+    entries = [(path, len(FOLDER[path]), 0) for path in IN_FOLDER]
+    inventory = local_table(spark, entries, "path string, size_bytes bigint, modified_ms bigint")
+    monkeypatch.delattr("tetralake.sources.folders.list_files")
+    letters = read_folder(spark, folder, "*letter*", inventory)
+    assert dict(letters.collect()) == {path: FOLDER[path] for path in LETTERS}
+    records = jobs.convert_folder(spark, folder, f"{database}.t", inventory=inventory)
+    assert rows_of(records, "path") == rows_of(inventory, "path")
+
+
 def test_a_path_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="not a path below"):
         write_folder(as_files(spark, {"../outside": b""}), str(tmp_path / "inside"))

@@ -56,11 +56,18 @@ class Conversion:
 
 
 def convert_folder(
-    spark: SparkSession, folder: str, table: str, conversion: Conversion = Conversion()
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    conversion: Conversion = Conversion(),
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
-    """Convert every file directly in `folder`, replace `table` by the records and read it back."""
+    """Convert every file directly in `folder`, replace `table` by the records and read it back.
+
+    An `inventory`, with the columns of `list_files`, saves listing the folder.
+    """
     saved = StoredTable(spark, table)
-    saved.replace(conversion.records(read_folder(spark, folder)))
+    saved.replace(conversion.records(read_folder(spark, folder, inventory=inventory)))
     return saved.read()
 
 

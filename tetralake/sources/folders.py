@@ -82,9 +82,19 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
     return paths.mapInArrow(contents, "path string, content binary")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """`(path, content)` of every file directly in `folder`; `path` is the plain file name."""
-    return read_files(list_files(spark, folder, pattern), folder)
+def read_folder(
+    spark: SparkSession, folder: str, pattern: str | None = None, inventory: DataFrame | None = None
+) -> DataFrame:
+    """`(path, content)` of every file directly in `folder`; `path` is the plain file name.
+
+    An `inventory`, with the columns of `list_files`, saves listing the folder.
+    """
+    if inventory is None:
+        return read_files(list_files(spark, folder, pattern), folder)
+    if pattern is not None:
+        matches = F.udf(lambda path: fnmatchcase(path, pattern), "boolean", useArrow=True)
+        inventory = inventory.where(matches("path"))
+    return read_files(inventory, folder)
 
 
 def write_folder(rows: DataFrame, folder: str) -> None:
