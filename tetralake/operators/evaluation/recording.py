@@ -20,6 +20,26 @@ MODEL_TAG = "app.model"
 Prediction = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(calls: DataFrame) -> DataFrame:
+    return calls
+
+
+@dataclass(frozen=True)
+class StagedPrediction:
+    """A prediction whose joins stand apart from its model calls.
+
+    A job that saves in batches runs `prepare` once on all calls, and `answer` on each batch of
+    the result. Without such batches, `balance` evens out the prepared rows.
+    """
+
+    answer: Prediction
+    prepare: Callable[[DataFrame], DataFrame] = _unchanged
+    balance: Callable[[DataFrame], DataFrame] = _unchanged
+
+    def __call__(self, calls: DataFrame) -> DataFrame:
+        return self.answer(self.balance(self.prepare(calls)))
+
+
 @dataclass(frozen=True)
 class Span:
     """A step of a call. With the `outcome` of a model call, it takes its status and duration."""

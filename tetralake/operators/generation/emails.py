@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tetralake.functions.text import fill_template
 from tetralake.models.calls import Model, ask
 from tetralake.operators.evaluation import recording
-from tetralake.operators.generation.retrieval import with_documents
+from tetralake.operators.generation.retrieval import account_documents, with_account, with_documents
 from tetralake.operators.relational import is_small, rebalance
 
 APPLICATION = "generate_sales_email"
@@ -34,8 +34,11 @@ def with_prompt(
 
     The template may use {customer_name}, {user_instructions}, {contact_name} and {context}.
     """
-    prompt = fill_template(template, {slot: F.col(slot) for slot in _SLOTS})
-    return with_documents(requests, accounts).withColumn("prompt", prompt)
+    return with_documents(requests, accounts).withColumn("prompt", _prompt(template))
+
+
+def _prompt(template: str) -> Column:
+    return fill_template(template, {slot: F.col(slot) for slot in _SLOTS})
 
 
 @dataclass(frozen=True)
@@ -50,10 +53,15 @@ class EmailWriter:
 
     def write(self, requests: DataFrame) -> DataFrame:
         """Add `status`, `email`, `error`, the call's `outcome` and the columns of `with_prompt`."""
-        prompted = with_prompt(requests, self.accounts, self.template)
-        if not is_small(self.accounts):
-            # The lookup has then grouped the requests by customer, and one may have most of them.
-            prompted = rebalance(prompted)
+        return self.write_prepared(self._balance(self.prepare(requests)))
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        """Look the accounts up. This reads all of them, so do it once for a whole backlog."""
+        return with_account(requests, self.accounts)
+
+    def write_prepared(self, prepared: DataFrame) -> DataFrame:
+        """`write` for any of the rows that `prepare` gave."""
+        prompted = account_documents(prepared).withColumn("prompt", _prompt(self.template))
         shared = [name for name in (*_SLOTS, "request_id") if name in prompted.columns]
         outcome = ask(
             self.model,
@@ -69,9 +77,22 @@ class EmailWriter:
             "outcome.error",
         )
 
-    def predict(self, calls: DataFrame) -> DataFrame:
+    @property
+    def predict(self) -> recording.StagedPrediction:
         """Answer `recording` calls, and give one trace each with root, retriever and model span."""
-        served = self.write(calls.withColumns({name: F.col("inputs")[name] for name in _INPUTS}))
+        return recording.StagedPrediction(self._trace, self._prepare_calls, self._balance)
+
+    def _balance(self, prepared: DataFrame) -> DataFrame:
+        """A lookup in many accounts groups the requests by customer, and one may have most."""
+        return prepared if is_small(self.accounts) else rebalance(prepared)
+
+    def _prepare_calls(self, calls: DataFrame) -> DataFrame:
+        named = calls.withColumn("customer_name", F.col("inputs")["customer_name"])
+        return self.prepare(named).drop("customer_name")
+
+    def _trace(self, prepared: DataFrame) -> DataFrame:
+        inputs = {name: F.col("inputs")[name] for name in _INPUTS}
+        served = self.write_prepared(prepared.withColumns(inputs))
         outcome = F.col("outcome")
         retrieval = recording.Span(
             "retrieve_account_documents",

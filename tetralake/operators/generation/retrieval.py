@@ -13,6 +13,7 @@ ACCOUNT_DOCUMENTS = (
     ("contact", "contact_info", "Contact: {contact_name}, Account Manager: {account_manager}"),
 )
 NO_TICKETS = "No open tickets"
+_NOTES = ("recent_meeting", "support_tickets", "contact_name", "account_manager")
 
 
 def with_documents(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -21,15 +22,26 @@ def with_documents(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     The account is found by exact `customer_name`. Without one, a request stays, with no documents.
     The documents remain an array, so putting them in order needs no second shuffle.
     """
-    known = accounts.select("customer_name", "contact_name", _documents().alias("documents"))
-    documents = F.coalesce("documents", F.array())
-    return lookup(requests, known, ["customer_name"], "left").select(
-        *requests.columns,
-        F.col("documents").isNotNull().alias("account_found"),
-        "contact_name",
-        documents.alias("documents"),
-        F.array_join(documents["page_content"], "\n").alias("context"),
+    return account_documents(with_account(requests, accounts))
+
+
+def with_account(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The join of `with_documents`: add the struct `account_notes`, null without an account."""
+    known = accounts.select("customer_name", F.struct(*_NOTES).alias("account_notes"))
+    found = lookup(requests, known, ["customer_name"], "left")
+    return found.select(*requests.columns, "account_notes")
+
+
+def account_documents(found: DataFrame) -> DataFrame:
+    """The rest of `with_documents`, for rows of `with_account`. It reads no other table."""
+    is_known = F.col("account_notes").isNotNull()
+    described = found.select(
+        *found.drop("account_notes").columns,
+        is_known.alias("account_found"),
+        "account_notes.contact_name",
+        F.when(is_known, _documents()).otherwise(F.array()).alias("documents"),
     )
+    return described.select("*", F.array_join("documents.page_content", "\n").alias("context"))
 
 
 def document_rows(retrieved: DataFrame, key: str) -> DataFrame:
@@ -44,8 +56,8 @@ def document_rows(retrieved: DataFrame, key: str) -> DataFrame:
 
 
 def _documents() -> Column:
-    values = {name: F.col(name) for name in ("recent_meeting", "contact_name", "account_manager")}
-    values["support_tickets"] = join_or(F.col("support_tickets"), ", ", NO_TICKETS)
+    values = {name: F.col("account_notes")[name] for name in _NOTES}
+    values["support_tickets"] = join_or(values["support_tickets"], ", ", NO_TICKETS)
 
     def document(suffix: str, doc_type: str, template: str) -> Column:
         return F.struct(

@@ -6,9 +6,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tetralake.session import session_settings
 from tetralake.sources.scratch import Workspace, materialize
 
 _BYTES_PER_BUSY_CORE = 3 * 1024 * 1024
+_FEWEST_ROWS_PER_FILE = 500
 # monotonically_increasing_id() keeps the partition number above its lowest 33 bits.
 _ROW_BITS = 33
 
@@ -38,15 +40,23 @@ def in_batches(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
     """All `rows`, in one or more batches of about `size`, for costly work that is saved as it goes.
 
     The rows are fixed before the first batch, so they may be read from the table being added to.
+    A batch is kept as about one file per core, so that all cores read it, and nothing but it.
     """
+    spark = rows.sparkSession
+    # Batches vary a little, and the slack keeps them from running over into one more file.
+    per_file = max(int(1.05 * size / spark.sparkContext.defaultParallelism), _FEWEST_ROWS_PER_FILE)
+    short_files = {"spark.sql.files.maxRecordsPerFile": str(per_file)}
     with Workspace() as space:
-        pending = space.keep(rows)
+        with session_settings(spark, short_files):
+            pending = space.keep(rows)
         count = max(1, -(-pending.count() // size))
         if count == 1:
             yield pending
             return
         dealt = pending.withColumn("batch_number", F.pmod(F.xxhash64(key), F.lit(count)))
-        dealt = space.keep(dealt.repartition("batch_number"), "batch_number")
+        with session_settings(spark, short_files):
+            dealt = space.keep(dealt.repartition(4 * count, "batch_number"), "batch_number")
+        space.release(pending)
         for number in range(count):
             yield dealt.where(F.col("batch_number") == number).drop("batch_number")
 
