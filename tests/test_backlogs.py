@@ -55,3 +55,32 @@ def test_all_cores_read_each_batch(spark):
         assert len(per_task) == cores
         total += sum(count for (count,) in per_task)
     assert total == 20_000
+
+
+@pytest.fixture
+def listed_tables(spark, monkeypatch):
+    """The plain name of a table, for each time that Spark is made to list its files."""
+    names, refresh = [], spark.catalog.refreshTable
+
+    def recording(table):
+        names.append(table.rpartition(".")[2])
+        refresh(table)
+
+    monkeypatch.setattr(spark.catalog, "refreshTable", recording)
+    return names
+
+
+def test_serving_lists_the_trace_table_once(spark, database, requests, writer, listed_tables):
+    generation.serve_requests(requests, writer, StoredTable(spark, f"{database}.traces"), 15)
+    assert listed_tables == ["traces"] and spark.table(f"{database}.traces").count() == REQUESTS
+
+
+def test_a_table_is_read_whole_while_loading_and_after_a_stop(spark, database):
+    table = StoredTable(spark, f"{database}.numbers")
+    with pytest.raises(InterruptedError), table.loading():
+        for batches in (1, 2):
+            table.append(spark.range(5))
+            assert table.read().count() == 5 * batches
+        table.append(spark.range(5))
+        raise InterruptedError
+    assert spark.table(table.name).count() == 15

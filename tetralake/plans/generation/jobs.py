@@ -22,8 +22,9 @@ def serve_requests(
 ) -> None:
     """Answer each distinct request that has no trace yet, and append its trace, failed or not."""
     pending = traces.unsaved(as_calls(requests.distinct()), "trace_id")
-    for calls in in_batches(writer.predict.prepare(pending), "trace_id", batch_size):
-        traces.append(writer.predict.answer(spread(calls)))
+    with traces.loading():
+        for calls in in_batches(writer.predict.prepare(pending), "trace_id", batch_size):
+            traces.append(writer.predict.answer(spread(calls)))
 
 
 def write_emails(

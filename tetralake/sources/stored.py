@@ -14,7 +14,8 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,7 @@ class StoredTable:
         versions = (int(name.partition("-")[2]) for name in self._root.names("version-"))
         self._newest = max(versions, default=0)
         self._registered: str | None = None
+        self._loading = self._stale = False
 
     def exists(self) -> bool:
         return self.batch_count() > 0
@@ -63,14 +65,27 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Read the table by name, registering it again if the catalog has forgotten it."""
-        self._register()
-        return self.spark.table(self.name)
+        self._refresh()
+        return self._as_last_listed()
+
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """A block for many appends, after each of which Spark would otherwise list all files.
+
+        Each batch is still stored at once, and `read` sees it. SQL sees it when the block ends.
+        """
+        outer, self._loading = self._loading, True
+        try:
+            yield
+        finally:
+            self._loading = outer
+            self._refresh()
 
     def read_batch(self, *labels: str) -> DataFrame:
         """Read one or more batches in a single scan, without listing the others."""
         version = self._version()
         folders = (version.child(_batch_folder(label)).uri for label in labels)
-        return self.spark.read.schema(self.read().schema).parquet(*folders)
+        return self.spark.read.schema(self._as_last_listed().schema).parquet(*folders)
 
     def series(self, name: str) -> list[str]:
         """The labels of the batches that `append_to_series` has added under `name`, in order."""
@@ -92,13 +107,15 @@ class StoredTable:
         if not self.exists():
             self.replace(rows, label)
         elif label is None or not self.has_batch(label):
-            stored = self.read().dtypes
+            stored = self._as_last_listed().dtypes
             if sorted(rows.dtypes) != sorted(stored):
                 raise ValueError(f"{self.name} has the columns {stored}, not {rows.dtypes}")
             incoming = self._incoming()
             rows.write.parquet(incoming.uri)
             incoming.publish_as(self._version().child(_batch_folder(label)))
-            self.spark.catalog.refreshTable(self.name)
+            self._stale = True
+            if not self._loading:
+                self._refresh()
 
     def unsaved(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The `rows` whose `keys` are not in the table yet. Only those columns are scanned."""
@@ -118,6 +135,15 @@ class StoredTable:
         folders = (self._root.child(name).uri for name in self._root.names())
         return [folder for folder in folders if folder != self._version().uri]
 
+    def _as_last_listed(self) -> DataFrame:
+        self._register()
+        return self.spark.table(self.name)
+
+    def _refresh(self) -> None:
+        if self._stale and self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+        self._stale = False
+
     def _incoming(self) -> Folder:
         return self._root.child(f"incoming-{uuid.uuid4().hex}")
 
