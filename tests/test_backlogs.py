@@ -84,3 +84,16 @@ def test_a_table_is_read_whole_while_loading_and_after_a_stop(spark, database):
         table.append(spark.range(5))
         raise InterruptedError
     assert spark.table(table.name).count() == 15
+
+
+def test_a_resumable_run_rereads_neither_accounts_nor_outcomes(
+    spark, database, requests, writer, accounts_read, monkeypatch
+):
+    batch = generation.ResumableBatch(spark, f"{database}.outcomes")
+    monkeypatch.setattr(batch.outcomes, "_max_batches", 2)
+    assert batch.run(requests.where("request_id < 45"), writer, batch_size=15) == 45
+    assert accounts_read.value == ACCOUNTS and not batch.outcomes.obsolete_folders()
+    assert batch.run(requests, writer, batch_size=5) == 15
+    assert len(batch.outcomes.obsolete_folders()) == 1
+    columns = "request_id", "email"
+    assert rows_of(batch.outcomes.read(), *columns) == rows_of(writer.write(requests), *columns)

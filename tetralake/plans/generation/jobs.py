@@ -4,6 +4,7 @@ A backlog is saved in batches of about `batch_size` requests, so a stop loses on
 """
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,13 @@ class ResumableBatch:
                 .drop("status", "earlier")
             )
         calls, saved = 0, ("request_id", "attempts", "status", "email", "error")
-        for batch in in_batches(pending, "request_id", batch_size):
-            self.outcomes.upsert(writer.write(spread(batch)).select(*saved))
-            calls += batch.count()
+
+        def answered() -> Iterator[DataFrame]:
+            nonlocal calls
+            for batch in in_batches(writer.prepare(pending), "request_id", batch_size):
+                yield writer.write_prepared(spread(batch)).select(*saved)
+                calls += batch.count()
+
+        self.outcomes.upsert_all(answered())
         log.info("%s: %d model calls in this run", self.outcomes.name, calls)
         return calls

@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count, takewhile
 
@@ -237,6 +237,15 @@ class KeyedTable:
                 self._changes.replace(self._merge(self._changes.read().unionByName(rows)), label)
         self._register()
 
+    def upsert_all(self, batches: Iterable[DataFrame]) -> None:
+        """Merge in a backlog, saving batch by batch. Only the first one may fold the table."""
+        with self._changes.loading():
+            for nth, rows in enumerate(batches):
+                if nth:
+                    self._changes.append(self._merge(rows))
+                else:
+                    self.upsert(rows)
+
     def drop(self) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self._changes.drop()
