@@ -3,14 +3,20 @@
 All accounts, requests and files are made up for the tests.
 """
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tetralake.models import standins
+from tetralake.operators.documents.conversion import Page, content_digest
 from tetralake.operators.generation.emails import EmailWriter
 from tetralake.operators.relational import in_batches
+from tetralake.plans.documents import jobs as documents
 from tetralake.plans.generation import jobs as generation
+from tetralake.sources.folders import read_folder
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
 
@@ -97,3 +103,34 @@ def test_a_resumable_run_rereads_neither_accounts_nor_outcomes(
     assert len(batch.outcomes.obsolete_folders()) == 1
     columns = "request_id", "email"
     assert rows_of(batch.outcomes.read(), *columns) == rows_of(writer.write(requests), *columns)
+
+
+@pytest.fixture
+def large_folder(tmp_path):
+    for number in range(160):
+        (tmp_path / f"{number}.pdf").write_bytes(bytes([number]) * 256 * 1024)
+    return str(tmp_path)
+
+
+def frugal_converter(options):
+    """Fails if its worker has taken in over 4 MB before the first file is converted."""
+    # Arrow loads further modules on its first use, which must not count.
+    pa.array([b""])
+    tracemalloc.start()
+
+    def convert(content):
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > 4 * 1024**2:
+            raise MemoryError(peak)
+        return [Page([(0.0, 0.0, 10.0, "Text")], [])]
+
+    return convert
+
+
+def test_conversion_holds_a_few_files_at_a_time(spark, database, large_folder):
+    conversion = documents.Conversion(frugal_converter)
+    records = documents.convert_new_files(spark, large_folder, f"{database}.records", conversion)
+    assert rows_of(records, "converted") == [(True,)] * 160
+    digests = read_folder(spark, large_folder).select("path", content_digest())
+    assert rows_of(records, "path", "content_digest") == rows_of(digests)

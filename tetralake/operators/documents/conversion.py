@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from hashlib import sha256
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tetralake.models.calls import describe_error
 from tetralake.operators.relational import lookup
+from tetralake.sources.folders import Step, read_files
 from tetralake.sources.pdf import MAX_STREAM_BYTES, UnreadablePdf, read_drawings
 from tetralake.sources.scratch import materialize
 
@@ -99,6 +101,24 @@ def convert_files(
     Each task builds one converter. A file that cannot be converted has an `error` in place of
     pages. Its bytes go no further than this step.
     """
+    step = _converting(converter, options)
+    return files.select("path", "content").mapInArrow(step, from_arrow_schema(_CONVERTED))
+
+
+def convert_listed(
+    listing: DataFrame,
+    folder: str,
+    converter: Converter = text_layer_converter,
+    options: ConversionOptions = ConversionOptions(),
+) -> DataFrame:
+    """`convert_files` for a listing of `folder`. A task reads only a little ahead of its work."""
+    step = _converting(converter, options)
+    return read_files(listing, folder, step, from_arrow_schema(_CONVERTED))
+
+
+def _converting(converter: Converter, options: ConversionOptions) -> Step:
+    def digest(content: bytes | None) -> dict:
+        return {"content_digest": "" if content is None else sha256(content).hexdigest()}
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = converter(options)
@@ -116,11 +136,10 @@ def convert_files(
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                 some = batch.slice(start, _FILES_PER_BATCH).to_pylist()
-                records = [file | outcome(file["content"]) for file in some]
+                records = [it | digest(it["content"]) | outcome(it["content"]) for it in some]
                 yield pa.RecordBatch.from_pylist(records, _CONVERTED)
 
-    identified = files.select("path", "content", content_digest())
-    return identified.mapInArrow(convert_all, from_arrow_schema(_CONVERTED))
+    return convert_all
 
 
 def content_digest() -> Column:

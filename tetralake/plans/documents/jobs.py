@@ -18,10 +18,11 @@ from tetralake.operators.documents.conversion import (
     Converter,
     content_digest,
     convert_files,
+    convert_listed,
     text_layer_converter,
 )
 from tetralake.operators.relational import in_batches, rebalance
-from tetralake.sources.folders import list_files, read_files, read_folder
+from tetralake.sources.folders import list_files, read_files
 from tetralake.sources.scratch import materialize
 from tetralake.sources.stored import KeyedTable, StoredTable, checked_name
 
@@ -54,6 +55,11 @@ class Conversion:
         converted = convert_files(files, self.converter, self.options)
         return layout.document_records(converted, self.options.cell_matching)
 
+    def records_in(self, listing: DataFrame, folder: str) -> DataFrame:
+        """`records` for the files in a listing of `folder`, each converted where it is read."""
+        converted = convert_listed(listing, folder, self.converter, self.options)
+        return layout.document_records(converted, self.options.cell_matching)
+
 
 def convert_folder(
     spark: SparkSession,
@@ -67,7 +73,8 @@ def convert_folder(
     An `inventory`, with the columns of `list_files`, saves listing the folder.
     """
     saved = StoredTable(spark, table)
-    saved.replace(conversion.records(read_folder(spark, folder, inventory=inventory)))
+    listing = list_files(spark, folder) if inventory is None else inventory
+    saved.replace(conversion.records_in(listing, folder))
     return saved.read()
 
 
@@ -123,7 +130,7 @@ def _convert_in_batches(
         return
     earlier_runs = saved.exists() and saved.read().agg(F.max("run_number")).first()[0]
     for listed in in_batches(pending.select(*_LISTED), "path", batch_size):
-        records = conversion.records(read_files(listed, folder)).join(listed, "path", "left")
+        records = conversion.records_in(listed, folder).join(listed, "path", "left")
         saved.append(records.withColumn("run_number", F.lit((earlier_runs or 0) + 1)))
 
 

@@ -11,7 +11,7 @@ Tasks reach the folder through Arrow's file systems, so it may be a shared mount
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
 from itertools import batched
 from posixpath import dirname
@@ -21,17 +21,21 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
+from tetralake.session import session_settings
 from tetralake.sources.scratch import materialize, scratch_folder
 from tetralake.sources.storage import Folder
 
 _ENTRY = pa.struct({"path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 _NAMES_PER_PAGE = 50_000
-_BYTES_PER_BATCH = 32 * 1024 * 1024
+_BYTES_PER_BATCH = 1024 * 1024
 _BYTES_PER_TASK = 256 * 1024 * 1024
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 64 * 1024
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """`(path, size_bytes, modified_ms)` of the files directly in `folder` that match the glob.
@@ -56,30 +60,36 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None) ->
     return spark.read.schema(schema).parquet(saved)
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
+def read_files(
+    listing: DataFrame,
+    folder: str,
+    step: Step = iter,
+    schema: StructType | str = "path string, content binary",
+) -> DataFrame:
     """`(path, content)` for a listing of `folder`, in as many tasks as the sizes call for.
 
-    `content` is null for a file that has gone or may not be read.
+    `content` is null for a file that has gone or may not be read. A `step` turns these rows into
+    those of `schema` as they are read, which saves a second Python worker and copies of the bytes.
     """
     folder = Folder(listing.sparkSession, folder).uri
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_file_system(folder)
-        schema = pa.schema({"path": pa.string(), "content": pa.binary()})
+        columns = pa.schema({"path": pa.string(), "content": pa.binary()})
         for batch in batches:
             rows, held = [], 0
             for path in batch["path"].to_pylist():
                 rows.append({"path": path, "content": _read(files, f"{root}/{path}")})
                 held += len(rows[-1]["content"] or b"")
                 if held >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    yield pa.RecordBatch.from_pylist(rows, columns)
                     rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, columns)
 
     work = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
     paths = listing.select("path").repartition(tasks, "path")
-    return paths.mapInArrow(contents, "path string, content binary")
+    return paths.mapInArrow(lambda batches: step(contents(batches)), schema)
 
 
 def read_folder(
@@ -117,7 +127,9 @@ def write_folder(rows: DataFrame, folder: str) -> None:
             yield batch.select(["path"])
 
     written = rows.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_BATCH)}
+    with session_settings(rows.sparkSession, small_batches):
+        written.write.format("noop").mode("append").save()
 
 
 def task_file_system(folder: str) -> tuple[fs.FileSystem, str]:
