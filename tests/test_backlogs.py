@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests import pdf_samples
 from tests.support import rows_of
 from tetralake.models import standins
 from tetralake.operators.documents.conversion import Page, content_digest
@@ -16,6 +17,7 @@ from tetralake.operators.generation.emails import EmailWriter
 from tetralake.operators.relational import in_batches
 from tetralake.plans.documents import jobs as documents
 from tetralake.plans.generation import jobs as generation
+from tetralake.session import session_settings
 from tetralake.sources.folders import read_folder
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
@@ -134,3 +136,17 @@ def test_conversion_holds_a_few_files_at_a_time(spark, database, large_folder):
     assert rows_of(records, "converted") == [(True,)] * 160
     digests = read_folder(spark, large_folder).select("path", content_digest())
     assert rows_of(records, "path", "content_digest") == rows_of(digests)
+
+
+def test_extraction_writes_few_files_and_lists_each_table_once(
+    spark, database, tmp_path, listed_tables
+):
+    for number in range(60):
+        (tmp_path / f"{number}.pdf").write_bytes(pdf_samples.REPORT)
+    names = documents.ExtractionTables.in_database(database)
+    models = standins.lead_summariser(""), standins.column_adder()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        job = spark, str(tmp_path), names, *models
+        assert documents.folder_to_financial_rows(*job, batch_size=20).count() == 3 * 60
+    assert listed_tables == ["conversions", "replies"]
+    assert len(spark.table(names.replies).inputFiles()) <= 3 * spark.sparkContext.defaultParallelism

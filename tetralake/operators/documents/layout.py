@@ -4,6 +4,8 @@ A converted file is one row, and nothing here needs another, so all of it is don
 expressions in the stage that converted the file. There is no shuffle.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,8 @@ def document_records(converted: DataFrame, cell_matching: bool = True) -> DataFr
     `unread_pages` numbers the pages that have an image but yielded no text.
     """
     unread = F.transform("pages", lambda page, nth: F.when(_status(page) == "scanned", nth + 1))
-    pages = F.transform("pages", lambda page: _page_items(page, cell_matching))
     tables = F.filter("items", lambda item: item["is_table"])
-    return with_computed(converted, "items", F.flatten(pages)).select(
+    return with_computed(converted, "items", _items(cell_matching)).select(
         "path",
         file_stem(F.col("path")).alias("document"),
         F.col("error").isNull().alias("converted"),
@@ -114,6 +115,12 @@ def _blocks_at(page: Column, places: Column) -> Column:
     return F.transform(places, lambda nth: page["blocks"][nth])
 
 
+@cache
+def _items(cell_matching: bool) -> Column:
+    """The items of all pages. The expression is slow to build, and every batch needs it."""
+    return F.flatten(F.transform("pages", lambda page: _page_items(page, cell_matching)))
+
+
 def _page_items(page: Column, cell_matching: bool) -> Column:
     """The markdown of a page's tables and of its text outside cells, in reading order."""
 

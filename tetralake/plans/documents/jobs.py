@@ -21,7 +21,7 @@ from tetralake.operators.documents.conversion import (
     convert_listed,
     text_layer_converter,
 )
-from tetralake.operators.relational import in_batches, rebalance
+from tetralake.operators.relational import in_batches, spread
 from tetralake.sources.folders import list_files, read_files
 from tetralake.sources.scratch import materialize
 from tetralake.sources.stored import KeyedTable, StoredTable, checked_name
@@ -129,9 +129,10 @@ def _convert_in_batches(
     if saved.exists() and pending.isEmpty():
         return
     earlier_runs = saved.exists() and saved.read().agg(F.max("run_number")).first()[0]
-    for listed in in_batches(pending.select(*_LISTED), "path", batch_size):
-        records = conversion.records_in(listed, folder).join(listed, "path", "left")
-        saved.append(records.withColumn("run_number", F.lit((earlier_runs or 0) + 1)))
+    with saved.loading():
+        for listed in in_batches(pending.select(*_LISTED), "path", batch_size):
+            records = conversion.records_in(listed, folder).join(listed, "path", "left")
+            saved.append(records.withColumn("run_number", F.lit((earlier_runs or 0) + 1)))
 
 
 def read_text_layer(files: DataFrame, unreadable_table: str) -> DataFrame:
@@ -197,9 +198,10 @@ def extract_financial_rows(
     texts, version = ["full_markdown", "tables_markdown"], ["path", "input_digest"]
     digest = F.sha2(F.to_json(F.struct(*texts)), 256).alias("input_digest")
     inputs = documents.select("path", "document", *texts, digest)
-    for batch in in_batches(replies.unsaved(inputs, *version), "path", batch_size):
-        summarised = summaries.summarise(rebalance(batch), "full_markdown", summariser)
-        replies.append(financials.extract(summarised, extractor).drop(*texts, "prompt_chars"))
+    with replies.loading():
+        for batch in in_batches(replies.unsaved(inputs, *version), "path", batch_size):
+            summarised = summaries.summarise(spread(batch), "full_markdown", summariser)
+            replies.append(financials.extract(summarised, extractor).drop(*texts, "prompt_chars"))
 
     current = replies.read().join(inputs, version, "left_semi")
     failed = current.where(has_failed)
