@@ -13,9 +13,11 @@ from tests import pdf_samples
 from tests.support import rows_of
 from tetralake.models import standins
 from tetralake.operators.documents.conversion import Page, content_digest
-from tetralake.operators.generation.emails import EmailWriter
+from tetralake.operators.evaluation import rules
+from tetralake.operators.generation.emails import EmailWriter, as_calls
 from tetralake.operators.relational import in_batches
 from tetralake.plans.documents import jobs as documents
+from tetralake.plans.evaluation import jobs as evaluation
 from tetralake.plans.generation import jobs as generation
 from tetralake.session import session_settings
 from tetralake.sources.folders import read_folder
@@ -150,3 +152,14 @@ def test_extraction_writes_few_files_and_lists_each_table_once(
         assert documents.folder_to_financial_rows(*job, batch_size=20).count() == 3 * 60
     assert listed_tables == ["conversions", "replies"]
     assert len(spark.table(names.replies).inputFiles()) <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_an_evaluation_reads_the_accounts_once_to_predict_and_once_to_score(
+    spark, database, requests, writer, accounts_read
+):
+    store = evaluation.RunStore(spark, database)
+    store.dataset.merge(as_calls(requests))
+    scorers = [rules.mentions_contact_name(writer.accounts)]
+    assessed = evaluation.evaluate(store, writer.predict, scorers, "run", batch_size=20)
+    assert rows_of(assessed.groupBy("passed").count()) == [(None, 10), (True, 50)]
+    assert store.traces.batch_count() == 3 and accounts_read.value == 2 * ACCOUNTS

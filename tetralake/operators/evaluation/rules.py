@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tetralake.functions.binding import let
 from tetralake.functions.text import TOKEN, share_found, tokens
 from tetralake.operators.evaluation.scoring import Scorer, rule
-from tetralake.operators.relational import lookup
+from tetralake.operators.relational import lookup, shares_of
 
 SLANG = ("lol", "omg", "btw", "dude", "gonna", "wanna", "kinda")
 BLOCKED_WORDS = ("hate", "idiot", "scam", "stupid")
@@ -72,7 +72,12 @@ def mentions_contact_name(accounts: DataFrame) -> Scorer:
         known = lookup(addressed, contacts, ["addressee"], "left")
         return known.select(*cases.columns, F.struct("first_name", passed).alias("verdict"))
 
-    return Scorer("mentions_contact_name", add_verdict)
+    def for_parts(parts: Sequence[DataFrame]) -> list[Scorer]:
+        named = [cases.select("inputs.customer_name") for cases in parts]
+        shares = shares_of(accounts.select("customer_name", "contact_name"), named, "customer_name")
+        return [mentions_contact_name(share) for share in shares]
+
+    return Scorer("mentions_contact_name", add_verdict, for_parts=for_parts)
 
 
 def professional_tone(slang: Sequence[str] = SLANG, max_upper_share: float = 0.3) -> Scorer:

@@ -26,9 +26,15 @@ _RETRIEVED = T.ArrayType(T.StructType().add("page_content", T.StringType()))
 
 @dataclass(frozen=True)
 class Scorer:
+    """A scorer that joins a table may offer `for_parts`, so that a run reads that table only once.
+
+    Given the cases of several parts, it returns an equivalent scorer for each of them.
+    """
+
     name: str
     add_verdict: Callable[[DataFrame], DataFrame]
     assessor: str = "rule"
+    for_parts: Callable[[Sequence[DataFrame]], Sequence["Scorer"]] | None = None
 
 
 def rule(name: str, passed: Column, evidence: Mapping[str, Column] | None = None) -> Scorer:

@@ -1,6 +1,7 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +62,14 @@ def in_batches(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
             yield dealt.where(F.col("batch_number") == number).drop("batch_number")
 
 
+def shares_of(table: DataFrame, parts: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    """For each of the `parts`, the rows of `table` whose `key` it has. The table is read once."""
+    named = (part.select(key, F.lit(nth).alias("part_number")) for nth, part in enumerate(parts))
+    found = lookup(reduce(DataFrame.union, named).distinct(), table, [key])
+    dealt = materialize(found.repartition("part_number"), "part_number")
+    return [dealt.where(f"part_number = {nth}").drop("part_number") for nth in range(len(parts))]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share an input too small to fill the cluster among all cores, ahead of costly row work.
 

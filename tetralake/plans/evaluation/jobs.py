@@ -22,7 +22,7 @@ from tetralake.operators.evaluation import comparison, feedback, learned_judge,
 from tetralake.operators.evaluation.datasets import EvalDataset
 from tetralake.operators.evaluation.isolation import ScorerFailed, assess_around_errors, failing
 from tetralake.operators.evaluation.judges import Judge, assess_all
-from tetralake.operators.evaluation.recording import Prediction
+from tetralake.operators.evaluation.recording import Prediction, StagedPrediction
 from tetralake.operators.evaluation.scoring import Scorer
 from tetralake.operators.generation.emails import APPLICATION, EmailWriter
 from tetralake.operators.relational import in_batches, spread
@@ -172,11 +172,16 @@ def evaluate(
     `max_trials` jobs to find, is reported with errors but not saved, so a restart tries it again.
     """
     _predict_open(store, predict, run_id, batch_size)
-    unsaved = []
+    parts, unsaved = {}, []
     for part in store.traces.series(run_id):
         cases = scoring.as_cases(store.traces.read_batch(part), reply_key)
-        cases = cases.withColumn("source_trace_id", traces.tag(scoring.SOURCE_TAG))
-        unsaved += _score_open(store.assessments, cases, scorers, part, max_trials)
+        parts[part] = cases.withColumn("source_trace_id", traces.tag(scoring.SOURCE_TAG))
+    unscored = {part: cases for part, cases in parts.items() if not store.assessments.series(part)}
+    narrowed = _scorers_by_part(unscored, scorers) if len(unscored) > 1 else {}
+    with store.assessments.loading():
+        for part, cases in parts.items():
+            own = narrowed.get(part, scorers)
+            unsaved += _score_open(store.assessments, cases, own, part, max_trials)
     revision = len(store.assessment_labels(run_id))
     saved = [store.assessments_of(run_id)] if revision else []
     assessments = reduce(DataFrame.unionByName, saved + unsaved)
@@ -260,15 +265,35 @@ def _predict_open(store: RunStore, predict: Prediction, run_id: str, batch_size:
         if pending.isEmpty():
             return
     tags = {scoring.RECORD_TAG: "record_id", scoring.SOURCE_TAG: "source_trace_id"}
-    for records in in_batches(pending, "trace_id", batch_size):
-        calls = spread(records).select(
-            "trace_id",
-            "run_id",
-            F.unix_millis(F.current_timestamp()).alias("timestamp_ms"),
-            F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())).alias("tags"),
-            "inputs",
-        )
-        store.traces.append_to_series(predict(calls), run_id)
+    now = F.unix_millis(F.current_timestamp())
+    calls = pending.select(
+        "trace_id",
+        "run_id",
+        now.alias("timestamp_ms"),
+        F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values())).alias("tags"),
+        "inputs",
+    )
+    staged = predict if isinstance(predict, StagedPrediction) else StagedPrediction(predict)
+    with store.traces.loading():
+        for batch in in_batches(staged.prepare(calls), "trace_id", batch_size):
+            started = spread(batch).withColumn("timestamp_ms", now)
+            store.traces.append_to_series(staged.answer(started), run_id)
+
+
+def _scorers_by_part(
+    parts: Mapping[str, DataFrame], scorers: Sequence[Scorer | Judge]
+) -> dict[str, Sequence[Scorer | Judge]]:
+    """Each part's scorers. One that cannot be narrowed stays as it is, to fail part by part."""
+
+    def narrowed(scorer: Scorer | Judge) -> Sequence[Scorer | Judge]:
+        if isinstance(scorer, Scorer) and scorer.for_parts:
+            try:
+                return scorer.for_parts(list(parts.values()))
+            except PySparkException:
+                log.warning("the scorer %s could not read its table ahead", scorer.name)
+        return [scorer] * len(parts)
+
+    return dict(zip(parts, zip(*map(narrowed, scorers))))
 
 
 def _score_open(
