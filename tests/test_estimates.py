@@ -1,10 +1,12 @@
 """Sketches, samples, vector search and learned models, held against exact answers and labels."""
 
 import math
+import tracemalloc
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -128,6 +130,26 @@ def test_vector_retrieval_with_few_vectors_and_with_crowded_groups(spark, count)
     check_retrieval(dict(enumerate(points)), vectors.most_similar(rows, rows, 3, block_rows=16))
 
 
+def test_ranking_many_groups_keeps_only_the_winners_in_memory():
+    points = np.random.default_rng(0).normal(size=(3000, 8))
+    tracemalloc.start()
+    positions, _ = vectors._top(points, points, 40)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * 1024**2
+    assert (positions[:50] == np.argsort(-points[:50] @ points.T)[:, :40]).all()
+
+
+def test_matches_that_are_ranked_as_they_come_give_the_same_result(monkeypatch):
+    points = np.random.default_rng(0).integers(1, 4, size=(200, 3)).astype(float).tolist()
+    rows = {"vec_id": list(range(200)), "embedding": points}
+    requests = pa.table(rows | {"groups": [list(range(10))] * 200})
+    documents = pa.table(rows | {"groups": [[n % 10] for n in range(200)]})
+    at_the_end = vectors._match_by_group(requests, documents, 3)
+    monkeypatch.setattr(vectors, "_MATCHES_AT_ONCE", 1000)
+    assert len(at_the_end) == 600 and vectors._match_by_group(requests, documents, 3) == at_the_end
+
+
 def test_on_clustered_vectors_the_comparisons_grow_far_less_than_all_pairs(spark):
     def comparisons(count):
         random = np.random.default_rng(0)

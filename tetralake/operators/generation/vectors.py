@@ -24,6 +24,7 @@ RECALL = 0.93
 AUDITED_REQUESTS = 1000
 _TRAINING_PASSES = 3
 _SCORES_AT_ONCE = 500_000
+_MATCHES_AT_ONCE = 200_000
 _MATCHES = "request_id bigint, document_id bigint, similarity double"
 
 
@@ -97,7 +98,7 @@ def route(
     centroids = {group: centroids[group] for group in occupied}
     audited = _draw(requests, audited_requests, seed + 1)
     # Any k + 1 occupied groups hold k documents besides the request itself.
-    visits = max(_visits_needed(audited, documents, centroids, k, recall), k + 1)
+    visits = max(_visits_needed(audited, filed, centroids, k, recall), k + 1)
     return Routing(materialize(_with_nearest(requests, centroids, visits)), filed)
 
 
@@ -129,11 +130,14 @@ def _nearest_groups(rows: DataFrame, centroids: dict[int, np.ndarray], count: in
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("array<int>")
-    def nearest_groups(vectors: pa.Array) -> pa.Array:
+    def nearest_groups(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         groups, directions = shared.value
-        ranked, _ = _top(_directions(vectors), directions, count)
-        offsets = np.arange(len(ranked) + 1, dtype=np.int32) * ranked.shape[1]
-        return pa.ListArray.from_arrays(offsets, groups[ranked].ravel())
+        step = max(_SCORES_AT_ONCE // len(groups), 1)
+        for vectors in batches:
+            for start in range(0, len(vectors), step):
+                ranked, _ = _top(_directions(vectors.slice(start, step)), directions, count)
+                offsets = np.arange(len(ranked) + 1, dtype=np.int32) * ranked.shape[1]
+                yield pa.ListArray.from_arrays(offsets, groups[ranked].ravel())
 
     return nearest_groups
 
@@ -149,11 +153,11 @@ def _visits_needed(
 
     truth = _best(documents.mapInArrow(scan, _MATCHES), k)
     asked = documents.sparkSession.createDataFrame(sample).toDF("request_id", "asked")
-    pairs = documents.toDF("document_id", "found").join(
+    pairs = documents.selectExpr("vec_id AS document_id", "groups[0] AS home").join(
         F.broadcast(truth.join(asked, "request_id")), "document_id"
     )
     ranking = _nearest_groups(documents, centroids, len(centroids))
-    visit = F.array_position(ranking("asked"), ranking("found")[0]).alias("visit")
+    visit = F.array_position(ranking("asked"), F.col("home")).alias("visit")
     return math.ceil(pairs.select(visit).agg(F.percentile("visit", recall)).first()[0] or 0)
 
 
@@ -162,10 +166,20 @@ def _compare_in_blocks(routing: Routing, k: int, block_rows: int) -> DataFrame:
     cores = routing.documents.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, 2 * routing.documents.count() // block_rows)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (it for batch in batches for it in pa.table(batch).to_batches(256)):
+            owners = some["groups"].value_parent_indices().to_numpy()
+            groups = some["groups"].flatten().to_numpy()
+            trips = owners * blocks + groups % blocks
+            distinct, sizes = np.unique(trips, return_counts=True)
+            offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+            own = pa.ListArray.from_arrays(offsets, groups[trips.argsort(kind="stable")])
+            copies = some.select(["vec_id", "embedding"]).take(distinct // blocks)
+            block = pa.array(distinct % blocks, pa.int32())
+            yield copies.append_column("groups", own).append_column("block", block)
+
     def by_block(rows: DataFrame) -> DataFrame:
-        touched = F.array_distinct(F.transform("groups", lambda group: group % blocks))
-        own = F.filter("groups", lambda group: group % blocks == F.col("block"))
-        return rows.withColumn("block", F.explode(touched)).withColumn("groups", own)
+        return rows.mapInArrow(split, rows.withColumn("block", F.lit(None).cast("int")).schema)
 
     sides = in_tiles(by_block(routing.requests), by_block(routing.documents), "block", block_rows)
     asking, held = (side.groupBy("block", "tile") for side in sides)
@@ -177,10 +191,18 @@ def _match_by_group(requests: pa.Table, documents: pa.Table, k: int) -> pa.Table
     visits, homes = (side["groups"].combine_chunks() for side in (requests, documents))
     asking, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
     homes = homes.flatten().to_numpy()
-    matches = [
-        _match(requests.take(asking[visited == group]), documents.filter(homes == group), k)
-        for group in np.unique(np.append(homes, 0))
-    ]
+    requests, matches, unranked = requests.drop_columns("groups"), [], 0
+    for group in np.unique(np.append(homes, 0)):
+        found = _match(requests.take(asking[visited == group]), documents.filter(homes == group), k)
+        matches.append(found)
+        unranked += len(found)
+        if unranked > _MATCHES_AT_ONCE:
+            matches, unranked = [_leading(matches, k)], 0
+    return _leading(matches, k)
+
+
+def _leading(matches: list[pa.Table], k: int) -> pa.Table:
+    """The `k` best of each request's matches; of equal ones, the earlier."""
     order = [("request_id", "ascending"), ("similarity", "descending")]
     ranked = pa.concat_tables(matches).sort_by(order)
     ids = ranked["request_id"].to_numpy()
@@ -225,7 +247,8 @@ def _top(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, n
 def _greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For a few winners, striking out one maximum after another is far cheaper than sorting."""
     if count > 32:
-        positions = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        # Without the copy, the slice would keep the whole ranking in memory.
+        positions = np.argsort(-scores, axis=1, kind="stable")[:, :count].copy()
         return positions, np.take_along_axis(scores, positions, axis=1)
     rows, positions, values = np.arange(len(scores)), [], []
     for _ in range(count):
