@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import pdf_samples
 from tests.support import rows_of
 from tetralake.models import standins
+from tetralake.models.calls import Model, ask
 from tetralake.operators.documents.conversion import Page, content_digest
 from tetralake.operators.evaluation import rules
 from tetralake.operators.generation.emails import EmailWriter, as_calls
@@ -20,9 +21,12 @@ from tetralake.plans.documents import jobs as documents
 from tetralake.plans.evaluation import jobs as evaluation
 from tetralake.plans.generation import jobs as generation
 from tetralake.session import session_settings
-from tetralake.sources.folders import read_folder
+from tetralake.sources.folders import list_files, read_folder
+from tetralake.sources.scratch import materialize
 from tetralake.sources.stored import StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
+from tetralake.streaming.jobs import PdfIngest
+from tetralake.streaming.replay import replay
 
 ACCOUNTS, REQUESTS = 10, 60
 
@@ -163,3 +167,24 @@ def test_an_evaluation_reads_the_accounts_once_to_predict_and_once_to_score(
     assessed = evaluation.evaluate(store, writer.predict, scorers, "run", batch_size=20)
     assert rows_of(assessed.groupBy("passed").count()) == [(None, 10), (True, 50)]
     assert store.traces.batch_count() == 3 and accounts_read.value == 2 * ACCOUNTS
+
+
+def test_a_stream_holds_a_few_files_at_a_time(spark, database, large_folder):
+    conversion = documents.Conversion(frugal_converter)
+    job = PdfIngest(spark, database, large_folder, standins.column_adder(), conversion)
+    arrivals = materialize(list_files(spark, large_folder).drop("modified_ms"))
+    replay({"file_arrivals": arrivals}, job.start, deliveries=1)
+    assert rows_of(job.result(), "converted") == [(True,)] * 160
+
+
+def test_replies_stay_with_their_rows_in_a_long_batch(spark):
+    def echo(request):
+        return f"{request.prompt} {dict(request.variables['tags'])['id']}"
+
+    name = F.col("id").cast("string")
+    variables = {"tags": F.create_map(F.lit("id"), name)}
+    prompt = F.when(F.col("id") % 7 > 0, name)
+    outcome = ask(Model("echo", lambda: echo), prompt, variables=variables)
+    answered = spark.range(1500, numPartitions=1).withColumn("outcome", outcome)
+    expected = [(n, f"{n} {n}" if n % 7 else None) for n in range(1500)]
+    assert rows_of(answered, "id", "outcome.text") == expected

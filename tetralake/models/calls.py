@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from tetralake.functions.strict_json import json_schema
 from tetralake.models.replies import conforming_json
 
+# Per call in flight, a task holds this many requests and replies as Python objects.
+_ROWS_AT_ONCE = 512
 _OUTCOME = pa.struct(
     {
         "text": pa.string(),
@@ -151,11 +153,13 @@ def _calling(model: Model, answer: Callable[..., dict]) -> Callable[..., Column]
         respond = partial(answer, partial(_call, model, model.connect()))
         with ThreadPoolExecutor(model.concurrency) as pool:
             each = pool.map if model.concurrency > 1 else map
+            step = _ROWS_AT_ONCE * model.concurrency
             for batch in batches:
                 first, *others = batch if isinstance(batch, tuple) else (batch,)
-                types = (repeat(from_arrow_type(column.type)) for column in others)
-                values = first.to_pandas(integer_object_nulls=True)
-                yield pa.array(list(each(respond, values, *types)), _OUTCOME)
+                types = [repeat(from_arrow_type(column.type)) for column in others]
+                for start in range(0, len(first), step):
+                    values = first.slice(start, step).to_pandas(integer_object_nulls=True)
+                    yield pa.array(list(each(respond, values, *types)), _OUTCOME)
 
     # Declared nondeterministic, a call is never copied into filters or other projections.
     return F.arrow_udf(call_model, from_arrow_type(_OUTCOME)).asNondeterministic()

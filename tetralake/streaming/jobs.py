@@ -23,7 +23,6 @@ from tetralake.operators.relational import lookup, spread
 from tetralake.operators.spatial.joins import ZoneIndex
 from tetralake.operators.spatial.shapes import with_coordinates
 from tetralake.plans.documents.jobs import Conversion, ReplyStore
-from tetralake.sources.folders import read_files
 from tetralake.sources.stored import KeyedTable, StoredTable
 from tetralake.sources.tables import SCHEMAS, local_table
 from tetralake.streaming.runner import StreamOptions, day_number, on_days, start_once_each
@@ -86,7 +85,7 @@ class PdfIngest:
         return self.totals.read()
 
     def _save(self, batch: DataFrame, label: str) -> None:
-        self.conversions.append(self.conversion.records(read_files(batch, self.folder)), label)
+        self.conversions.append(self.conversion.records_in(batch, self.folder), label)
         documents = self.conversions.read_batch(label).drop("full_markdown")
         num_tables = F.regexp_count("tables_markdown", F.lit(r"(?dm)^Table \d+:$"))
         totals = financials.extract(documents.withColumn("num_tables", num_tables), self.model)
