@@ -84,3 +84,14 @@ def test_odd_rows_ties_and_fewer_candidates_than_asked(spark, folder_with):
 def test_a_graph_without_other_rows_finds_nothing(spark, size):
     rows = table(spark, np.ones((1, 3)))
     assert build_graph(rows.limit(size)).search(rows).isEmpty()
+
+
+def test_the_index_holds_each_vector_once_and_is_searched_tile_by_tile(shuffling, monkeypatch):
+    monkeypatch.setattr("tetralake.llm.neighbour_graph._QUERIES_PER_GROUP", 20)
+    matrix = np.random.default_rng(3).normal(size=(1000, 16))
+    rows = table(shuffling, matrix)
+    graph = build_graph(rows, rounds=1)
+    stored = graph.packed.selectExpr("count(*)", "sum(length(vectors))").first()
+    assert graph.blocks > 1 and tuple(stored) == (graph.blocks, 4 * matrix.size)
+    found = graph.search(rows.where("vec_id % 20 = 0"))
+    assert recall(found, {n: matrix[n] for n in range(0, 1000, 20)}, matrix, 20) >= 0.95

@@ -1,52 +1,75 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph and a greedy search.
 
-Building and searching are the same step. Every node *hosts* a neighbourhood, whose *residents* are
-its neighbours and some of the nodes that name it as theirs. A *visitor* is compared with the
-residents of the hosts that it visits, and keeps the best that it has seen.
-
-- NN-descent (Dong, Charikar and Li, 2011): the residents are the visitors, so each round joins
-  every node to its neighbours' neighbours.
-- Search: a query visits the nodes that have just entered its beam, until its best stop changing.
-
-Hosts are grouped in blocks of a fixed size. No task holds more than one block of the graph.
+Every node *hosts* a neighbourhood, whose *residents* are its neighbours and some of the nodes that
+name it as theirs.
+
+- NN-descent (Dong, Charikar and Li, 2011): each round compares the residents of every host with
+  one another, and so joins every node to its neighbours' neighbours.
+- Search: a query is compared with the residents of the nodes that have just entered its beam,
+  until its best stop changing.
+
+Nodes are dealt into blocks of a bounded size, and no task holds more than one block of the graph.
+The index stores each vector once: a hop first follows the links, then takes the numbers of the
+residents to the blocks that hold their vectors. There are thousands of such small records per
+vector, so all that go from one block to another are shuffled as one binary row, a *parcel*.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralake.operators.relational import lookup, split_groups, with_computed, with_global_rank
+from tetralake.operators.relational import lookup, with_computed, with_global_rank
 from tetralake.sources.scratch import Workspace, materialize
 
 _log = logging.getLogger(__name__)
 _FLOATS_PER_BLOCK = 2**24
-_VISITS_PER_TASK = 32_768
+# A query's place in its group and a node's place in its block of the index share 32 bits.
+_QUERIES_PER_GROUP, _PLACE_BITS = 2**16, 14
+_PAIRS_PER_TILE = 2**23
+_KEPT_PER_MERGE = 2**18
+# Recall is measured while this share of the queries still moves. They finish with the last beam.
+_STRAGGLERS = 0.1
 # Before the first round, each node is compared with this many random groups of this size.
 _FIRST_GROUPS, _FIRST_GROUP_SIZE = 4, 256
 _RANDOM_LINKS = 2
 # The graph works in single precision. Its largest component is scaled to this, so that the product
 # of two of its vectors neither overflows nor, if they are thirty orders smaller, vanishes.
 _LARGEST_STORED = 1e16
-_FOUND = "node long, ids array<long>, scores array<float>"
-_STATE = f"{_FOUND}, fresh array<long>, vector array<float>"
+_STATE = "node long, ids array<long>, scores array<float>, fresh array<long>, vector array<float>"
+_PARCELS = "block long, records binary"
+_LINK = np.dtype([("source", "i8"), ("node", "i8")])
+_FOUND = np.dtype([("node", "i8"), ("id", "i8"), ("score", "f4")])
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index over vectors. Equal vectors share one node; nodes are numbered from 0."""
+    """An index over vectors. Equal vectors share one node; nodes are numbered from 0.
+
+    `packed` has one row per block, with the matrices of its nodes' `vectors` and `links`. Node n is
+    row `n // blocks` of block `n % blocks`, and has `width` links, the spare ones to itself.
+    """
 
     nodes: DataFrame
     members: DataFrame
-    residents: DataFrame
+    neighbourhoods: DataFrame
+    packed: DataFrame
     size: int
     dimension: int
     blocks: int
+    width: int
+
+    @property
+    def residents(self) -> DataFrame:
+        """Each `node` with the `hosts` that link to it."""
+        links = self.neighbourhoods.select("host", F.explode("residents").alias("node"))
+        return links.groupBy("node").agg(F.collect_list("host").alias("hosts"))
 
     def search(
         self,
@@ -67,16 +90,18 @@ class NeighbourGraph:
         wanted = k + 1
         beam, settled = max(beam, 2 * wanted), 2 * wanted
         with Workspace() as space:
-            queries = space.keep(_usable(queries))
-            state = space.keep(self._entries(queries))
-            while self.size and not state.isEmpty():
-                state = self._walk(space, state, beam, settled)
+            queries = with_global_rank(space.keep(_usable(queries)), "number", F.col("vec_id"))
+            state, count = space.keep(self._entries(queries)), queries.count()
+            start = F.col("fresh")
+            while self.size and count:
+                walk = partial(self._walk, space, count, beam, settled, 2 * wanted)
+                state = walk(state, start, stragglers=int(count * _STRAGGLERS))
                 recall = self._recall(state, wanted, audited_queries)
                 _log.info("recall %.3f with a beam of %d", recall, beam)
                 if recall >= min_recall or settled >= self.size:
+                    state = walk(state)
                     break
-                beam, settled = 2 * beam, 2 * settled
-                state = space.advance(state, state.withColumn("fresh", F.col("ids")))
+                beam, settled, start = 2 * beam, 2 * settled, F.col("ids")
             return materialize(self._ranked(state, queries, k))
 
     def _entries(self, queries: DataFrame) -> DataFrame:
@@ -86,20 +111,113 @@ class NeighbourGraph:
         anywhere = F.pmod(F.xxhash64("vec_id"), F.lit(max(self.size, 1)))
         vector = _scaled(F.col("largest"), 1.0, self.dimension)
         entries = F.array_distinct(F.array_compact(F.array("node", anywhere)))
-        return _blank_state(placed, F.col("vec_id"), vector, entries)
-
-    def _walk(self, space: Workspace, state: DataFrame, beam: int, settled: int) -> DataFrame:
-        """Hop until no query has gained a node among its `settled` best."""
-        gained = F.arrays_overlap("fresh", F.slice("ids", 1, settled)) | (F.size("ids") == 0)
-        while not (moving := state.where(gained)).isEmpty():
-            visitors = moving.select("node", "vector", _floor(beam), F.col("fresh").alias("hosts"))
-            visitors, load = _by_block(visitors, self.blocks), F.size("hosts")
-            sides = split_groups(visitors, self.residents, ["block"], _VISITS_PER_TASK, load)
-            visits, homes = (side.groupBy("block", "slice") for side in sides)
-            found = visits.cogroup(homes).applyInArrow(lambda a, b: _compare(a, b, beam), _FOUND)
-            state = space.advance(state, _absorb(state, found, beam, self.blocks))
+        return _blank_state(placed, F.col("number") - 1, vector, entries)
+
+    def _walk(
+        self,
+        space: Workspace,
+        count: int,
+        beam: int,
+        settled: int,
+        front: int,
+        state: DataFrame,
+        start: Column | None = None,
+        stragglers: int = 0,
+    ) -> DataFrame:
+        """Hop until at most `stragglers` queries have gained a node among their `settled` best.
+
+        With nodes to `start` from, every query first visits those, and then all that they add.
+        A query that has come to rest is not carried through the remaining hops. Per hop, a block
+        offers a query twice its even share of the beam, and at least the beam's whole `front`.
+        """
+        gained = F.arrays_overlap(F.slice("fresh", 1, 1), F.slice("ids", 1, settled))
+        offered = min(beam, max(front, 2 * math.ceil(beam / self.blocks)))
+        per_group = min(_QUERIES_PER_GROUP, math.ceil(_FLOATS_PER_BLOCK / self.dimension))
+        copies, resting = [state], []
+        if start is not None:
+            state = state.withColumn("fresh", start)
+        while True:
+            starting = start is not None and len(resting) < 2
+            moves = F.size("fresh") > 0 if starting else gained
+            moving = state.where(moves)
+            walkers, visits = moving.agg(F.count("*"), F.sum(F.size("fresh"))).first()
+            if walkers <= stragglers:
+                break
+            tiles = visits * self.width / _PAIRS_PER_TILE
+            groups = math.ceil(max(count / per_group, tiles / self.blocks))
+            merges = max(_fewest_blocks(state, walkers), walkers * beam // _KEPT_PER_MERGE)
+            found = self._score(moving, self._follow(moving, groups), groups, beam, offered, merges)
+            resting.append(state.where(~moves))
+            state = space.keep(_absorb(moving, found, beam, merges))
+            copies.append(state)
+        state = space.keep(reduce(DataFrame.union, resting, state))
+        space.release(*copies)
         return state
 
+    def _tiled(self, matrix: str, groups: int) -> DataFrame:
+        """One matrix of each block, once per group of queries. Such a pairing is a *tile*."""
+        tiles = F.sequence("block", F.lit(groups * self.blocks - 1), F.lit(self.blocks))
+        return self.packed.select(F.explode(tiles).alias("block"), matrix)
+
+    def _follow(self, moving: DataFrame, groups: int) -> DataFrame:
+        """Per tile, parcels of the pairs of a query and a resident of one of its fresh nodes."""
+        blocks, row = self.blocks, np.dtype((np.min_scalar_type(self.size), self.width))
+
+        def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (it for batch in batches for it in pa.table(batch).to_batches(512)):
+                rows, hosts = _flatten(pa.table(some)["fresh"])
+                askers = some["node"].to_numpy()[rows]
+                tiles = askers % groups * blocks + hosts % blocks
+                yield from _parcels(tiles, _records(_LINK, askers, hosts)).to_batches()
+
+        def follow(tile: int, arrived: pa.Table, index: pa.Table) -> pa.Table:
+            visits = _unpack(arrived["records"], _LINK)
+            places, homes = np.divmod(_unpack(index["links"], row).astype(np.int64), blocks)
+            pairs = (homes << 32 | places)[visits["node"] // blocks]
+            pairs |= (visits["source"] // groups << _PLACE_BITS)[:, None]
+            pairs = _distinct(pairs.ravel())
+            ends = pairs.searchsorted(np.arange(1, blocks + 1) << 32)
+            return _cut(tile - tile % blocks + np.arange(blocks), ends, pairs.astype(np.uint32))
+
+        visits = moving.select("node", "fresh").mapInArrow(depart, _PARCELS)
+        return _per_block(follow, visits, self._tiled("links", groups), groups * blocks)
+
+    def _score(
+        self, moving: DataFrame, pairs: DataFrame, groups: int, beam: int, offered: int, merges: int
+    ) -> DataFrame:
+        """Per query and block, the `offered` best of the `pairs` that can enter its beam."""
+        blocks, vector = self.blocks, np.dtype(("f4", (self.dimension,)))
+        query = np.dtype([("node", "i8"), ("floor", "f4"), ("vector", vector)])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(pa.table, batches):
+                asked = _records(query, batch["node"], batch["floor"], _matrix(batch))
+                yield from _parcels(asked["node"] % groups * blocks, asked).to_batches()
+
+        def score(tile: int, arrived: pa.Table, sides: pa.Table) -> pa.Table:
+            stored, asked = _unpack(sides["vectors"], vector), _unpack(sides["records"], query)
+            pairs = _distinct(_unpack(arrived["records"], np.uint32))
+            first = (asked["node"] // groups << _PLACE_BITS).astype(np.uint32)
+            starts, ends = pairs.searchsorted(first), pairs.searchsorted(first + 2**_PLACE_BITS)
+            places = pairs & (2**_PLACE_BITS - 1)
+            scores, useful = np.empty(len(pairs), np.float32), np.zeros(len(pairs), bool)
+            for start, end, probe, bar in zip(starts, ends, asked["vector"], asked["floor"]):
+                own = scores[start:end] = stored.take(places[start:end], axis=0) @ probe
+                if len(own) > offered:
+                    bar = max(bar, np.partition(own, -offered)[-offered])
+                useful[start:end] = own >= bar
+            group, block = divmod(tile, blocks)
+            askers = (pairs[useful] >> _PLACE_BITS).astype(np.int64) * groups + group
+            ids = places[useful].astype(np.int64) * blocks + block
+            return _parcels(askers % merges, _records(_FOUND, askers, ids, scores[useful]))
+
+        asked = moving.select("node", _floor(beam), "vector").mapInArrow(pack, _PARCELS)
+        tiles = F.sequence("block", F.col("block") + blocks - 1)
+        sides = asked.withColumn("block", F.explode(tiles)).unionByName(
+            self._tiled("vectors", groups), allowMissingColumns=True
+        )
+        return _per_block(score, pairs, sides, groups * blocks)
+
     def _recall(self, state: DataFrame, wanted: int, sample: int) -> float:
         """The share of the sampled results that fewer than `wanted` nodes of the graph beat."""
         audited = state.orderBy(F.xxhash64("node")).limit(sample).toArrow()
@@ -120,8 +238,8 @@ class NeighbourGraph:
     def _ranked(self, state: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         """Score the front of each beam on the original vectors, and list the nodes' members."""
         front = F.explode(F.slice("ids", 1, 2 * (k + 1))).alias("node")
-        asked = queries.selectExpr("vec_id AS query_id", "embedding AS asked")
-        pairs = state.selectExpr("node AS query_id", "ids").join(asked, "query_id")
+        asked = queries.selectExpr("number - 1 AS node", "vec_id AS query_id", "embedding AS asked")
+        pairs = state.select("node", "ids").join(asked, "node")
         pairs = lookup(pairs.select("query_id", "asked", front), self.nodes, ["node"])
         products = F.zip_with("asked", "embedding", lambda a, b: F.coalesce(a * b, F.lit(0.0)))
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -156,25 +274,29 @@ def build_graph(vectors: DataFrame, degree: int = 32, rounds: int | None = None)
         nodes = nodes.selectExpr("node - 1 AS node", "embedding", "vector")
         members = materialize(lookup(rows, nodes, ["embedding"]).select("node", "vec_id"))
         size = nodes.count()
-        cores = min(vectors.sparkSession.sparkContext.defaultParallelism, size // 64)
-        blocks = max(1, 2 * cores, math.ceil(size * 2 * degree * dimension / _FLOATS_PER_BLOCK))
+        fewest = _fewest_blocks(nodes, size)
+        blocks = max(fewest, math.ceil(size * 2 * degree * max(dimension, 64) / _FLOATS_PER_BLOCK))
 
         # One more than the degree is kept, because a node mostly finds itself as well.
         keep = degree + 1
         state = space.keep(_blank_state(nodes, F.col("node"), F.col("vector"), F.array()))
-        residents = _random_groups(state, size, blocks, keep)
+        homes = _random_groups(state, size)
         most_rounds = math.ceil(math.log2(size + 1) / 4) if rounds is None else rounds
         for seed in range(most_rounds + 1):
-            homes = residents.groupBy("block")
-            found = homes.applyInArrow(lambda block: _compare(block, block, keep), _FOUND)
+            homes = space.keep(homes)
+            found = _compare_residents(state, homes, blocks, keep, dimension)
             state = space.advance(state, _absorb(state, found, keep, blocks))
-            residents = _neighbourhoods(state, size, blocks, keep, seed)
+            space.release(homes)
+            homes = _neighbourhoods(state, size, keep, seed)
             changed = state.agg(F.sum(F.size("fresh"))).first()[0] or 0
             _log.info("round %d changed %d links of %d nodes", seed, changed, size)
             if 100 * changed <= size * degree:
                 break
-        residents = materialize(residents.drop("floor"))
-    return NeighbourGraph(nodes, members, residents, size, dimension, blocks)
+        homes = materialize(homes)
+    blocks = math.ceil(max(fewest, size / 2**_PLACE_BITS, size * dimension / _FLOATS_PER_BLOCK))
+    width = 2 * keep + 2 + _RANDOM_LINKS
+    packed = materialize(_packed(nodes, homes, size, blocks, width))
+    return NeighbourGraph(nodes, members, homes, packed, size, dimension, blocks, width)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -209,22 +331,20 @@ def _floor(keep: int) -> Column:
     return F.coalesce(F.get("scores", keep - 1), F.lit(-math.inf).cast("float")).alias("floor")
 
 
-def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
-    """One copy of a row per block of its `hosts`, so that a vector goes to a block only once."""
-    touched = F.array_distinct(F.transform("hosts", lambda host: host % blocks))
-    own_hosts = F.filter("hosts", lambda host: host % blocks == F.col("block"))
-    return rows.withColumn("block", F.explode(touched)).withColumn("hosts", own_hosts)
+def _fewest_blocks(rows: DataFrame, count: int) -> int:
+    """Enough blocks to keep all cores busy, unless `count` rows are too few for that."""
+    return max(1, 2 * min(rows.sparkSession.sparkContext.defaultParallelism, count // 64))
 
 
-def _random_groups(state: DataFrame, size: int, blocks: int, keep: int) -> DataFrame:
+def _random_groups(state: DataFrame, size: int) -> DataFrame:
     groups = max(1, size // _FIRST_GROUP_SIZE)
     draws = [n * groups + _random_below(groups, n) for n in range(_FIRST_GROUPS)]
-    hosts = F.array(*draws).alias("hosts")
-    return _by_block(state.select("node", "vector", _floor(keep), hosts), blocks)
+    drawn = state.select("node", F.explode(F.array(*draws)).alias("host"))
+    return drawn.groupBy("host").agg(F.collect_list("node").alias("residents"))
 
 
-def _neighbourhoods(state: DataFrame, size: int, blocks: int, keep: int, seed: int) -> DataFrame:
-    """Each node with its vector, and the hosts in each block with whom it resides.
+def _neighbourhoods(state: DataFrame, size: int, keep: int, seed: int) -> DataFrame:
+    """Each `host` with its `residents`.
 
     A host takes all its neighbours, but of the nodes that name it only a new draw of `keep` each
     round, so a hub is no larger than any other. A ring and random links keep the graph connected.
@@ -232,73 +352,159 @@ def _neighbourhoods(state: DataFrame, size: int, blocks: int, keep: int, seed: i
     links = state.select("node", F.explode("ids").alias("host"))
     drawn = Window.partitionBy("host").orderBy(F.xxhash64("node", "host", F.lit(seed)))
     reverse = links.withColumn("draw", F.row_number().over(drawn)).where(F.col("draw") <= keep)
+    reverse = reverse.groupBy("host").agg(F.collect_list("node").alias("naming"))
     far = [_random_below(size, f"{seed} {n}") for n in range(_RANDOM_LINKS)]
     named = F.concat("ids", F.array("node", (F.col("node") + 1) % max(size, 1), *far))
-    forward = state.select(F.explode(named).alias("node"), F.col("node").alias("host"))
-    block = (F.col("host") % blocks).alias("block")
-    homes = forward.union(reverse.select("node", "host")).groupBy("node", block)
-    homes = homes.agg(F.collect_set("host").alias("hosts"))
-    return lookup(homes, state.select("node", "vector", _floor(keep)), ["node"])
+    forward = state.select(F.col("node").alias("host"), named.alias("named"))
+    residents = F.array_union("named", F.coalesce("naming", F.array())).alias("residents")
+    return forward.join(reverse, "host", "left").select("host", residents)
 
 
 def _random_below(bound: int, seed: object) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(bound, 1)))
 
 
+def _compare_residents(
+    state: DataFrame, homes: DataFrame, blocks: int, keep: int, dimension: int
+) -> DataFrame:
+    """Parcels of each node's `keep` best fellow residents in each block that reach its floor.
+
+    A block of hosts fetches each vector that it needs once, in half precision with a scale of its
+    own. That only decides which links are made; searches compare the vectors of the index.
+    """
+    direction = ("direction", "f2", (dimension,))
+    resident = np.dtype([("node", "i8"), ("floor", "f4"), ("scale", "f4"), direction])
+
+    def request(key: tuple, hosts: pa.Table) -> pa.Table:
+        needed = _distinct(_flatten(hosts["residents"])[1])
+        return _parcels(needed % blocks, _records(_LINK, key[0].as_py(), needed))
+
+    def supply(_: int, arrived: pa.Table, own: pa.Table) -> pa.Table:
+        own, wanted = own.sort_by("node"), _unpack(arrived["records"], _LINK)
+        vectors = _matrix(own)
+        scales = np.abs(vectors).max(axis=1, initial=np.finfo(np.float32).tiny)
+        held = _records(resident, own["node"], own["floor"], scales, vectors / scales[:, None])
+        return _parcels(wanted["source"], held.take(wanted["node"] // blocks))
+
+    def compare(_: int, arrived: pa.Table, hosts: pa.Table) -> pa.Table:
+        held = _unpack(arrived["records"], resident)
+        held = held.take(held["node"].argsort())
+        nodes, floors = held["node"].copy(), held["floor"].copy()
+        vectors = held["direction"] * held["scale"][:, None]
+        rows, residents = _flatten(hosts["residents"])
+        places, found = np.unique(residents, return_inverse=True)[1], []
+        for home in np.split(places, rows.searchsorted(np.arange(1, len(hosts)))):
+            together, bars = vectors.take(home, axis=0), floors[home]
+            scores = together @ together.T.copy()
+            if len(home) > 3 * keep:
+                bars = np.maximum(bars, np.partition(scores, -keep)[:, -keep])
+            at = np.flatnonzero(scores >= bars[:, None])
+            found.append((home[at // len(home)], home[at % len(home)], scores.take(at)))
+        owners, others, scores = map(np.concatenate, zip(*found))
+        found.clear()
+        best = _best_per_owner(owners, others, scores, keep)
+        owners, others = nodes[owners[best]], nodes[others[best]]
+        return _parcels(owners % blocks, _records(_FOUND, owners, others, scores[best]))
+
+    hosts = homes.select((F.col("host") % blocks).alias("block"), "residents")
+    own = state.select((F.col("node") % blocks).alias("block"), "node", _floor(keep), "vector")
+    requests = hosts.repartition(blocks, "block").groupBy("block").applyInArrow(request, _PARCELS)
+    return _per_block(compare, _per_block(supply, requests, own, blocks), hosts, blocks)
+
+
+def _packed(nodes: DataFrame, homes: DataFrame, size: int, blocks: int, width: int) -> DataFrame:
+    def pack(block: int, own: pa.Table, hosts: pa.Table) -> pa.Table:
+        hosts = hosts.sort_by("host")
+        links = hosts["host"].to_numpy().astype(np.min_scalar_type(size))[:, None].repeat(width, 1)
+        rows, residents = _flatten(hosts["residents"])
+        links[rows, _places_in_runs(rows)] = residents
+        vectors = _matrix(own.sort_by("node")).tobytes()
+        return pa.table({"block": [block], "vectors": [vectors], "links": [links.tobytes()]})
+
+    own = nodes.select((F.col("node") % blocks).alias("block"), "node", "vector")
+    hosts = homes.withColumn("block", F.col("host") % blocks)
+    return _per_block(pack, own, hosts, blocks, "block long, vectors binary, links binary")
+
+
 def _absorb(state: DataFrame, found: DataFrame, keep: int, blocks: int) -> DataFrame:
-    """Merge what was found into each row's `keep` best; `fresh` lists the newcomers."""
+    """Merge what was found into each row's `keep` best; `fresh` lists the newcomers, best first."""
 
-    def merge(before: pa.Table, news: pa.Table) -> pa.Table:
-        before = before.sort_by("node")
-        both = pa.concat_tables([before.select(news.column_names).cast(news.schema), news])
-        (rows, ids), (_, scores) = _flatten(both["ids"]), _flatten(both["scores"])
-        owners = before["node"].to_numpy().searchsorted(both["node"].to_numpy())[rows]
+    def merge(_: int, arrived: pa.Table, before: pa.Table) -> pa.Table:
+        before, news = before.sort_by("node"), _unpack(arrived["records"], _FOUND)
+        (rows, ids), (_, scores) = _flatten(before["ids"]), _flatten(before["scores"])
+        owners = np.concatenate([rows, before["node"].to_numpy().searchsorted(news["node"])])
+        ids, scores = np.concatenate([ids, news["id"]]), np.concatenate([scores, news["score"]])
         best = _best_per_owner(owners, ids, scores, keep)
-        fresh = best[rows[best] >= len(before)]
+        fresh = best[best >= len(rows)]
         lists = {"ids": (ids, best), "scores": (scores, best), "fresh": (ids, fresh)}
         merged = {name: _lists(owners[at], it[at], len(before)) for name, (it, at) in lists.items()}
         return pa.table({"node": before["node"], **merged, "vector": before["vector"]})
 
-    groups = max(blocks, state.count() * keep // 2**18)
-    old, new = (
-        side.withColumn("group", _random_below(groups, "merge")).groupBy("group")
-        for side in (state, found)
-    )
-    return old.cogroup(new).applyInArrow(merge, _STATE)
-
-
-def _compare(visitors: pa.Table, residents: pa.Table, keep: int) -> pa.Table:
-    """Per visitor, the `keep` best residents of its hosts that reach its floor."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
-    if len(visitors):
-        asked, floors = _matrix(visitors), visitors["floor"].to_numpy()
-        stored, homes = _matrix(residents), _rows_by_host(residents)
-        for host, guests in _rows_by_host(visitors).items():
-            scores, bars = asked[guests] @ stored[homes[host]].T, floors[guests]
-            if scores.shape[1] > 3 * keep:
-                bars = np.maximum(bars, np.partition(scores, -keep)[:, -keep])
-            guest, resident = np.nonzero(scores >= bars[:, None])
-            found.append((guests[guest], homes[host][resident], scores[guest, resident]))
-    owners, rows, scores = map(np.concatenate, zip(*found))
-    ids = residents["node"].to_numpy()[rows]
-    best = _best_per_owner(owners, ids, scores, keep)
-    lucky, owners = np.unique(owners[best], return_inverse=True)
-    lists = (_lists(owners, values[best], len(lucky)) for values in (ids, scores))
-    return pa.table([visitors["node"].take(lucky), *lists], ["node", "ids", "scores"])
+    before = state.drop("fresh").withColumn("block", F.col("node") % blocks)
+    return _per_block(merge, found, before, blocks, _STATE)
 
 
-def _best_per_owner(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, keep: int):
-    """The positions of each owner's best distinct ids, by owner, falling score and id."""
-    _, distinct = np.unique(owners * (ids.max(initial=0) + 1) + ids, return_index=True)
-    ordered = distinct[np.lexsort((-scores[distinct], owners[distinct]))]
-    counts = np.bincount(owners[ordered])
-    return ordered[np.arange(len(ordered)) - np.repeat(counts.cumsum() - counts, counts) < keep]
+def _per_block(
+    step: Callable[[int, pa.Table, pa.Table], pa.Table],
+    left: DataFrame,
+    right: DataFrame,
+    blocks: int,
+    schema: str = _PARCELS,
+) -> DataFrame:
+    """Apply `step` to each `block` and its rows of both sides, in about one task per block."""
+    left, right = (side.repartition(blocks, "block").groupBy("block") for side in (left, right))
+    return left.cogroup(right).applyInArrow(lambda key, a, b: step(key[0].as_py(), a, b), schema)
+
+
+def _records(kind: np.dtype, *fields: object) -> np.ndarray:
+    records = np.empty(len(fields[-1]), kind)
+    for name, values in zip(kind.names, fields):
+        records[name] = values
+    return records
+
+
+def _parcels(blocks: np.ndarray, records: np.ndarray) -> pa.Table:
+    """One row for each of the `blocks` that the `records` are meant for."""
+    order = blocks.astype(np.min_scalar_type(blocks.max(initial=0))).argsort(kind="stable")
+    ends = np.flatnonzero(np.diff(blocks[order], append=-1)) + 1
+    return _cut(blocks[order[ends - 1]], ends, records.take(order))
+
+
+def _cut(blocks: np.ndarray, ends: np.ndarray, records: np.ndarray) -> pa.Table:
+    offsets = pa.array(np.append(0, ends) * records.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(records.view(np.uint8))]
+    parcels = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+    return pa.table({"block": blocks, "records": parcels})
 
 
-def _rows_by_host(table: pa.Table) -> dict[int, np.ndarray]:
-    rows, hosts = _flatten(table["hosts"])
-    distinct, counts = np.unique(hosts, return_counts=True)
-    return dict(zip(distinct.tolist(), np.split(rows[hosts.argsort()], counts.cumsum())))
+def _unpack(parcels: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(it.as_buffer() for it in parcels if it.is_valid), kind)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[_starts_run(ordered)]
+
+
+def _starts_run(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+
+
+def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    counts = np.bincount(ordered)
+    return np.arange(len(ordered)) - np.repeat(counts.cumsum() - counts, counts)
+
+
+def _best_per_owner(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, keep: int):
+    """The first positions of each owner's best distinct ids, by owner, falling score and id."""
+    pairs = owners * (ids.max(initial=0) + 1) + ids
+    order = pairs.argsort()
+    distinct = np.minimum.reduceat(order, np.flatnonzero(_starts_run(pairs[order])))
+    # With the lower bits of positive floats flipped, integers rise as the floats fall.
+    bits = (scores[distinct] + np.float32(0)).view(np.uint32)
+    falling = np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF)
+    ordered = distinct[(owners[distinct] << 32 | falling).argsort(kind="stable")]
+    return ordered[_places_in_runs(owners[ordered]) < keep]
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
